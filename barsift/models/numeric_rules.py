@@ -1,0 +1,111 @@
+"""Boosted classifiers for rules that use numeric features.
+
+Features are cut into quantile bins, as histogram boosters do. Spark counts the rows per rule and combination of
+bins, and one task per rule and target boosts on those counts.
+"""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from barsift.models.rule_models import DIRECTION_TOTALS
+from barsift.models.trees import Booster, boost
+from barsift.operators.cells import per_target, tabulate
+from barsift.operators.rules import with_each_rule
+from barsift.runtime import ship_with_tasks, spread
+from barsift.vocabulary import FLAGS, SEED
+
+ship_with_tasks(__name__)
+
+BINS = 32
+# A rule with more combinations of bins than this is too wide for one task; train it with MLlib instead.
+MAX_CELLS = 2**17
+# Shallower and slower than for flags: with thousands of cells, deep trees would learn the noise by heart.
+BOOSTER = Booster(n_estimators=100, max_depth=4, learning_rate=0.1)
+
+_FITTED = """combo string, target string, n_train bigint, n_valid bigint, majority_share double,
+    train_accuracy double, accuracy double, intercept double,
+    trees array<struct<feature: array<int>, threshold: array<double>, leaf: array<double>>>"""
+
+Edges = Mapping[str, Sequence[float]]
+
+
+def bin_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
+    """Per feature, the rising values above each of which a new bin starts."""
+    numeric = [feature for feature in features if feature not in FLAGS]
+    shares = [step / (BINS - 1) for step in range(BINS - 1)]
+    quantiles = dict(zip(numeric, rows.approxQuantile(numeric, shares, relativeError=0.002)))
+    return {feature: sorted(set(quantiles.get(feature) or [0.0])) for feature in features}
+
+
+def cell_count(edges: Edges) -> Column:
+    """How many combinations of bins the ``features`` of a rule have."""
+    n_bins = f"map({', '.join(f'{feature!r}, {len(cuts) + 1}' for feature, cuts in edges.items())})"
+    return F.expr(f"aggregate(array_distinct(features), 1D, (cells, name) -> cells * {n_bins}[name])")
+
+
+def boost_rules(split: DataFrame, rules: DataFrame, edges: Edges) -> DataFrame:
+    """Fit and validate a model per combo and target, on rows that have the features and a holdout per target."""
+    names = list(edges)
+    bins = ", ".join(_bin_sql(f"double({feature})", cuts, 0, len(cuts)) for feature, cuts in edges.items())
+    places = F.transform(F.array_distinct("features"), lambda name: F.array_position(F.lit(names), name).cast("int") - 1)
+    in_cells = with_each_rule(
+        split.selectExpr("*", f"array({bins}) AS all_bins"), rules.select("combo", "mask", places.alias("places"))
+    ).withColumn("bins", F.expr("transform(places, place -> all_bins[place])"))
+    schema = StructType.fromDDL(_FITTED)
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(cells: pa.Table) -> pa.Table:
+        rule_edges = [edges[names[place]] for place in cells["places"][0].as_py()]
+        return pa.Table.from_pylist([_fit(cells, rule_edges)], arrow_schema)
+
+    cells = per_target(tabulate(in_cells, ["combo", "places", "bins"], DIRECTION_TOTALS))
+    return spread(cells, "combo", "target").groupBy("combo", "target").applyInArrow(fit, schema)
+
+
+def tree_score(inputs: str) -> Column:
+    """The log-odds that a saved model's ``intercept`` and ``trees`` give the array of its distinct features' values."""
+    child = f"2 * node + 1 + int({inputs}[tree.feature[node]] > tree.threshold[node])"
+    end = f"aggregate(sequence(1, bit_count(size(tree.feature))), 0, (node, level) -> {child})"
+    return F.expr(f"aggregate(trees, intercept, (score, tree) -> score + tree.leaf[{end} - size(tree.feature)])")
+
+
+def _bin_sql(value: str, cuts: Sequence[float], first: int, last: int) -> str:
+    """A binary search for the number of cuts below ``value``, known to be from ``first`` to ``last``."""
+    if first == last:
+        return str(first)
+    middle = (first + last) // 2
+    above, not_above = _bin_sql(value, cuts, middle + 1, last), _bin_sql(value, cuts, first, middle)
+    return f"if({value} > double('{cuts[middle]!r}'), {above}, {not_above})"
+
+
+def _fit(cells: pa.Table, edges: Sequence[Sequence[float]]) -> dict:
+    bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+    order = np.lexsort(bins.T)
+    n_rows, n_valid, up_train, up_valid = (
+        cells[total].to_numpy()[order] for total in ("n_rows", "n_valid", "y_train", "y_valid")
+    )
+    n_train = n_rows - n_valid
+    model = boost(bins[order], up_train[None], (n_train - up_train)[None], [BOOSTER], np.random.default_rng(SEED))
+    says_up = model.scores[0] > 0
+    up_share = (up_train + up_valid).sum() / n_rows.sum()
+    thresholds = np.array([[*cuts, *[np.inf] * (BINS - len(cuts))] for cuts in edges])
+    return {
+        "combo": cells["combo"][0].as_py(),
+        "target": cells["target"][0].as_py(),
+        "n_train": n_train.sum(),
+        "n_valid": n_valid.sum(),
+        "majority_share": max(up_share, 1 - up_share),
+        "train_accuracy": np.where(says_up, up_train, n_train - up_train).sum() / n_train.sum(),
+        "accuracy": np.where(says_up, up_valid, n_valid - up_valid).sum() / n_valid.sum(),
+        "intercept": model.intercept[0],
+        "trees": [
+            (tree.feature[0].tolist(), thresholds[tree.feature[0], tree.last_left[0]], tree.leaf[0])
+            for tree in model.rounds
+        ],
+    }

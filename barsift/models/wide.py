@@ -1,0 +1,186 @@
+"""MLlib models on continuous inputs, and their explanation."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from barsift.functions.numbers import draw
+from barsift.models.rule_models import BOOSTED, FOREST
+from barsift.models.trees import FOREST_TREES
+from barsift.operators.splits import sample_rows
+from barsift.runtime import spread
+from barsift.sources import files
+from barsift.vocabulary import BAR_KEY, CLASSIFICATION, REGRESSION, SEED
+
+LOGISTIC = "logistic"
+FAMILIES = {CLASSIFICATION: (FOREST, BOOSTED, LOGISTIC), REGRESSION: (FOREST, BOOSTED)}
+
+LOGISTIC_ITERATIONS = 1000
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """How large the tree models get. Every level of every boosting round is one pass over the rows."""
+
+    forest_depth: int = 5
+    boosting_rounds: int = 10
+    boosting_depth: int = 4
+    learning_rate: float = 0.3
+
+
+def assembler(inputs: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(inputs), outputCol="inputs")
+
+
+@contextmanager
+def input_matrix(rows: DataFrame, inputs: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows with their input columns as the one vector ``inputs``, cached for the many passes of training."""
+    matrix = assembler(inputs).transform(rows).drop(*inputs).persist()
+    try:
+        yield matrix
+    finally:
+        matrix.unpersist()
+
+
+def estimator(family: str, task: str, sizes: Sizes = Sizes()) -> Estimator:
+    """A learner of ``label`` from ``inputs``. Its model adds the prediction under the family's name."""
+    if family not in FAMILIES.get(task, ()):
+        raise ValueError(f"There is no {family} model for {task}.")
+    columns = {"featuresCol": "inputs", "predictionCol": family}
+    forest = {"numTrees": FOREST_TREES, "maxDepth": sizes.forest_depth, "featureSubsetStrategy": "sqrt", "seed": SEED}
+    boosted = {
+        "maxIter": sizes.boosting_rounds,
+        "maxDepth": sizes.boosting_depth,
+        "stepSize": sizes.learning_rate,
+        "seed": SEED,
+    }
+    if task == REGRESSION:
+        return RandomForestRegressor(**columns, **forest) if family == FOREST else GBTRegressor(**columns, **boosted)
+    if family == LOGISTIC:
+        classifier = LogisticRegression(**columns, maxIter=LOGISTIC_ITERATIONS, regParam=1e-3, tol=1e-4)
+    else:
+        classifier = RandomForestClassifier(**columns, **forest) if family == FOREST else GBTClassifier(**columns, **boosted)
+    return classifier.setRawPredictionCol("").setProbabilityCol("")
+
+
+def fit(matrix: DataFrame, family: str, task: str, target: str, sizes: Sizes = Sizes()) -> Model:
+    """Fit a model of the target's direction, or of the target itself for regression."""
+    if task == REGRESSION:
+        label = F.col(target).alias("label")
+    else:
+        # Naming the two classes spares MLlib a pass, and lets it train where only one of them occurs.
+        label = F.expr(f"double({target} > 0)").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return estimator(family, task, sizes).fit(matrix.select("inputs", label))
+
+
+def evaluate(matrix: DataFrame, models: Mapping[str, Model], task: str, target: str, held_out: Column) -> DataFrame:
+    """Per family, in one pass, the accuracy or R squared of its model on the training and on the held-out rows."""
+    outcome = f"double({target} > 0)" if task == CLASSIFICATION else target
+    scored = matrix.select("inputs", F.expr(f"{outcome} AS outcome"), held_out.alias("held_out"))
+    for model in models.values():
+        scored = model.transform(scored)
+
+    def score(among: str) -> str:
+        errors = f"avg(pow(outcome - prediction, 2)) FILTER (WHERE {among})"
+        variance = f"var_pop(outcome) FILTER (WHERE {among})"
+        return f"1 - {errors}" if task == CLASSIFICATION else f"1 - try_divide({errors}, {variance})"
+
+    return (
+        scored.unpivot(["outcome", "held_out"], list(models), "family", "prediction")
+        .groupBy("family", F.lit(target).alias("target"))
+        .agg(
+            F.expr("count_if(NOT held_out) AS n_train"),
+            F.expr("count_if(held_out) AS n_valid"),
+            F.expr("greatest(count_if(outcome > 0), count_if(outcome <= 0)) / count(*) AS majority_share"),
+            F.expr(f"{score('NOT held_out')} AS train_accuracy"),
+            F.expr(f"{score('held_out')} AS accuracy"),
+        )
+    )
+
+
+def with_confidence(rows: DataFrame, saved: PipelineModel) -> DataFrame:
+    """Add a saved classifier's probability of an up move to rows that have its inputs."""
+    assembly, classifier = saved.stages
+    scored = classifier.copy().setPredictionCol("").setProbabilityCol("chances").transform(assembly.transform(rows))
+    return scored.select(*rows.columns, vector_to_array("chances")[1].alias("confidence"))
+
+
+def save(spark: SparkSession, model: Model, inputs: Sequence[str], folder: str) -> None:
+    """Save a model with the assembly of its inputs, as a new version that counts once it is whole."""
+    version = f"{folder}/{len(files.list_names(spark, folder)) + 1:06d}"
+    PipelineModel([assembler(inputs), model]).save(version)
+    files.write_note(spark, f"{version}/{files.SUCCESS_MARKER}")
+
+
+def is_saved(spark: SparkSession, folder: str) -> bool:
+    return bool(_versions(spark, folder))
+
+
+def load(spark: SparkSession, folder: str) -> PipelineModel:
+    """The latest version of a saved model, ready to transform rows that have its input columns."""
+    if not is_saved(spark, folder):
+        raise FileNotFoundError(f"No model has been saved in {folder}.")
+    return PipelineModel.load(_versions(spark, folder)[-1])
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    versions = (f"{folder}/{name}" for name in files.list_names(spark, folder))
+    return [version for version in versions if files.is_complete(spark, version)]
+
+
+def shapley_values(matrix: DataFrame, models: Mapping[str, Model], inputs: Sequence[str], walks: int) -> DataFrame:
+    """Estimate each input's Shapley value for the prediction of each family's model, on a sample of the rows.
+
+    A walk turns a background row from the sample into the explained row, one input at a time in random order, and
+    credits each input with the change of the prediction (Strumbelj and Kononenko, 2014). Every second walk retraces
+    the one before in reverse order. All mixed rows are scored in one job.
+    """
+    everything = Window.orderBy(*BAR_KEY)
+    sample = sample_rows(matrix.select(*BAR_KEY, "inputs")).select(
+        *BAR_KEY,
+        vector_to_array("inputs").alias("own"),
+        (F.row_number().over(everything) - 1).alias("row_no"),
+        F.count("*").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
+    )
+    pair = F.expr("walk DIV 2")
+    shuffled = F.transform(
+        F.sequence(F.lit(0), F.lit(len(inputs) - 1)),
+        lambda turn: F.struct(draw("order", "row_no", pair, turn).alias("draw"), turn.alias("turn")),
+    )
+    routes = (
+        sample.select("*", F.explode(F.sequence(F.lit(0), F.lit(walks - 1))).alias("walk"))
+        .withColumn("partner", (draw("partner", pair) % F.col("n") + F.col("row_no")) % F.col("n"))
+        .join(F.broadcast(sample.selectExpr("row_no AS partner", "own AS background")), "partner")
+    )
+    mixed = (
+        spread(routes)
+        .withColumn("turns", F.sort_array(shuffled)["turn"])
+        .withColumn("turns", F.expr("if(walk % 2 = 0, turns, transform(turns, turn -> size(own) - 1 - turn))"))
+        .selectExpr("*", "explode(sequence(0, size(own))) AS step")
+        .withColumn("inputs", array_to_vector(F.expr("transform(turns, (turn, i) -> if(turn < step, own, background)[i])")))
+    )
+    for model in models.values():
+        mixed = model.transform(mixed)
+    # A mixed row's prediction counts for the input that was turned last and against the one that is turned next.
+    credits = mixed.selectExpr(
+        *BAR_KEY, *models, "stack(2, array_position(turns, step - 1), 1, array_position(turns, step), -1) AS (place, sign)"
+    )
+    return (
+        credits.where("place > 0")
+        .groupBy(*BAR_KEY, "place")
+        .agg(*(F.expr(f"sum(sign * {family}) / {walks} AS {family}") for family in models))
+        .withColumn("feature", F.element_at(F.lit(list(inputs)), F.col("place").cast("int")))
+        .unpivot([*BAR_KEY, "feature"], list(models), "family", "shap_value")
+    )
+
+
+def mean_absolute_value() -> Column:
+    return F.expr("avg(abs(shap_value)) AS importance")
