@@ -18,13 +18,15 @@ def names() -> list[str]:
     return list(_texts())
 
 
-def statement(name: str) -> str:
-    """The complete statement of this name, with everything that it uses as common table expressions."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in _with_dependencies(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+def parts(name: str) -> dict[str, str]:
+    """The statement of this name and all that it uses, each after those it selects from."""
+    text = _texts()[name]
+    first_line = text.partition("\n")[0]
+    used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
+    return {part: sql for other in used for part, sql in parts(other.strip()).items()} | {name: text}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    first_line = _texts()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    return list(dict.fromkeys([*(part for other in used for part in _with_dependencies(other.strip())), name]))
+def statement(name: str) -> str:
+    """One complete statement, with its parts as common table expressions."""
+    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts(name).items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -73,9 +73,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
-def write_parquet(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``rows`` and return them as read from ``folder``."""
-    rows.write.mode(mode).parquet(folder)
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read from there."""
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
