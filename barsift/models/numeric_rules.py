@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,7 +41,7 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
     numeric = [feature for feature in features if feature not in FLAGS]
     shares = [step / (BINS - 1) for step in range(BINS - 1)]
     quantiles = dict(zip(numeric, rows.approxQuantile(numeric, shares, relativeError=0.002)))
-    return {feature: sorted(set(quantiles.get(feature) or [0.0])) for feature in features}
+    return {feature: sorted(set(filter(np.isfinite, quantiles.get(feature, [])))) or [0.0] for feature in features}
 
 
 def cell_count(edges: Edges) -> Column:
@@ -52,10 +53,17 @@ def cell_count(edges: Edges) -> Column:
 def boost_rules(split: DataFrame, rules: DataFrame, edges: Edges) -> DataFrame:
     """Fit and validate a model per combo and target, on rows that have the features and a holdout per target."""
     names = list(edges)
-    bins = ", ".join(_bin_sql(f"double({feature})", cuts, 0, len(cuts)) for feature, cuts in edges.items())
+    bin_columns = [f"{name}_bin" for name in names]
+    binning = Bucketizer(
+        inputCols=names,
+        outputCols=bin_columns,
+        splitsArray=[[-np.inf, *np.nextafter(cuts, np.inf).tolist(), np.inf] for cuts in edges.values()],
+    )
+    binned = binning.transform(split.withColumns({name: F.col(name).cast("double") for name in names}))
     places = F.transform(F.array_distinct("features"), lambda name: F.array_position(F.lit(names), name).cast("int") - 1)
     in_cells = with_each_rule(
-        split.selectExpr("*", f"array({bins}) AS all_bins"), rules.select("combo", "mask", places.alias("places"))
+        binned.withColumn("all_bins", F.array(*bin_columns).cast("array<int>")),
+        rules.select("combo", "mask", places.alias("places")),
     ).withColumn("bins", F.expr("transform(places, place -> all_bins[place])"))
     schema = StructType.fromDDL(_FITTED)
     arrow_schema = to_arrow_schema(schema)
@@ -75,15 +83,6 @@ def tree_score(inputs: str) -> Column:
     return F.expr(f"aggregate(trees, intercept, (score, tree) -> score + tree.leaf[{end} - size(tree.feature)])")
 
 
-def _bin_sql(value: str, cuts: Sequence[float], first: int, last: int) -> str:
-    """A binary search for the number of cuts below ``value``, known to be from ``first`` to ``last``."""
-    if first == last:
-        return str(first)
-    middle = (first + last) // 2
-    above, not_above = _bin_sql(value, cuts, middle + 1, last), _bin_sql(value, cuts, first, middle)
-    return f"if({value} > double('{cuts[middle]!r}'), {above}, {not_above})"
-
-
 def _fit(cells: pa.Table, edges: Sequence[Sequence[float]]) -> dict:
     bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
     order = np.lexsort(bins.T)

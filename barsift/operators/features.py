@@ -1,13 +1,12 @@
 """The 66 features and six targets of a bar.
 
-Each column is declared once, as SQL together with how far it looks along the series. ``derive`` computes any
-selection of them in one shuffle of the bars. Bars are counted within the symbol, across days and gaps.
+Each column is declared once, as SQL over the bar's own values and those of its neighbours. ``derive`` computes any
+selection of them in one shuffle of the bars. Neighbours are counted within the symbol, across days and gaps.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 
@@ -34,51 +33,69 @@ LAGGED_VALUES = {
 }
 LAG_STEPS = (1, 2, 3)
 
+# A neighbour's value is a column named like ``close_price__behind_3``. It is fetched once for all features that
+# use it, and the names in a selection tell how far along the series it reaches.
+_FETCH = {
+    "behind": f"lag({{value}}, {{bars}}) OVER ({IN_SERIES})",
+    "ahead": f"lead({{value}}, {{bars}}) OVER ({IN_SERIES})",
+    "session_behind": f"lag({{value}}, {{bars}}) OVER ({IN_SESSION})",
+}
+_NEIGHBOUR = re.compile(rf"\b(\w+)__({'|'.join(_FETCH)})_(\d+)\b")
+
 
 @dataclass(frozen=True)
 class Feature:
-    """A column derived from a bar and from its neighbours within ``reach``."""
+    """A column derived from a bar and its neighbours."""
 
     name: str
     sql: str
-    reach: Reach = Reach()
     kind: str = "double"
 
 
-def earlier(value: str, bars: int, window: str = IN_SERIES) -> str:
-    """SQL for ``value`` so many bars back."""
-    return f"lag({value}, {bars}) OVER ({window})" if bars else value
+def earlier(value: str, bars: int, direction: str = "behind") -> str:
+    """The column ``value`` so many bars back."""
+    return f"{value}__{direction}_{bars}" if bars else value
 
 
 def forward_return(bars: int) -> str:
     """SQL for the relative change of the close over the next so many bars."""
-    return f"(try_divide(lead(close_price, {bars}) OVER ({IN_SERIES}), close_price) - 1)"
+    return f"(try_divide(close_price__ahead_{bars}, close_price) - 1)"
+
+
+def _recent(value: str, bars: int, back: int = 0, direction: str = "behind") -> list[str]:
+    """The values of so many bars, oldest first, up to the one so many bars ``back``."""
+    return [earlier(value, back + step, direction) for step in reversed(range(bars))]
+
+
+def _mean(values: Sequence[str]) -> str:
+    """Null unless all values exist, and added in a fixed order."""
+    return f"((0D + {' + '.join(values)}) / {len(values)})"
 
 
-def _mean(value: str, bars: int, window: str = IN_SERIES, back: int = 0) -> str:
-    """Null unless all values exist. A sum of lags is added in a fixed order, and is cheaper than a sliding frame."""
-    values = (f"double({earlier(value, back + step, window)})" for step in reversed(range(bars)))
-    return f"(({' + '.join(values)}) / {bars})"
+def _deviation(values: Sequence[str]) -> str:
+    """The sample standard deviation. Measuring from the last value keeps it precise for nearly equal values."""
+    offsets = [f"({value} - {values[-1]})" for value in values[:-1]]
+    squares = " + ".join(f"pow({offset}, 2)" for offset in offsets)
+    return f"sqrt(({squares} - pow({' + '.join(offsets)}, 2) / {len(values)}) / {len(values) - 1})"
 
 
-def _deviation(value: str, bars: int, window: str = IN_SERIES) -> str:
-    frame = f"OVER ({window} ROWS {bars - 1} PRECEDING)"
-    return f"if(count({value}) {frame} = {bars}, stddev_samp({value}) {frame}, NULL)"
+def _present(values: Iterable[str]) -> str:
+    return " AND ".join(f"{value} IS NOT NULL" for value in values)
 
 
-def _indicator(name: str, condition: str, reach: Reach = Reach()) -> Feature:
-    return Feature(name, f"if({condition}, 1, 0)", reach, "int")
+def _indicator(name: str, condition: str) -> Feature:
+    return Feature(name, f"if({condition}, 1, 0)", "int")
 
 
 def _packed(conditions: dict[str, str]) -> str:
-    return " + ".join(f"if({condition}, {FLAG_BITS[flag]}, 0)" for flag, condition in conditions.items())
+    return " | ".join(f"if({condition}, {FLAG_BITS[flag]}, 0)" for flag, condition in conditions.items())
 
 
 def _rolling_flags(back: int) -> dict[str, str]:
     """The flags that compare a bar with those before it, as they were so many bars ``back``."""
     return {
-        "vol_spike": f"{earlier('volume', back)} > {SPIKE_FACTOR} * {_mean('volume', 10, back=back)}",
-        "narrow_range": f"{_mean('bar_range', 5, back=back)} - {earlier('bar_range', back)} > {NOISE}",
+        "vol_spike": f"{earlier('volume', back)} > {SPIKE_FACTOR} * {_mean(_recent('volume', 10, back))}",
+        "narrow_range": f"{_mean(_recent('bar_range', 5, back))} - {earlier('bar_range', back)} > {NOISE}",
     }
 
 
@@ -105,14 +122,13 @@ _ROLLING_FLAGS = _rolling_flags(back=0)
 _BODY = "abs(close_price - open_price)"
 _WICK = "high_price - greatest(open_price, close_price)"
 _TAIL = "least(open_price, close_price) - low_price"
-_BODY_SHARE = f"try_divide({_BODY}, high_price - low_price + {CANDLE_EPSILON})"
+_PADDED_RANGE = f"high_price - low_price + {CANDLE_EPSILON}"
 _BULLISH = f"open_price < {earlier('close_price', 1)} AND close_price > {earlier('open_price', 1)}"
 _BEARISH = f"open_price > {earlier('close_price', 1)} AND close_price < {earlier('open_price', 1)}"
+_SESSION_CLOSES = _recent("session_close", 5, direction="session_behind")
 
 FLAG_FEATURES = tuple(
-    Feature(flag, f"coalesce({_ROLLING_FLAGS[flag]}, false)", Reach(behind=9), "boolean")
-    if flag in _ROLLING_FLAGS
-    else Feature(flag, f"own_flags & {FLAG_BITS[flag]} != 0", kind="boolean")
+    Feature(flag, f"({_ROLLING_FLAGS.get(flag, f'own_flags & {FLAG_BITS[flag]} != 0')}) IS TRUE", "boolean")
     for flag in FLAGS
 )
 LEVEL_FEATURES = (
@@ -129,47 +145,36 @@ CANDLE_FEATURES = (
     Feature("body", _BODY),
     Feature("wick", _WICK),
     Feature("tail", _TAIL),
-    Feature("body_pct", _BODY_SHARE),
+    Feature("body_pct", f"try_divide({_BODY}, {_PADDED_RANGE})"),
     Feature("wick_to_body", f"try_divide({_WICK}, {_BODY} + {CANDLE_EPSILON})"),
     Feature("tail_to_body", f"try_divide({_TAIL}, {_BODY} + {CANDLE_EPSILON})"),
-    _indicator("bullish_engulfing", f"open_price < close_price AND {_BULLISH}", Reach(behind=1)),
-    _indicator("bearish_engulfing", f"open_price > close_price AND {_BEARISH}", Reach(behind=1)),
+    _indicator("bullish_engulfing", f"open_price < close_price AND {_BULLISH}"),
+    _indicator("bearish_engulfing", f"open_price > close_price AND {_BEARISH}"),
 )
 LAG_FEATURES = tuple(
-    Feature(f"{prefix}_lag_{step}", f"double({earlier(value, step)})", Reach(behind=step))
+    Feature(f"{prefix}_lag_{step}", f"double({earlier(value, step)})")
     for step in LAG_STEPS
     for prefix, value in LAGGED_VALUES.items()
 )
 MOMENTUM_FEATURES = (
-    Feature("rolling_vol_5", _deviation("bar_range", 5), Reach(behind=4)),
-    Feature("momentum_3", f"close_price - {earlier('close_price', 3)}", Reach(behind=3)),
-    Feature("ema_slope", f"ema_21 - {earlier('ema_21', 3)}", Reach(behind=3)),
+    Feature("rolling_vol_5", _deviation(_recent("bar_range", 5))),
+    Feature("momentum_3", f"close_price - {earlier('close_price', 3)}"),
+    Feature("ema_slope", f"ema_21 - {earlier('ema_21', 3)}"),
 )
 SESSION_FEATURES = (
-    Feature("session", f"get(array{tuple(SESSIONS)}, session_no)", kind="string"),
+    Feature("session", f"get(array{tuple(SESSIONS)}, session_no)", "string"),
     Feature("hour_sin", "sin(2 * pi() * bar_hour / 24)"),
     Feature("hour_cos", "cos(2 * pi() * bar_hour / 24)"),
-    Feature("minute_bin", "int(floor(bar_minute / 5))", kind="int"),
+    Feature("minute_bin", "int(floor(bar_minute / 5))", "int"),
     _indicator("is_opening_bar", "bar_hour = 6 AND bar_minute = 30"),
-    Feature(
-        "session_return",
-        f"if(session_no IS NULL, NULL, try_divide(close_price, {earlier('close_price', 1, IN_SESSION)}) - 1)",
-        Reach(session_behind=1),
-    ),
-    Feature(
-        "session_volatility",
-        f"if(session_no IS NULL, NULL, {_deviation('close_price', 5, IN_SESSION)})",
-        Reach(session_behind=4),
-    ),
+    Feature("session_return", f"try_divide(session_close, {_SESSION_CLOSES[-2]}) - 1"),
+    Feature("session_volatility", _deviation(_SESSION_CLOSES)),
 )
 FEATURES = (*FLAG_FEATURES, *LEVEL_FEATURES, *CANDLE_FEATURES, *LAG_FEATURES, *MOMENTUM_FEATURES, *SESSION_FEATURES)
 
 # A target that the feed supplies is kept as it is.
-TARGET_FEATURES = tuple(
-    Feature(target, forward_return(bars), Reach(ahead=bars))
-    for target, bars in HORIZONS.items()
-    if target not in BAR_VALUES
-)
+_COMPUTED_HORIZONS = {target: bars for target, bars in HORIZONS.items() if target not in BAR_VALUES}
+TARGET_FEATURES = tuple(Feature(target, forward_return(bars)) for target, bars in _COMPUTED_HORIZONS.items())
 
 FEATURE_NAMES = tuple(feature.name for feature in FEATURES)
 CONTINUOUS_FEATURES = tuple(feature.name for feature in FEATURES if feature.kind == "double")
@@ -182,25 +187,18 @@ MODEL_INPUTS = tuple(
     if kind in ("double", "boolean") and not name.startswith("return")
 )
 
-PATTERN = Feature("pattern", f"own_flags + {_packed(_ROLLING_FLAGS)}", Reach(behind=9), "int")
+PATTERN = Feature("pattern", f"own_flags | {_packed(_ROLLING_FLAGS)}", "int")
 PREVIOUS_PATTERN = Feature(
-    "previous_pattern",
-    f"coalesce({earlier('own_flags', 1)}, 0) + {_packed(_rolling_flags(back=1))}",
-    Reach(behind=10),
-    "int",
+    "previous_pattern", f"coalesce({earlier('own_flags', 1)}, 0) | {_packed(_rolling_flags(back=1))}", "int"
 )
 
-
-def _present(values: Iterable[str]) -> str:
-    return " AND ".join(f"{value} IS NOT NULL" for value in values)
-
-
 # How whole a bar is, in rising grades: it can serve as a lag, also as the base of a slope, also as a training row.
 _AS_LAG, _AS_SLOPE_BASE, _AS_ROW = 1, 2, 3
+_OTHER_VALUES = [value for value in BAR_VALUES if value not in (*LAGGED_VALUES.values(), "ema_21")]
 _GRADE = f"""CASE
     WHEN NOT ({_present(LAGGED_VALUES.values())}) THEN 0
     WHEN ema_21 IS NULL THEN {_AS_LAG}
-    WHEN {_present([*BAR_VALUES, _BODY_SHARE])} AND close_price != 0 THEN {_AS_ROW}
+    WHEN {_present(_OTHER_VALUES)} AND close_price != 0 AND {_PADDED_RANGE} != 0 THEN {_AS_ROW}
     ELSE {_AS_SLOPE_BASE}
 END"""
 
@@ -210,15 +208,14 @@ COMPLETE = Feature(
     "complete",
     " AND ".join(
         [
-            f"grade = {_AS_ROW} AND session_no IS NOT NULL",
+            f"grade = {_AS_ROW}",
             *(f"{earlier('grade', step)} >= {_AS_LAG}" for step in LAG_STEPS),
             f"{earlier('grade', 3)} >= {_AS_SLOPE_BASE}",
-            _present([_mean("bar_range", 5), *(target.sql for target in TARGET_FEATURES)]),
-            _present([_mean("close_price", 5, IN_SESSION)]),
-            f"{earlier('close_price', 1, IN_SESSION)} != 0",
+            _present(["session_no", *_SESSION_CLOSES, *_recent("bar_range", 5)]),
+            _present(f"close_price__ahead_{bars}" for bars in _COMPUTED_HORIZONS.values()),
+            f"{_SESSION_CLOSES[-2]} != 0",
         ]
     ),
-    Reach(behind=4, ahead=max(HORIZONS.values()), session_behind=4),
     "boolean",
 )
 
@@ -231,41 +228,55 @@ _DIGESTS = {
 }
 _BY_NAME = {feature.name: feature for feature in (*FEATURES, *TARGET_FEATURES, PATTERN, COMPLETE)}
 
+# The generated code of a wider projection is too long for the JVM to compile, so it is split around the windows.
+_MAX_IN_ONE_PROJECTION = 48
+
 Selection = Sequence[str | Feature]
 
 
-def _resolve(columns: Selection) -> list[Feature]:
-    """Any name that is not a derived column stands for the bar's own column of that name."""
-    return [
-        column if isinstance(column, Feature) else _BY_NAME.get(column, Feature(column, column)) for column in columns
-    ]
+def nonzero_bits(names: Sequence[str]) -> Feature:
+    """The column ``nonzero``: a bit for each of the named numeric features that holds, that is, is not zero."""
+    held = (f"if(abs({_BY_NAME[name].sql}) >= {NOISE}, {1 << NUMERIC_FEATURES.index(name)}L, 0L)" for name in names)
+    return Feature("nonzero", " | ".join(["0L", *held]), "bigint")
 
 
 def reach_of(columns: Selection) -> Reach:
     """How far the given columns look along the series."""
-    return reduce(or_, (feature.reach for feature in _resolve(columns)), Reach())
+    neighbours = _neighbours(_resolve(columns))
+    return Reach(**{way: max((bars for _, each, bars in neighbours if each == way), default=0) for way in _FETCH})
 
 
-def nonzero_bits(names: Sequence[str]) -> Feature:
-    """The column ``nonzero``: a bit for each of the named numeric features that holds, that is, is not zero."""
-    held = (f"if(abs({_BY_NAME[name].sql}) >= {NOISE}, {1 << NUMERIC_FEATURES.index(name)}L, 0L)" for name in names)
-    return Feature("nonzero", " + ".join(["0L", *held]), reach_of(names), "bigint")
+def derive(bars: DataFrame, columns: Selection) -> DataFrame:
+    """From received bars, one row per symbol and time with the given features, targets and supplied values."""
+    return derive_in_blocks(bars, columns).rows.drop("block")
 
 
 def derive_in_blocks(bars: DataFrame, columns: Selection) -> Blocks:
     """Like ``derive``, for callers that go on to number or trim the series within the same blocks."""
-    features = _resolve(columns)
-    digests = [f"{sql} AS {name}" for name, sql in _DIGESTS.items() if any(name in each.sql for each in features)]
+    features, reach = _resolve(columns), reach_of(columns)
+    used = " ".join([*(feature.sql for feature in features), "session_no" if reach.session_behind else ""])
+    digests = [f"{sql} AS {name}" for name, sql in _DIGESTS.items() if name in used]
+    in_session = ["if(session_no IS NULL, NULL, close_price) AS session_close"] if reach.session_behind else []
+    neighbours = [
+        f"{_FETCH[direction].format(value=value, bars=n)} AS {earlier(value, n, direction)}"
+        for value, direction, n in _neighbours(features)
+    ]
     # Supplied columns get no alias: each alias would double the constraints that the optimizer infers from a digest.
-    derived = [each.name if each.sql == each.name else f"{each.sql} AS {each.name}" for each in features]
-    return as_series(bars.selectExpr("*", *digests), reach_of(features)).transform(
-        lambda rows: rows.selectExpr(*BAR_KEY, "block", "own", *derived).where("own").drop("own")
+    late = {each.name: f"{each.sql} AS {each.name}" for each in features if each.sql != each.name}
+    early = []
+    if len(late) > _MAX_IN_ONE_PROJECTION:
+        early = [late.pop(name) for name, sql in list(late.items()) if not _NEIGHBOUR.search(sql)]
+    return as_series(bars.selectExpr("*", *digests), reach).transform(
+        lambda rows: rows.selectExpr("*", *in_session, *early)
+        .selectExpr("*", *neighbours)
+        .where("own")
+        .selectExpr(*BAR_KEY, "block", *(late.get(each.name, each.name) for each in features))
     )
 
 
-def derive(bars: DataFrame, columns: Selection) -> DataFrame:
-    """From received bars, one row per symbol and time with the given features, targets and supplied values."""
-    return derive_in_blocks(bars, columns).rows.drop("block")
+def training_rows(bars: DataFrame, columns: Selection = ("pattern", *TARGETS)) -> DataFrame:
+    """Like ``derive``, but only the bars that lack no supplied value, feature or target."""
+    return training_blocks(bars, columns).rows.drop("block")
 
 
 def training_blocks(bars: DataFrame, columns: Selection) -> Blocks:
@@ -273,6 +284,14 @@ def training_blocks(bars: DataFrame, columns: Selection) -> Blocks:
     return derive_in_blocks(bars, [*columns, COMPLETE]).transform(lambda rows: rows.where("complete").drop("complete"))
 
 
-def training_rows(bars: DataFrame, columns: Selection = ("pattern", *TARGETS)) -> DataFrame:
-    """Like ``derive``, but only the bars that lack no supplied value, feature or target."""
-    return training_blocks(bars, columns).rows.drop("block")
+def _resolve(columns: Selection) -> list[Feature]:
+    """Any name that is not a derived column stands for the bar's own column of that name."""
+    return [
+        column if isinstance(column, Feature) else _BY_NAME.get(column, Feature(column, column)) for column in columns
+    ]
+
+
+def _neighbours(features: Sequence[Feature]) -> list[tuple[str, str, int]]:
+    """The value, direction and distance of every neighbour that the features use."""
+    found = {match for feature in features for match in _NEIGHBOUR.findall(feature.sql)}
+    return sorted(((value, direction, int(bars)) for value, direction, bars in found), key=lambda each: each[1:] + each)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barsift.operators.features import CONTINUOUS_FEATURES, Feature, derive, earlier, forward_return
 from barsift.operators.ordering import Blocks
-from barsift.operators.series import Reach
 from barsift.vocabulary import HORIZONS
 
 # The supplied return is rounded, so it may differ from the prices by this much.
@@ -16,22 +15,13 @@ LABEL_TOLERANCE = 0.0001
 _PREVIOUS_TIME = earlier("bar_time", 1)
 _HAS_PRICES = "isnotnull(open_price) AND isnotnull(high_price) AND isnotnull(low_price) AND isnotnull(close_price)"
 _OUT_OF_RANGE = "least(open_price, close_price) < low_price OR greatest(open_price, close_price) > high_price"
-_FAULTS = (
-    Feature("n_missing_price", f"NOT ({_HAS_PRICES})", kind="boolean"),
-    Feature("n_bad_range", f"{_HAS_PRICES} AND ({_OUT_OF_RANGE})", kind="boolean"),
-    Feature(
-        "n_gaps",
-        f"bar_time - {_PREVIOUS_TIME} > INTERVAL 5 MINUTES AND date(bar_time) = date({_PREVIOUS_TIME})",
-        Reach(behind=1),
-        "boolean",
-    ),
-    Feature(
-        "n_label_mismatch",
-        f"abs(return_15m - {forward_return(HORIZONS['return_15m'])}) > {LABEL_TOLERANCE}D",
-        Reach(ahead=HORIZONS["return_15m"]),
-        "boolean",
-    ),
-)
+_LABEL_ERROR = f"abs(return_15m - {forward_return(HORIZONS['return_15m'])})"
+_FAULTS = {
+    "n_missing_price": f"NOT ({_HAS_PRICES})",
+    "n_bad_range": f"{_HAS_PRICES} AND ({_OUT_OF_RANGE})",
+    "n_gaps": f"bar_time - {_PREVIOUS_TIME} > INTERVAL 5 MINUTES AND date(bar_time) = date({_PREVIOUS_TIME})",
+    "n_label_mismatch": f"{_LABEL_ERROR} > {LABEL_TOLERANCE}D",
+}
 
 
 def audit_bars(bars: DataFrame) -> DataFrame:
@@ -47,9 +37,9 @@ def audit_bars(bars: DataFrame) -> DataFrame:
         )
     )
     faults = (
-        derive(bars, _FAULTS)
+        derive(bars, [Feature(name, sql, "boolean") for name, sql in _FAULTS.items()])
         .groupBy("symbol")
-        .agg(F.count("*").alias("n_clean"), *(F.count_if(fault.name).alias(fault.name) for fault in _FAULTS))
+        .agg(F.count("*").alias("n_clean"), *(F.count_if(name).alias(name) for name in _FAULTS))
     )
     return (
         arrivals.join(faults, "symbol", "left")

@@ -1,8 +1,10 @@
 """The rule catalogue, the space of all flag rules, and matching rules with bars."""
 
+import json
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.functions.patterns import combo_of, cover_of, flags_sql, mask_of, mask_sql
@@ -19,8 +21,8 @@ MIN_RULE_FLAGS = 2
 MAX_SEARCHED_FLAGS = 4
 MAX_RULE_FLAGS = 5
 
-# A catalogue of up to this many rules is tested on every bar directly, without a join.
-MAX_INLINED_RULES = 64
+# A catalogue with no more rules than a number has bits is tested on every bar directly, without a join.
+MAX_INLINED_RULES = 63
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
@@ -109,9 +111,9 @@ def nonzero_column(rules: DataFrame) -> Feature:
     return nonzero_bits([name for place, name in enumerate(NUMERIC_FEATURES) if used >> place & 1])
 
 
-def fires(mask: int | str = "mask", numeric_mask: int | str = "numeric_mask") -> Column:
-    """Whether all features of a rule hold on a row with ``pattern`` and ``nonzero``."""
-    return F.expr(f"pattern & {mask} = {mask} AND nonzero & {numeric_mask} = {numeric_mask}")
+def fires() -> Column:
+    """Whether all features of a rule hold, on a row with the rule's masks and a bar's ``pattern`` and ``nonzero``."""
+    return F.expr("pattern & mask = mask AND nonzero & numeric_mask = numeric_mask")
 
 
 def covers_of(rules: DataFrame) -> Column:
@@ -136,27 +138,54 @@ def with_firing_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(holds).drop("first_flag")
 
 
-def with_rule_names(rows: DataFrame, rules: DataFrame, name: str, unless_on: str | None = None) -> DataFrame:
-    """Add the sorted list of the rules that fire on each row, ``unless`` their flags all hold ``on`` that pattern too.
+def with_fired_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``fired``: the sorted names of the rules that fire on each row."""
+    return _with_names(rows, rules, only_starts=False).withColumnRenamed("names", "fired")
 
-    A small catalogue becomes one expression. A large one is matched once per distinct situation and joined back.
-    """
-    rules = rules.select("rule_name", "mask", "numeric_mask")
 
-    def is_new(mask: int | str) -> Column:
-        return F.expr(f"{unless_on} & {mask} != {mask}" if unless_on else "true")
+def rule_starts(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows on which some flag rules fire that did not on the ``previous_pattern``, with those as ``started``."""
+    starts = _with_names(rows.withColumn("nonzero", F.lit(0)), rules, only_starts=True)
+    return starts.drop("nonzero").withColumnRenamed("names", "started")
+
 
+def _with_names(rows: DataFrame, rules: DataFrame, only_starts: bool) -> DataFrame:
+    """A small catalogue becomes one expression. A large one is matched once per distinct situation and joined back."""
+    rules = rules.select("rule_name", "mask", "numeric_mask")
     few = sorted(rules.limit(MAX_INLINED_RULES + 1).collect())
     if len(few) <= MAX_INLINED_RULES:
-        nothing = F.array().cast("array<string>")
-        lists = (
-            F.when(fires(mask, numeric_mask) & is_new(mask), F.array(F.lit(rule_name))).otherwise(nothing)
-            for rule_name, mask, numeric_mask in few
-        )
-        return rows.withColumn(name, F.concat(nothing, *lists))
+        hits = f"~({_failing(few, 'mask', 'pattern')} | {_failing(few, 'numeric_mask', 'nonzero')})"
+        if only_starts:
+            hits += f" & ({_failing(few, 'mask', 'previous_pattern')})"
+        marked = rows.selectExpr("*", f"{hits} AS hits").where("hits != 0" if only_starts else "true")
+        return marked.select(*rows.columns, _names_of_hits([rule.rule_name for rule in few]).alias("names"))
     rows = stage(rows)
-    situation = ["pattern", "nonzero", *([unless_on] if unless_on else [])]
-    matches = with_firing_rules(rows.select(*situation).distinct(), rules).where(is_new("mask"))
-    lists = matches.groupBy(*situation).agg(F.sort_array(F.collect_list("rule_name")).alias(name))
+    situation = ["pattern", "nonzero", *(["previous_pattern"] if only_starts else [])]
+    lists = (
+        with_firing_rules(rows.select(*situation).distinct(), rules)
+        .where("previous_pattern & mask != mask" if only_starts else "true")
+        .groupBy(*situation)
+        .agg(F.sort_array(F.collect_list("rule_name")).alias("names"))
+    )
     longest_list = rules.agg(F.sum(F.octet_length("rule_name") + 16)).first()[0]
-    return look_up(rows, lists, situation, row_bytes=longest_list).withColumn(name, F.coalesce(name, F.array()))
+    named = look_up(rows, lists, situation, row_bytes=longest_list)
+    return named.where("names IS NOT NULL") if only_starts else named.withColumn("names", F.coalesce("names", F.array()))
+
+
+def _failing(rules: Sequence[Row], mask: str, holding: str) -> str:
+    """SQL with a bit per rule, set if the rule's ``mask`` has a feature that is missing from the column ``holding``."""
+    terms = ["0L"]
+    for place in range(max((rule[mask] for rule in rules), default=0).bit_length()):
+        if needing := sum(1 << number for number, rule in enumerate(rules) if rule[mask] >> place & 1):
+            terms.append(f"if({holding} & {1 << place} = 0, {needing}L, 0L)")
+    return " | ".join(terms)
+
+
+def _names_of_hits(names: Sequence[str]) -> Column:
+    """Every six bits of ``hits`` pick one of their 64 possible lists, which is cheaper than a branch per name."""
+    parts = [F.array().cast("array<string>")]
+    for group_no, group in enumerate(batched(names, 6)):
+        lists = [[name for bit, name in enumerate(group) if index >> bit & 1] for index in range(2 ** len(group))]
+        index = F.expr(f"int(shiftright(hits, {6 * group_no}) & {len(lists) - 1})")
+        parts.append(F.get(F.from_json(F.lit(json.dumps(lists)), "array<array<string>>"), index))
+    return F.concat(*parts)

@@ -38,14 +38,6 @@ class Reach:
     session_behind: int = 0
     session_ahead: int = 0
 
-    def __or__(self, other: "Reach") -> "Reach":
-        return Reach(
-            max(self.behind, other.behind),
-            max(self.ahead, other.ahead),
-            max(self.session_behind, other.session_behind),
-            max(self.session_ahead, other.session_ahead),
-        )
-
     def mirrored(self) -> "Reach":
         """From the bars that a bar reads to the bars that read it."""
         return Reach(self.ahead, self.behind, self.session_ahead, self.session_behind)
@@ -95,12 +87,26 @@ def as_series(bars: DataFrame, reach: Reach) -> Blocks:
     return Blocks(latest.where("NOT superseded"), ["symbol"], ["bar_time"], any_cut=long_series is not None)
 
 
-def within_reach(buckets: DataFrame, marked: str, reach: Reach, name: str) -> DataFrame:
-    """Add the column ``name`` to a census: whether a bucket is ``marked`` or holds a bar that a marked one reads."""
-    # Marked buckets get odd positions, and the unmarked ones between two of them share an even position.
-    marks_so_far = f"count_if({marked}) OVER (PARTITION BY symbol ORDER BY bucket)"
-    readers = _readers(buckets.selectExpr("*", f"2 * {marks_so_far} - int({marked}) AS position"), reach)
-    return readers.selectExpr(*buckets.columns, f"{marked} OR first_reader < last_reader AS {name}")
+def days_to_revise(buckets: DataFrame, reach: Reach) -> DataFrame:
+    """Of a census with ``touched`` buckets, those that read one of them (``affected``) and all that these read."""
+    in_time = "OVER (PARTITION BY symbol ORDER BY bucket)"
+
+    def read_by(marked: str, reach: Reach) -> str:
+        reasons = [marked]
+        for count, (behind, ahead) in reach.per_count().items():
+            start, end = f"({count}_so_far - {count})", f"{count}_so_far"
+            up_to_next = f"lead(if({marked}, {start}, NULL)) IGNORE NULLS {in_time} - {end}"
+            since_last = f"{start} - lag(if({marked}, {end}, NULL)) IGNORE NULLS {in_time}"
+            reasons += [f"{count} > 0 AND {gap} < {bars}" for gap, bars in ((up_to_next, behind), (since_last, ahead)) if bars]
+        return f"({' OR '.join(reasons)}) IS TRUE"
+
+    return (
+        buckets.selectExpr("*", *(f"sum({count}) {in_time} AS {count}_so_far" for count in reach.per_count()))
+        .selectExpr("*", f"{read_by('touched', reach.mirrored())} AS affected")
+        .selectExpr(*buckets.columns, "affected", f"{read_by('affected', reach)} AS needed")
+        .where("needed")
+        .drop("needed")
+    )
 
 
 def _readers(buckets: DataFrame, reach: Reach) -> DataFrame:

@@ -1,6 +1,6 @@
 """Dividing rows for validation: random holdouts of an exact size, samples and walk-forward chunks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +35,7 @@ def with_holdout(rows: DataFrame, splits: Mapping[str, str], by: Sequence[str] =
     """
     drawn = rows.withColumn("draw", draw("holdout", *BAR_KEY))
     stratum_of = {name: f"{2 * no} + int({condition})" for no, (name, condition) in enumerate(splits.items())}
-    quotas = rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(_quotas, splits.values()))}) AS quotas"))
-    members = _attach(drawn, quotas, by).selectExpr(
+    members = _attach(drawn, _quotas(rows, splits.values(), by), by).selectExpr(
         *by, "draw", "quotas", f"explode(array({', '.join(stratum_of.values())})) AS stratum"
     )
     # All draws below the band count as one, so they shrink to a single row before the shuffle.
@@ -57,20 +56,23 @@ def with_holdout(rows: DataFrame, splits: Mapping[str, str], by: Sequence[str] =
     )
 
 
-def _quotas(condition: str) -> str:
-    """Aggregates for a split's two strata: how many rows each holds out, and the band of its last held draw."""
-    n_held = f"((count(*) + {HOLDOUT_PARTS - 1}) DIV {HOLDOUT_PARTS})"
-    n_true = f"count_if({condition})"
-    held_true = f"bigint(round({n_true} * try_divide({n_held}, count(*))))"
-
-    def quota(size: str, held: str) -> str:
-        low, high = (
-            f"bigint({DRAW_RANGE} * least(1, greatest(0, try_divide({held} + {side} * sqrt({size}), {size}))))"
-            for side in (-_BAND, _BAND)
-        )
-        return f"named_struct('held', {held}, 'low', {low}, 'high', {high})"
-
-    return f"{quota(f'count(*) - {n_true}', f'{n_held} - {held_true}')}, {quota(n_true, held_true)}"
+def _quotas(rows: DataFrame, conditions: Iterable[str], by: Sequence[str]) -> DataFrame:
+    """Per group, the ``quotas`` of all strata: how many rows each holds out, and the band of its last held draw."""
+    counts = rows.groupBy(*by).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"(count(*) + {HOLDOUT_PARTS - 1}) DIV {HOLDOUT_PARTS} AS n_held"),
+        F.expr(f"array({', '.join(f'count_if({condition})' for condition in conditions)}) AS n_meeting"),
+    )
+    held = "bigint(round(m * try_divide(n_held, n)))"
+    both_strata = f"array(struct(n - m AS size, n_held - {held} AS held), struct(m AS size, {held} AS held))"
+    low, high = (
+        f"bigint({DRAW_RANGE} * least(1, greatest(0, try_divide(each.held + {side} * sqrt(each.size), each.size))))"
+        for side in (-_BAND, _BAND)
+    )
+    strata = f"flatten(transform(n_meeting, m -> {both_strata}))"
+    return counts.selectExpr(
+        *by, f"transform({strata}, each -> struct(each.held AS held, {low} AS low, {high} AS high)) AS quotas"
+    )
 
 
 def _attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

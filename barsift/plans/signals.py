@@ -16,8 +16,8 @@ from barsift.operators.rules import (
     rule_pairs,
     valid_conditions,
     with_each_rule,
+    with_fired_rules,
     with_firing_rules,
-    with_rule_names,
 )
 from barsift.runtime import checkpoint, together
 from barsift.storage.workspace import Workspace
@@ -42,7 +42,7 @@ def rule_signal(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     workspace = Workspace(spark, data_dir, out_dir)
     rules = valid_conditions(workspace.rule_entries())
     bars = derive(workspace.bars(), ["pattern", nonzero_column(rules)])
-    return with_rule_names(bars, rules, "fired").selectExpr(*BAR_KEY, "fired", "size(fired) AS n_fired")
+    return with_fired_rules(bars, rules).selectExpr(*BAR_KEY, "fired", "size(fired) AS n_fired")
 
 
 def rule_support(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

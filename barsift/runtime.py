@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from barsift.sources import files
 
@@ -17,10 +17,19 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Jobs share most of their generated code. Keeping it saves compiling and warming it up again for every step.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so Spark had better run such a stage operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without ``master`` it runs where ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("barsift").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("barsift").config(map=SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -55,6 +64,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
+    """Like ``checkpoint``, and also the values of SQL aggregates over the rows."""
+    stored = checkpoint(rows)
+    return stored, stored.selectExpr(*aggregates).first()
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores. Adaptive execution would pack few rows into one task, however costly each is."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

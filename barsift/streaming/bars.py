@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from barsift.functions.numbers import logistic
 from barsift.models.store import cell_scores, with_scores
-from barsift.operators.features import PATTERN, PREVIOUS_PATTERN, derive_in_blocks, nonzero_bits
-from barsift.operators.rules import valid_conditions, with_rule_names
+from barsift.operators.features import PATTERN, PREVIOUS_PATTERN, derive_in_blocks, reach_of
+from barsift.operators.rules import rule_starts, valid_conditions
 from barsift.operators.series import latest_bars
-from barsift.runtime import checkpoint, together
+from barsift.runtime import checkpoint
 from barsift.sources.bar_files import accepted_lines, parse_bar_files, rejected_lines
 from barsift.storage.feature_store import FeatureStore
 from barsift.storage.workspace import Workspace
@@ -73,18 +73,22 @@ def stream_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Keep the features that need earlier bars current. A late or corrected bar also revises the bars after it."""
     feed = Feed(Workspace(spark, data_dir, out_dir), "features")
     store = FeatureStore(spark, feed.path("features"), LOOK_BACK_FEATURES, _LOOK_BACK_INPUTS)
-    feed.run(feed.stream("bars"), store.apply, follow)
-    return store.rows.read().select(*BAR_KEY, "bar_id", *LOOK_BACK_FEATURES)
+    feed.run(feed.stream("bars", [*BAR_KEY, "bar_id", *_LOOK_BACK_INPUTS]), store.apply, follow)
+    return store.read().select(*BAR_KEY, "bar_id", *LOOK_BACK_FEATURES)
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
     """Alert on every bar where a flag rule starts to fire. An alert that a later arrival disproves is withdrawn."""
     feed = Feed(Workspace(spark, data_dir, out_dir), "rule_alerts")
     rules = valid_conditions(feed.workspace.rule_entries()).where("numeric_mask = 0")
-    name_starts = partial(with_rule_names, rules=rules, name="started", unless_on=PREVIOUS_PATTERN.name)
-    store = FeatureStore(spark, feed.path("alerts"), [PATTERN, PREVIOUS_PATTERN, nonzero_bits([])], finish=name_starts)
-    feed.run(feed.stream("bars"), store.apply, follow)
-    return store.rows.read().where("size(started) > 0").select(*BAR_KEY, "started", "close_price")
+    store = FeatureStore(spark, feed.path("patterns"), [PATTERN, PREVIOUS_PATTERN])
+    alerts = feed.table("alerts")
+
+    def raise_alerts(revised: DataFrame, tag: str) -> None:
+        alerts.append(rule_starts(revised, rules).select(*BAR_KEY, "started", "close_price", "bucket", "revision"), tag)
+
+    feed.run(feed.stream("bars"), lambda bars, tag: store.apply(bars, tag, partial(raise_alerts, tag=tag)), follow)
+    return store.current(alerts.read()).select(*BAR_KEY, "started", "close_price")
 
 
 def stream_recommendations(
@@ -122,4 +126,4 @@ def stream_recommendations(
 def _newest_times(bars: DataFrame) -> DataFrame:
     """All versions of the bars that a symbol's newest pattern depends on. Spark trims them before the shuffle."""
     age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("bar_time")))
-    return bars.withColumn("age", age).where(F.col("age") <= PATTERN.reach.behind + 1).drop("age")
+    return bars.withColumn("age", age).where(F.col("age") <= reach_of([PATTERN]).behind + 1).drop("age")

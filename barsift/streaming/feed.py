@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from barsift.functions.numbers import nullify_non_finite
 from barsift.sources import files
-from barsift.sources.tables import SCHEMAS, empty_table, read_as_given, table_path
+from barsift.sources.tables import empty_table, read_as_given, table_path
 from barsift.storage.stored_table import KeyedTable, StoredTable
 from barsift.storage.workspace import Workspace
 
@@ -36,17 +36,19 @@ class Feed:
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys)
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """An input table as a stream of its files. A table that is a single file is replayed in consecutive parts."""
         n_batches = int(self.spark.conf.get(BACKLOG_BATCHES_SETTING, "3"))
+        rows = read_as_given(self.spark, self.workspace.data_dir, name).select(*columns)
         folder = table_path(self.workspace.data_dir, name)
         if not files.is_folder(self.spark, folder):
             folder = self.path("replay", name)
             if not files.is_complete(self.spark, folder):
-                rows = read_as_given(self.spark, self.workspace.data_dir, name)
-                rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_batches)).parquet(folder, mode="overwrite")
-        n_files = len(self.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", ceil(n_files / n_batches) or 1)
+                part_rows = ceil(rows.count() / (2 * n_batches))
+                rows.write.option("maxRecordsPerFile", part_rows).parquet(folder, mode="overwrite")
+        n_files = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        per_batch = max(1, min(ceil(n_files / n_batches), (n_files - 1) // max(1, n_batches - 1)))
+        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
         return nullify_non_finite(reader.parquet(folder))
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, str], object], follow: bool = False) -> None:

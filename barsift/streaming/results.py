@@ -74,8 +74,8 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
             days = Days(new_signals.select(*DAY_KEY).unionByName(revised.select(*DAY_KEY)).distinct())
             changes += [
                 scores.read(before=tag),
-                _worth(days.select(signals.read()), returns.rows.read(only=days.select), sign=1),
-                _worth(days.select(signals.read(before=tag)), returns.rows.read(before=tag, only=days.select), sign=-1),
+                _worth(days.select(signals.read()), returns.read(days=days), sign=1),
+                _worth(days.select(signals.read(before=tag)), returns.read(before=tag, days=days), sign=-1),
             ]
         else:
             changes.append(_worth(new_signals, revised, sign=1))
@@ -86,8 +86,8 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
         )
         scores.replace(tallies.select("*", F.expr("n_signals - total_signals AS pending_signals"), *signal_scores()), tag)
 
-    bars = feed.stream("bars").select(*BAR_KEY, "bar_id", *_RETURN_INPUTS)
-    predictions = feed.stream("predictions").select(*BAR_KEY, *LOG_KEY, "prediction")
+    bars = feed.stream("bars", [*BAR_KEY, "bar_id", *_RETURN_INPUTS])
+    predictions = feed.stream("predictions", [*BAR_KEY, *LOG_KEY, "prediction"])
     feed.run(bars.unionByName(predictions, allowMissingColumns=True), update, follow)
     return scores.read().select(*LOG_KEY, "total_signals", "pending_signals", "success_rate", "avg_return")
 

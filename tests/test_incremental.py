@@ -5,8 +5,10 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barsift.cli import jobs
+from barsift.functions.patterns import FLAG_BITS
 from barsift.plans.deliveries import refresh_after_delivery, stored_bars
 from barsift.sources.tables import SCHEMAS, local_table
 from barsift.storage.feature_store import FeatureStore
@@ -103,6 +105,7 @@ def test_a_refresh_equals_a_rebuild_and_applies_each_file_once(spark, tmp_path,
     deliver(data.folder, "bar_files", bar_files(*texts, first_id=3))
     assert refresh_after_delivery(spark, data.folder, out_dir).isEmpty()
     rebuilt = Tables.build(tmp_path / "whole", bars=[*bars[:600], *corrected, *bars[601:]])
-    stored = stored_bars(Workspace(spark, data.folder, out_dir)).rows.read()
+    stored = stored_bars(Workspace(spark, data.folder, out_dir)).read()
+    stored = stored.withColumns({flag: F.expr(f"pattern & {bit} != 0") for flag, bit in FLAG_BITS.items()})
     for name in ("bar_flags", "forward_returns"):
         assert_same(stored.select(*rebuilt.expected(name).column_names), rebuilt.expected(name))
