@@ -5,31 +5,32 @@ bins, and one task per rule and target boosts on those counts.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from barsift.models.rule_models import DIRECTION_TOTALS
+from barsift.models.rule_models import DIRECTION_TOTALS, fit_groups
 from barsift.models.trees import Booster, boost
 from barsift.operators.cells import per_target, tabulate
 from barsift.operators.rules import with_each_rule
-from barsift.runtime import ship_with_tasks, spread
+from barsift.runtime import ship_with_tasks
 from barsift.vocabulary import FLAGS, SEED
 
 ship_with_tasks(__name__)
 
-BINS = 32
+BIN_BITS = 5
+BINS = 2**BIN_BITS
 # A rule with more combinations of bins than this is too wide for one task; train it with MLlib instead.
 MAX_CELLS = 2**17
 # Shallower and slower than for flags: with thousands of cells, deep trees would learn the noise by heart.
 BOOSTER = Booster(n_estimators=100, max_depth=4, learning_rate=0.1)
 
-_FITTED = """combo string, target string, n_train bigint, n_valid bigint, majority_share double,
+_BINS_PER_WORD = 63 // BIN_BITS
+_FITTED = """inputs array<string>, target string, n_train bigint, n_valid bigint, majority_share double,
     train_accuracy double, accuracy double, intercept double,
     trees array<struct<feature: array<int>, threshold: array<double>, leaf: array<double>>>"""
 
@@ -37,11 +38,11 @@ Edges = Mapping[str, Sequence[float]]
 
 
 def bin_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
-    """Per feature, the rising values above each of which a new bin starts."""
+    """Per feature in the order of their names, the rising values above each of which a new bin starts."""
     numeric = [feature for feature in features if feature not in FLAGS]
     shares = [step / (BINS - 1) for step in range(BINS - 1)]
     quantiles = dict(zip(numeric, rows.approxQuantile(numeric, shares, relativeError=0.002)))
-    return {feature: sorted(set(filter(np.isfinite, quantiles.get(feature, [])))) or [0.0] for feature in features}
+    return {name: sorted(set(filter(np.isfinite, quantiles.get(name, [])))) or [0.0] for name in sorted(features)}
 
 
 def cell_count(edges: Edges) -> Column:
@@ -51,40 +52,54 @@ def cell_count(edges: Edges) -> Column:
 
 
 def boost_rules(split: DataFrame, rules: DataFrame, edges: Edges) -> DataFrame:
-    """Fit and validate a model per combo and target, on rows that have the features and a holdout per target."""
-    names = list(edges)
-    bin_columns = [f"{name}_bin" for name in names]
-    binning = Bucketizer(
-        inputCols=names,
-        outputCols=bin_columns,
-        splitsArray=[[-np.inf, *np.nextafter(cuts, np.inf).tolist(), np.inf] for cuts in edges.values()],
+    """Fit and validate a model per rule and target, on rows that have the features and a holdout per target.
+
+    A model's ``inputs`` are its rule's distinct features, sorted. As with flags, a row's bins are packed into
+    integers, and its cell under a rule is what is left after masking out the other features.
+    """
+    words = {f"word_{number}": names for number, names in enumerate(batched(edges, _BINS_PER_WORD))}
+
+    def packed(names: Sequence[str], value: str) -> str:
+        return " | ".join(f"shiftleft({value.format(name)}, {BIN_BITS * place})" for place, name in enumerate(names))
+
+    def fit(cells: pa.Table) -> dict:
+        bins = {
+            name: cells[word].to_numpy() >> BIN_BITS * place & BINS - 1
+            for word, names in words.items()
+            for place, name in enumerate(names)
+            if cells[f"{word}_mask"][0].as_py() >> BIN_BITS * place & 1
+        }
+        return _fit(cells, np.column_stack(list(bins.values())), {name: edges[name] for name in bins})
+
+    if_used = f"if(array_contains(inputs, '{{}}'), {BINS - 1}L, 0L)"
+    rules = rules.withColumn("inputs", F.sort_array(F.array_distinct("features")))
+    masks = rules.selectExpr("mask", *(f"{packed(names, if_used)} AS {word}_mask" for word, names in words.items()))
+    rows = _with_bins(split, edges).selectExpr(
+        "*", *(f"{packed(names, 'bigint({}_bin)')} AS {word}" for word, names in words.items())
     )
-    binned = binning.transform(split.withColumns({name: F.col(name).cast("double") for name in names}))
-    places = F.transform(F.array_distinct("features"), lambda name: F.array_position(F.lit(names), name).cast("int") - 1)
-    in_cells = with_each_rule(
-        binned.withColumn("all_bins", F.array(*bin_columns).cast("array<int>")),
-        rules.select("combo", "mask", places.alias("places")),
-    ).withColumn("bins", F.expr("transform(places, place -> all_bins[place])"))
-    schema = StructType.fromDDL(_FITTED)
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit(cells: pa.Table) -> pa.Table:
-        rule_edges = [edges[names[place]] for place in cells["places"][0].as_py()]
-        return pa.Table.from_pylist([_fit(cells, rule_edges)], arrow_schema)
-
-    cells = per_target(tabulate(in_cells, ["combo", "places", "bins"], DIRECTION_TOTALS))
-    return spread(cells, "combo", "target").groupBy("combo", "target").applyInArrow(fit, schema)
-
-
-def tree_score(inputs: str) -> Column:
-    """The log-odds that a saved model's ``intercept`` and ``trees`` give the array of its distinct features' values."""
-    child = f"2 * node + 1 + int({inputs}[tree.feature[node]] > tree.threshold[node])"
+    in_cells = with_each_rule(rows, masks.distinct()).withColumns({word: F.expr(f"{word} & {word}_mask") for word in words})
+    word_masks = [f"{word}_mask" for word in words]
+    cells = per_target(tabulate(in_cells, [*word_masks, *words], DIRECTION_TOTALS))
+    return rules.join(fit_groups(cells, [*word_masks, "target"], fit, _FITTED), "inputs")
+
+
+def tree_score(values: str) -> Column:
+    """The log-odds that a saved model's ``intercept`` and ``trees`` give to the array of the values of its inputs."""
+    child = f"2 * node + 1 + int({values}[tree.feature[node]] > tree.threshold[node])"
     end = f"aggregate(sequence(1, bit_count(size(tree.feature))), 0, (node, level) -> {child})"
     return F.expr(f"aggregate(trees, intercept, (score, tree) -> score + tree.leaf[{end} - size(tree.feature)])")
 
 
-def _fit(cells: pa.Table, edges: Sequence[Sequence[float]]) -> dict:
-    bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+def _with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
+    binning = Bucketizer(
+        inputCols=list(edges),
+        outputCols=[f"{name}_bin" for name in edges],
+        splitsArray=[[-np.inf, *np.nextafter(cuts, np.inf).tolist(), np.inf] for cuts in edges.values()],
+    )
+    return binning.transform(rows.withColumns({name: F.col(name).cast("double") for name in edges}))
+
+
+def _fit(cells: pa.Table, bins: np.ndarray, edges: Edges) -> dict:
     order = np.lexsort(bins.T)
     n_rows, n_valid, up_train, up_valid = (
         cells[total].to_numpy()[order] for total in ("n_rows", "n_valid", "y_train", "y_valid")
@@ -92,14 +107,14 @@ def _fit(cells: pa.Table, edges: Sequence[Sequence[float]]) -> dict:
     n_train = n_rows - n_valid
     model = boost(bins[order], up_train[None], (n_train - up_train)[None], [BOOSTER], np.random.default_rng(SEED))
     says_up = model.scores[0] > 0
-    up_share = (up_train + up_valid).sum() / n_rows.sum()
-    thresholds = np.array([[*cuts, *[np.inf] * (BINS - len(cuts))] for cuts in edges])
+    n_up = (up_train + up_valid).sum()
+    thresholds = np.array([[*cuts, *[np.inf] * (BINS - len(cuts))] for cuts in edges.values()])
     return {
-        "combo": cells["combo"][0].as_py(),
+        "inputs": list(edges),
         "target": cells["target"][0].as_py(),
         "n_train": n_train.sum(),
         "n_valid": n_valid.sum(),
-        "majority_share": max(up_share, 1 - up_share),
+        "majority_share": max(n_up, n_rows.sum() - n_up) / n_rows.sum(),
         "train_accuracy": np.where(says_up, up_train, n_train - up_train).sum() / n_train.sum(),
         "accuracy": np.where(says_up, up_valid, n_valid - up_valid).sum() / n_valid.sum(),
         "intercept": model.intercept[0],

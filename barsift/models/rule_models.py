@@ -7,12 +7,13 @@ The table that passes between these steps has one row per model and ``cell``. It
 rows, and ``y_train`` and ``y_valid`` sum their labels or returns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barsift.functions.numbers import logistic
@@ -117,6 +118,14 @@ def score_cells(cells: DataFrame, keys: Sequence[str], task: str, family: str) -
     return with_intercept.groupBy(*keys).applyInArrow(fit, schema)
 
 
+def fit_groups(cells: DataFrame, keys: Sequence[str], fit: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+    """One row per model: what ``fit`` makes of the model's cells, in a task."""
+    fitted = StructType.fromDDL(schema)
+    as_arrow = to_arrow_schema(fitted)
+    groups = spread(cells, *keys).groupBy(*keys)
+    return groups.applyInArrow(lambda model: pa.Table.from_pylist([fit(model)], as_arrow), fitted)
+
+
 def summarise(scored: DataFrame, keys: Sequence[str], task: str) -> DataFrame:
     """One row per model: its support, sizes, scores and ``cells``. A regressor's ``accuracy`` is its R squared."""
     if task == CLASSIFICATION:

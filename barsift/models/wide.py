@@ -36,6 +36,9 @@ class Sizes:
     learning_rate: float = 0.3
 
 
+DEFAULT_SIZES = Sizes()
+
+
 def assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="inputs")
 
@@ -45,12 +48,13 @@ def input_matrix(rows: DataFrame, inputs: Sequence[str]) -> Iterator[DataFrame]:
     """The rows with their input columns as the one vector ``inputs``, cached for the many passes of training."""
     matrix = assembler(inputs).transform(rows).drop(*inputs).persist()
     try:
+        matrix.count()
         yield matrix
     finally:
         matrix.unpersist()
 
 
-def estimator(family: str, task: str, sizes: Sizes = Sizes()) -> Estimator:
+def estimator(family: str, task: str, sizes: Sizes = DEFAULT_SIZES) -> Estimator:
     """A learner of ``label`` from ``inputs``. Its model adds the prediction under the family's name."""
     if family not in FAMILIES.get(task, ()):
         raise ValueError(f"There is no {family} model for {task}.")
@@ -71,7 +75,7 @@ def estimator(family: str, task: str, sizes: Sizes = Sizes()) -> Estimator:
     return classifier.setRawPredictionCol("").setProbabilityCol("")
 
 
-def fit(matrix: DataFrame, family: str, task: str, target: str, sizes: Sizes = Sizes()) -> Model:
+def fit(matrix: DataFrame, family: str, task: str, target: str, sizes: Sizes = DEFAULT_SIZES) -> Model:
     """Fit a model of the target's direction, or of the target itself for regression."""
     if task == REGRESSION:
         label = F.col(target).alias("label")
@@ -84,9 +88,7 @@ def fit(matrix: DataFrame, family: str, task: str, target: str, sizes: Sizes = S
 def evaluate(matrix: DataFrame, models: Mapping[str, Model], task: str, target: str, held_out: Column) -> DataFrame:
     """Per family, in one pass, the accuracy or R squared of its model on the training and on the held-out rows."""
     outcome = f"double({target} > 0)" if task == CLASSIFICATION else target
-    scored = matrix.select("inputs", F.expr(f"{outcome} AS outcome"), held_out.alias("held_out"))
-    for model in models.values():
-        scored = model.transform(scored)
+    scored = with_predictions(matrix, models).select(*models, F.expr(f"{outcome} AS outcome"), held_out.alias("held_out"))
 
     def score(among: str) -> str:
         errors = f"avg(pow(outcome - prediction, 2)) FILTER (WHERE {among})"
@@ -106,11 +108,17 @@ def evaluate(matrix: DataFrame, models: Mapping[str, Model], task: str, target:
     )
 
 
-def with_confidence(rows: DataFrame, saved: PipelineModel) -> DataFrame:
-    """Add a saved classifier's probability of an up move to rows that have its inputs."""
-    assembly, classifier = saved.stages
-    scored = classifier.copy().setPredictionCol("").setProbabilityCol("chances").transform(assembly.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("chances")[1].alias("confidence"))
+def with_predictions(matrix: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's prediction, in a column named after its family."""
+    for model in models.values():
+        matrix = model.transform(matrix)
+    return matrix
+
+
+def with_confidence(matrix: DataFrame, classifier: Model) -> DataFrame:
+    """Add the classifier's probability of an up move."""
+    scored = classifier.copy().setPredictionCol("").setProbabilityCol("chances").transform(matrix)
+    return scored.select(*matrix.columns, vector_to_array("chances")[1].alias("confidence"))
 
 
 def save(spark: SparkSession, model: Model, inputs: Sequence[str], folder: str) -> None:
@@ -167,10 +175,8 @@ def shapley_values(matrix: DataFrame, models: Mapping[str, Model], inputs: Seque
         .selectExpr("*", "explode(sequence(0, size(own))) AS step")
         .withColumn("inputs", array_to_vector(F.expr("transform(turns, (turn, i) -> if(turn < step, own, background)[i])")))
     )
-    for model in models.values():
-        mixed = model.transform(mixed)
     # A mixed row's prediction counts for the input that was turned last and against the one that is turned next.
-    credits = mixed.selectExpr(
+    credits = with_predictions(mixed, models).selectExpr(
         *BAR_KEY, *models, "stack(2, array_position(turns, step - 1), 1, array_position(turns, step), -1) AS (place, sign)"
     )
     return (

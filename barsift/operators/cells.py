@@ -14,7 +14,7 @@ from barsift.operators.rules import covers_of, with_firing_rules
 from barsift.runtime import spread
 from barsift.vocabulary import SUCCESS_RETURN, TARGETS
 
-# What can be totalled about a target over a set of bars. Totals merge by adding, except the lowest and highest.
+# What can be totalled about a target over a set of bars.
 TARGET_TOTALS = {
     "n_labelled": "count({target})",
     "n_up": "count_if({target} > 0)",
@@ -26,6 +26,9 @@ TARGET_TOTALS = {
     "highest": "max({target})",
 }
 
+# Totals merge by adding, unless the first word of their name says otherwise.
+_MERGES = {"lowest": "min", "highest": "max", "union": "bit_or"}
+
 
 def tabulate(
     rows: DataFrame, keys: Sequence[str], totals: Sequence[str] | Mapping[str, str], targets: Sequence[str] = TARGETS
@@ -78,5 +81,4 @@ def squared_deviation(n: str, total: str, squares: str, spread_of_values: str) -
 
 def _merged(patterns: DataFrame, keys: Sequence[str]) -> list[Column]:
     totals = (column for column in patterns.columns if column not in (*keys, "pattern", "nonzero"))
-    merge = {"lowest": "min", "highest": "max"}
-    return [F.expr(f"{merge.get(total.split('_')[0], 'sum')}({total}) AS {total}") for total in totals]
+    return [F.expr(f"{_MERGES.get(total.split('_')[0], 'sum')}({total}) AS {total}") for total in totals]

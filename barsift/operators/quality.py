@@ -49,8 +49,13 @@ def audit_bars(bars: DataFrame) -> DataFrame:
 
 
 def quantiles(value: str, shares: Mapping[str, float], rank_error: float) -> str:
-    """An aggregate for the array of quantiles at ``shares``, from a mergeable sketch, safely within ``rank_error``."""
-    return f"percentile_approx({value}, array({', '.join(map(str, shares.values()))}), {round(2 / rank_error)})"
+    """An aggregate for the array of quantiles at ``shares``, or null without values.
+
+    A mergeable KLL sketch of size k misses ranks by less than 3 / k, here a fifth of the allowed ``rank_error``.
+    """
+    sketch = f"kll_sketch_agg_double({value}, {round(15 / rank_error)})"
+    ranks = ", ".join(f"{share}D" for share in shares.values())
+    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)"
 
 
 def unpack_quantiles(shares: Mapping[str, float]) -> list[Column]:

@@ -96,7 +96,7 @@ def flag_sets(spark: SparkSession, smallest: int = MIN_RULE_FLAGS, largest: int
     if largest > MAX_RULE_FLAGS:
         raise ValueError(f"Rules are searched up to {MAX_RULE_FLAGS} flags, not {largest}.")
     masks = spark.range(1 << len(FLAGS)).toDF("mask").where(F.bit_count("mask").between(smallest, largest))
-    return F.broadcast(with_set_names(masks))
+    return with_set_names(masks)
 
 
 def with_set_names(masks: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _PATTERNS_AT_ONCE = 2048
 
 def supports(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The flag sets ``rules`` with their ``support``: the number of rows on which each fires."""
-    fired = signal_totals(spread(tabulate(rows, ["pattern"], [])), rules.select("mask"), ["mask"])
+    fired = signal_totals(spread(tabulate(rows, ["pattern"], [])), F.broadcast(rules.select("mask")), ["mask"])
     return rules.join(fired, "mask", "left").selectExpr(*rules.columns, "coalesce(n_rows, 0) AS support")
 
 
@@ -51,7 +51,7 @@ def irredundant(rows: DataFrame) -> DataFrame:
 
 def edges(rows: DataFrame) -> DataFrame:
     """What followed the signals of every set of two to four flags, and by how much that beats the average bar."""
-    rules = flag_sets(rows.sparkSession)
+    rules = F.broadcast(flag_sets(rows.sparkSession))
     patterns = checkpoint(spread(tabulate(rows, ["pattern"], ["n_up", "n_successful", "return_sum"])))
     means = ", ".join(f"{target!r}, try_divide(sum(return_sum_{target}), sum(n_rows))" for target in TARGETS)
     fired = signal_totals(patterns, rules.select("mask"), ["mask"]).where(F.col("n_rows") >= MIN_SUPPORT)
@@ -72,7 +72,7 @@ def edges(rows: DataFrame) -> DataFrame:
 
 def best_flag_accuracy(rows: DataFrame) -> DataFrame:
     """Per target, the share of rows whose direction the most telling single flag gets right."""
-    cells = cell_totals(tabulate(rows, ["pattern"], ["n_up"]), flag_sets(rows.sparkSession, 1, 1))
+    cells = cell_totals(tabulate(rows, ["pattern"], ["n_up"]), F.broadcast(flag_sets(rows.sparkSession, 1, 1)))
     return (
         per_target(cells)
         .groupBy("target", "mask")
@@ -86,8 +86,9 @@ def greedy_cover(rows: DataFrame, max_picks: int = 10, target: str = DEFAULT_TAR
     """Pick rules one by one, each with the most right minus wrong up signals on the rows that are still uncovered."""
     spark = rows.sparkSession
     patterns = per_target(spread(tabulate(rows, ["pattern"], ["n_up"], [target])))
+    masks = F.broadcast(flag_sets(spark).select("mask"))
     # Partitioned by rule once, so that every pick is a single stage that returns one row.
-    firings = spread(with_firing_rules(patterns, flag_sets(spark).select("mask")).drop("target"), "mask").persist()
+    firings = spread(with_firing_rules(patterns, masks).drop("target"), "mask").persist()
     uncovered, picks = firings, []
     try:
         while len(picks) < max_picks:
@@ -155,7 +156,7 @@ def climb(rows: DataFrame, rules: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     sets = flag_sets(spark, MIN_RULE_FLAGS, MAX_RULE_FLAGS)
     majorities = (F.expr(f"sum(greatest(n_up_{target}, n_rows - n_up_{target})) AS {target}") for target in TARGETS)
-    scored = cell_totals(tabulate(rows, ["pattern"], ["n_up"]), sets).groupBy("mask").agg(*majorities)
+    scored = cell_totals(tabulate(rows, ["pattern"], ["n_up"]), F.broadcast(sets)).groupBy("mask").agg(*majorities)
     table = sets.drop("features").join(scored, "mask", "left").fillna(0).toArrow()
     in_tie_order = spark.sparkContext.broadcast(table.sort_by([("n_flags", "ascending"), ("combo", "ascending")]))
 

@@ -22,6 +22,11 @@ def _suggest(run: Run) -> DataFrame:
     return suggestions
 
 
+def _validate(run: Run) -> DataFrame:
+    """One row per validated key."""
+    return validation.validate_best_keys(run).where("fold = 1")
+
+
 def _rank(run: Run) -> DataFrame:
     return logs.leaderboard(run.spark, run.workspace.data_dir, run.workspace.out_dir)
 
@@ -43,7 +48,7 @@ PHASES: dict[str, Callable[[Run], DataFrame]] = {
     "autogen_rules": breeding.generate_rules,
     "promote_prune": logs.update_history,
     "suggest_rules": _suggest,
-    "walk_forward_scores": validation.validate_best_keys,
+    "walk_forward_scores": _validate,
     "evolve_rules": breeding.breed_rules,
     "leaderboard": _rank,
     "run_summary": _summarise,
@@ -92,7 +97,7 @@ def self_improving_cycles(spark: SparkSession, data_dir: str, out_dir: str | Non
     with workspace.run("self_improving_cycles") as series:
 
         def run_cycle() -> dict:
-            with workspace.run("discovery_cycle", parent=series) as run:
+            with workspace.run("discovery_cycle", within=series) as run:
                 return {"models": run.path("rule_models"), "n_failed": discover(run).where("status = 'failed'").count()}
 
         cycles = [series.once(f"cycle_{number}", run_cycle) | {"cycle_no": number} for number in range(1, n_cycles + 1)]

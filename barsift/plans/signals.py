@@ -62,18 +62,21 @@ def rule_support(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def rule_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """On how many bars, symbols and symbol-days each valid rule fires, to tell broad signals from clustered ones.
 
-    Bars come out of the series grouped by symbol and day, so counting exactly costs no more than a sketch would.
+    The days of each 64-day stretch are the bits of one number, so the counts are exact at the cost of a sketch.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     rules = valid_conditions(workspace.rule_entries())
-    bars = derive(workspace.bars(), ["pattern", nonzero_column(rules)]).withColumn("day", F.expr("date(bar_time)"))
+    bars = derive(workspace.bars(), ["pattern", nonzero_column(rules)]).withColumn("day", time_bucket())
+    situations = bars.groupBy("symbol", F.shiftright("day", 6).alias("stretch"), "pattern", "nonzero").agg(
+        F.count("*").alias("n_rows"), F.expr("bit_or(shiftleft(1L, int(day & 63))) AS union_of_days")
+    )
     fired = (
-        signal_totals(tabulate(bars, ["symbol", "day", "pattern", "nonzero"], []), rules, ["rule_name", "symbol", "day"])
+        signal_totals(situations, rules, ["rule_name", "symbol", "stretch"])
         .groupBy("rule_name")
         .agg(
             F.sum("n_rows").alias("n_signals"),
             F.count_distinct("symbol").alias("n_symbols"),
-            F.count("*").alias("n_symbol_days"),
+            F.sum(F.bit_count("union_of_days")).alias("n_symbol_days"),
         )
     )
     return rules.select("rule_name").join(fired, "rule_name", "left").fillna(0)

@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+SPLIT_BYTES = 32 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -51,11 +52,31 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/barsift-output-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A new folder in the shared folder for large intermediate tables. It lasts until released, or to the end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: files.TemporaryFolder | None = None
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table of this name, computed and written as Parquet when it is first asked for."""
+        if self._folder is None:
+            self._folder = files.TemporaryFolder(self._spark, shared_folder(self._spark))
+        if name not in self._tables:
+            self._tables[name] = files.write_parquet(compute(), f"{self._folder.path}/{name}")
+        return self._tables[name]
+
+    def release(self) -> None:
+        if self._folder:
+            self._folder.remove()
+        self._folder, self._tables = None, {}
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet in the shared folder that lasts until the application ends."""
-    spark = rows.sparkSession
-    scratch = files.make_temporary_folder(spark, shared_folder(spark), f"barsift-scratch-{uuid.uuid4().hex}")
-    return files.write_parquet(rows, f"{scratch}/rows")
+    """Compute a large table once, as Parquet that lasts until the application ends."""
+    return Scratch(rows.sparkSession).table("rows", lambda: rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -75,6 +96,12 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_if_compact(rows: DataFrame) -> DataFrame:
+    """Spread rows whose files are too small to give every core a split, as is usual for well-compressed text."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows) if files.reads_less_than(rows, n_cores * SPLIT_BYTES) else rows
+
+
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import uuid
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -62,15 +63,18 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that disappears when this application ends."""
-    folder = f"{parent}/{name}"
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A newly made folder with a random name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/barsift-scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _ADDED, _WHOLE = "added", "whole"
 @dataclass(frozen=True)
 class _Write:
     folder: str
+    number: str
     kind: str
     tag: str
 
@@ -54,7 +56,7 @@ class StoredTable:
 
     def written(self, tag: str) -> DataFrame | None:
         """The rows of the write with this tag, if it has happened."""
-        writes = [write for write in self._completed() if write.tag == tag]
+        writes = [write for write in self._started() if write.tag == tag and self._is_complete(write)]
         return self._load(writes) if writes else None
 
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
@@ -72,7 +74,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         stored = self.written(tag)
         if stored is None:
-            number = 1 + max((int(name.split("-")[0]) for name in self._names()), default=0)
+            number = 1 + max((int(write.number) for write in self._started()), default=0)
             stored = files.write_parquet(self._stamp(rows, number), f"{self.folder}/{number:08d}-{kind}-{tag}")
             self._schema = self._schema or stored.schema
         return stored
@@ -80,26 +82,27 @@ class StoredTable:
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
-    def _names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.folder) if name[0].isdigit()]
+    def _started(self) -> list[_Write]:
+        """All writes in order, also those that never completed."""
+        names = (name for name in files.list_names(self.spark, self.folder) if name[0].isdigit())
+        return [_Write(f"{self.folder}/{name}", *name.split("-", 2)) for name in names]
 
-    def _completed(self) -> list[_Write]:
-        writes = (_Write(f"{self.folder}/{name}", *name.split("-", 2)[1:]) for name in self._names())
-        return [write for write in writes if files.is_complete(self.spark, write.folder)]
+    def _is_complete(self, write: _Write) -> bool:
+        return files.is_complete(self.spark, write.folder)
 
     def _current(self, before: str | None) -> list[_Write]:
+        """The last whole write and all since."""
         current = []
-        for write in self._completed():
-            if write.tag == before:
-                break
-            if write.kind == _WHOLE:
-                current.clear()
-            current.append(write)
+        for write in reversed(list(takewhile(lambda write: write.tag != before, self._started()))):
+            if self._is_complete(write):
+                current.insert(0, write)
+                if write.kind == _WHOLE:
+                    break
         return current
 
     def _known_schema(self) -> str | StructType:
         if self._schema is None:
-            writes = self._completed()
+            writes = self._current(before=None)
             if not writes:
                 raise FileNotFoundError(f"Nothing has been written to {self.folder} yet.")
             self._schema = self.spark.read.parquet(writes[-1].folder).schema

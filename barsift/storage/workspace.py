@@ -13,7 +13,7 @@
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import TypeVar
 
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.functions.numbers import nullify_non_finite
-from barsift.runtime import new_output_folder
+from barsift.runtime import Scratch, new_output_folder
 from barsift.sources import files
-from barsift.storage.stored_table import StoredTable
+from barsift.storage.stored_table import KeyedTable, StoredTable
 from barsift.sources.tables import SCHEMAS, empty_table, log_schema, read_as_given, read_table, table_path
 
 T = TypeVar("T")
@@ -40,6 +40,12 @@ OWN_LOGS = {
     "walk_forward_results": log_schema("mean_accuracy double"),
 }
 
+# The stores in which saving a model again replaces only that model, with the columns that identify one.
+MODEL_STORES = {
+    "symbol_models": ("symbol", "combo", "target"),
+    "numeric_rule_models": ("family", "task", "combo", "target"),
+}
+
 _STARTED, _FINISHED = "_STARTED", "_FINISHED"
 
 
@@ -71,6 +77,8 @@ class Workspace:
         folder = self.path("tables", name)
         if name in SCHEMAS:
             return StoredTable(self.spark, folder, SCHEMAS[name], seed=lambda: self.given(name))
+        if name in MODEL_STORES:
+            return KeyedTable(self.spark, folder, MODEL_STORES[name])
         return StoredTable(self.spark, folder, OWN_LOGS.get(name))
 
     def read(self, name: str) -> DataFrame:
@@ -101,31 +109,38 @@ class Workspace:
             files.export_csv(rows, self.path("reports", name))
 
     @contextmanager
-    def run(self, job: str, parent: "Run | None" = None) -> Iterator["Run"]:
-        """Start a run of ``job``, or take up its last run again if that was stopped before its end."""
-        runs = [Run.named(self, name) for name in files.list_names(self.spark, self.path("runs"))]
+    def run(self, job: str, within: "Run | None" = None) -> Iterator["Run"]:
+        """Start a run of ``job``, or take up its last run again if that was stopped before its end.
+
+        A run ``within`` another shares its scratch tables.
+        """
+        scratch = within.scratch if within else Scratch(self.spark)
+        earlier = [name.split(".", 1) for name in files.list_names(self.spark, self.path("runs"))]
+        runs = [Run(self, name, datetime.strptime(stamp, RUN_TIME_FORMAT), scratch) for stamp, name in earlier]
         run = next((run for run in reversed(runs) if run.job == job), None)
         if run is None or files.exists(self.spark, run.path(_FINISHED)):
             now = datetime.now().replace(microsecond=0)
-            run = Run(self, job, max(now, runs[-1].at + timedelta(seconds=1)) if runs else now)
+            run = Run(self, job, max(now, runs[-1].at + timedelta(seconds=1)) if runs else now, scratch)
             files.write_note(self.spark, run.path(_STARTED))
-        yield replace(run, parent=parent)
-        files.write_note(self.spark, run.path(_FINISHED))
+        try:
+            yield run
+            files.write_note(self.spark, run.path(_FINISHED))
+        finally:
+            if not within:
+                scratch.release()
 
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a job. Its steps and log entries happen once, however often it is restarted."""
+    """One execution of a job. Its steps and log entries happen once, however often it is restarted.
+
+    Tables in its ``scratch`` are gone when it ends, so what a job returns must not read them.
+    """
 
     workspace: Workspace
     job: str
     at: datetime
-    parent: "Run | None" = None
-
-    @classmethod
-    def named(cls, workspace: Workspace, folder_name: str) -> "Run":
-        stamp, job = folder_name.split(".", 1)
-        return cls(workspace, job, datetime.strptime(stamp, RUN_TIME_FORMAT))
+    scratch: Scratch
 
     @property
     def spark(self) -> SparkSession:

@@ -16,7 +16,6 @@ from barsift.operators.rules import rule_starts, valid_conditions
 from barsift.operators.series import latest_bars
 from barsift.runtime import checkpoint
 from barsift.sources.bar_files import accepted_lines, parse_bar_files, rejected_lines
-from barsift.storage.feature_store import FeatureStore
 from barsift.storage.workspace import Workspace
 from barsift.streaming.feed import Feed
 from barsift.vocabulary import BAR_KEY, BAR_VALUES, CLASSIFICATION
@@ -44,7 +43,7 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each batch stores its own latest version and version count per bar. Merging those is the same in any order, so
     it is left to the reader and no batch has to look into the history.
     """
-    feed = Feed(Workspace(spark, data_dir, out_dir), "bar_upsert")
+    feed = Feed(Workspace(spark, data_dir, out_dir), "bar_upsert", follow)
     bars, quarantine = feed.table("bars"), feed.table("quarantine")
 
     def upsert(bar_files: DataFrame, tag: str) -> None:
@@ -55,7 +54,7 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         finally:
             parsed.unpersist()
 
-    feed.run(feed.stream("bar_files"), upsert, follow)
+    feed.run(feed.stream("bar_files"), upsert)
     return _merge_versions(bars.read())
 
 
@@ -71,23 +70,23 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
 
 def stream_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
     """Keep the features that need earlier bars current. A late or corrected bar also revises the bars after it."""
-    feed = Feed(Workspace(spark, data_dir, out_dir), "features")
-    store = FeatureStore(spark, feed.path("features"), LOOK_BACK_FEATURES, _LOOK_BACK_INPUTS)
-    feed.run(feed.stream("bars", [*BAR_KEY, "bar_id", *_LOOK_BACK_INPUTS]), store.apply, follow)
+    feed = Feed(Workspace(spark, data_dir, out_dir), "features", follow)
+    store = feed.feature_store("features", LOOK_BACK_FEATURES, _LOOK_BACK_INPUTS)
+    feed.run(feed.stream("bars", [*BAR_KEY, "bar_id", *_LOOK_BACK_INPUTS]), store.apply)
     return store.read().select(*BAR_KEY, "bar_id", *LOOK_BACK_FEATURES)
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
     """Alert on every bar where a flag rule starts to fire. An alert that a later arrival disproves is withdrawn."""
-    feed = Feed(Workspace(spark, data_dir, out_dir), "rule_alerts")
+    feed = Feed(Workspace(spark, data_dir, out_dir), "rule_alerts", follow)
     rules = valid_conditions(feed.workspace.rule_entries()).where("numeric_mask = 0")
-    store = FeatureStore(spark, feed.path("patterns"), [PATTERN, PREVIOUS_PATTERN])
+    store = feed.feature_store("patterns", [PATTERN, PREVIOUS_PATTERN])
     alerts = feed.table("alerts")
 
     def raise_alerts(revised: DataFrame, tag: str) -> None:
         alerts.append(rule_starts(revised, rules).select(*BAR_KEY, "started", "close_price", "bucket", "revision"), tag)
 
-    feed.run(feed.stream("bars"), lambda bars, tag: store.apply(bars, tag, partial(raise_alerts, tag=tag)), follow)
+    feed.run(feed.stream("bars"), lambda bars, tag: store.apply(bars, tag, partial(raise_alerts, tag=tag)))
     return store.current(alerts.read()).select(*BAR_KEY, "started", "close_price")
 
 
@@ -98,16 +97,19 @@ def stream_recommendations(
 
     The flags of a bar need the nine bars before it, so the state is the ten newest bars of each symbol.
     """
-    feed = Feed(Workspace(spark, data_dir, out_dir), "recommendations")
+    feed = Feed(Workspace(spark, data_dir, out_dir), "recommendations", follow)
     scores = checkpoint(cell_scores(feed.workspace.read("saved_models").where(F.col("task") == CLASSIFICATION)))
     tails, board = feed.keyed_table("newest_bars", ["symbol"]), feed.keyed_table("board", ["symbol", "model_id"])
 
     def update(batch: DataFrame, tag: str) -> None:
-        bars = _newest_times(batch.where("bar_time IS NOT NULL"))
+        # Each task first picks its own candidates, so that many copies of one bar never meet in one place.
+        bars = _newest_times(batch.where("bar_time IS NOT NULL").withColumn("task", F.spark_partition_id()), "task")
         if tails.is_written(before=tag):
-            known = tails.read(before=tag, only=lambda rows: rows.join(bars, "symbol", "left_semi"))
-            bars = _newest_times(known.select(F.inline("bars")).unionByName(bars))
-        stored = tails.append(latest_bars(bars).groupBy("symbol").agg(F.collect_list(F.struct("*")).alias("bars")), tag)
+            arrived = batch.select("symbol").distinct()
+            known = tails.read(before=tag, only=lambda rows: rows.join(arrived, "symbol", "left_semi"))
+            bars = known.select(F.inline("bars")).unionByName(bars)
+        per_symbol = _newest_times(latest_bars(bars)).groupBy("symbol").agg(F.collect_list(F.struct("*")).alias("bars"))
+        stored = tails.append(per_symbol, tag)
         newest = derive_in_blocks(stored.select(F.inline("bars")), [PATTERN]).last(1)
         calls = with_scores(newest, scores).select(
             "symbol",
@@ -119,11 +121,11 @@ def stream_recommendations(
         )
         board.append(calls, tag)
 
-    feed.run(feed.stream("bars"), update, follow)
+    feed.run(feed.stream("bars"), update)
     return board.read()
 
 
-def _newest_times(bars: DataFrame) -> DataFrame:
+def _newest_times(bars: DataFrame, *within: str) -> DataFrame:
     """All versions of the bars that a symbol's newest pattern depends on. Spark trims them before the shuffle."""
-    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("bar_time")))
-    return bars.withColumn("age", age).where(F.col("age") <= reach_of([PATTERN]).behind + 1).drop("age")
+    age = F.dense_rank().over(Window.partitionBy("symbol", *within).orderBy(F.desc("bar_time")))
+    return bars.withColumn("age", age).where(F.col("age") <= reach_of([PATTERN]).behind + 1).drop("age", *within)

@@ -2,67 +2,89 @@
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from barsift.functions.numbers import nullify_non_finite
+from barsift.operators.features import Selection
 from barsift.sources import files
 from barsift.sources.tables import empty_table, read_as_given, table_path
+from barsift.storage.feature_store import FeatureStore
 from barsift.storage.stored_table import KeyedTable, StoredTable
 from barsift.storage.workspace import Workspace
+from barsift.vocabulary import BAR_VALUES
 
-# The files that are waiting when a stream starts are worked off in about this many batches.
+# The files that are waiting when a stream starts are worked off in at least this many batches, if there are enough.
 BACKLOG_BATCHES_SETTING = "spark.barsift.backlogBatches"
+# A stream rewrites its tables compactly after this many batches.
+COMPACTION_BATCHES_SETTING = "spark.barsift.compactionBatches"
+
+Table = TypeVar("Table", bound=StoredTable | FeatureStore)
 
 
 class Feed:
     """The input streams, progress and stored tables of one streaming job.
 
-    Started again on the same workspace, the job goes on with the files it has not seen. Spark repeats a batch that
-    was interrupted; since all its writes carry the batch's tag, the repeat adds only what is still missing.
+    The job stops when the waiting files are done, unless it is to ``follow`` its input for good. Started again on
+    the same workspace, it goes on with the files it has not seen. Spark repeats a batch that was interrupted; since
+    all its writes carry the batch's tag, the repeat adds only what is still missing.
     """
 
-    def __init__(self, workspace: Workspace, job: str):
+    def __init__(self, workspace: Workspace, job: str, follow: bool = False):
         self.workspace = workspace
-        self.spark = workspace.spark
-        self.job = job
-
-    def path(self, *parts: str) -> str:
-        return self.workspace.path("streams", self.job, *parts)
+        self._spark = workspace.spark
+        self._folder = workspace.path("streams", job)
+        self._follow = follow
+        self._tables: list[StoredTable | FeatureStore] = []
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(name))
+        return self._keep(StoredTable(self._spark, f"{self._folder}/{name}"))
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys)
+        return self._keep(KeyedTable(self._spark, f"{self._folder}/{name}", keys))
+
+    def feature_store(self, name: str, columns: Selection, values: Sequence[str] = tuple(BAR_VALUES)) -> FeatureStore:
+        return self._keep(FeatureStore(self._spark, f"{self._folder}/{name}", columns, values))
 
     def stream(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """An input table as a stream of its files. A table that is a single file is replayed in consecutive parts."""
-        n_batches = int(self.spark.conf.get(BACKLOG_BATCHES_SETTING, "3"))
-        rows = read_as_given(self.spark, self.workspace.data_dir, name).select(*columns)
+        n_batches = int(self._spark.conf.get(BACKLOG_BATCHES_SETTING, "3"))
+        rows = read_as_given(self._spark, self.workspace.data_dir, name).select(*columns)
         folder = table_path(self.workspace.data_dir, name)
-        if not files.is_folder(self.spark, folder):
-            folder = self.path("replay", name)
-            if not files.is_complete(self.spark, folder):
+        if not files.is_folder(self._spark, folder):
+            folder = f"{self._folder}/replay/{name}"
+            if not files.is_complete(self._spark, folder):
                 part_rows = ceil(rows.count() / (2 * n_batches))
                 rows.write.option("maxRecordsPerFile", part_rows).parquet(folder, mode="overwrite")
-        n_files = len(self.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        per_batch = max(1, min(ceil(n_files / n_batches), (n_files - 1) // max(1, n_batches - 1)))
-        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch)
+        reader = self._spark.readStream.schema(rows.schema)
+        if not self._follow:
+            n_files = len(self._spark.read.schema(rows.schema).parquet(folder).inputFiles())
+            per_batch = min(ceil(n_files / n_batches), (n_files - 1) // max(1, n_batches - 1))
+            reader = reader.option("maxFilesPerTrigger", max(1, per_batch))
         return nullify_non_finite(reader.parquet(folder))
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, str], object], follow: bool = False) -> None:
-        """Call ``apply`` with every batch and its tag, until the waiting files are done or, to ``follow``, for good."""
-        writer = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.path("progress"))
-            .foreachBatch(lambda batch, batch_no: apply(batch, f"batch{batch_no}"))
-        )
-        query = (writer if follow else writer.trigger(availableNow=True)).start()
+    def run(self, stream: DataFrame, apply: Callable[[DataFrame, str], object]) -> None:
+        """Call ``apply`` with every batch of the stream and its tag."""
+        compaction_batches = int(self._spark.conf.get(COMPACTION_BATCHES_SETTING, "200"))
+
+        def on_batch(batch: DataFrame, batch_no: int) -> None:
+            if batch_no and batch_no % compaction_batches == 0:
+                for table in self._tables:
+                    table.compact(f"compaction{batch_no}")
+            apply(batch, f"batch{batch_no}")
+
+        progress = f"{self._folder}/progress"
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(on_batch)
+        query = (writer if self._follow else writer.trigger(availableNow=True)).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if not files.list_names(self.spark, self.path("progress", "commits")):
+        if not files.list_names(self._spark, f"{progress}/commits"):
             # Without any file there was no batch; an empty one gives the tables their columns.
-            apply(empty_table(self.spark, stream.schema), "start")
+            apply(empty_table(self._spark, stream.schema), "start")
+
+    def _keep(self, table: Table) -> Table:
+        self._tables.append(table)
+        return table

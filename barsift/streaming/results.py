@@ -9,7 +9,7 @@ from barsift.operators.feedback import JOURNAL_KEY, NAMED_RETURN, TALLIES, signa
 from barsift.operators.results import key_stats, most_consistent
 from barsift.operators.series import time_bucket
 from barsift.runtime import together
-from barsift.storage.feature_store import DAY_KEY, Days, FeatureStore
+from barsift.storage.feature_store import DAY_KEY, Days
 from barsift.storage.stored_table import KeyedTable
 from barsift.storage.workspace import Workspace
 from barsift.streaming.feed import Feed
@@ -22,22 +22,22 @@ def stream_daily_journal(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Keep the daily signal counts and confidence per run, rule and target current while predictions arrive."""
-    feed = Feed(Workspace(spark, data_dir, out_dir), "daily_journal")
+    feed = Feed(Workspace(spark, data_dir, out_dir), "daily_journal", follow)
     journal = feed.keyed_table("journal", JOURNAL_KEY)
-    feed.run(summarise_days(feed.stream("predictions")), lambda days, tag: _upsert(journal, days, tag), follow)
+    feed.run(summarise_days(feed.stream("predictions")), lambda days, tag: _upsert(journal, days, tag))
     return journal.read()
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
     """Keep a ranking of each target's three most consistent rules current while results are logged."""
-    feed = Feed(Workspace(spark, data_dir, out_dir), "leaderboard")
+    feed = Feed(Workspace(spark, data_dir, out_dir), "leaderboard", follow)
     stats, ranking = feed.keyed_table("stats", LOG_KEY), feed.table("ranking")
 
     def rank(changed: DataFrame, tag: str) -> None:
         _upsert(stats, changed, tag)
         ranking.replace(most_consistent(stats.read()), tag)
 
-    feed.run(key_stats(feed.stream("meta")), rank, follow)
+    feed.run(key_stats(feed.stream("meta")), rank)
     return ranking.read()
 
 
@@ -55,8 +55,8 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The scores are kept as tallies. A batch adds what the signals on the days it touches are worth now, and takes
     back what they were worth before.
     """
-    feed = Feed(Workspace(spark, data_dir, out_dir), "feedback")
-    returns = FeatureStore(spark, feed.path("returns"), TARGETS, _RETURN_INPUTS)
+    feed = Feed(Workspace(spark, data_dir, out_dir), "feedback", follow)
+    returns = feed.feature_store("returns", TARGETS, _RETURN_INPUTS)
     signals, scores = feed.table("signals"), feed.table("scores")
 
     def update(batch: DataFrame, tag: str) -> None:
@@ -88,7 +88,7 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     bars = feed.stream("bars", [*BAR_KEY, "bar_id", *_RETURN_INPUTS])
     predictions = feed.stream("predictions", [*BAR_KEY, *LOG_KEY, "prediction"])
-    feed.run(bars.unionByName(predictions, allowMissingColumns=True), update, follow)
+    feed.run(bars.unionByName(predictions, allowMissingColumns=True), update)
     return scores.read().select(*LOG_KEY, "total_signals", "pending_signals", "success_rate", "avg_return")
 
 

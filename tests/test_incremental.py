@@ -13,7 +13,7 @@ from barsift.plans.deliveries import refresh_after_delivery, stored_bars
 from barsift.sources.tables import SCHEMAS, local_table
 from barsift.storage.feature_store import FeatureStore
 from barsift.storage.workspace import Workspace
-from barsift.streaming.feed import BACKLOG_BATCHES_SETTING
+from barsift.streaming.feed import BACKLOG_BATCHES_SETTING, COMPACTION_BATCHES_SETTING
 from barsift.vocabulary import TARGETS
 from tests.support import (
     MONDAY,
@@ -63,6 +63,7 @@ def three_deliveries() -> dict[str, list[list[dict]]]:
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_after_a_stop_within_a_batch(spark, tmp_path, out_dir, setting, name):
     setting(BACKLOG_BATCHES_SETTING, 10)
+    setting(COMPACTION_BATCHES_SETTING, 2)
     model = {"model_id": 1, "family": "boosted", "task": "classification", "features": ["vol_spike", "narrow_range"]}
     terms = [{"all_of": ["narrow_range"], "none_of": ["vol_spike"], "weight": 2.0}]
     deliver(tmp_path, "saved_models", [model | {"target": "return_5m", "intercept": -1.0, "terms": terms}])
