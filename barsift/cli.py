@@ -106,6 +106,7 @@ def _keyword_arguments(job: Callable, options: argparse.Namespace) -> dict[str,
     def value(parameter: inspect.Parameter) -> object:
         if not is_dataclass(parameter.default):
             return getattr(options, parameter.name)
-        return replace(parameter.default, **{each.name: getattr(options, each.name) for each in fields(parameter.default)})
+        chosen = {field.name: getattr(options, field.name) for field in fields(parameter.default)}
+        return replace(parameter.default, **chosen)
 
     return {parameter.name: value(parameter) for parameter in _optional_parameters(job)}

@@ -77,7 +77,8 @@ def boost_rules(split: DataFrame, rules: DataFrame, edges: Edges) -> DataFrame:
     rows = _with_bins(split, edges).selectExpr(
         "*", *(f"{packed(names, 'bigint({}_bin)')} AS {word}" for word, names in words.items())
     )
-    in_cells = with_each_rule(rows, masks.distinct()).withColumns({word: F.expr(f"{word} & {word}_mask") for word in words})
+    masked = {word: F.expr(f"{word} & {word}_mask") for word in words}
+    in_cells = with_each_rule(rows, masks.distinct()).withColumns(masked)
     word_masks = [f"{word}_mask" for word in words]
     cells = per_target(tabulate(in_cells, [*word_masks, *words], DIRECTION_TOTALS))
     return rules.join(fit_groups(cells, [*word_masks, "target"], fit, _FITTED), "inputs")

@@ -22,9 +22,16 @@ from barsift.models.shapley import with_importances
 from barsift.models.trees import FOREST_TREES, Booster, boost, flag_bins, forest_up_shares, log_odds
 from barsift.operators.cells import cell_totals, per_target, tabulate
 from barsift.operators.ordering import Blocks
-from barsift.operators.splits import UNSTRATIFIED, by_direction, chunks_per_target, into_folds, sample_rows, with_holdout
+from barsift.operators.splits import (
+    UNSTRATIFIED,
+    by_direction,
+    chunks_per_target,
+    into_folds,
+    sample_rows,
+    with_holdout,
+)
 from barsift.runtime import ship_with_tasks, spread
-from barsift.vocabulary import CLASSIFICATION, MIN_SUPPORT, SEED, TARGETS, WEAK_QUALITY
+from barsift.vocabulary import CLASSIFICATION, MIN_SUPPORT, REGRESSION, SEED, TARGETS, WEAK_QUALITY
 
 ship_with_tasks(__name__)
 
@@ -45,6 +52,9 @@ _RETURN_TOTALS = {
     "squares_valid": "sum(if(held_out, {target} * {target}, 0))",
 }
 
+# The score of n rows whose labels or returns sum to y. Half a row on each side keeps the log-odds finite.
+_ESTIMATES = {CLASSIFICATION: "ln(({y} + 0.5D) / ({n} - {y} + 0.5D))", REGRESSION: "coalesce(try_divide({y}, {n}), 0)"}
+
 # Returns whose squared deviations are a smaller share of their squares than this differ only by rounding.
 _EQUAL_RETURNS = 1e-12
 
@@ -99,7 +109,7 @@ def score_cells(cells: DataFrame, keys: Sequence[str], task: str, family: str) -
     """Learn from the training totals: add each cell's ``score`` and its model's ``intercept``, for unseen cells."""
     if family not in FAMILIES or (family != LOOKUP and task != CLASSIFICATION):
         raise ValueError(f"There is no {family} learner for the {task} of flag rules.")
-    estimate = "ln(({y} + 0.5D) / ({n} - {y} + 0.5D))" if task == CLASSIFICATION else "coalesce(try_divide({y}, {n}), 0)"
+    estimate = _ESTIMATES[task]
     of_model = f"OVER (PARTITION BY {', '.join(keys)})"
     if family != LOOKUP:
         cells = spread(cells, *keys)
@@ -170,7 +180,8 @@ def as_saved(models: DataFrame, *extra: str) -> DataFrame:
     return (
         models.withColumn("features", F.array_distinct("features"))
         .selectExpr("*", f"transform(features, name -> {place_sql('name')}) AS places")
-        .selectExpr(*extra, "family", "task", "features", "target", "intercept", f"transform(cells, each -> {term}) AS terms")
+        .withColumn("terms", F.expr(f"transform(cells, each -> {term})"))
+        .select(*extra, "family", "task", "features", "target", "intercept", "terms")
     )
 
 

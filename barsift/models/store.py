@@ -39,8 +39,8 @@ _USABLE = f"""
 
 def latest_models(savings: DataFrame) -> DataFrame:
     """Each identity's last saving, even a broken one, with its number of versions."""
-    saving = F.struct("model_id", "intercept", "terms", "saved_at")
-    latest = savings.groupBy(*IDENTITY).agg(F.max_by(saving, "model_id").alias("last"), F.count("*").alias("n_versions"))
+    last = F.max_by(F.struct("model_id", "intercept", "terms", "saved_at"), "model_id")
+    latest = savings.groupBy(*IDENTITY).agg(last.alias("last"), F.count("*").alias("n_versions"))
     return latest.select(*IDENTITY, "last.*", "n_versions")
 
 
@@ -51,7 +51,8 @@ def with_usable(models: DataFrame) -> DataFrame:
 
 def cell_scores(savings: DataFrame) -> DataFrame:
     """One row per usable latest model and each of its up to 32 cells, with the cell's ``score``."""
-    packed = f"struct({mask_sql('term.all_of')} AS all_of, {mask_sql('term.none_of')} AS none_of, term.weight AS weight)"
+    all_of, none_of = mask_sql("term.all_of"), mask_sql("term.none_of")
+    packed = f"struct({all_of} AS all_of, {none_of} AS none_of, term.weight AS weight)"
     with_flag = f"transform(cells, cell -> cell | shiftleft(1L, {place_sql('name')}))"
     applies = "cell & term.all_of = term.all_of AND cell & term.none_of = 0"
     return (
@@ -145,7 +146,7 @@ def flip_rates(models: DataFrame) -> DataFrame:
     def share(condition: str) -> str:
         return f"sum(if({condition}, weight, 0)) / n_rows"
 
-    rate = f"{share('hinges AND is_set')} * {share('NOT is_set')} + {share('hinges AND NOT is_set')} * {share('is_set')}"
+    rate = " + ".join(f"{share(f'hinges AND {own}')} * {share(f'NOT ({own})')}" for own in ("is_set", "NOT is_set"))
     return cells.groupBy("model_id", "feature", "n_rows").agg(F.expr(f"{rate} AS importance"))
 
 

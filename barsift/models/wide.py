@@ -1,8 +1,8 @@
 """MLlib models on continuous inputs, and their explanation."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -24,6 +24,7 @@ LOGISTIC = "logistic"
 FAMILIES = {CLASSIFICATION: (FOREST, BOOSTED, LOGISTIC), REGRESSION: (FOREST, BOOSTED)}
 
 LOGISTIC_ITERATIONS = 1000
+MIN_TASK_ROWS = 8_000
 
 
 @dataclass(frozen=True)
@@ -39,19 +40,15 @@ class Sizes:
 DEFAULT_SIZES = Sizes()
 
 
-def assembler(inputs: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(inputs), outputCol="inputs")
+def as_matrix(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The rows with their input columns as the one vector ``inputs``. Store it: training makes many passes."""
+    vector = array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in inputs)})"))
+    return rows.select(*(column for column in rows.columns if column not in inputs), vector.alias("inputs"))
 
 
-@contextmanager
-def input_matrix(rows: DataFrame, inputs: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows with their input columns as the one vector ``inputs``, cached for the many passes of training."""
-    matrix = assembler(inputs).transform(rows).drop(*inputs).persist()
-    try:
-        matrix.count()
-        yield matrix
-    finally:
-        matrix.unpersist()
+def packed_for_training(matrix: DataFrame, n_rows: int, n_targets: int) -> DataFrame:
+    """Merge small partitions. Hundreds of passes of tiny tasks cost more to launch than to run."""
+    return matrix.coalesce(ceil(n_rows / (MIN_TASK_ROWS * n_targets)))
 
 
 def estimator(family: str, task: str, sizes: Sizes = DEFAULT_SIZES) -> Estimator:
@@ -70,8 +67,10 @@ def estimator(family: str, task: str, sizes: Sizes = DEFAULT_SIZES) -> Estimator
         return RandomForestRegressor(**columns, **forest) if family == FOREST else GBTRegressor(**columns, **boosted)
     if family == LOGISTIC:
         classifier = LogisticRegression(**columns, maxIter=LOGISTIC_ITERATIONS, regParam=1e-3, tol=1e-4)
+    elif family == FOREST:
+        classifier = RandomForestClassifier(**columns, **forest)
     else:
-        classifier = RandomForestClassifier(**columns, **forest) if family == FOREST else GBTClassifier(**columns, **boosted)
+        classifier = GBTClassifier(**columns, **boosted)
     return classifier.setRawPredictionCol("").setProbabilityCol("")
 
 
@@ -88,7 +87,7 @@ def fit(matrix: DataFrame, family: str, task: str, target: str, sizes: Sizes = D
 def evaluate(matrix: DataFrame, models: Mapping[str, Model], task: str, target: str, held_out: Column) -> DataFrame:
     """Per family, in one pass, the accuracy or R squared of its model on the training and on the held-out rows."""
     outcome = f"double({target} > 0)" if task == CLASSIFICATION else target
-    scored = with_predictions(matrix, models).select(*models, F.expr(f"{outcome} AS outcome"), held_out.alias("held_out"))
+    scored = with_predictions(matrix, models).withColumns({"outcome": F.expr(outcome), "held_out": held_out})
 
     def score(among: str) -> str:
         errors = f"avg(pow(outcome - prediction, 2)) FILTER (WHERE {among})"
@@ -124,7 +123,7 @@ def with_confidence(matrix: DataFrame, classifier: Model) -> DataFrame:
 def save(spark: SparkSession, model: Model, inputs: Sequence[str], folder: str) -> None:
     """Save a model with the assembly of its inputs, as a new version that counts once it is whole."""
     version = f"{folder}/{len(files.list_names(spark, folder)) + 1:06d}"
-    PipelineModel([assembler(inputs), model]).save(version)
+    PipelineModel([VectorAssembler(inputCols=list(inputs), outputCol="inputs"), model]).save(version)
     files.write_note(spark, f"{version}/{files.SUCCESS_MARKER}")
 
 
@@ -173,14 +172,15 @@ def shapley_values(matrix: DataFrame, models: Mapping[str, Model], inputs: Seque
         .withColumn("turns", F.sort_array(shuffled)["turn"])
         .withColumn("turns", F.expr("if(walk % 2 = 0, turns, transform(turns, turn -> size(own) - 1 - turn))"))
         .selectExpr("*", "explode(sequence(0, size(own))) AS step")
-        .withColumn("inputs", array_to_vector(F.expr("transform(turns, (turn, i) -> if(turn < step, own, background)[i])")))
+        .selectExpr("*", "transform(turns, (turn, i) -> if(turn < step, own[i], background[i])) AS values")
+        .withColumn("inputs", array_to_vector("values"))
     )
     # A mixed row's prediction counts for the input that was turned last and against the one that is turned next.
-    credits = with_predictions(mixed, models).selectExpr(
-        *BAR_KEY, *models, "stack(2, array_position(turns, step - 1), 1, array_position(turns, step), -1) AS (place, sign)"
-    )
+    credited = "stack(2, array_position(turns, step - 1), 1, array_position(turns, step), -1) AS (place, sign)"
     return (
-        credits.where("place > 0")
+        with_predictions(mixed, models)
+        .selectExpr(*BAR_KEY, *models, credited)
+        .where("place > 0")
         .groupBy(*BAR_KEY, "place")
         .agg(*(F.expr(f"sum(sign * {family}) / {walks} AS {family}") for family in models))
         .withColumn("feature", F.element_at(F.lit(list(inputs)), F.col("place").cast("int")))

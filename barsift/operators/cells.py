@@ -38,7 +38,7 @@ def tabulate(
     Targets stay side by side, so that later joins and shuffles carry one row instead of six.
     """
     formulas = totals if isinstance(totals, Mapping) else {name: TARGET_TOTALS[name] for name in totals}
-    columns = (f"{sql.format(target=target)} AS {name}_{target}" for target in targets for name, sql in formulas.items())
+    columns = (f"{sql.format(target=each)} AS {name}_{each}" for each in targets for name, sql in formulas.items())
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *map(F.expr, columns))
 
 
@@ -75,7 +75,7 @@ def signal_totals(patterns: DataFrame, rules: DataFrame, keys: Sequence[str]) ->
 
 
 def squared_deviation(n: str, total: str, squares: str, spread_of_values: str) -> str:
-    """SQL for the sum of squared deviations from the mean. Capping by the spread makes it exactly 0 for equal values."""
+    """SQL for the sum of squared deviations from the mean. The cap by the spread makes it 0 for equal values."""
     return f"greatest(0, least({squares} - try_divide({total} * {total}, {n}), {n} * pow({spread_of_values}, 2)))"
 
 

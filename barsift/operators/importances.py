@@ -32,12 +32,13 @@ def current_importances(log: DataFrame) -> DataFrame:
 def leading_features(log: DataFrame) -> DataFrame:
     """Each logged key's five currently most important features with their ``rank_no``, labelled by the first three."""
     leading = top_per_key(current_importances(log), LOG_KEY, [F.desc("importance"), "feature"], LOGGED_FEATURES)
-    return leading_of_models(leading.groupBy(*LOG_KEY).agg(F.expr("collect_list(struct(feature, importance)) AS importances")))
+    gathered = F.expr("collect_list(struct(feature, importance)) AS importances")
+    return leading_of_models(leading.groupBy(*LOG_KEY).agg(gathered))
 
 
 def leading_of_models(models: DataFrame) -> DataFrame:
     """Like ``leading_features``, from one row per model with the array of its ``importances``."""
-    sortable = "struct(each.importance IS NULL, 0 - each.importance, each.feature AS feature, each.importance AS importance)"
+    sortable = "struct(isnull(each.importance), 0 - each.importance, each.feature, each.importance)"
     ranked = f"slice(sort_array(transform(importances, each -> {sortable})), 1, {LOGGED_FEATURES})"
     return (
         models.selectExpr(*LOG_KEY, f"{ranked} AS ranked")

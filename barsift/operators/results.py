@@ -156,7 +156,8 @@ def trend_points(meta: DataFrame) -> DataFrame:
 def repair_keys(meta: DataFrame) -> DataFrame:
     """Bring old-style rows, such as ('rsi_low_return_15m', '15m'), to the common key, and mark them ``repaired``."""
     full = "('return_' || target)"
-    return meta.selectExpr("*", f"{full} IN {TARGETS} AND endswith('_' || combo, '_' || {full}) AS repaired").withColumns(
+    old_style = f"{full} IN {TARGETS} AND endswith('_' || combo, '_' || {full})"
+    return meta.withColumn("repaired", F.expr(old_style)).withColumns(
         {
             "combo": F.expr(f"if(repaired, left(combo, length(combo) - length({full}) - 1), combo)"),
             "target": F.expr(f"if(repaired, {full}, target)"),

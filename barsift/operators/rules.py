@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from barsift.functions.patterns import combo_of, cover_of, flags_sql, mask_of, mask_sql
+from barsift.functions.patterns import combo_of, cover_of, flags_sql, mask_sql
 from barsift.operators.features import NUMERIC_FEATURES, Feature, nonzero_bits
 from barsift.operators.ordering import number_all
 from barsift.operators.skew import look_up
@@ -68,7 +68,8 @@ def catalogue(entries: DataFrame) -> DataFrame:
 
 def valid_conditions(entries: DataFrame) -> DataFrame:
     """The name, combo and masks of every valid rule of the catalogue, computed once."""
-    return checkpoint(catalogue(entries).where("combo IS NOT NULL").select("rule_name", "combo", "mask", "numeric_mask"))
+    valid = catalogue(entries).where("combo IS NOT NULL")
+    return checkpoint(valid.select("rule_name", "combo", "mask", "numeric_mask"))
 
 
 def rule_pairs(rules: DataFrame) -> DataFrame:
@@ -169,7 +170,9 @@ def _with_names(rows: DataFrame, rules: DataFrame, only_starts: bool) -> DataFra
     )
     longest_list = rules.agg(F.sum(F.octet_length("rule_name") + 16)).first()[0]
     named = look_up(rows, lists, situation, row_bytes=longest_list)
-    return named.where("names IS NOT NULL") if only_starts else named.withColumn("names", F.coalesce("names", F.array()))
+    if only_starts:
+        return named.where("names IS NOT NULL")
+    return named.withColumn("names", F.coalesce("names", F.array()))
 
 
 def _failing(rules: Sequence[Row], mask: str, holding: str) -> str:

@@ -97,7 +97,8 @@ def days_to_revise(buckets: DataFrame, reach: Reach) -> DataFrame:
             start, end = f"({count}_so_far - {count})", f"{count}_so_far"
             up_to_next = f"lead(if({marked}, {start}, NULL)) IGNORE NULLS {in_time} - {end}"
             since_last = f"{start} - lag(if({marked}, {end}, NULL)) IGNORE NULLS {in_time}"
-            reasons += [f"{count} > 0 AND {gap} < {bars}" for gap, bars in ((up_to_next, behind), (since_last, ahead)) if bars]
+            gaps = {up_to_next: behind, since_last: ahead}
+            reasons += [f"{count} > 0 AND {gap} < {bars}" for gap, bars in gaps.items() if bars]
         return f"({' OR '.join(reasons)}) IS TRUE"
 
     return (

@@ -114,7 +114,5 @@ def chunks_per_target(series: Blocks, targets: Sequence[str], columns: Sequence[
 
 def into_folds(chunks: DataFrame) -> DataFrame:
     """Fold i trains on chunk i and tests on chunk i + 1. Replaces ``chunk`` by ``fold`` and ``held_out``."""
-    return (
-        chunks.selectExpr("* EXCEPT (chunk)", "stack(2, chunk, false, chunk - 1, true) AS (fold, held_out)")
-        .where(f"fold BETWEEN 1 AND {CHUNKS - 1}")
-    )
+    roles = chunks.selectExpr("* EXCEPT (chunk)", "stack(2, chunk, false, chunk - 1, true) AS (fold, held_out)")
+    return roles.where(F.col("fold").between(1, CHUNKS - 1))

@@ -87,7 +87,9 @@ def _row_count(run: Run, phase: str) -> int | None:
         return None
 
 
-def self_improving_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_cycles: int = 2) -> DataFrame:
+def self_improving_cycles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_cycles: int = 2
+) -> DataFrame:
     """Repeat the discovery run, each cycle training the rules that the one before generated and evolved.
 
     Returns one row per cycle: how many rules and models it trained, how many of the rules were new, how good the

@@ -59,11 +59,10 @@ def tuning_verdict(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Judge each finished parameter search against its key's baseline at that time, and log the outcome."""
     workspace = Workspace(spark, data_dir, out_dir)
     with workspace.run("tuning_verdict") as run:
-        verdicts = run.step("verdicts", lambda: results.judge_searches(workspace.read("tuning_runs"), workspace.read("meta")))
-        as_results = verdicts.selectExpr(*LOG_KEY, "score_after AS accuracy", "shap_after AS shap_quality", "kept")
-        together(
-            spark, partial(run.log, "tuning_results", "verdicts", verdicts), partial(run.log, "meta", "verdicts", as_results)
-        )
+        searches, meta = workspace.read("tuning_runs"), workspace.read("meta")
+        verdicts = run.step("verdicts", lambda: results.judge_searches(searches, meta))
+        entries = verdicts.selectExpr("*", "score_after AS accuracy", "shap_after AS shap_quality")
+        together(spark, *(partial(run.log, name, "verdicts", entries) for name in ("tuning_results", "meta")))
         return verdicts.select("id", *LOG_KEY, "score_before", "score_after", "shap_before", "shap_after", "kept")
 
 
@@ -118,7 +117,8 @@ def summarise_research(run: Run, rows: DataFrame) -> DataFrame:
     summary = local_table(
         run.spark,
         [{"dataset_rows": n_rows, "feedback_scores": n_journals, **of_log.asDict()}],
-        "dataset_rows bigint, models bigint, combos bigint, feedback_scores bigint, top_accuracy double, top_shap double",
+        """dataset_rows bigint, models bigint, combos bigint, feedback_scores bigint,
+        top_accuracy double, top_shap double""",
     )
     workspace.report("run_summary", summary.withColumn("run_at", run.time))
     return summary
@@ -170,12 +170,17 @@ def clean_logs(run: Run) -> DataFrame:
         given = log.read(before=tag)
         cleaned = importances.without_orphans(given, meta) if name == "shap_features" else given
         kept = log.replace(cleaned.hint("rebalance"), tag)
-        both = given.selectExpr("target", "1 AS given", "NULL AS id").unionByName(kept.selectExpr("target", "0 AS given", "id"))
+        counted = given.selectExpr("target", "1 AS given")
+        both = counted.unionByName(kept.select("target", "id"), allowMissingColumns=True)
         return both.withColumn("log_name", F.lit(name))
 
     logs = together(run.spark, *(partial(clean, name) for name in ("meta", "shap_features", "combo_history")))
     return (
         reduce(DataFrame.unionByName, logs)
         .groupBy("log_name", "target")
-        .agg(F.count("id").alias("rows_kept"), F.expr("sum(given) - count(id) AS rows_removed"), F.max("id").alias("max_id"))
+        .agg(
+            F.count("id").alias("rows_kept"),
+            F.expr("count(given) - count(id) AS rows_removed"),
+            F.max("id").alias("max_id"),
+        )
     )

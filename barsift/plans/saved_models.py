@@ -100,7 +100,8 @@ def shapley_importance(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each flag's mean absolute Shapley value in every usable model over all training rows; weak models are marked."""
     workspace = Workspace(spark, data_dir, out_dir)
     models = shapley.with_importances(store.weighted_by(training_rows(workspace.bars()), _cell_scores(workspace)))
-    return models.select("model_id", F.inline_outer("importances"), "shap_quality", is_weak("shap_quality").alias("pruned"))
+    pruned = is_weak("shap_quality").alias("pruned")
+    return models.select("model_id", F.inline_outer("importances"), "shap_quality", pruned)
 
 
 def sampled_shapley_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

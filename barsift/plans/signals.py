@@ -19,11 +19,13 @@ from barsift.operators.rules import (
     with_fired_rules,
     with_firing_rules,
 )
+from barsift.operators.series import time_bucket
 from barsift.runtime import checkpoint, together
 from barsift.storage.workspace import Workspace
 from barsift.vocabulary import BAR_KEY, LOG_KEY, MIN_SUPPORT, TARGETS
 
-CHART_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume", "ema_8", "ema_21", "orb_high", "orb_low")
+CANDLE_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
+CHART_VALUES = (*CANDLE_VALUES, "ema_8", "ema_21", "orb_high", "orb_low")
 
 
 def merge_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,9 @@ SELECT
     avg(realised_return) AS mean_return,
     stddev_samp(realised_return) AS stddev_return
 FROM (
-    SELECT combo, symbol, bar_time, array_to_string([list_contains(holding, name)::INT FOR name IN features], '') AS cell
+    SELECT
+        combo, symbol, bar_time,
+        array_to_string([list_contains(holding, name)::INT FOR name IN features], '') AS cell
     FROM holding_features, (SELECT DISTINCT combo, features FROM valid_rules WHERE status = 'flags')
     WHERE is_complete
 )

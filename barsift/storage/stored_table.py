@@ -92,8 +92,9 @@ class StoredTable:
 
     def _current(self, before: str | None) -> list[_Write]:
         """The last whole write and all since."""
+        earlier = takewhile(lambda write: write.tag != before or not self._is_complete(write), self._started())
         current = []
-        for write in reversed(list(takewhile(lambda write: write.tag != before, self._started()))):
+        for write in reversed(list(earlier)):
             if self._is_complete(write):
                 current.insert(0, write)
                 if write.kind == _WHOLE:

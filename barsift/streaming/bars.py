@@ -37,7 +37,9 @@ LOOK_BACK_FEATURES = (
 _LOOK_BACK_INPUTS = ("open_price", "high_price", "low_price", "close_price", "volume", "ema_21", "bar_hour")
 
 
-def stream_bar_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
+def stream_bar_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Load bar files as they arrive and keep the latest version of every bar; unreadable ones are quarantined.
 
     Each batch stores its own latest version and version count per bar. Merging those is the same in any order, so
@@ -76,7 +78,9 @@ def stream_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store.read().select(*BAR_KEY, "bar_id", *LOOK_BACK_FEATURES)
 
 
-def stream_rule_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
+def stream_rule_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Alert on every bar where a flag rule starts to fire. An alert that a later arrival disproves is withdrawn."""
     feed = Feed(Workspace(spark, data_dir, out_dir), "rule_alerts", follow)
     rules = valid_conditions(feed.workspace.rule_entries()).where("numeric_mask = 0")

@@ -28,7 +28,9 @@ def stream_daily_journal(
     return journal.read()
 
 
-def stream_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
+def stream_leaderboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Keep a ranking of each target's three most consistent rules current while results are logged."""
     feed = Feed(Workspace(spark, data_dir, out_dir), "leaderboard", follow)
     stats, ranking = feed.keyed_table("stats", LOG_KEY), feed.table("ranking")
@@ -84,7 +86,8 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
             .groupBy(*LOG_KEY)
             .agg(*(F.expr(f"coalesce(sum({tally}), 0) AS {tally}") for tally in ("n_signals", *TALLIES)))
         )
-        scores.replace(tallies.select("*", F.expr("n_signals - total_signals AS pending_signals"), *signal_scores()), tag)
+        pending = F.expr("n_signals - total_signals AS pending_signals")
+        scores.replace(tallies.select("*", pending, *signal_scores()), tag)
 
     bars = feed.stream("bars", [*BAR_KEY, "bar_id", *_RETURN_INPUTS])
     predictions = feed.stream("predictions", [*BAR_KEY, *LOG_KEY, "prediction"])

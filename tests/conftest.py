@@ -1,9 +1,11 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from barsift.cli import jobs
 from barsift.runtime import build_session
 from tests.support import Tables
 
@@ -37,6 +39,15 @@ def small_tables() -> Tables:
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, job_input) -> Iterator[dict[str, Future]]:
+    """The results on ``job_input`` of the jobs that the module's selected tests name, computed a few at a time."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, job_input.folder).toArrow(), jobs()[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")

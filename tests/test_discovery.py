@@ -23,7 +23,8 @@ def test_a_run_that_is_stopped_midway_finishes_and_logs_nothing_twice(spark, sma
     n_unpruned = read_report(out_dir, "top_features_classification").groupby(["combo", "target"]).ngroups
     assert counts["training_table"] == len(small_tables.frame("training_table"))
     assert counts["feedback_scores"] == len(small_tables.frame("feedback_scores")) + n_unpruned
-    assert counts["metric_trends"] == meta.id.nunique() == n_given + counts["baseline_training"] + counts["autotune_rules"]
+    n_trained = counts["baseline_training"] + counts["autotune_rules"]
+    assert counts["metric_trends"] == meta.id.nunique() == n_given + n_trained
     assert counts["autotune_rules"] == workspace.read("tuning_results").count() > 0
     assert read_report(out_dir, "run_summary").feedback_scores.item() == counts["feedback_scores"]
     assert merge_rules(spark, small_tables.folder, out_dir).count() > len(small_tables.frame("merge_rules"))

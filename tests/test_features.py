@@ -72,7 +72,8 @@ def test_rolling_volatility_waits_for_five_ranges(run):
 
 def test_sessions_follow_the_supplied_hour(run):
     bars = [bar(step, bar_hour=hour) for step, hour in enumerate([0, 6, 7, 12, 14, 15, None])]
-    assert column(run(jobs.session_features, bars), "session") == [None, "premarket", "open", "mid", "close", None, None]
+    sessions = column(run(jobs.session_features, bars), "session")
+    assert sessions == [None, "premarket", "open", "mid", "close", None, None]
 
 
 def test_a_session_return_spans_days(run):
@@ -83,6 +84,7 @@ def test_a_session_return_spans_days(run):
 
 def test_forward_returns_count_bars_and_keep_the_supplied_target(run):
     closes = {0: 100.0, 1: 110.0, 500: 99.0, 501: 0.0, 502: 50.0}
-    returns = run(jobs.forward_returns, [bar(step, close_price=close, return_15m=None) for step, close in closes.items()])
+    bars = [bar(step, close_price=close, return_15m=None) for step, close in closes.items()]
+    returns = run(jobs.forward_returns, bars)
     assert column(returns, "return_5m") == [pytest.approx(0.1), pytest.approx(-0.1), -1, None, None]
     assert column(returns, "return_15m") == [None] * 5

@@ -97,7 +97,8 @@ def test_a_refresh_equals_a_rebuild_and_applies_each_file_once(spark, tmp_path,
     bars = random_bars(every(30, 900))
     held_back, corrected = [bars[400], *bars[-5:]], [bars[600] | {"close_price": None}]
     texts = as_csv([*held_back, bars[600], bars[20]]), as_csv(corrected)
-    data = Tables.build(tmp_path / "in", bars=[row for row in bars if row not in held_back], bar_files=bar_files(*texts))
+    history = [row for row in bars if row not in held_back]
+    data = Tables.build(tmp_path / "in", bars=history, bar_files=bar_files(*texts))
     with stop_after_write("applied_files"), pytest.raises(RuntimeError):
         refresh_after_delivery(spark, data.folder, out_dir)
 

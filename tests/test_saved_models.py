@@ -17,7 +17,8 @@ TERM = {"all_of": ["below_ema8"], "none_of": ["below_orb"], "weight": 1.0}
 
 
 def saving(model_id: int, **changes) -> dict:
-    identity = {"family": "boosted", "task": "classification", "features": ["below_ema8", "below_orb"], "target": "return_15m"}
+    features = ["below_ema8", "below_orb"]
+    identity = {"family": "boosted", "task": "classification", "features": features, "target": "return_15m"}
     return {"model_id": model_id, **identity, "intercept": 0.0, "terms": [TERM], "saved_at": MONDAY, **changes}
 
 
@@ -73,6 +74,7 @@ def test_a_model_too_wide_for_exact_values_is_still_explained(spark):
     mask = bits(FLAGS[: MAX_EXACT_FLAGS + 2])
     cells = [{"cell": cell, "score": float(cell & 3 == 3), "weight": int(cell % 9 == 0)} for cell in range(mask + 1)]
     model = {"task": "classification", "mask": mask, "intercept": 0.0, "cells": cells}
-    schema = "task string, mask bigint, intercept double, cells array<struct<cell: bigint, score: double, weight: bigint>>"
+    schema = """task string, mask bigint, intercept double,
+        cells array<struct<cell: bigint, score: double, weight: bigint>>"""
     explained = with_importances(local_table(spark, [model], schema)).select("importances").first()
     assert [each.importance for each in explained.importances] == pytest.approx([0.25, 0.25] + [0] * 10, abs=0.01)

@@ -13,9 +13,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, out_dir):
     with pytest.raises(Exception, match="stopped midway"):
         table.replace(spark.range(8).selectExpr("if(id < 7, id, raise_error('stopped midway')) AS id"), "second")
     assert column(table.read(), "id", "id") == [0, 1]
-    table.replace(table.read().selectExpr("id + 10 AS id"), "second")
-    assert column(table.read(), "id", "id") == [10, 11]
-    assert column(table.read(before="second"), "id", "id") == [0, 1]
+    table.append(spark.range(2, 3), "meanwhile")
+    table.replace(table.read(before="second").selectExpr("id + 10 AS id"), "second")
+    assert column(table.read(), "id", "id") == [10, 11, 12]
+    assert column(table.read(before="second"), "id", "id") == [0, 1, 2]
 
 
 def test_a_tag_is_written_once(spark, out_dir):
