@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from barsift.functions.numbers import logistic
 from barsift.functions.patterns import place_sql
 from barsift.models.shapley import with_importances
-from barsift.models.trees import FOREST_TREES, Booster, boost, flag_bins, forest_up_shares, log_odds
+from barsift.models.trees import FOREST_TREES, Booster, boost, cell_indices, flag_bins, forest_up_shares, log_odds
 from barsift.operators.cells import cell_totals, per_target, tabulate
 from barsift.operators.ordering import Blocks
 from barsift.operators.splits import (
@@ -55,6 +55,9 @@ _RETURN_TOTALS = {
 # The score of n rows whose labels or returns sum to y. Half a row on each side keeps the log-odds finite.
 _ESTIMATES = {CLASSIFICATION: "ln(({y} + 0.5D) / ({n} - {y} + 0.5D))", REGRESSION: "coalesce(try_divide({y}, {n}), 0)"}
 
+# Tree models of equal width are fitted together, in up to this many batches.
+_TREE_BATCHES = 64
+
 # Returns whose squared deviations are a smaller share of their squares than this differ only by rounding.
 _EQUAL_RETURNS = 1e-12
 
@@ -74,7 +77,7 @@ def fit_rules(
     if not by:
         explained = sample_rows(rows.select("symbol", "bar_time", "pattern")).selectExpr("pattern", "1L AS weight")
         patterns = patterns.unionByName(explained, allowMissingColumns=True)
-    cells = spread(cell_totals(patterns, rules, by), *by, "mask")
+    cells = cell_totals(patterns, rules, by)
     keys = [*by, "mask", "target"]
     scored = score_cells(per_target(cells).selectExpr("*", "n_rows - n_valid AS n_train"), keys, task, family)
     models = summarise(scored, keys, task).where(F.col("support") >= MIN_SUPPORT)
@@ -83,13 +86,14 @@ def fit_rules(
     return models.join(rules.select("mask", "combo", "features"), "mask").withColumn("family", F.lit(family))
 
 
-def walk_forward(series: Blocks, rules: DataFrame, targets: Sequence[str], family: str) -> DataFrame:
-    """For rules with a ``target`` each, fit a classifier per fold on one chunk and test it on the next."""
-    chunks = (
-        chunks_per_target(series, targets, ["pattern"])
-        .groupBy("target", "chunk", "pattern")
-        .agg(F.count("*").alias("n"), F.expr("count_if(outcome > 0) AS y"))
-    )
+def chunk_totals(series: Blocks, targets: Sequence[str]) -> DataFrame:
+    """Per target, walk-forward chunk and pattern, the numbers of bars ``n`` and of up moves ``y``; symbols pooled."""
+    bars = chunks_per_target(series, targets, ["pattern"])
+    return bars.groupBy("target", "chunk", "pattern").agg(F.expr("count(*) AS n"), F.expr("count_if(outcome > 0) AS y"))
+
+
+def walk_forward(chunks: DataFrame, rules: DataFrame, family: str) -> DataFrame:
+    """For rules with a ``target`` each, fit a classifier per fold on one chunk's totals and test it on the next."""
     patterns = into_folds(chunks).selectExpr(
         "target",
         "fold",
@@ -111,21 +115,21 @@ def score_cells(cells: DataFrame, keys: Sequence[str], task: str, family: str) -
         raise ValueError(f"There is no {family} learner for the {task} of flag rules.")
     estimate = _ESTIMATES[task]
     of_model = f"OVER (PARTITION BY {', '.join(keys)})"
-    if family != LOOKUP:
-        cells = spread(cells, *keys)
     with_intercept = cells.selectExpr(
         "*", estimate.format(y=f"sum(y_train) {of_model}", n=f"sum(n_train) {of_model}") + " AS intercept"
     )
     if family == LOOKUP:
         own = estimate.format(y="y_train", n="n_train")
         return with_intercept.selectExpr("*", f"if(n_train > 0, {own}, intercept) AS score")
-
-    def fit(model: pa.Table) -> pa.Table:
-        model = model.sort_by("cell")
-        return model.append_column("score", pa.array(_tree_scores(model, family)))
-
-    schema = StructType(with_intercept.schema.toNullable().fields).add("score", "double")
-    return with_intercept.groupBy(*keys).applyInArrow(fit, schema)
+    batches = with_intercept.selectExpr("*", "bit_count(mask) AS width", f"pmod(hash(mask), {_TREE_BATCHES}) AS batch")
+    batch_keys = [*(key for key in keys if key not in ("mask", "target")), "width", "batch"]
+    schema = StructType(batches.schema.toNullable().fields).add("score", "double")
+    return (
+        spread(batches, *batch_keys)
+        .groupBy(*batch_keys)
+        .applyInArrow(lambda batch: batch.append_column("score", pa.array(_tree_scores(batch, family))), schema)
+        .drop("width", "batch")
+    )
 
 
 def fit_groups(cells: DataFrame, keys: Sequence[str], fit: Callable[[pa.Table], dict], schema: str) -> DataFrame:
@@ -198,12 +202,19 @@ def calls_per_cell(models: DataFrame) -> DataFrame:
 
 
 def _tree_scores(cells: pa.Table, family: str) -> np.ndarray:
-    mask = cells["mask"][0].as_py()
-    random = np.random.default_rng([SEED, mask])
-    bins = flag_bins(cells["cell"].to_numpy(), mask)
-    ups = cells["y_train"].to_numpy()
-    downs = cells["n_train"].to_numpy() - ups
+    """The scores of the cells of several models of equal width."""
+    masks = cells["mask"].to_numpy()
+    model_keys = masks * len(TARGETS) + [TARGETS.index(target) for target in cells["target"].to_pylist()]
+    seeds, model = np.unique(model_keys, return_inverse=True)
+    indices, place = np.unique(cell_indices(cells["cell"].to_numpy(), masks), return_inverse=True)
+    bins = flag_bins(indices, mask=2 ** cells["width"][0].as_py() - 1)
+    ups, downs = np.zeros((2, len(seeds), len(indices)), dtype=np.int64)
+    ups[model, place] = cells["y_train"].to_numpy()
+    downs[model, place] = cells["n_train"].to_numpy() - ups[model, place]
     if family == BOOSTED:
-        return boost(bins, ups[None], downs[None], [Booster()], random).scores[0]
-    votes = FOREST_TREES * forest_up_shares(bins, ups, downs, random)
-    return log_odds(votes, FOREST_TREES - votes)
+        scores = boost(bins, ups, downs, [Booster()] * len(seeds), np.random.default_rng(SEED)).scores
+    else:
+        randoms = (np.random.default_rng([SEED, seed]) for seed in seeds)
+        votes = FOREST_TREES * np.array([forest_up_shares(bins, *each) for each in zip(ups, downs, randoms)])
+        scores = log_odds(votes, FOREST_TREES - votes)
+    return scores[model, place]

@@ -51,6 +51,15 @@ def flag_bins(cells: np.ndarray, mask: int) -> np.ndarray:
     return cells[:, None] >> np.array([place for place in range(mask.bit_length()) if mask >> place & 1]) & 1
 
 
+def cell_indices(cells: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Each cell with the bits of its mask moved together, so that rules of equal width share their indices."""
+    indices, width = np.zeros_like(cells), np.zeros_like(masks)
+    for place in range(int(masks.max(initial=0)).bit_length()):
+        indices |= (cells >> place & 1) << width
+        width += masks >> place & 1
+    return indices
+
+
 def log_odds(ups: np.ndarray, downs: np.ndarray) -> np.ndarray:
     """Above zero exactly where ups are the majority; half a row on each side keeps it finite."""
     return np.log((ups + 0.5) / (downs + 0.5))
@@ -66,8 +75,8 @@ def boost(
     scores = np.repeat(intercept[:, None], len(bins), axis=1)
     rounds = []
     for round_no in range(n_rounds.max()):
-        drawn_ups = random.binomial(ups, row_share)
-        drawn = drawn_ups + random.binomial(downs, row_share)
+        drawn_ups, drawn_downs = random.binomial((ups, downs), row_share) if row_share.min() < 1 else (ups, downs)
+        drawn = drawn_ups + drawn_downs
         offered = (_random_ranks(random.random((len(settings), bins.shape[1]))) < n_columns)[:, None, :]
         up_chance = 1 / (1 + np.exp(-scores))
         trees, leaf_of_cell = _grow(

@@ -56,17 +56,20 @@ def cell_totals(patterns: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -
     """Merge the totals of ``patterns`` per group ``by``, distinct ``mask`` of the rules and ``cell``.
 
     Patterns are first rolled up to each cover, which leaves a few dozen rows, and each rule then reads only the
-    rows of its cover. Thousands of rules thus cost little more than their few hundred covers.
+    rows of its cover. Thousands of rules thus cost little more than their few hundred covers. The cells of a group
+    and mask end up in one partition.
     """
     merged = _merged(patterns, by)
     per_cover = (
-        spread(patterns, F.xxhash64(*(by or ["pattern"])))
+        spread(patterns, *(by or [F.xxhash64("pattern")]))
         .select("*", covers_of(rules))
         .groupBy(*by, "cover", F.expr("pattern & cover AS pattern"))
         .agg(*merged)
     )
-    masks = rules.select("mask", cover_of("mask").alias("cover")).distinct()
-    return per_cover.join(masks, "cover").groupBy(*by, "mask", F.expr("pattern & mask AS cell")).agg(*merged)
+    per_rule = per_cover.join(rules.select("mask", cover_of("mask").alias("cover")).distinct(), "cover")
+    if not by:
+        per_rule = per_rule.repartition("mask")
+    return per_rule.groupBy(*by, "mask", F.expr("pattern & mask AS cell")).agg(*merged)
 
 
 def signal_totals(patterns: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsift.operators.skew import salted_join
 from barsift.vocabulary import BAR_KEY, LOG_KEY, SUCCESS_RETURN, TARGETS
 
 JOURNAL_KEY = ("run_at", "strategy", "target", "trade_date")
@@ -15,7 +16,7 @@ NAMED_RETURN = f"CASE target {' '.join(f'WHEN {target!r} THEN {target}' for targ
 def with_realised_returns(predictions: DataFrame, returns: DataFrame) -> DataFrame:
     """Add the ``realised_return`` of each prediction's target on exactly its bar, and whether that bar exists."""
     found = returns.select(*BAR_KEY, *TARGETS, F.lit(True).alias("found"))
-    return predictions.join(found, list(BAR_KEY), "left").selectExpr(
+    return salted_join(predictions, found, BAR_KEY).selectExpr(
         *predictions.columns, f"{NAMED_RETURN} AS realised_return", "found IS NOT NULL AS bar_found"
     )
 

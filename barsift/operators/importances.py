@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsift.operators.ordering import top_per_key
 from barsift.operators.results import settled
+from barsift.operators.skew import salted_join
 from barsift.vocabulary import FEATURE_CATEGORIES, FLAGS, LOG_KEY, WEAK_QUALITY
 
 # So many of a model's features are logged, and so many make its label.
@@ -81,4 +82,5 @@ def mutation_pool(log: DataFrame) -> DataFrame:
 
 def without_orphans(log: DataFrame, meta: DataFrame) -> DataFrame:
     """The importance rows whose key has a logged result."""
-    return log.join(meta.select(*LOG_KEY).distinct(), list(LOG_KEY)).select(*log.columns)
+    logged_keys = meta.select(*LOG_KEY).distinct()
+    return salted_join(log, logged_keys, LOG_KEY, identity=["id"], how="left_semi").select(*log.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barsift.operators.skew import block_rows, broadcast_if_small, heavy_keys
-from barsift.runtime import checkpoint, stage
+from barsift.runtime import stage
 
 UNCUT = -1
 
@@ -90,14 +90,14 @@ class Blocks:
         if not self.any_cut:
             return rows.drop("block")
         block_key = [*self.keys, "block"]
-        summaries = checkpoint(
+        summaries = (
             self.rows.where(F.col("block") != UNCUT)
             .groupBy(*block_key)
             .agg(*(value.alias(name) for name, value in per_block.items()))
             .select(*block_key, F.struct(*(value.alias(name) for name, value in carried.items())).alias("carried"))
         )
         return (
-            rows.join(broadcast_if_small(summaries, summaries.count()), block_key, "left")
+            rows.join(broadcast_if_small(summaries), block_key, "left")
             .withColumns({name: combine(F.col(name), F.col(f"carried.{name}")) for name in in_block})
             .drop("block", "carried")
         )

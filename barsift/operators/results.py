@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsift.functions.patterns import flags_in_combo, mask_of
 from barsift.operators.ordering import Blocks, top_overall, top_per_key
+from barsift.operators.skew import salted_join
 from barsift.vocabulary import CONSISTENT_USES, LOG_KEY, STRONG_ACCURACY, STRONG_QUALITY, TARGETS
 
 # A key is worth tuning from these scores on, until it has this many logged results.
@@ -139,7 +140,7 @@ def updated_history(history: DataFrame, meta: DataFrame) -> DataFrame:
         {"pruned": F.when(weak, 1).otherwise(0), "promoted": F.when(is_consistently_strong(), 1).otherwise(0)}
     )
     marks = stats.selectExpr(*LOG_KEY, "pruned AS prune", "promoted AS promote")
-    existing = history.join(marks, list(LOG_KEY), "left").withColumns(
+    existing = salted_join(history, marks, LOG_KEY, identity=["id"]).withColumns(
         {"pruned": F.expr("if(prune = 1, 1, pruned)"), "promoted": F.expr("if(promote = 1, 1, promoted)")}
     )
     lacking = stats.join(history.select(*LOG_KEY).distinct(), list(LOG_KEY), "left_anti")

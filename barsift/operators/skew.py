@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsift.runtime import checkpoint
-from barsift.sources import files
+from barsift.runtime import checkpoint, input_bytes, stage
+from barsift.vocabulary import SEED
 
 BLOCK_ROWS_SETTING = "spark.barsift.blockRows"
 BROADCAST_BYTES_SETTING = "spark.barsift.broadcastBytes"
@@ -14,7 +14,9 @@ BROADCAST_BYTES_SETTING = "spark.barsift.broadcastBytes"
 # A key outside this many largest holds under a 100,000th of the rows, so leaving it whole costs little.
 MAX_HEAVY_KEYS = 100_000
 # About what a row takes in Parquet. An input of less than two blocks by this measure is not searched for heavy keys.
-STORED_ROW_BYTES = 32
+STORED_ROW_BYTES = 24
+# Sizes of keys are estimated from this many rows per block, which is good to a few percent.
+PROBED_ROWS_PER_BLOCK = 2_000
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -26,35 +28,58 @@ def fits_broadcast(spark: SparkSession, n_rows: int, row_bytes: int = 128) -> bo
     return n_rows * row_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
 
 
-def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of ``n_rows`` for broadcast if it fits; otherwise its join shuffles."""
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it fits. Unless ``n_rows`` is known, it is computed once and counted."""
+    if n_rows is None:
+        table = checkpoint(table)
+        n_rows = table.count()
     return F.broadcast(table) if fits_broadcast(table.sparkSession, n_rows) else table
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill more than two blocks, with their ``key_rows`` and ready for broadcast; None if none does."""
+    """The keys that fill more than two blocks, with their ``key_rows`` and ready for broadcast; None if none does.
+
+    The answer is an estimate. It decides only how work is divided, never what comes out.
+    """
     spark = rows.sparkSession
-    if files.reads_less_than(rows, 2 * block_rows(spark) * STORED_ROW_BYTES):
+    limit = 2 * block_rows(spark)
+    if input_bytes(rows) < limit * STORED_ROW_BYTES:
         return None
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    heavy = sizes.where(f"key_rows > {2 * block_rows(spark)}").orderBy(F.desc("key_rows")).limit(MAX_HEAVY_KEYS)
+    share = min(1.0, PROBED_ROWS_PER_BLOCK / block_rows(spark))
+    sizes = rows.select(*keys).sample(share, SEED).groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("key_rows"))
+    heavy = sizes.where(F.col("key_rows") > limit).orderBy(F.desc("key_rows")).limit(MAX_HEAVY_KEYS)
     found = heavy.toArrow()
     return F.broadcast(spark.createDataFrame(found, heavy.schema)) if found.num_rows else None
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: int = 256) -> DataFrame:
-    """Left-join ``table``, which has one row of about ``row_bytes`` per key, to rows whose keys may be skewed.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
+    """Join ``table``, which has one row per key, dealing each heavy key of ``rows`` to as many tasks as it needs.
 
-    A small table is broadcast. A large one is shuffled, with each heavy key salted over as many tasks as it needs.
+    A row's salt follows from the columns ``identity``. Rows that have none may be identical, so they get their salts
+    in turn, and those are written down for a retried task to see the same.
     """
-    spark = rows.sparkSession
-    table = checkpoint(table)
-    if fits_broadcast(spark, table.count(), row_bytes):
-        return rows.join(F.broadcast(table), list(keys), "left")
     heavy = heavy_keys(rows, keys)
     if heavy is None:
-        return rows.join(table.hint("merge"), list(keys), "left")
-    n_salts = F.expr(f"coalesce(key_rows DIV {block_rows(spark)}, 1L)")
-    salted = rows.join(heavy, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copies = table.join(heavy, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("key_rows").join(copies.drop("key_rows").hint("merge"), [*keys, "salt"], "left").drop("salt")
+        return rows.join(table, list(keys), how)
+    n_salts = F.expr(f"coalesce(key_rows DIV {block_rows(rows.sparkSession)}, 1L)")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sizes = heavy.select(F.struct(*keys).alias("heavy_key"), "key_rows")
+        return side.join(sizes, F.struct(*keys) == F.col("heavy_key"), "left").select(*side.columns, salt.alias("salt"))
+
+    if identity:
+        salted = with_salt(rows, F.pmod(F.xxhash64(*identity), n_salts))
+    else:
+        salted = stage(with_salt(rows, F.monotonically_increasing_id() % n_salts))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: int) -> DataFrame:
+    """Left-join a summary with one row of about ``row_bytes`` per key: by broadcast if it fits, else salted."""
+    table = checkpoint(table)
+    if fits_broadcast(rows.sparkSession, table.count(), row_bytes):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(rows, table.hint("merge"), keys, identity=rows.columns)

@@ -26,7 +26,7 @@ def bar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each close lies from its reference levels, and whether the moving averages are stacked upwards."""
+    """How far each close lies from its price levels, and whether the moving averages are stacked upwards."""
     return _derive(spark, data_dir, features.LEVEL_FEATURES)
 
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barsift.sources import files
 
@@ -20,6 +20,7 @@ SPLIT_BYTES = 32 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their generated code. Keeping it saves compiling and warming it up again for every step.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -53,7 +54,7 @@ def new_output_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder in the shared folder for large intermediate tables. It lasts until released, or to the end."""
+    """A new folder in the shared folder for large intermediate tables. A ``with`` block removes it at its end."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -68,7 +69,10 @@ class Scratch:
             self._tables[name] = files.write_parquet(compute(), f"{self._folder.path}/{name}")
         return self._tables[name]
 
-    def release(self) -> None:
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
         if self._folder:
             self._folder.remove()
         self._folder, self._tables = None, {}
@@ -85,10 +89,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
-    """Like ``checkpoint``, and also the values of SQL aggregates over the rows."""
-    stored = checkpoint(rows)
-    return stored, stored.selectExpr(*aggregates).first()
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the sources of ``rows`` as Spark knows it without reading them; huge where it is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -99,7 +103,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def spread_if_compact(rows: DataFrame) -> DataFrame:
     """Spread rows whose files are too small to give every core a split, as is usual for well-compressed text."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows) if files.reads_less_than(rows, n_cores * SPLIT_BYTES) else rows
+    return spread(rows) if input_bytes(rows) < n_cores * SPLIT_BYTES else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -1,14 +1,11 @@
 """The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-MAX_FILES_TO_MEASURE = 64
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,18 +36,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def input_files(rows: DataFrame) -> Sequence[str]:
-    """The files that ``rows`` are read from. Unlike ``inputFiles``, this fetches a name only when it is used."""
-    return rows._jdf.inputFiles()
-
-
-def reads_less_than(rows: DataFrame, n_bytes: int) -> bool:
-    """Whether ``rows`` come from a few files that together are smaller than ``n_bytes``."""
-    paths = input_files(rows)
-    if not 0 < len(paths) <= MAX_FILES_TO_MEASURE:
-        return False
-    places = (_locate(rows.sparkSession, unquote(path)) for path in paths)
-    return sum(file_system.getFileStatus(location).getLen() for file_system, location in places) < n_bytes
+def count_input_files(rows: DataFrame) -> int:
+    """Like ``len(rows.inputFiles())``, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

@@ -12,7 +12,7 @@
 
 import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import TypeVar
@@ -122,12 +122,9 @@ class Workspace:
             now = datetime.now().replace(microsecond=0)
             run = Run(self, job, max(now, runs[-1].at + timedelta(seconds=1)) if runs else now, scratch)
             files.write_note(self.spark, run.path(_STARTED))
-        try:
+        with nullcontext() if within else scratch:
             yield run
-            files.write_note(self.spark, run.path(_FINISHED))
-        finally:
-            if not within:
-                scratch.release()
+        files.write_note(self.spark, run.path(_FINISHED))
 
 
 @dataclass(frozen=True)

@@ -13,9 +13,10 @@ from barsift.functions.numbers import logistic
 from barsift.models.store import cell_scores, with_scores
 from barsift.operators.features import PATTERN, PREVIOUS_PATTERN, derive_in_blocks, reach_of
 from barsift.operators.rules import rule_starts, valid_conditions
-from barsift.operators.series import latest_bars
-from barsift.runtime import checkpoint
+from barsift.operators.series import latest_bars, time_bucket
+from barsift.runtime import Scratch, checkpoint, together
 from barsift.sources.bar_files import accepted_lines, parse_bar_files, rejected_lines
+from barsift.storage.feature_store import DAY_KEY, Days
 from barsift.storage.workspace import Workspace
 from barsift.streaming.feed import Feed
 from barsift.vocabulary import BAR_KEY, BAR_VALUES, CLASSIFICATION
@@ -40,34 +41,32 @@ _LOOK_BACK_INPUTS = ("open_price", "high_price", "low_price", "close_price", "vo
 def stream_bar_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
-    """Load bar files as they arrive and keep the latest version of every bar; unreadable ones are quarantined.
-
-    Each batch stores its own latest version and version count per bar. Merging those is the same in any order, so
-    it is left to the reader and no batch has to look into the history.
-    """
+    """Load bar files as they arrive and keep the latest version of every bar; what cannot be read is quarantined."""
     feed = Feed(Workspace(spark, data_dir, out_dir), "bar_upsert", follow)
-    bars, quarantine = feed.table("bars"), feed.table("quarantine")
+    bars, quarantine = feed.keyed_table("bars", BAR_KEY), feed.table("quarantine")
+
+    def upsert(arrived: DataFrame, tag: str) -> None:
+        if bars.is_written(before=tag):
+            days, keys = Days(arrived.select(*DAY_KEY).distinct()), arrived.select(*BAR_KEY).distinct()
+            stored = bars.read(tag, only=lambda rows: days.select(rows).join(keys, list(BAR_KEY), "left_semi"))
+            arrived = arrived.unionByName(stored)
+        bars.append(_merge_versions(arrived), tag)
 
-    def upsert(bar_files: DataFrame, tag: str) -> None:
-        parsed = parse_bar_files(bar_files).persist()
-        try:
-            bars.append(_merge_versions(accepted_lines(parsed).withColumn("n_versions", F.lit(1))), tag)
-            quarantine.append(rejected_lines(parsed), tag)
-        finally:
-            parsed.unpersist()
+    def load(bar_files: DataFrame, tag: str) -> None:
+        with Scratch(spark) as scratch:
+            parsed = scratch.table("parsed", lambda: parse_bar_files(bar_files))
+            arrived = accepted_lines(parsed).withColumns({"bucket": time_bucket(), "n_versions": F.lit(1)})
+            together(spark, partial(upsert, arrived, tag), partial(quarantine.append, rejected_lines(parsed), tag))
 
-    feed.run(feed.stream("bar_files"), upsert)
-    return _merge_versions(bars.read())
+    feed.run(feed.stream("bar_files"), load)
+    return bars.read().select(*BAR_KEY, "file_id", "line_no", "n_versions", *BAR_VALUES)
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:
+    """Per bar, the line that was delivered last, whenever it arrived, and the number of all its lines."""
     latest = F.max_by(F.struct("file_id", "line_no", *BAR_VALUES), F.struct("file_id", "line_no"))
-    return (
-        versions.groupBy(*BAR_KEY)
-        .agg(latest.alias("latest"), F.sum("n_versions").alias("n_versions"))
-        .select(*BAR_KEY, "latest.*", "n_versions")
-        .select(*BAR_KEY, "file_id", "line_no", "n_versions", *BAR_VALUES)
-    )
+    merged = versions.groupBy(*BAR_KEY, "bucket").agg(latest.alias("latest"), F.sum("n_versions").alias("n_versions"))
+    return merged.select(*BAR_KEY, "bucket", "n_versions", "latest.*")
 
 
 def stream_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:

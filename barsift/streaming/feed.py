@@ -59,7 +59,7 @@ class Feed:
                 rows.write.option("maxRecordsPerFile", part_rows).parquet(folder, mode="overwrite")
         reader = self._spark.readStream.schema(rows.schema)
         if not self._follow:
-            n_files = len(files.input_files(self._spark.read.schema(rows.schema).parquet(folder)))
+            n_files = files.count_input_files(self._spark.read.schema(rows.schema).parquet(folder))
             per_batch = min(ceil(n_files / n_batches), (n_files - 1) // max(1, n_batches - 1))
             reader = reader.option("maxFilesPerTrigger", max(1, per_batch))
         return nullify_non_finite(reader.parquet(folder))

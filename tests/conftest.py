@@ -9,14 +9,16 @@ from barsift.cli import jobs
 from barsift.runtime import build_session
 from tests.support import Tables
 
+# Tests run many short queries, which the JVM's optimizing compiler would only slow down.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tests run many short queries, which the JVM's optimizing compiler would only slow down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Bar times are wall-clock times, so a zone with daylight saving must make no difference.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -53,6 +53,12 @@ def test_a_score_of_zero_is_no_signal(spark, tmp_path, out_dir):
     assert read_report(out_dir, "recommended_trades").predicted_signal.sum() == 1
 
 
+def test_a_regressor_recommends_its_score(spark, tmp_path):
+    savings = [saving(1, task="regression", intercept=0.25), saving(2)]
+    data = Tables.build(tmp_path, bars=[bar(0)], saved_models=savings)
+    assert jobs.recommend_trades(spark, data.folder, task="regression").first()[-3:] == (0.25, 0.5, 1)
+
+
 @pytest.mark.parametrize(("savings", "fault"), [([], "missing"), ([saving(1), saving(2, terms=None)], "unusable")])
 def test_without_a_usable_model_bars_come_unscored(spark, tmp_path, caplog, savings, fault):
     data = Tables.build(tmp_path, bars=[bar(0)], saved_models=savings)
