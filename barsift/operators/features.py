@@ -254,9 +254,9 @@ def derive(bars: DataFrame, columns: Selection) -> DataFrame:
 def derive_in_blocks(bars: DataFrame, columns: Selection) -> Blocks:
     """Like ``derive``, for callers that go on to number or trim the series within the same blocks."""
     features, reach = _resolve(columns), reach_of(columns)
-    used = " ".join([*(feature.sql for feature in features), "session_no" if reach.session_behind else ""])
+    used = " ".join([*(feature.sql for feature in features), "session_no" if reach.uses_sessions else ""])
     digests = [f"{sql} AS {name}" for name, sql in _DIGESTS.items() if name in used]
-    in_session = ["if(session_no IS NULL, NULL, close_price) AS session_close"] if reach.session_behind else []
+    in_session = ["if(session_no IS NULL, NULL, close_price) AS session_close"] if reach.uses_sessions else []
     neighbours = [
         f"{_FETCH[direction].format(value=value, bars=n)} AS {earlier(value, n, direction)}"
         for value, direction, n in _neighbours(features)

@@ -38,6 +38,11 @@ class Reach:
     session_behind: int = 0
     session_ahead: int = 0
 
+    @property
+    def uses_sessions(self) -> bool:
+        """If so, the bars must have the column ``session_no``."""
+        return bool(self.session_behind or self.session_ahead)
+
     def mirrored(self) -> "Reach":
         """From the bars that a bar reads to the bars that read it."""
         return Reach(self.ahead, self.behind, self.session_ahead, self.session_behind)
@@ -45,7 +50,7 @@ class Reach:
     def per_count(self) -> dict[str, tuple[int, int]]:
         """The bars behind and ahead, for each count of the census that matters."""
         spans = {"n_bars": (self.behind, self.ahead)}
-        if self.session_behind or self.session_ahead:
+        if self.uses_sessions:
             spans |= dict.fromkeys(SESSION_COUNTS, (self.session_behind, self.session_ahead))
         return spans
 
@@ -136,10 +141,11 @@ def _readers(buckets: DataFrame, reach: Reach) -> DataFrame:
 def _cut_into_blocks(bars: DataFrame, long_series: DataFrame, reach: Reach) -> DataFrame:
     """Give each bar of a long series to its own block and to every other block that reads it."""
     size = block_rows(bars.sparkSession)
+    session = [F.max_by("session_no", "bar_id").alias("session_no")] if reach.uses_sessions else []
     clean = (
         bars.join(long_series, "symbol", "left_semi")
         .groupBy("symbol", "bar_time")
-        .agg(F.expr(f"max_by({SESSION_NO}, bar_id) AS session_no"), F.expr("count(*) - 1 AS n_older"))
+        .agg(F.expr("count(*) - 1 AS n_older"), *session)
     )
     micros = DAY_MICROS
     while True:

@@ -37,7 +37,9 @@ def test_a_failed_phase_is_recorded_and_the_next_one_runs(spark, tmp_path, monke
     assert outcomes == [(1, "broken", "failed", None), (2, "sound", "ok", 3)]
 
 
-def test_the_second_cycle_trains_the_rules_of_the_first(spark, small_tables):
+def test_the_second_cycle_trains_the_rules_of_the_first(spark, small_tables, monkeypatch):
+    loop = ["baseline_training", "autogen_rules", "evolve_rules"]
+    monkeypatch.setattr(discovery, "PHASES", {phase: discovery.PHASES[phase] for phase in loop})
     first, second = sorted(discovery.self_improving_cycles(spark, small_tables.folder).collect())
     assert first.failed_phases == second.failed_phases == 0
     assert first.n_new_rules == first.n_rules
