@@ -122,25 +122,21 @@ def with_confidence(matrix: DataFrame, classifier: Model) -> DataFrame:
 
 def save(spark: SparkSession, model: Model, inputs: Sequence[str], folder: str) -> None:
     """Save a model with the assembly of its inputs, as a new version that counts once it is whole."""
-    version = f"{folder}/{len(files.list_names(spark, folder)) + 1:06d}"
+    version = files.next_version(spark, folder)
     PipelineModel([VectorAssembler(inputCols=list(inputs), outputCol="inputs"), model]).save(version)
     files.write_note(spark, f"{version}/{files.SUCCESS_MARKER}")
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
-    return bool(_versions(spark, folder))
+    return files.latest_version(spark, folder) is not None
 
 
 def load(spark: SparkSession, folder: str) -> PipelineModel:
     """The latest version of a saved model, ready to transform rows that have its input columns."""
-    if not is_saved(spark, folder):
+    version = files.latest_version(spark, folder)
+    if version is None:
         raise FileNotFoundError(f"No model has been saved in {folder}.")
-    return PipelineModel.load(_versions(spark, folder)[-1])
-
-
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    versions = (f"{folder}/{name}" for name in files.list_names(spark, folder))
-    return [version for version in versions if files.is_complete(spark, version)]
+    return PipelineModel.load(version)
 
 
 def shapley_values(matrix: DataFrame, models: Mapping[str, Model], inputs: Sequence[str], walks: int) -> DataFrame:
@@ -189,4 +185,5 @@ def shapley_values(matrix: DataFrame, models: Mapping[str, Model], inputs: Seque
 
 
 def mean_absolute_value() -> Column:
+    """The aggregate that turns Shapley values into an ``importance``."""
     return F.expr("avg(abs(shap_value)) AS importance")

@@ -22,6 +22,7 @@ def category_of(feature: str) -> Column:
 
 
 def is_weak(quality: str) -> Column:
+    """Whether a mean importance is low enough to prune."""
     return settled(quality) < WEAK_QUALITY
 
 

@@ -40,6 +40,7 @@ def key_stats(meta: DataFrame) -> DataFrame:
 
 
 def is_consistently_strong() -> Column:
+    """Whether a key's statistics show strong means over enough uses."""
     strong = (settled("avg_accuracy") >= STRONG_ACCURACY) & (settled("avg_shap") >= STRONG_QUALITY)
     return strong & (F.col("uses") >= CONSISTENT_USES)
 

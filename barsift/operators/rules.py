@@ -2,9 +2,8 @@
 
 import json
 from collections.abc import Sequence
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.functions.patterns import combo_of, cover_of, flags_sql, mask_sql
@@ -23,6 +22,8 @@ MAX_RULE_FLAGS = 5
 
 # A catalogue with no more rules than a number has bits is tested on every bar directly, without a join.
 MAX_INLINED_RULES = 63
+_LOOKUP_BITS = 6
+_LOOKUP_SIZE = 2**_LOOKUP_BITS
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:
@@ -155,10 +156,10 @@ def _with_names(rows: DataFrame, rules: DataFrame, only_starts: bool) -> DataFra
     rules = rules.select("rule_name", "mask", "numeric_mask")
     few = sorted(rules.limit(MAX_INLINED_RULES + 1).collect())
     if len(few) <= MAX_INLINED_RULES:
-        hits = f"~({_failing(few, 'mask', 'pattern')} | {_failing(few, 'numeric_mask', 'nonzero')})"
-        if only_starts:
-            hits += f" & ({_failing(few, 'mask', 'previous_pattern')})"
-        marked = rows.selectExpr("*", f"{hits} AS hits").where("hits != 0" if only_starts else "true")
+        masks = [rule.mask for rule in few]
+        failing = _failing(masks, "pattern").bitwiseOR(_failing([rule.numeric_mask for rule in few], "nonzero"))
+        hits = F.bitwise_not(failing).bitwiseAND(_failing(masks, "previous_pattern") if only_starts else -1)
+        marked = rows.withColumn("hits", hits).where("hits != 0" if only_starts else "true")
         return marked.select(*rows.columns, _names_of_hits([rule.rule_name for rule in few]).alias("names"))
     rows = stage(rows)
     situation = ["pattern", "nonzero", *(["previous_pattern"] if only_starts else [])]
@@ -175,20 +176,28 @@ def _with_names(rows: DataFrame, rules: DataFrame, only_starts: bool) -> DataFra
     return named.withColumn("names", F.coalesce("names", F.array()))
 
 
-def _failing(rules: Sequence[Row], mask: str, holding: str) -> str:
-    """SQL with a bit per rule, set if the rule's ``mask`` has a feature that is missing from the column ``holding``."""
-    terms = ["0L"]
-    for place in range(max((rule[mask] for rule in rules), default=0).bit_length()):
-        if needing := sum(1 << number for number, rule in enumerate(rules) if rule[mask] >> place & 1):
-            terms.append(f"if({holding} & {1 << place} = 0, {needing}L, 0L)")
-    return " | ".join(terms)
+def _failing(masks: Sequence[int], holding: str) -> Column:
+    """A bit per mask, set if the mask has a feature that is missing from the column ``holding``."""
+    failing = F.lit(0).cast("bigint")
+    for first in range(0, max(masks, default=0).bit_length(), _LOOKUP_BITS):
+        needs = [mask >> first & _LOOKUP_SIZE - 1 for mask in masks]
+        if any(needs):
+            table = [sum(1 << no for no, need in enumerate(needs) if need & ~held) for held in range(_LOOKUP_SIZE)]
+            failing = failing.bitwiseOR(_by_bits(holding, first, table, "bigint"))
+    return failing
 
 
 def _names_of_hits(names: Sequence[str]) -> Column:
-    """Every six bits of ``hits`` pick one of their 64 possible lists, which is cheaper than a branch per name."""
+    """The names whose bits are set in the column ``hits``."""
     parts = [F.array().cast("array<string>")]
-    for group_no, group in enumerate(batched(names, 6)):
-        lists = [[name for bit, name in enumerate(group) if index >> bit & 1] for index in range(2 ** len(group))]
-        index = F.expr(f"int(shiftright(hits, {6 * group_no}) & {len(lists) - 1})")
-        parts.append(F.get(F.from_json(F.lit(json.dumps(lists)), "array<array<string>>"), index))
+    for first in range(0, len(names), _LOOKUP_BITS):
+        group = names[first : first + _LOOKUP_BITS]
+        table = [[name for bit, name in enumerate(group) if hits >> bit & 1] for hits in range(_LOOKUP_SIZE)]
+        parts.append(_by_bits("hits", first, table, "array<string>"))
     return F.concat(*parts)
+
+
+def _by_bits(column: str, first: int, table: Sequence, kind: str) -> Column:
+    """The entry of ``table`` that a few bits of a column pick, which takes far less code than a branch per bit."""
+    entries = F.from_json(F.lit(json.dumps(table)), f"array<{kind}>")
+    return F.get(entries, F.expr(f"int(shiftright({column}, {first}) & {_LOOKUP_SIZE - 1})"))

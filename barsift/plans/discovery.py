@@ -68,6 +68,7 @@ def discovery_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def discover(run: Run) -> DataFrame:
+    """Go through the phases in order, and export and return their outcomes."""
     outcomes = []
     for phase_no, phase in enumerate(PHASES, start=1):
         row_count = _row_count(run, phase)

@@ -104,6 +104,7 @@ def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def summarise_research(run: Run, rows: DataFrame) -> DataFrame:
+    """The work of ``run_summary`` as part of a run that has these training rows."""
     workspace = run.workspace
     logged = workspace.read("meta").selectExpr(
         "count(*) AS models",
@@ -131,6 +132,7 @@ def promote_prune(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def update_history(run: Run) -> DataFrame:
+    """The work of ``promote_prune`` as part of a run."""
     history, tag = run.workspace.table("combo_history"), run.tag("promotion")
     before = history.read(before=tag)
     updated = results.updated_history(before, run.workspace.read("meta")).withColumns(
@@ -162,6 +164,7 @@ def clean_run_logs(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def clean_logs(run: Run) -> DataFrame:
+    """The work of ``clean_run_logs`` as part of a run."""
     tag = run.tag("cleaning")
     meta = run.workspace.table("meta").read(before=tag)
 

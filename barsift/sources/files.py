@@ -36,6 +36,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """An unused, numbered place in ``folder``."""
+    return f"{folder}/{1 + max(map(int, list_names(spark, folder)), default=0):06d}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The last numbered place in ``folder`` that was written to its end."""
+    versions = (f"{folder}/{name}" for name in reversed(list_names(spark, folder)))
+    return next((version for version in versions if is_complete(spark, version)), None)
+
+
 def count_input_files(rows: DataFrame) -> int:
     """Like ``len(rows.inputFiles())``, without fetching every name from the JVM."""
     return len(rows._jdf.inputFiles())

@@ -53,10 +53,7 @@ class Feed:
         rows = read_as_given(self._spark, self.workspace.data_dir, name).select(*columns)
         folder = table_path(self.workspace.data_dir, name)
         if not files.is_folder(self._spark, folder):
-            folder = f"{self._folder}/replay/{name}"
-            if not files.is_complete(self._spark, folder):
-                part_rows = ceil(rows.count() / (2 * n_batches))
-                rows.write.option("maxRecordsPerFile", part_rows).parquet(folder, mode="overwrite")
+            folder = self._in_parts(rows, f"{self._folder}/replay/{name}", n_parts=2 * n_batches)
         reader = self._spark.readStream.schema(rows.schema)
         if not self._follow:
             n_files = files.count_input_files(self._spark.read.schema(rows.schema).parquet(folder))
@@ -85,6 +82,14 @@ class Feed:
             # Without any file there was no batch; an empty one gives the tables their columns.
             apply(empty_table(self._spark, stream.schema), "start")
 
+    def _in_parts(self, rows: DataFrame, folder: str, n_parts: int) -> str:
+        """Where the rows lie as at least so many files. A restart finds the same files again."""
+        parts = files.latest_version(self._spark, folder)
+        if parts is None:
+            parts = files.next_version(self._spark, folder)
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_parts)).parquet(parts)
+        return parts
+
     def _keep(self, table: Table) -> Table:
         self._tables.append(table)
         return table
