@@ -51,9 +51,9 @@ def audit_bars(bars: DataFrame) -> DataFrame:
 def quantiles(value: str, shares: Mapping[str, float], rank_error: float) -> str:
     """An aggregate for the array of quantiles at ``shares``, or null without values.
 
-    A mergeable KLL sketch of size k misses ranks by less than 3 / k, here a fifth of the allowed ``rank_error``.
+    A mergeable KLL sketch of size k misses ranks by about 1.1 / k, so ``rank_error`` is seven standard errors.
     """
-    sketch = f"kll_sketch_agg_double({value}, {round(15 / rank_error)})"
+    sketch = f"kll_sketch_agg_double({value}, {round(8 / rank_error)})"
     ranks = ", ".join(f"{share}D" for share in shares.values())
     return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)"
 

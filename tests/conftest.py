@@ -9,8 +9,7 @@ from barsift.cli import jobs
 from barsift.runtime import build_session
 from tests.support import Tables
 
-# Tests run many short queries, which the JVM's optimizing compiler would only slow down.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -44,7 +43,8 @@ def small_tables() -> Tables:
 @pytest.fixture(scope="module")
 def results(request, spark, job_input) -> Iterator[dict[str, Future]]:
     """The results on ``job_input`` of the jobs that the module's selected tests name, computed a few at a time."""
-    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module and "results" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda job: job(spark, job_input.folder).toArrow(), jobs()[name]) for name in names}
     pool.shutdown(cancel_futures=True)
