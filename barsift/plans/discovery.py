@@ -42,7 +42,7 @@ def _chart_trends(run: Run) -> DataFrame:
 # Each phase sees what the earlier ones have written.
 PHASES: dict[str, Callable[[Run], DataFrame]] = {
     "training_table": training.stored_training_rows,
-    "baseline_training": training.train_baseline,
+    "baseline_training": training.train_rules,
     "autotune_rules": training.tune_promising_keys,
     "feedback_scores": journals.score_journals,
     "autogen_rules": breeding.generate_rules,

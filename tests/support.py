@@ -56,11 +56,13 @@ class Tables:
 
 
 def deliver(folder: str | Path, name: str, rows: Sequence[Mapping]) -> None:
-    """Add a file with these rows to an input table."""
+    """Add a file with these rows to an input table, at once, so that a running stream never sees half of it."""
     table = Path(table_path(str(folder), name))
     table.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    part = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / "_unfinished")
+    (table / "_unfinished").rename(part)
 
 
 def bar(bar_id: int, step: int | None = None, symbol: str = "AAA", **values) -> dict:

@@ -1,7 +1,9 @@
 """Streams and refreshes end up equal to a full rebuild, whatever the order of arrival and wherever they stop."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from barsift.sources.tables import SCHEMAS, local_table
 from barsift.storage.feature_store import FeatureStore
 from barsift.storage.workspace import Workspace
 from barsift.streaming.feed import BACKLOG_BATCHES_SETTING, COMPACTION_BATCHES_SETTING
+from barsift.streaming.results import stream_daily_journal
 from barsift.vocabulary import TARGETS
 from tests.support import (
     MONDAY,
@@ -83,6 +86,25 @@ def test_a_stream_resumes_after_a_stop_within_a_batch(spark, tmp_path, out_dir,
     assert_same(jobs()[name](spark, str(tmp_path), out_dir), Tables(tmp_path).expected(name))
 
 
+def test_a_following_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path, out_dir):
+    first, second, _ = three_deliveries()["predictions"]
+    deliver(tmp_path, "predictions", first)
+    with ThreadPoolExecutor(1) as background:
+        journal = background.submit(stream_daily_journal, spark, str(tmp_path), out_dir, follow=True)
+        while not (spark.streams.active or journal.done()):
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "predictions", second)
+            while query.isActive and sum(progress.numInputRows > 0 for progress in query.recentProgress) < 2:
+                sleep(0.1)
+        finally:
+            query.stop()
+        n_timed = sum(row["bar_time"] is not None for row in first + second)
+        assert sum(column(journal.result(), "n_rows", "trade_date")) == n_timed
+
+
 def test_a_late_bar_revises_only_the_days_around_it(spark, out_dir):
     bars = random_bars(every(30, 48 * 30))
     late = bars.pop(48 * 20)
