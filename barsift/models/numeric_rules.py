@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from barsift.models.rule_models import DIRECTION_TOTALS, fit_groups
 from barsift.models.trees import Booster, boost
 from barsift.operators.cells import per_target, tabulate
-from barsift.operators.rules import with_each_rule
+from barsift.operators.matching import with_each_rule
+from barsift.operators.skew import broadcast_if_small
 from barsift.runtime import ship_with_tasks
 from barsift.vocabulary import FLAGS, SEED
 
@@ -64,7 +65,7 @@ def boost_rules(split: DataFrame, rules: DataFrame, edges: Edges) -> DataFrame:
 
     def fit(cells: pa.Table) -> dict:
         bins = {
-            name: cells[word].to_numpy() >> BIN_BITS * place & BINS - 1
+            name: (cells[word].to_numpy() >> BIN_BITS * place) % BINS
             for word, names in words.items()
             for place, name in enumerate(names)
             if cells[f"{word}_mask"][0].as_py() >> BIN_BITS * place & 1
@@ -78,7 +79,7 @@ def boost_rules(split: DataFrame, rules: DataFrame, edges: Edges) -> DataFrame:
         "*", *(f"{packed(names, 'bigint({}_bin)')} AS {word}" for word, names in words.items())
     )
     masked = {word: F.expr(f"{word} & {word}_mask") for word in words}
-    in_cells = with_each_rule(rows, masks.distinct()).withColumns(masked)
+    in_cells = with_each_rule(rows, broadcast_if_small(masks.distinct())).withColumns(masked)
     word_masks = [f"{word}_mask" for word in words]
     cells = per_target(tabulate(in_cells, [*word_masks, *words], DIRECTION_TOTALS))
     return rules.join(fit_groups(cells, [*word_masks, "target"], fit, _FITTED), "inputs")

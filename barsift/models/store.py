@@ -13,7 +13,8 @@ from barsift.functions.numbers import finite, logistic
 from barsift.functions.patterns import FAMILIES, OPPOSED_FAMILIES, bits, mask_of, mask_sql, place_sql
 from barsift.models.rule_models import accuracy_sql, r_squared_sql
 from barsift.operators.cells import cell_totals, per_target, tabulate
-from barsift.operators.rules import MAX_RULE_FLAGS, with_each_rule
+from barsift.operators.matching import with_each_rule
+from barsift.operators.rules import MAX_RULE_FLAGS
 from barsift.vocabulary import CLASSIFICATION, FLAGS, REGRESSION, TARGETS
 
 IDENTITY = ("family", "task", "features", "target")

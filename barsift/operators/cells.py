@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsift.functions.patterns import cover_of
-from barsift.operators.rules import covers_of, with_firing_rules
+from barsift.operators.matching import covers_of, with_firing_rules
 from barsift.runtime import spread
 from barsift.vocabulary import SUCCESS_RETURN, TARGETS
 

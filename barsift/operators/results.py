@@ -116,11 +116,7 @@ def judge_searches(searches: DataFrame, meta: DataFrame) -> DataFrame:
     Searches and results share one timeline per key, so the baseline is a running maximum and no search is paired
     with every result.
     """
-    results = (
-        kept_results(meta)
-        .groupBy(*LOG_KEY, "logged_at")
-        .agg(F.max("accuracy").alias("accuracy"), F.max("shap_quality").alias("shap_quality"))
-    )
+    results = kept_results(meta).drop("kept")
     timeline = searches.withColumn("is_result", F.lit(False)).unionByName(
         results.withColumn("is_result", F.lit(True)), allowMissingColumns=True
     )

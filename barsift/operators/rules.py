@@ -1,16 +1,12 @@
-"""The rule catalogue, the space of all flag rules, and matching rules with bars."""
+"""The rule catalogue, and the space of all flag rules."""
 
-import json
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsift.functions.patterns import combo_of, cover_of, flags_sql, mask_sql
-from barsift.operators.features import NUMERIC_FEATURES, Feature, nonzero_bits
+from barsift.functions.patterns import combo_of, flags_sql, mask_sql
+from barsift.operators.features import NUMERIC_FEATURES
 from barsift.operators.ordering import number_all
-from barsift.operators.skew import look_up
-from barsift.runtime import checkpoint, stage
+from barsift.runtime import checkpoint
 from barsift.vocabulary import FLAGS
 
 # The sources of the catalogue. Of two entries with the same name, the one from the later source wins.
@@ -20,11 +16,6 @@ MIN_RULE_FLAGS = 2
 MAX_SEARCHED_FLAGS = 4
 MAX_RULE_FLAGS = 5
 
-# A catalogue with no more rules than a number has bits is tested on every bar directly, without a join.
-MAX_INLINED_RULES = 63
-_LOOKUP_BITS = 6
-_LOOKUP_SIZE = 2**_LOOKUP_BITS
-
 
 def merge_entries(entries: DataFrame) -> DataFrame:
     """One rule per name: that of the latest origin, and within it the last entry."""
@@ -105,99 +96,3 @@ def with_set_names(masks: DataFrame) -> DataFrame:
     """Add the number of flags in each ``mask``, their names in flag order and the combo of those."""
     named = masks.selectExpr("*", "bit_count(mask) AS n_flags", f"{flags_sql('mask')} AS features")
     return named.withColumn("combo", combo_of("features"))
-
-
-def nonzero_column(rules: DataFrame) -> Feature:
-    """The bar column that valid rules need beside ``pattern``; it covers only the numeric features that they use."""
-    used = rules.agg(F.bit_or("numeric_mask")).first()[0] or 0
-    return nonzero_bits([name for place, name in enumerate(NUMERIC_FEATURES) if used >> place & 1])
-
-
-def fires() -> Column:
-    """Whether all features of a rule hold, on a row with the rule's masks and a bar's ``pattern`` and ``nonzero``."""
-    return F.expr("pattern & mask = mask AND nonzero & numeric_mask = numeric_mask")
-
-
-def covers_of(rules: DataFrame) -> Column:
-    """One row for each distinct cover of the rules' masks, of which there are at most 2,048."""
-    return F.explode(rules.agg(F.collect_set(cover_of("mask"))).scalar()).alias("cover")
-
-
-def with_each_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row once per rule, for results that have a row for every rule whether it fires or not."""
-    return rows.select("*", covers_of(rules)).join(rules.withColumn("cover", cover_of("mask")), "cover").drop("cover")
-
-
-def with_firing_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row once per rule that fires on it. Rows need ``nonzero`` if the rules have a ``numeric_mask``.
-
-    Rules are indexed by their first flag, and a row looks up only its true flags and the rules without any.
-    """
-    true_flags = ", ".join(f"nullif(pattern & {1 << place}L, 0L)" for place in range(len(FLAGS)))
-    probes = rows.selectExpr("*", f"explode(array(0L, {true_flags})) AS first_flag")
-    candidates = probes.join(rules.selectExpr("*", "mask & -mask AS first_flag"), "first_flag")
-    holds = fires() if "numeric_mask" in rules.columns else F.expr("pattern & mask = mask")
-    return candidates.where(holds).drop("first_flag")
-
-
-def with_fired_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``fired``: the sorted names of the rules that fire on each row."""
-    return _with_names(rows, rules, only_starts=False).withColumnRenamed("names", "fired")
-
-
-def rule_starts(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rows on which some flag rules fire that did not on the ``previous_pattern``, with those as ``started``."""
-    starts = _with_names(rows.withColumn("nonzero", F.lit(0)), rules, only_starts=True)
-    return starts.drop("nonzero").withColumnRenamed("names", "started")
-
-
-def _with_names(rows: DataFrame, rules: DataFrame, only_starts: bool) -> DataFrame:
-    """A small catalogue becomes one expression. A large one is matched once per distinct situation and joined back."""
-    rules = rules.select("rule_name", "mask", "numeric_mask")
-    few = sorted(rules.limit(MAX_INLINED_RULES + 1).collect())
-    if len(few) <= MAX_INLINED_RULES:
-        masks = [rule.mask for rule in few]
-        failing = _failing(masks, "pattern").bitwiseOR(_failing([rule.numeric_mask for rule in few], "nonzero"))
-        hits = F.bitwise_not(failing).bitwiseAND(_failing(masks, "previous_pattern") if only_starts else -1)
-        marked = rows.withColumn("hits", hits).where("hits != 0" if only_starts else "true")
-        return marked.select(*rows.columns, _names_of_hits([rule.rule_name for rule in few]).alias("names"))
-    rows = stage(rows)
-    situation = ["pattern", "nonzero", *(["previous_pattern"] if only_starts else [])]
-    lists = (
-        with_firing_rules(rows.select(*situation).distinct(), rules)
-        .where("previous_pattern & mask != mask" if only_starts else "true")
-        .groupBy(*situation)
-        .agg(F.sort_array(F.collect_list("rule_name")).alias("names"))
-    )
-    longest_list = rules.agg(F.sum(F.octet_length("rule_name") + 16)).first()[0]
-    named = look_up(rows, lists, situation, row_bytes=longest_list)
-    if only_starts:
-        return named.where("names IS NOT NULL")
-    return named.withColumn("names", F.coalesce("names", F.array()))
-
-
-def _failing(masks: Sequence[int], holding: str) -> Column:
-    """A bit per mask, set if the mask has a feature that is missing from the column ``holding``."""
-    failing = F.lit(0).cast("bigint")
-    for first in range(0, max(masks, default=0).bit_length(), _LOOKUP_BITS):
-        needs = [mask >> first & _LOOKUP_SIZE - 1 for mask in masks]
-        if any(needs):
-            table = [sum(1 << no for no, need in enumerate(needs) if need & ~held) for held in range(_LOOKUP_SIZE)]
-            failing = failing.bitwiseOR(_by_bits(holding, first, table, "bigint"))
-    return failing
-
-
-def _names_of_hits(names: Sequence[str]) -> Column:
-    """The names whose bits are set in the column ``hits``."""
-    parts = [F.array().cast("array<string>")]
-    for first in range(0, len(names), _LOOKUP_BITS):
-        group = names[first : first + _LOOKUP_BITS]
-        table = [[name for bit, name in enumerate(group) if hits >> bit & 1] for hits in range(_LOOKUP_SIZE)]
-        parts.append(_by_bits("hits", first, table, "array<string>"))
-    return F.concat(*parts)
-
-
-def _by_bits(column: str, first: int, table: Sequence, kind: str) -> Column:
-    """The entry of ``table`` that a few bits of a column pick, which takes far less code than a branch per bit."""
-    entries = F.from_json(F.lit(json.dumps(table)), f"array<{kind}>")
-    return F.get(entries, F.expr(f"int(shiftright({column}, {first}) & {_LOOKUP_SIZE - 1})"))

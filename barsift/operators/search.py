@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from barsift.functions.patterns import FLAG_BITS, bits
 from barsift.operators.cells import cell_totals, per_target, signal_totals, tabulate
-from barsift.operators.rules import (
-    MAX_RULE_FLAGS,
-    MAX_SEARCHED_FLAGS,
-    MIN_RULE_FLAGS,
-    flag_sets,
-    with_firing_rules,
-    with_set_names,
-)
+from barsift.operators.matching import with_firing_rules
+from barsift.operators.rules import MAX_RULE_FLAGS, MAX_SEARCHED_FLAGS, MIN_RULE_FLAGS, flag_sets, with_set_names
 from barsift.runtime import checkpoint, ship_with_tasks, spread
 from barsift.sources.tables import local_table
 from barsift.vocabulary import DEFAULT_TARGET, FLAGS, MIN_SUPPORT, TARGETS

@@ -6,20 +6,11 @@ from pyspark.sql import functions as F
 from barsift.functions.patterns import cell_label
 from barsift.operators.cells import cell_totals, per_target, signal_totals, squared_deviation, tabulate
 from barsift.operators.features import derive, training_blocks, training_rows
+from barsift.operators.matching import fires, nonzero_column, with_each_rule, with_fired_rules, with_firing_rules
 from barsift.operators.quality import month_start, quantiles, unpack_quantiles
-from barsift.operators.rules import (
-    catalogue,
-    distinct_combos,
-    fires,
-    merge_entries,
-    nonzero_column,
-    rule_pairs,
-    valid_conditions,
-    with_each_rule,
-    with_fired_rules,
-    with_firing_rules,
-)
+from barsift.operators.rules import catalogue, distinct_combos, merge_entries, rule_pairs, valid_conditions
 from barsift.operators.series import time_bucket
+from barsift.operators.skew import broadcast_if_small
 from barsift.runtime import checkpoint, together
 from barsift.storage.workspace import Workspace
 from barsift.vocabulary import BAR_KEY, LOG_KEY, MIN_SUPPORT, TARGETS
@@ -52,8 +43,9 @@ def rule_support(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     workspace = Workspace(spark, data_dir, out_dir)
     rules = valid_conditions(workspace.rule_entries())
     rows = training_rows(workspace.bars(), ["pattern", nonzero_column(rules)])
+    situations = tabulate(rows, ["symbol", "pattern", "nonzero"], [])
     fired = (
-        signal_totals(tabulate(rows, ["symbol", "pattern", "nonzero"], []), rules, ["rule_name", "symbol"])
+        signal_totals(situations, broadcast_if_small(rules, rules.count()), ["rule_name", "symbol"])
         .groupBy("rule_name")
         .agg(F.sum("n_rows").alias("support"), F.count("*").alias("n_symbols"))
     )
@@ -73,7 +65,7 @@ def rule_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         F.count("*").alias("n_rows"), F.expr("bit_or(shiftleft(1L, int(day & 63))) AS union_of_days")
     )
     fired = (
-        signal_totals(situations, rules, ["rule_name", "symbol", "stretch"])
+        signal_totals(situations, broadcast_if_small(rules, rules.count()), ["rule_name", "symbol", "stretch"])
         .groupBy("rule_name")
         .agg(
             F.sum("n_rows").alias("n_signals"),
@@ -151,7 +143,8 @@ def rule_return_quantiles(spark: SparkSession, data_dir: str, out_dir: str | Non
     workspace = Workspace(spark, data_dir, out_dir)
     rules = distinct_combos(catalogue(workspace.rule_entries())).select("combo", "mask")
     shares = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-    signals = with_firing_rules(derive(workspace.bars(), ["pattern", *TARGETS]), rules.select("mask").distinct())
+    masks = broadcast_if_small(rules.select("mask").distinct())
+    signals = with_firing_rules(derive(workspace.bars(), ["pattern", *TARGETS]), masks)
     totals = {"total_signals": "count({target})", "quantiles": quantiles("{target}", shares, rank_error=0.01)}
     return (
         per_target(tabulate(signals, ["mask"], totals).join(rules, "mask"))
@@ -168,7 +161,7 @@ def recent_signals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         spark, lambda: valid_conditions(workspace.rule_entries()), lambda: workspace.report("invalid_rules", invalid)
     )
     recent = training_blocks(workspace.bars(), [*CHART_VALUES, "pattern", nonzero_column(rules)]).last(n_bars)
-    return with_each_rule(recent, rules).select(
+    return with_each_rule(recent, broadcast_if_small(rules, rules.count())).select(
         "rule_name",
         *BAR_KEY,
         *CHART_VALUES,

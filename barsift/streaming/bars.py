@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from barsift.functions.numbers import logistic
 from barsift.models.store import cell_scores, with_scores
 from barsift.operators.features import PATTERN, PREVIOUS_PATTERN, derive_in_blocks, reach_of
-from barsift.operators.rules import rule_starts, valid_conditions
+from barsift.operators.matching import rule_starts
+from barsift.operators.rules import valid_conditions
 from barsift.operators.series import latest_bars, time_bucket
 from barsift.runtime import Scratch, checkpoint, together
 from barsift.sources.bar_files import accepted_lines, parse_bar_files, rejected_lines
