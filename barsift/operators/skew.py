@@ -77,9 +77,22 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: int) -> DataFrame:
-    """Left-join a summary with one row of about ``row_bytes`` per key: by broadcast if it fits, else salted."""
-    table = checkpoint(table)
-    if fits_broadcast(rows.sparkSession, table.count(), row_bytes):
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_bytes: int,
+    n_rows: int | None = None,
+    identity: Sequence[str] | None = None,
+) -> DataFrame:
+    """Left-join a summary with one row of about ``row_bytes`` per key: by broadcast if it fits, else salted.
+
+    Unless its ``n_rows`` is known, the summary is computed once and counted. Salts follow from the columns
+    ``identity``, by default from all.
+    """
+    if n_rows is None:
+        table = checkpoint(table)
+        n_rows = table.count()
+    if fits_broadcast(rows.sparkSession, n_rows, row_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_join(rows, table.hint("merge"), keys, identity=rows.columns)
+    return salted_join(rows, table.hint("merge"), keys, identity=identity or rows.columns)
