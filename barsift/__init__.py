@@ -1,3 +1,10 @@
 """Find and judge trading rules on intraday price bars with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions travel along with the tasks that call them, so executors need not install the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,6 +18,7 @@ from barsift.plans import (
     journals,
     logs,
     saved_models,
+    scoring,
     search,
     signals,
     training,
@@ -37,6 +38,7 @@ _JOB_MODULES = (
     continuous_models,
     validation,
     saved_models,
+    scoring,
     journals,
     logs,
     breeding,
@@ -96,7 +98,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif typing.get_origin(kind) is tuple:
-        reading = {"nargs": "+"}
+        reading = {"nargs": "*"}
     else:
         reading = {"type": kind if kind in (int, float) else str}
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)

@@ -30,11 +30,9 @@ from barsift.operators.splits import (
     sample_rows,
     with_holdout,
 )
-from barsift.runtime import ship_with_tasks, spread
+from barsift.runtime import spread
 from barsift.vocabulary import CLASSIFICATION, MIN_SUPPORT, REGRESSION, SEED, TARGETS, WEAK_QUALITY
 
-ship_with_tasks(__name__)
-
 # 'lookup' gives each cell its own majority or mean, which is where a deep enough tree ensemble ends up.
 LOOKUP, BOOSTED, FOREST = "lookup", "boosted", "forest"
 FAMILIES = (LOOKUP, BOOSTED, FOREST)
@@ -156,7 +154,7 @@ def summarise(scored: DataFrame, keys: Sequence[str], task: str) -> DataFrame:
         *metrics,
         *(f"sum({total}) AS {total}" for total in ("n_train", "n_valid", "y_valid")),
         "max(intercept) AS intercept",
-        f"collect_list(struct(cell, score, {weight} AS weight)) AS cells",
+        f"sort_array(collect_list(struct(cell, score, {weight} AS weight))) AS cells",
     ]
     return scored.groupBy(*keys).agg(*map(F.expr, columns))
 

@@ -6,15 +6,15 @@ A bar's score is the model's intercept plus the weight of every term whose ``all
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsift.functions.numbers import finite, logistic
 from barsift.functions.patterns import FAMILIES, OPPOSED_FAMILIES, bits, mask_of, mask_sql, place_sql
 from barsift.models.rule_models import accuracy_sql, r_squared_sql
 from barsift.operators.cells import cell_totals, per_target, tabulate
-from barsift.operators.matching import with_each_rule
 from barsift.operators.rules import MAX_RULE_FLAGS
+from barsift.operators.skew import in_broadcast_slices, look_up
 from barsift.vocabulary import CLASSIFICATION, FLAGS, REGRESSION, TARGETS
 
 IDENTITY = ("family", "task", "features", "target")
@@ -24,10 +24,10 @@ def _only(names: str, allowed: str) -> str:
     return f"array_size(array_except({names}, {allowed})) = 0"
 
 
-_USABLE = f"""
+_SOUND = f"""
     task IN ('{CLASSIFICATION}', '{REGRESSION}')
     AND target IN {TARGETS}
-    AND size(features) BETWEEN 1 AND {MAX_RULE_FLAGS}
+    AND size(features) > 0
     AND size(array_intersect(features, array{FLAGS})) = size(features)
     AND {finite("intercept")} IS NOT NULL
     AND forall(terms, term ->
@@ -36,6 +36,12 @@ _USABLE = f"""
         AND {_only("term.none_of", "features")}
     )
 """
+_PACKED_TERMS = f"""transform(terms, term ->
+    struct({mask_sql("term.all_of")} AS all_of, {mask_sql("term.none_of")} AS none_of, term.weight AS weight)
+)"""
+_SCORE = """aggregate(terms, intercept, (score, term) ->
+    if(cell & term.all_of = term.all_of AND cell & term.none_of = 0, score + term.weight, score)
+)"""
 
 
 def latest_models(savings: DataFrame) -> DataFrame:
@@ -45,37 +51,51 @@ def latest_models(savings: DataFrame) -> DataFrame:
     return latest.select(*IDENTITY, "last.*", "n_versions")
 
 
+def is_sound() -> Column:
+    """Whether a model has a known task and target, distinct flags, and finite terms over only those."""
+    return F.expr(f"coalesce({_SOUND}, false)")
+
+
 def with_usable(models: DataFrame) -> DataFrame:
-    """Add whether a model has a known task and target, one to five flags, and finite terms over only those."""
-    return models.withColumn("usable", F.expr(f"coalesce({_USABLE}, false)"))
+    """Add whether a model is sound and has at most five flags, so that all its cells can be listed."""
+    return models.withColumn("usable", is_sound() & (F.size("features") <= MAX_RULE_FLAGS))
 
 
 def cell_scores(savings: DataFrame) -> DataFrame:
     """One row per usable latest model and each of its up to 32 cells, with the cell's ``score``."""
-    all_of, none_of = mask_sql("term.all_of"), mask_sql("term.none_of")
-    packed = f"struct({all_of} AS all_of, {none_of} AS none_of, term.weight AS weight)"
     with_flag = f"transform(cells, cell -> cell | shiftleft(1L, {place_sql('name')}))"
-    applies = "cell & term.all_of = term.all_of AND cell & term.none_of = 0"
     return (
         with_usable(latest_models(savings))
         .where("usable")
-        .withColumns({"mask": mask_of("features"), "terms": F.expr(f"transform(terms, term -> {packed})")})
+        .withColumns({"mask": mask_of("features"), "terms": F.expr(_PACKED_TERMS)})
         .selectExpr("*", f"explode(aggregate(features, array(0L), (cells, name) -> cells || {with_flag})) AS cell")
-        .selectExpr(
-            "model_id",
-            *IDENTITY,
-            "mask",
-            "intercept",
-            "cell",
-            f"aggregate(terms, intercept, (score, term) -> if({applies}, score + term.weight, score)) AS score",
-        )
+        .selectExpr("model_id", *IDENTITY, "mask", "intercept", "cell", f"{_SCORE} AS score")
     )
 
 
-def with_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each row with a ``pattern`` once per model, together with that model's row of ``scores`` for its cell."""
-    in_cells = with_each_rule(rows, scores.select("mask").distinct()).withColumn("cell", F.expr("pattern & mask"))
-    return in_cells.join(scores, ["mask", "cell"])
+def with_own_scores(rows: DataFrame, models: DataFrame, mask: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``score`` of one model on any number of flags, or of one per group ``by``; null without a sound one.
+
+    Only the cells that occur in the stored ``rows`` are scored.
+    """
+    in_cells = rows.withColumns({"mask": F.lit(mask), "cell": F.expr(f"pattern & {mask}")})
+    sound = models.where(is_sound()).withColumns({"mask": mask_of("features"), "terms": F.expr(_PACKED_TERMS)})
+    cells = in_cells.select(*by, "mask", "cell").distinct().join(sound, [*by, "mask"])
+    scores = cells.selectExpr(*by, "cell", f"{_SCORE} AS score")
+    return look_up(in_cells, scores, [*by, "cell"], row_bytes=64).select(*rows.columns, "score")
+
+
+def with_scores(rows: DataFrame, scores: DataFrame, n_scores: int | None = None) -> DataFrame:
+    """Each row with a ``pattern`` once per model, together with that model's row of ``scores`` for its cell.
+
+    The rows are never shuffled.
+    """
+
+    def joined(some: DataFrame) -> DataFrame:
+        masked = rows.withColumn("mask", F.explode(some.agg(F.collect_set("mask")).scalar()))
+        return masked.withColumn("cell", F.expr("pattern & mask")).join(F.broadcast(some), ["mask", "cell"])
+
+    return in_broadcast_slices(scores, joined, n_scores)
 
 
 def consensus(rows: DataFrame, scores: DataFrame) -> DataFrame:

@@ -10,10 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barsift.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 FOREST_TREES = 100
 
 # The L2 penalty on a boosted leaf, the least curvature that it must hold, and the least gain of a split.

@@ -61,15 +61,13 @@ def cell_totals(patterns: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -
     """
     merged = _merged(patterns, by)
     per_cover = (
-        spread(patterns, *(by or [F.xxhash64("pattern")]))
+        spread(patterns, F.xxhash64(*by, "pattern"))
         .select("*", covers_of(rules))
         .groupBy(*by, "cover", F.expr("pattern & cover AS pattern"))
         .agg(*merged)
     )
     per_rule = per_cover.join(rules.select("mask", cover_of("mask").alias("cover")).distinct(), "cover")
-    if not by:
-        per_rule = per_rule.repartition("mask")
-    return per_rule.groupBy(*by, "mask", F.expr("pattern & mask AS cell")).agg(*merged)
+    return per_rule.repartition(*by, "mask").groupBy(*by, "mask", F.expr("pattern & mask AS cell")).agg(*merged)
 
 
 def signal_totals(patterns: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:

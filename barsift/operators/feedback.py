@@ -21,11 +21,11 @@ def with_realised_returns(predictions: DataFrame, returns: DataFrame) -> DataFra
     )
 
 
-def signal_tallies(n_signals: str) -> list[Column]:
+def signal_tallies(n_signals: str, success_return: float = SUCCESS_RETURN) -> list[Column]:
     """Aggregates over rows that stand for ``n_signals`` signals each. Tallies of parts add up to that of the whole."""
     return [
         F.expr(f"sum(if(realised_return IS NULL, 0, {n_signals})) AS total_signals"),
-        F.expr(f"sum(if(realised_return > {SUCCESS_RETURN}D, {n_signals}, 0)) AS successful_signals"),
+        F.expr(f"sum(if(realised_return > {success_return}D, {n_signals}, 0)) AS successful_signals"),
         F.expr(f"sum(coalesce(realised_return, 0) * {n_signals}) AS signal_return_sum"),
     ]
 

@@ -21,9 +21,9 @@ def category_of(feature: str) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def is_weak(quality: str) -> Column:
+def is_weak(quality: str, weak_quality: float = WEAK_QUALITY) -> Column:
     """Whether a mean importance is low enough to prune."""
-    return settled(quality) < WEAK_QUALITY
+    return settled(quality) < weak_quality
 
 
 def current_importances(log: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def leading_features(log: DataFrame) -> DataFrame:
     return leading_of_models(leading.groupBy(*LOG_KEY).agg(gathered))
 
 
-def leading_of_models(models: DataFrame) -> DataFrame:
+def leading_of_models(models: DataFrame, n: int = LOGGED_FEATURES) -> DataFrame:
     """Like ``leading_features``, from one row per model with the array of its ``importances``."""
     sortable = "struct(isnull(each.importance), 0 - each.importance, each.feature, each.importance)"
-    ranked = f"slice(sort_array(transform(importances, each -> {sortable})), 1, {LOGGED_FEATURES})"
+    ranked = f"slice(sort_array(transform(importances, each -> {sortable})), 1, {n})"
     return (
         models.selectExpr(*LOG_KEY, f"{ranked} AS ranked")
         .selectExpr("*", f"array_join(slice(ranked.feature, 1, {LABEL_FEATURES}), '{LABEL_SEPARATOR}') AS top_label")
@@ -55,13 +55,13 @@ def labelling_features(leading: DataFrame) -> DataFrame:
     return leading.where(F.col("rank_no") <= LABEL_FEATURES)
 
 
-def quality_per_key(log: DataFrame, meta: DataFrame) -> DataFrame:
+def quality_per_key(log: DataFrame, meta: DataFrame, weak_quality: float = WEAK_QUALITY) -> DataFrame:
     """The mean current importance of every key in either log. A key without any importance is not pruned."""
     importances = current_importances(log).unionByName(meta.select(*LOG_KEY), allowMissingColumns=True)
     return (
         importances.groupBy(*LOG_KEY)
         .agg(F.count("importance").alias("n_features"), F.expr("coalesce(avg(importance), 0) AS shap_quality"))
-        .withColumn("pruned", (F.col("n_features") > 0) & is_weak("shap_quality"))
+        .withColumn("pruned", (F.col("n_features") > 0) & is_weak("shap_quality", weak_quality))
     )
 
 
@@ -71,10 +71,10 @@ def flag_matrix(log: DataFrame) -> DataFrame:
     return log.groupBy(*LOG_KEY).agg(*columns)
 
 
-def mutation_pool(log: DataFrame) -> DataFrame:
+def mutation_pool(log: DataFrame, min_importance: float = POOL_IMPORTANCE) -> DataFrame:
     """The features that have ever mattered, known or not."""
     return (
-        log.where(F.col("importance") >= POOL_IMPORTANCE)
+        log.where(F.col("importance") >= min_importance)
         .groupBy("feature")
         .agg(F.count("*").alias("n_rows"), F.max("importance").alias("max_importance"))
         .select("feature", category_of("feature").alias("feature_type"), "n_rows", "max_importance")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsift.functions.patterns import cover_of
 from barsift.operators.features import NUMERIC_FEATURES, Feature, nonzero_bits
-from barsift.operators.skew import look_up
+from barsift.operators.skew import in_broadcast_slices, look_up
 from barsift.runtime import stage
 from barsift.vocabulary import FLAGS
 
@@ -36,13 +36,18 @@ def covers_of(rules: DataFrame) -> Column:
 
 def with_each_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once per rule, for results that have a row for every rule whether it fires or not."""
-    return rows.select("*", covers_of(rules)).join(rules.withColumn("cover", cover_of("mask")), "cover").drop("cover")
+
+    def with_each(some: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline(some.agg(F.collect_list(F.struct("*"))).scalar()))
+
+    return in_broadcast_slices(rules, with_each)
 
 
 def with_firing_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once per rule that fires on it. Rows need ``nonzero`` if the rules have a ``numeric_mask``.
 
-    Rules are indexed by their first flag, and a row looks up only its true flags and the rules without any.
+    Rules are indexed by their first flag, and a row looks up only its true flags and the rules without any. This is
+    meant for totals per pattern; bars take ``with_fired_rules``.
     """
     true_flags = ", ".join(f"nullif(pattern & {1 << place}L, 0L)" for place in range(len(FLAGS)))
     probes = rows.selectExpr("*", f"explode(array(0L, {true_flags})) AS first_flag")
@@ -57,7 +62,7 @@ def with_fired_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rule_starts(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rows on which some flag rules fire that did not on the ``previous_pattern``, with those as ``started``."""
+    """The stored rows on which flag rules fire that did not on the ``previous_pattern``, with those as ``started``."""
     starts = _with_names(rows.withColumn("nonzero", F.lit(0)), rules, only_starts=True)
     return starts.drop("nonzero").withColumnRenamed("names", "started")
 
@@ -72,7 +77,7 @@ def _with_names(rows: DataFrame, rules: DataFrame, only_starts: bool) -> DataFra
         hits = F.bitwise_not(failing).bitwiseAND(_failing(masks, "previous_pattern") if only_starts else -1)
         marked = rows.withColumn("hits", hits).where("hits != 0" if only_starts else "true")
         return marked.select(*rows.columns, _names_of_hits([rule.rule_name for rule in few]).alias("names"))
-    rows = stage(rows)
+    rows = rows if only_starts else stage(rows)
     situation = ["pattern", "nonzero", *(["previous_pattern"] if only_starts else [])]
     lists = (
         with_firing_rules(rows.select(*situation).distinct(), rules)

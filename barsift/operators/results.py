@@ -1,5 +1,7 @@
 """Ranking, promoting and pruning rules by their logged results."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,37 @@ from barsift.operators.ordering import Blocks, top_overall, top_per_key
 from barsift.operators.skew import salted_join
 from barsift.vocabulary import CONSISTENT_USES, LOG_KEY, STRONG_ACCURACY, STRONG_QUALITY, TARGETS
 
-# A key is worth tuning from these scores on, until it has this many logged results.
-TUNING_ACCURACY, TUNING_QUALITY, TUNING_ATTEMPTS = 0.6, 0.01, 2
-# A tuned model is kept if it beats its baseline by more than both margins.
-ACCURACY_MARGIN, QUALITY_MARGIN = 0.01, 0.005
 # A rule is bred from this accuracy on.
 PARENT_ACCURACY = 0.65
 TREND_LABEL_LENGTH = 30
 
 
+@dataclass(frozen=True)
+class Strength:
+    """A key is strong from these mean scores on, and consistently so after this many uses."""
+
+    min_accuracy: float = STRONG_ACCURACY
+    min_quality: float = STRONG_QUALITY
+    min_uses: int = CONSISTENT_USES
+
+
+@dataclass(frozen=True)
+class Promise:
+    """A key is worth tuning from these scores on, until it has this many logged results."""
+
+    min_accuracy: float = 0.6
+    min_quality: float = 0.01
+    max_attempts: int = 2
+
+
+@dataclass(frozen=True)
+class Margins:
+    """A tuned model is kept if it beats its baseline by more than both."""
+
+    accuracy_margin: float = 0.01
+    quality_margin: float = 0.005
+
+
 def settled(mean: str) -> Column:
     """A mean rounded to nine decimals, so that the order of summing cannot move it across a threshold."""
     return F.round(mean, 9)
@@ -39,16 +63,16 @@ def key_stats(meta: DataFrame) -> DataFrame:
     )
 
 
-def is_consistently_strong() -> Column:
+def is_consistently_strong(strength: Strength) -> Column:
     """Whether a key's statistics show strong means over enough uses."""
-    strong = (settled("avg_accuracy") >= STRONG_ACCURACY) & (settled("avg_shap") >= STRONG_QUALITY)
-    return strong & (F.col("uses") >= CONSISTENT_USES)
+    strong = (settled("avg_accuracy") >= strength.min_accuracy) & (settled("avg_shap") >= strength.min_quality)
+    return strong & (F.col("uses") >= strength.min_uses)
 
 
-def most_consistent(stats: DataFrame, n: int = 3) -> DataFrame:
-    """Each target's best keys among the consistently strong."""
+def best_on_average(stats: DataFrame, n: int = 3) -> DataFrame:
+    """Each target's keys with the highest mean scores."""
     order = [settled("avg_accuracy").desc(), settled("avg_shap").desc(), "combo"]
-    ranked = top_per_key(stats.where(is_consistently_strong()), ["target"], order, n)
+    ranked = top_per_key(stats, ["target"], order, n)
     return ranked.select("target", "rank_no", "combo", "uses", "avg_accuracy", "avg_shap")
 
 
@@ -70,9 +94,9 @@ def best_keys(meta: DataFrame, n: int = 10) -> DataFrame:
     return top_overall(best, [F.desc("best_accuracy"), *LOG_KEY], n)
 
 
-def best_parents(meta: DataFrame, n: int = 10) -> DataFrame:
+def best_parents(meta: DataFrame, n: int = 10, min_accuracy: float = PARENT_ACCURACY) -> DataFrame:
     """The most accurate kept combos, with their flags where the combo can be read."""
-    accurate = kept_results(meta).where(F.col("accuracy") >= PARENT_ACCURACY)
+    accurate = kept_results(meta).where(F.col("accuracy") >= min_accuracy)
     best = accurate.groupBy("combo").agg(F.max("accuracy").alias("best_accuracy"))
     return top_overall(best, [F.desc("best_accuracy"), "combo"], n).withColumn("features", flags_in_combo("combo"))
 
@@ -87,9 +111,9 @@ def as_rules(keys: DataFrame) -> DataFrame:
     return named.withColumns({"mask": mask_of("features"), "skip_reason": F.expr(reason)})
 
 
-def untuned_keys(meta: DataFrame) -> DataFrame:
+def untuned_keys(meta: DataFrame, promise: Promise = Promise()) -> DataFrame:
     """The promising keys that have not been tuned yet, with the baseline that each must beat."""
-    promising = (F.col("accuracy") >= TUNING_ACCURACY) & (F.col("shap_quality") >= TUNING_QUALITY)
+    promising = (F.col("accuracy") >= promise.min_accuracy) & (F.col("shap_quality") >= promise.min_quality)
     return (
         meta.groupBy(*LOG_KEY)
         .agg(
@@ -98,19 +122,19 @@ def untuned_keys(meta: DataFrame) -> DataFrame:
             F.expr("coalesce(max(accuracy) FILTER (WHERE kept = 1), 0) AS score_before"),
             F.expr("coalesce(max(shap_quality) FILTER (WHERE kept = 1), 0) AS shap_before"),
         )
-        .where(f"attempts < {TUNING_ATTEMPTS} AND best_acc IS NOT NULL")
+        .where(f"attempts < {promise.max_attempts} AND best_acc IS NOT NULL")
         .drop("attempts")
     )
 
 
-def beats_baseline() -> Column:
+def beats_baseline(margins: Margins) -> Column:
     """1 if a tuned model is clearly better than its baseline in both scores, else 0."""
-    more_accurate = F.col("score_after") > F.col("score_before") + ACCURACY_MARGIN
-    more_telling = F.col("shap_after") > F.col("shap_before") + QUALITY_MARGIN
+    more_accurate = F.col("score_after") > F.col("score_before") + margins.accuracy_margin
+    more_telling = F.col("shap_after") > F.col("shap_before") + margins.quality_margin
     return F.when(more_accurate & more_telling, 1).otherwise(0)
 
 
-def judge_searches(searches: DataFrame, meta: DataFrame) -> DataFrame:
+def judge_searches(searches: DataFrame, meta: DataFrame, margins: Margins = Margins()) -> DataFrame:
     """Compare each parameter search with the best kept scores that its key had strictly before it.
 
     Searches and results share one timeline per key, so the baseline is a running maximum and no search is paired
@@ -126,15 +150,15 @@ def judge_searches(searches: DataFrame, meta: DataFrame) -> DataFrame:
         .earlier_maxima(baselines)
         .where("NOT is_result")
         .fillna(0.0, list(baselines))
-        .select(*searches.columns, *baselines, beats_baseline().alias("kept"))
+        .select(*searches.columns, *baselines, beats_baseline(margins).alias("kept"))
     )
 
 
-def updated_history(history: DataFrame, meta: DataFrame) -> DataFrame:
+def updated_history(history: DataFrame, meta: DataFrame, strength: Strength = Strength()) -> DataFrame:
     """The history with a row, still without id, for every key that it lacks, and with new marks. No mark is cleared."""
-    weak = (settled("avg_accuracy") < STRONG_ACCURACY) | (settled("avg_shap") < STRONG_QUALITY)
+    weak = (settled("avg_accuracy") < strength.min_accuracy) | (settled("avg_shap") < strength.min_quality)
     stats = key_stats(meta).withColumns(
-        {"pruned": F.when(weak, 1).otherwise(0), "promoted": F.when(is_consistently_strong(), 1).otherwise(0)}
+        {"pruned": F.when(weak, 1).otherwise(0), "promoted": F.when(is_consistently_strong(strength), 1).otherwise(0)}
     )
     marks = stats.selectExpr(*LOG_KEY, "pruned AS prune", "promoted AS promote")
     existing = salted_join(history, marks, LOG_KEY, identity=["id"]).withColumns(

@@ -84,6 +84,17 @@ def distinct_combos(rules: DataFrame, status: str = "flags") -> DataFrame:
     return chosen.select("combo", "features", "mask", "numeric_mask").dropDuplicates(["combo"])
 
 
+def untrained_rules(rules: DataFrame, trained: DataFrame, status: str = "flags") -> DataFrame:
+    """The checked rules whose combo is not among those that a job for one status ``trained``, with the reason."""
+    reason = f"""CASE status
+        WHEN '{status}' THEN 'fires on too few rows'
+        WHEN 'numeric' THEN 'has numeric features'
+        WHEN 'unknown' THEN 'has unknown features'
+        ELSE 'has no features'
+    END"""
+    return rules.join(trained, "combo", "left_anti").selectExpr("rule_name", "features", f"{reason} AS skip_reason")
+
+
 def flag_sets(spark: SparkSession, smallest: int = MIN_RULE_FLAGS, largest: int = MAX_SEARCHED_FLAGS) -> DataFrame:
     """Every set of so many flags, in flag order. Up to five flags these are at most 35,443, fit for broadcast."""
     if largest > MAX_RULE_FLAGS:

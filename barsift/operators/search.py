@@ -11,12 +11,10 @@ from barsift.functions.patterns import FLAG_BITS, bits
 from barsift.operators.cells import cell_totals, per_target, signal_totals, tabulate
 from barsift.operators.matching import with_firing_rules
 from barsift.operators.rules import MAX_RULE_FLAGS, MAX_SEARCHED_FLAGS, MIN_RULE_FLAGS, flag_sets, with_set_names
-from barsift.runtime import checkpoint, ship_with_tasks, spread
+from barsift.runtime import checkpoint, spread
 from barsift.sources.tables import local_table
 from barsift.vocabulary import DEFAULT_TARGET, FLAGS, MIN_SUPPORT, TARGETS
 
-ship_with_tasks(__name__)
-
 # Patterns are multiplied out this many at a time, which keeps a task's matrices at a few megabytes.
 _PATTERNS_AT_ONCE = 2048
 

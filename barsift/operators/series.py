@@ -61,17 +61,17 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return latest_per_key(bars.where("bar_time IS NOT NULL"), ["bar_time", "symbol"], "bar_id")
 
 
-def time_bucket(micros: int = DAY_MICROS) -> Column:
-    """The number of the stretch of wall-clock time in which a bar starts; by default its day since 1970."""
-    if micros == DAY_MICROS:
+def time_bucket(width: str | None = None) -> Column:
+    """The number of the day since 1970 in which a bar starts, or of the stretch of ``width`` microseconds."""
+    if width is None:
         return F.expr("bigint(unix_date(date(bar_time)))")
-    return F.expr(f"(bar_time - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL {micros} MICROSECONDS")
+    return F.expr(f"(bar_time - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND DIV {width}")
 
 
-def census(clean: DataFrame, reach: Reach, *extra: Column, micros: int = DAY_MICROS) -> DataFrame:
+def census(clean: DataFrame, reach: Reach, *extra: Column, width: str | None = None) -> DataFrame:
     """Count clean bars per symbol and ``bucket``, and per session too if ``reach`` depends on sessions."""
     counts = {"n_bars": "count(*)"} | {name: f"count_if(session_no = {no})" for no, name in enumerate(SESSION_COUNTS)}
-    return clean.groupBy("symbol", time_bucket(micros).alias("bucket")).agg(
+    return clean.groupBy("symbol", time_bucket(width).alias("bucket")).agg(
         *(F.expr(f"{counts[name]} AS {name}") for name in reach.per_count()), *extra
     )
 
@@ -138,36 +138,53 @@ def _readers(buckets: DataFrame, reach: Reach) -> DataFrame:
     )
 
 
+def _bucket_widths(bars: DataFrame, long_series: DataFrame, size: int) -> DataFrame:
+    """Per long series, a ``width`` of at most a day at which no bucket has more than about ``size`` distinct times.
+
+    The counts are sketches, so that trying narrower widths never shuffles the bars.
+    """
+    widths = long_series.select("symbol", F.lit(DAY_MICROS).alias("width"), F.lit(True).alias("too_wide"))
+    while True:
+        tried = (
+            bars.join(F.broadcast(widths.where("too_wide")), "symbol")
+            .groupBy("symbol", "width", time_bucket("width"))
+            .agg(F.approx_count_distinct("bar_time", rsd=0.1).alias("n_bars"))
+            .groupBy("symbol", "width")
+            .agg(F.expr(f"max(n_bars) > {size} AS too_wide"), F.expr(f"{size} / (8 * max(n_bars)) AS factor"))
+            .selectExpr("symbol", "if(too_wide, ceil(width * factor), width) AS width", "too_wide")
+        )
+        widths = checkpoint(tried.unionByName(widths.where("NOT too_wide")))
+        if widths.where("too_wide").isEmpty():
+            return F.broadcast(widths.drop("too_wide"))
+
+
 def _cut_into_blocks(bars: DataFrame, long_series: DataFrame, reach: Reach) -> DataFrame:
     """Give each bar of a long series to its own block and to every other block that reads it."""
     size = block_rows(bars.sparkSession)
+    widths = _bucket_widths(bars, long_series, size)
     session = [F.max_by("session_no", "bar_id").alias("session_no")] if reach.uses_sessions else []
     clean = (
-        bars.join(long_series, "symbol", "left_semi")
-        .groupBy("symbol", "bar_time")
+        bars.join(widths, "symbol")
+        .groupBy("symbol", "width", "bar_time")
         .agg(F.expr("count(*) - 1 AS n_older"), *session)
     )
-    micros = DAY_MICROS
-    while True:
-        buckets = census(clean, reach, F.sum("n_older").alias("n_older"), micros=micros).selectExpr(
-            "*", f"int((sum(n_bars) OVER (PARTITION BY symbol ORDER BY bucket) - n_bars) DIV {size}) AS position"
-        )
-        layout = checkpoint(_readers(buckets, reach))
-        n_buckets, fullest, most_older = (
-            layout.selectExpr("n_bars", "sum(n_older) OVER (PARTITION BY symbol, position) AS n_older")
-            .selectExpr("count(*)", "coalesce(max(n_bars), 0)", "coalesce(max(n_older), 0)")
-            .first()
-        )
-        if fullest <= size:
-            break
-        micros = max(1, micros * size // (8 * fullest))
+    buckets = census(clean, reach, F.sum("n_older").alias("n_older"), width="width").selectExpr(
+        "*", f"int((sum(n_bars) OVER (PARTITION BY symbol ORDER BY bucket) - n_bars) DIV {size}) AS position"
+    )
+    layout = checkpoint(_readers(buckets, reach))
+    n_buckets, most_older = (
+        layout.selectExpr("sum(n_older) OVER (PARTITION BY symbol, position) AS n_older")
+        .selectExpr("count(*)", "coalesce(max(n_older), 0)")
+        .first()
+    )
     if most_older > size:
         # So many versions of the same bars would swamp a block: thin them out before they are shuffled.
         bars = latest_bars(bars)
     layout = layout.select("symbol", "bucket", "position", "first_reader", "last_reader")
     readers = f"sequence(coalesce(first_reader, {UNCUT}), coalesce(last_reader, {UNCUT}))"
     return (
-        bars.withColumn("bucket", time_bucket(micros))
+        bars.join(widths, "symbol", "left")
+        .withColumn("bucket", time_bucket(f"coalesce(width, {DAY_MICROS})"))
         .join(broadcast_if_small(layout, n_buckets), ["symbol", "bucket"], "left")
         .selectExpr(*bars.columns, "position", f"explode({readers}) AS block")
         .selectExpr(*bars.columns, "block", f"block = coalesce(position, {UNCUT}) AS own")

@@ -1,6 +1,7 @@
 """Finding keys with more rows than one task should get, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ MAX_HEAVY_KEYS = 100_000
 STORED_ROW_BYTES = 24
 # Sizes of keys are estimated from this many rows per block, which is good to a few percent.
 PROBED_ROWS_PER_BLOCK = 2_000
+MIN_SLICE_ROWS = 1_000
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -36,6 +38,21 @@ def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame
     return F.broadcast(table) if fits_broadcast(table.sparkSession, n_rows) else table
 
 
+def in_broadcast_slices(table: DataFrame, use: Callable[[DataFrame], DataFrame], n_rows: int | None = None) -> DataFrame:
+    """The union of what ``use`` makes of each of as few slices of a narrow table as each fit a broadcast.
+
+    For an inner join on a key with few values, reading the large side once per slice beats shuffling it.
+    """
+    if n_rows is None:
+        table = checkpoint(table)
+        n_rows = table.count()
+    n_slices = 1
+    while n_rows > n_slices * MIN_SLICE_ROWS and not fits_broadcast(table.sparkSession, n_rows // n_slices):
+        n_slices *= 2
+    slices = (table.where(F.pmod(F.xxhash64(*table.columns), F.lit(n_slices)) == number) for number in range(n_slices))
+    return reduce(DataFrame.unionByName, map(use, slices))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that fill more than two blocks, with their ``key_rows`` and ready for broadcast; None if none does.
 

@@ -1,79 +1,80 @@
-"""From received bars to features, targets and training rows."""
-
-from collections.abc import Sequence
+"""From received bars to features, targets and training rows. With an ``out_dir``, its delivered bars count too."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsift.operators import features, quality
 from barsift.operators.cells import per_target, tabulate
+from barsift.operators.indicators import with_indicators
 from barsift.operators.series import latest_bars
-from barsift.sources.tables import read_table
+from barsift.storage.workspace import received_bars
 from barsift.vocabulary import BAR_KEY, BAR_VALUES, TARGETS
 
 
-def _derive(spark: SparkSession, data_dir: str, columns: Sequence) -> DataFrame:
-    return features.derive(read_table(spark, data_dir, "bars"), columns)
+def clean_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One series per instrument: corrections applied, repeats and untimed bars removed, NaN made null."""
+    return latest_bars(received_bars(spark, data_dir, out_dir)).select(*BAR_KEY, "bar_id", *BAR_VALUES)
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One series per instrument: corrections applied, repeats and untimed bars removed, NaN made null."""
-    return latest_bars(read_table(spark, data_dir, "bars")).select(*BAR_KEY, "bar_id", *BAR_VALUES)
+def rebuild_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute the twelve supplied indicators from prices and volume alone, for plain feeds or after corrections."""
+    return with_indicators(received_bars(spark, data_dir, out_dir))
 
 
-def bar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 22 conditions that rules are made of. Equality, missing values and too short a history give false."""
-    return _derive(spark, data_dir, features.FLAG_FEATURES)
+    return features.derive(received_bars(spark, data_dir, out_dir), features.FLAG_FEATURES)
 
 
-def level_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far each close lies from its price levels, and whether the moving averages are stacked upwards."""
-    return _derive(spark, data_dir, features.LEVEL_FEATURES)
+    return features.derive(received_bars(spark, data_dir, out_dir), features.LEVEL_FEATURES)
 
 
-def candle_anatomy(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_anatomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each candle's range, body, wick and tail, their ratios, and whether it engulfs the candle before."""
-    return _derive(spark, data_dir, features.CANDLE_FEATURES)
+    return features.derive(received_bars(spark, data_dir, out_dir), features.CANDLE_FEATURES)
 
 
-def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The prices, supplied return, oscillators and volume of the three bars before each bar."""
-    return _derive(spark, data_dir, features.LAG_FEATURES)
+    return features.derive(received_bars(spark, data_dir, out_dir), features.LAG_FEATURES)
 
 
-def volatility_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five-bar volatility of the range, and the three-bar change of the close and of its 21-bar average."""
-    return _derive(spark, data_dir, features.MOMENTUM_FEATURES)
+    return features.derive(received_bars(spark, data_dir, out_dir), features.MOMENTUM_FEATURES)
 
 
-def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each bar's session and encoded clock time, and return and volatility among the bars of the same session."""
-    return _derive(spark, data_dir, features.SESSION_FEATURES)
+    return features.derive(received_bars(spark, data_dir, out_dir), features.SESSION_FEATURES)
 
 
-def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six targets of every bar. Horizons count bars, not minutes."""
-    return _derive(spark, data_dir, TARGETS)
+    return features.derive(received_bars(spark, data_dir, out_dir), TARGETS)
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every clean bar with its supplied values and all 66 features."""
-    return _derive(spark, data_dir, [*BAR_VALUES, *features.FEATURES])
+    return features.derive(received_bars(spark, data_dir, out_dir), [*BAR_VALUES, *features.FEATURES])
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bars on which models are trained: those that lack no supplied value, feature or target, with all of them."""
     columns = [*BAR_VALUES, *features.FEATURES, *features.TARGET_FEATURES]
-    return features.training_rows(read_table(spark, data_dir, "bars"), columns)
+    return features.training_rows(received_bars(spark, data_dir, out_dir), columns)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The training rows with only the 72 inputs of all-feature models, none of which looks ahead."""
-    return features.training_rows(read_table(spark, data_dir, "bars"), features.MODEL_INPUTS)
+    return features.training_rows(received_bars(spark, data_dir, out_dir), features.MODEL_INPUTS)
 
 
-def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Up and other labels per instrument and target, to show the accuracy that always guessing one would reach."""
-    counts = per_target(tabulate(forward_returns(spark, data_dir), ["symbol"], ["n_labelled", "n_up", "n_flat"]))
+    returns = forward_returns(spark, data_dir, out_dir)
+    counts = per_target(tabulate(returns, ["symbol"], ["n_labelled", "n_up", "n_flat"]))
     return counts.selectExpr(
         "symbol",
         "target",
@@ -85,11 +86,12 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per instrument, count repeats, late arrivals, gaps, broken prices and labels that disagree with the prices."""
-    return quality.audit_bars(read_table(spark, data_dir, "bars"))
+    return quality.audit_bars(received_bars(spark, data_dir, out_dir))
 
 
-def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile every continuous feature month by month, to spot drift and outliers before training."""
-    return quality.monthly_profile(_derive(spark, data_dir, features.CONTINUOUS_FEATURES))
+    bars = received_bars(spark, data_dir, out_dir)
+    return quality.monthly_profile(features.derive(bars, features.CONTINUOUS_FEATURES))

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsift.models.fitting import DEFAULT_SIZES, Sizes
 from barsift.operators import results
-from barsift.plans import breeding, journals, logs, training, validation
+from barsift.plans import breeding, continuous_models, journals, logs, training, validation
 from barsift.sources.tables import local_table
 from barsift.storage.stored_table import StoredTable
 from barsift.storage.workspace import Run, Workspace
@@ -22,11 +23,6 @@ def _suggest(run: Run) -> DataFrame:
     return suggestions
 
 
-def _validate(run: Run) -> DataFrame:
-    """One row per validated key."""
-    return validation.validate_best_keys(run).where("fold = 1")
-
-
 def _rank(run: Run) -> DataFrame:
     return logs.leaderboard(run.spark, run.workspace.data_dir, run.workspace.out_dir)
 
@@ -48,7 +44,7 @@ PHASES: dict[str, Callable[[Run], DataFrame]] = {
     "autogen_rules": breeding.generate_rules,
     "promote_prune": logs.update_history,
     "suggest_rules": _suggest,
-    "walk_forward_scores": _validate,
+    "walk_forward_scores": validation.validate_best_keys,
     "evolve_rules": breeding.breed_rules,
     "leaderboard": _rank,
     "run_summary": _summarise,
@@ -89,30 +85,39 @@ def _row_count(run: Run, phase: str) -> int | None:
 
 
 def self_improving_cycles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_cycles: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_cycles: int = 2, sizes: Sizes = DEFAULT_SIZES
 ) -> DataFrame:
     """Repeat the discovery run, each cycle training the rules that the one before generated and evolved.
 
+    A cycle begins with the rules that use numeric features, so that its phases rank and score those as well.
     Returns one row per cycle: how many rules and models it trained, how many of the rules were new, how good the
     models were, and how many phases failed. The bars do not change, so their training rows are derived only once.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     with workspace.run("self_improving_cycles") as series:
 
-        def run_cycle() -> dict:
+        def train_numeric_rules() -> str:
+            with workspace.run("numeric_cycle", within=series) as run:
+                continuous_models.research_numeric_rules(run, sizes)
+                return run.path("rule_models")
+
+        def run_cycle(number: int) -> dict:
+            numeric = series.once(f"numeric_rules_{number}", train_numeric_rules)
             with workspace.run("discovery_cycle", within=series) as run:
-                return {"models": run.path("rule_models"), "n_failed": discover(run).where("status = 'failed'").count()}
+                n_failed = discover(run).where("status = 'failed'").count()
+                return {"cycle_no": number, "models": [numeric, run.path("rule_models")], "n_failed": n_failed}
 
-        cycles = [series.once(f"cycle_{number}", run_cycle) | {"cycle_no": number} for number in range(1, n_cycles + 1)]
+        cycles = [series.once(f"cycle_{number}", partial(run_cycle, number)) for number in range(1, n_cycles + 1)]
         return _progress(spark, cycles)
 
 
 def _progress(spark: SparkSession, cycles: list[dict]) -> DataFrame:
     trained = (
-        StoredTable(spark, cycle["models"], "combo string, accuracy double, pruned boolean")
+        StoredTable(spark, folder, "combo string, accuracy double, pruned boolean")
         .read()
         .withColumn("cycle_no", F.lit(cycle["cycle_no"]))
         for cycle in cycles
+        for folder in cycle["models"]
     )
     progress = (
         reduce(DataFrame.unionByName, trained)

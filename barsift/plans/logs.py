@@ -11,11 +11,12 @@ from barsift.models.tuning import setting_effects
 from barsift.operators import importances, results
 from barsift.operators.features import training_rows
 from barsift.operators.ordering import Blocks
+from barsift.operators.results import Margins, Promise, Strength
 from barsift.plans.journals import all_journals
 from barsift.runtime import checkpoint, together
 from barsift.sources.tables import local_table
 from barsift.storage.workspace import Run, Workspace, unused_ids
-from barsift.vocabulary import LOG_KEY
+from barsift.vocabulary import LOG_KEY, WEAK_QUALITY
 
 
 def _log(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
@@ -50,17 +51,21 @@ def validation_candidates(spark: SparkSession, data_dir: str, out_dir: str | Non
     return results.best_keys(_log(spark, data_dir, out_dir, "meta"))
 
 
-def tuning_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tuning_candidates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, promise: Promise = Promise()
+) -> DataFrame:
     """The promising keys that have not been tuned yet, with the baseline that each must beat."""
-    return results.untuned_keys(_log(spark, data_dir, out_dir, "meta"))
+    return results.untuned_keys(_log(spark, data_dir, out_dir, "meta"), promise)
 
 
-def tuning_verdict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tuning_verdict(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, margins: Margins = Margins()
+) -> DataFrame:
     """Judge each finished parameter search against its key's baseline at that time, and log the outcome."""
     workspace = Workspace(spark, data_dir, out_dir)
     with workspace.run("tuning_verdict") as run:
         searches, meta = workspace.read("tuning_runs"), workspace.read("meta")
-        verdicts = run.step("verdicts", lambda: results.judge_searches(searches, meta))
+        verdicts = run.step("verdicts", lambda: results.judge_searches(searches, meta, margins))
         entries = verdicts.selectExpr("*", "score_after AS accuracy", "shap_after AS shap_quality")
         together(spark, *(partial(run.log, name, "verdicts", entries) for name in ("tuning_results", "meta")))
         return verdicts.select("id", *LOG_KEY, "score_before", "score_after", "shap_before", "shap_after", "kept")
@@ -79,10 +84,12 @@ def top_features(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return leading
 
 
-def prune_weak_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prune_weak_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weak_quality: float = WEAK_QUALITY
+) -> DataFrame:
     """Mark the logged keys whose features have almost no importance."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return importances.quality_per_key(workspace.read("shap_features"), workspace.read("meta"))
+    return importances.quality_per_key(workspace.read("shap_features"), workspace.read("meta"), weak_quality)
 
 
 def importance_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,17 +132,19 @@ def summarise_research(run: Run, rows: DataFrame) -> DataFrame:
     return summary
 
 
-def promote_prune(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def promote_prune(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strength: Strength = Strength()
+) -> DataFrame:
     """Update the rule history: add the keys it lacks, promote consistently strong ones and mark weak ones as pruned."""
     with Workspace(spark, data_dir, out_dir).run("promote_prune") as run:
-        return update_history(run)
+        return update_history(run, strength)
 
 
-def update_history(run: Run) -> DataFrame:
+def update_history(run: Run, strength: Strength = Strength()) -> DataFrame:
     """The work of ``promote_prune`` as part of a run."""
     history, tag = run.workspace.table("combo_history"), run.tag("promotion")
     before = history.read(before=tag)
-    updated = results.updated_history(before, run.workspace.read("meta")).withColumns(
+    updated = results.updated_history(before, run.workspace.read("meta"), strength).withColumns(
         {"id": F.coalesce("id", unused_ids(before, "id")), "logged_at": F.coalesce("logged_at", run.time)}
     )
     stored = nullify_non_finite(history.replace(updated, tag))

@@ -1,26 +1,19 @@
-"""Keeping, applying and explaining saved rule models."""
-
-import logging
+"""Keeping, comparing and explaining saved models of flag rules."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsift.functions.numbers import logistic
-from barsift.functions.patterns import FLAG_BITS, cell_label
+from barsift.functions.patterns import cell_label
 from barsift.models import shapley, store
-from barsift.models.rule_models import BOOSTED
 from barsift.operators.features import derive, training_rows
 from barsift.operators.importances import is_weak
 from barsift.operators.splits import sample_rows
-from barsift.runtime import stage, together
 from barsift.storage.workspace import Workspace
 from barsift.vocabulary import BAR_KEY, CLASSIFICATION, DEFAULT_TARGET
 
-logger = logging.getLogger(__name__)
-
 
 def _cell_scores(workspace: Workspace, condition: str = "true") -> DataFrame:
-    return store.cell_scores(workspace.read("saved_models").where(condition))
+    return store.cell_scores(workspace.savings().where(condition))
 
 
 def store_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,41 +27,6 @@ def store_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return listing
 
 
-def recommend_trades(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    family: str = BOOSTED,
-    task: str = CLASSIFICATION,
-    features: tuple[str, ...] = ("below_ema8", "below_orb"),
-    target: str = DEFAULT_TARGET,
-) -> DataFrame:
-    """Score every bar with one saved model and export the recommendations.
-
-    A regressor predicts its score, signals where that is above zero and has a neutral confidence of 0.5.
-    If the model is missing or unusable, a warning is logged and the bars come without predictions.
-    """
-    workspace = Workspace(spark, data_dir, out_dir)
-    savings = store.of_identity(workspace.read("saved_models"), family, task, features, target)
-    flags = [flag for flag in dict.fromkeys(features) if flag in FLAG_BITS]
-    cells, bars = together(
-        spark,
-        store.cell_scores(savings).select("cell", "score").collect,
-        lambda: stage(derive(workspace.bars(), ["close_price", *flags])),
-    )
-    if not cells:
-        fault = "missing" if savings.isEmpty() else "unusable"
-        logger.warning("The %s %s model of %s from %s is %s.", family, task, target, list(features), fault)
-    cell = F.expr(" + ".join(["0", *(f"if({flag}, {FLAG_BITS[flag]}, 0)" for flag in flags)]))
-    score = F.coalesce(F.lit(None).cast("double"), *(F.when(cell == each.cell, each.score) for each in cells))
-    signal = (score > 0).cast("int")
-    neutral = F.when(score.isNotNull(), 0.5)
-    prediction, confidence = (signal, logistic(score)) if task == CLASSIFICATION else (score, neutral)
-    scored = bars.withColumns({"prediction": prediction, "confidence": confidence, "predicted_signal": signal})
-    workspace.report("recommended_trades", scored)
-    return scored
-
-
 def model_consensus(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str = DEFAULT_TARGET
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.functions.patterns import cell_label
+from barsift.operators.backtest import backtest
 from barsift.operators.cells import cell_totals, per_target, signal_totals, squared_deviation, tabulate
-from barsift.operators.features import derive, training_blocks, training_rows
+from barsift.operators.features import derive, derive_in_blocks, nonzero_bits, training_blocks, training_rows
 from barsift.operators.matching import fires, nonzero_column, with_each_rule, with_fired_rules, with_firing_rules
 from barsift.operators.quality import month_start, quantiles, unpack_quantiles
 from barsift.operators.rules import catalogue, distinct_combos, merge_entries, rule_pairs, valid_conditions
@@ -141,18 +142,24 @@ def rule_performance_by_period(spark: SparkSession, data_dir: str, out_dir: str
 def rule_return_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The spread of returns after each flag rule's signals, to show the downside beside the typical outcome."""
     workspace = Workspace(spark, data_dir, out_dir)
-    rules = distinct_combos(catalogue(workspace.rule_entries())).select("combo", "mask")
+    rules = checkpoint(distinct_combos(catalogue(workspace.rule_entries())).withColumnRenamed("combo", "rule_name"))
     shares = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-    masks = broadcast_if_small(rules.select("mask").distinct())
-    signals = with_firing_rules(derive(workspace.bars(), ["pattern", *TARGETS]), masks)
+    bars = with_fired_rules(derive(workspace.bars(), ["pattern", nonzero_bits([]), *TARGETS]), rules)
     totals = {"total_signals": "count({target})", "quantiles": quantiles("{target}", shares, rank_error=0.01)}
     return (
-        per_target(tabulate(signals, ["mask"], totals).join(rules, "mask"))
+        per_target(tabulate(bars.withColumn("combo", F.explode("fired")), ["combo"], totals))
         .where("total_signals > 0")
         .select(*LOG_KEY, "total_signals", *unpack_quantiles(shares))
     )
 
 
+def backtest_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trade every valid rule through history, one position at a time per instrument, without costs or compounding."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    rules = valid_conditions(workspace.rule_entries()).drop("rule_name").distinct()
+    return backtest(derive_in_blocks(workspace.bars(), ["pattern", nonzero_column(rules), *TARGETS]), rules)
+
+
 def recent_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_bars: int = 300) -> DataFrame:
     """The data of every valid rule's chart: each symbol's last ``n_bars`` complete bars, with the rule's signals."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -161,7 +168,7 @@ def recent_signals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         spark, lambda: valid_conditions(workspace.rule_entries()), lambda: workspace.report("invalid_rules", invalid)
     )
     recent = training_blocks(workspace.bars(), [*CHART_VALUES, "pattern", nonzero_column(rules)]).last(n_bars)
-    return with_each_rule(recent, broadcast_if_small(rules, rules.count())).select(
+    return with_each_rule(recent, rules).select(
         "rule_name",
         *BAR_KEY,
         *CHART_VALUES,

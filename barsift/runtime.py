@@ -1,6 +1,6 @@
 """What jobs need from the cluster: a session, shared scratch space and concurrent Spark actions."""
 
-import sys
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -69,13 +69,16 @@ class Scratch:
             self._tables[name] = files.write_parquet(compute(), f"{self._folder.path}/{name}")
         return self._tables[name]
 
+    def clear(self) -> None:
+        if self._folder:
+            self._folder.remove()
+        self._folder, self._tables = None, {}
+
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._folder:
-            self._folder.remove()
-        self._folder, self._tables = None, {}
+        self.clear()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -95,9 +98,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out to all cores. Adaptive execution would pack few rows into one task, however costly each is."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Deal rows out to all cores, and to more partitions the larger their sources are.
+
+    Adaptive execution would pack few rows into one task, however costly each is.
+    """
+    spark = rows.sparkSession
+    by_size = min(input_bytes(rows) // SPLIT_BYTES, shuffle_partitions(spark))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)
 
 
 def spread_if_compact(rows: DataFrame) -> DataFrame:
@@ -113,6 +125,20 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in running]
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need not install the library."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def once_per_worker(spark: SparkSession, build: Callable[..., T], *data: object) -> Callable[[], T]:
+    """Broadcast plain ``data`` of bounded size. The function returned gives ``build(*data)``, made once per process."""
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def get() -> T:
+        state = shared.value
+        if "built" not in state:
+            state["built"] = build(*state["data"])
+            del state["data"]
+        return state["built"]
+
+    return get
+
+
+def share(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast a value of bounded size that may hold the library's own classes. Tasks call the result to get it."""
+    return once_per_worker(spark, pickle.loads, cloudpickle.dumps(value))

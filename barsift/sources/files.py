@@ -82,9 +82,9 @@ class TemporaryFolder:
         self._file_system.delete(self._location, True)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read from there."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

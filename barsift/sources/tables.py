@@ -12,6 +12,10 @@ from barsift.functions.numbers import nullify_non_finite
 from barsift.vocabulary import BAR_VALUES
 
 BAR_VALUE_FIELDS = ", ".join(f"{name} {kind}" for name, kind in BAR_VALUES.items())
+FLAG_MODEL_FIELDS = (
+    "family string, task string, features array<string>, target string, intercept double, "
+    "terms array<struct<all_of: array<string>, none_of: array<string>, weight: double>>"
+)
 
 
 def log_schema(fields: str) -> str:
@@ -23,10 +27,7 @@ SCHEMAS = {
     "bars": f"bar_id bigint, symbol string, bar_time timestamp_ntz, {BAR_VALUE_FIELDS}",
     "bar_files": "file_id bigint, symbol string, received_at timestamp_ntz, csv_text string",
     "rule_catalog": "entry_id bigint, origin string, rule_name string, features array<string>",
-    "saved_models": (
-        "model_id bigint, family string, task string, features array<string>, target string, intercept double, "
-        "terms array<struct<all_of: array<string>, none_of: array<string>, weight: double>>, saved_at timestamp_ntz"
-    ),
+    "saved_models": f"model_id bigint, {FLAG_MODEL_FIELDS}, saved_at timestamp_ntz",
     "predictions": (
         "run_at timestamp_ntz, combo string, target string, symbol string, bar_time timestamp_ntz, "
         "prediction int, confidence double"

@@ -1,10 +1,13 @@
 """Parquet tables that can be appended to and replaced safely."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from copy import copy
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,13 +78,16 @@ class StoredTable:
         stored = self.written(tag)
         if stored is None:
             number = 1 + max((int(write.number) for write in self._started()), default=0)
-            stored = files.write_parquet(self._stamp(rows, number), f"{self.folder}/{number:08d}-{kind}-{tag}")
+            stored = self._save(self._stamp(rows, number), f"{self.folder}/{number:08d}-{kind}-{tag}")
             self._schema = self._schema or stored.schema
         return stored
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
+    def _save(self, rows: DataFrame, folder: str) -> DataFrame:
+        return files.write_parquet(rows, folder)
+
     def _started(self) -> list[_Write]:
         """All writes in order, also those that never completed."""
         names = (name for name in files.list_names(self.spark, self.folder) if name[0].isdigit())
@@ -116,8 +122,8 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table in which appending is an upsert: a key's row from the latest write is the one that is read."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str | None = None):
+        super().__init__(spark, folder, schema)
         self.keys = keys
 
     def read(self, before: str | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -135,3 +141,69 @@ class KeyedTable(StoredTable):
 
     def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.withColumn("write_no", F.lit(number))
+
+
+def week_of_bucket() -> Column:
+    """The Monday before the day whose number is in the column ``bucket``, as text."""
+    return F.expr("string(trunc(date_from_unix_date(int(bucket)), 'week')) AS week")
+
+
+class DatedTable(StoredTable):
+    """A stored table whose rows have a day's number as ``bucket``, partitioned by week within each write.
+
+    Readers name the weeks they need, and compaction rewrites only the weeks that more than one write has touched.
+    """
+
+    _weeks: Collection[str] | None = None
+
+    def during(self, weeks: Collection[str]) -> Self:
+        """The same table for reading, without the files of all other weeks."""
+        view = copy(self)
+        view._weeks = set(weeks)
+        return view
+
+    def compact(self, tag: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Rewrite what ``keep`` leaves of the changed weeks. A note says where the others go on lying."""
+        if (done := self.written(tag)) is not None:
+            return done
+        parts = self._parts(self._current(before=None))
+        changed = {week for week, n_parts in Counter(map(_week_of_part, parts)).items() if n_parts > 1}
+        unchanged = (part for part in parts if _week_of_part(part) not in changed)
+        files.write_note(self.spark, f"{self.folder}/_unchanged-{tag}", "\n".join(unchanged))
+        self.replace(keep(self.during(changed).read()), tag)
+        return self.written(tag)
+
+    def _save(self, rows: DataFrame, folder: str) -> DataFrame:
+        if not self.is_written():
+            # A partitioned write without rows leaves no file to tell the columns.
+            files.write_note(self.spark, f"{self.folder}/_columns", rows.schema.toNullable().toDDL())
+        dated = rows.select("*", week_of_bucket()).hint("rebalance", "week").sortWithinPartitions("week", "bucket")
+        return files.write_parquet(dated, folder, "week").drop("week")
+
+    def _known_schema(self) -> str:
+        return files.read_note(self.spark, f"{self.folder}/_columns") or super()._known_schema()
+
+    def _parts(self, writes: Sequence[_Write]) -> list[str]:
+        """The folders of single weeks that make up these writes, relative to the table's."""
+        parts = []
+        for write in writes:
+            if write.kind == _WHOLE:
+                parts += files.read_note(self.spark, f"{self.folder}/_unchanged-{write.tag}").splitlines()
+            weeks = (name for name in files.list_names(self.spark, write.folder) if name.startswith("week="))
+            parts += [f"{write.folder.rpartition('/')[2]}/{name}" for name in weeks]
+        return parts
+
+    def _load(self, writes: Sequence[_Write]) -> DataFrame:
+        parts = [part for part in self._parts(writes) if self._weeks is None or _week_of_part(part) in self._weeks]
+        if not parts:
+            return empty_table(self.spark, self._known_schema())
+        reader = self.spark.read.schema(self._known_schema())
+        return reader.parquet(*(f"{self.folder}/{part}" for part in parts), recursiveFileLookup=True)
+
+
+class DatedKeyedTable(DatedTable, KeyedTable):
+    """A keyed table by week. All versions of a key must have the same ``bucket``."""
+
+
+def _week_of_part(part: str) -> str:
+    return part.rpartition("=")[2]

@@ -2,8 +2,7 @@
 
 ::
 
-    <out_dir>/tables/<name>/     run logs, generated rules and model stores
-    <out_dir>/models/            all-feature models in MLlib's format
+    <out_dir>/tables/<name>/     run logs, generated rules, model stores and delivered bars
     <out_dir>/journals/          predictions and daily summaries, by run time
     <out_dir>/reports/<name>/    CSV exports
     <out_dir>/runs/<run>/        what each run has finished, for a restart
@@ -23,7 +22,15 @@ from pyspark.sql import functions as F
 from barsift.functions.numbers import nullify_non_finite
 from barsift.runtime import Scratch, new_output_folder
 from barsift.sources import files
-from barsift.sources.tables import SCHEMAS, empty_table, log_schema, read_as_given, read_table, table_path
+from barsift.sources.tables import (
+    FLAG_MODEL_FIELDS,
+    SCHEMAS,
+    empty_table,
+    log_schema,
+    read_as_given,
+    read_table,
+    table_path,
+)
 from barsift.storage.stored_table import KeyedTable, StoredTable
 
 T = TypeVar("T")
@@ -40,10 +47,13 @@ OWN_LOGS = {
     "walk_forward_results": log_schema("mean_accuracy double"),
 }
 
-# The stores in which saving a model again replaces only that model, with the columns that identify one.
+# The stores in which saving a model again replaces only that model: the columns that identify one, and all columns.
 MODEL_STORES = {
-    "symbol_models": ("symbol", "combo", "target"),
-    "numeric_rule_models": ("family", "task", "combo", "target"),
+    "symbol_models": (
+        ("symbol", "combo", "target"),
+        f"symbol string, combo string, {FLAG_MODEL_FIELDS}, write_no int",
+    ),
+    "continuous_models": (("family", "task", "combo", "target"), None),
 }
 
 _STARTED, _FINISHED = "_STARTED", "_FINISHED"
@@ -64,7 +74,9 @@ class Workspace:
         return "/".join([self.out_dir, *parts])
 
     def bars(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "bars")
+        """All received bars: the given ones, and under higher ids those that deliveries have merged in."""
+        given, delivered = read_table(self.spark, self.data_dir, "bars"), self.table("merged_deliveries")
+        return given.unionByName(delivered.read()) if delivered.is_written() else given
 
     def given(self, name: str) -> DataFrame:
         """An input table as it is given. A first run has no logs, models or journals yet, so these may be missing."""
@@ -78,12 +90,27 @@ class Workspace:
         if name in SCHEMAS:
             return StoredTable(self.spark, folder, SCHEMAS[name], seed=lambda: self.given(name))
         if name in MODEL_STORES:
-            return KeyedTable(self.spark, folder, MODEL_STORES[name])
+            return KeyedTable(self.spark, folder, *MODEL_STORES[name])
         return StoredTable(self.spark, folder, OWN_LOGS.get(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table, with NaN and infinities as null."""
-        return nullify_non_finite(self.table(name).read())
+    def read(self, name: str, **least: float) -> DataFrame:
+        """The current rows of a table, with NaN and infinities as null.
+
+        Rows below the ``least`` value of a column are skipped first, since only that filter can reach the files.
+        """
+        rows = self.table(name).read()
+        for column, value in least.items():
+            rows = rows.where(F.col(column) >= value)
+        return nullify_non_finite(rows)
+
+    def savings(self) -> DataFrame:
+        """The savings of flag models that can still count: the store as it was last written, and all since."""
+        logged = self.read("saved_models")
+        if not self.table("model_store").is_written():
+            return logged
+        stored = self.read("model_store").select(*logged.columns)
+        last_id = stored.agg(F.max("model_id")).first()[0]
+        return logged if last_id is None else stored.unionByName(logged.where(F.col("model_id") > last_id))
 
     def generated_rules(self, origin: str) -> StoredTable:
         """The catalogue entries of one of the origins that jobs maintain."""
@@ -181,6 +208,11 @@ class Run:
         log.append(entries.select(new_ids, *fields, self.time.alias(time_column)), self.tag(step))
 
 
+def received_bars(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """The bars of a job that writes nothing, and so needs a workspace only to see its deliveries."""
+    return Workspace(spark, data_dir, out_dir).bars() if out_dir else read_table(spark, data_dir, "bars")
+
+
 def unused_ids(table: DataFrame, id_column: str) -> Column:
     """Distinct ids above all of those in ``table``. They leave gaps, so that no task has to count for another."""
     highest = table.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()

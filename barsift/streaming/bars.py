@@ -44,12 +44,13 @@ def stream_bar_upsert(
 ) -> DataFrame:
     """Load bar files as they arrive and keep the latest version of every bar; what cannot be read is quarantined."""
     feed = Feed(Workspace(spark, data_dir, out_dir), "bar_upsert", follow)
-    bars, quarantine = feed.keyed_table("bars", BAR_KEY), feed.table("quarantine")
+    bars, quarantine = feed.dated_table("bars", BAR_KEY), feed.table("quarantine")
 
     def upsert(arrived: DataFrame, tag: str) -> None:
         if bars.is_written(before=tag):
             days, keys = Days(arrived.select(*DAY_KEY).distinct()), arrived.select(*BAR_KEY).distinct()
-            stored = bars.read(tag, only=lambda rows: days.select(rows).join(keys, list(BAR_KEY), "left_semi"))
+            nearby = bars.during(days.weeks)
+            stored = nearby.read(tag, only=lambda rows: days.select(rows).join(keys, list(BAR_KEY), "left_semi"))
             arrived = arrived.unionByName(stored)
         bars.append(_merge_versions(arrived), tag)
 
@@ -85,7 +86,7 @@ def stream_rule_alerts(
     feed = Feed(Workspace(spark, data_dir, out_dir), "rule_alerts", follow)
     rules = valid_conditions(feed.workspace.rule_entries()).where("numeric_mask = 0")
     store = feed.feature_store("patterns", [PATTERN, PREVIOUS_PATTERN])
-    alerts = feed.table("alerts")
+    alerts = feed.dated_table("alerts")
 
     def raise_alerts(revised: DataFrame, tag: str) -> None:
         alerts.append(rule_starts(revised, rules).select(*BAR_KEY, "started", "close_price", "bucket", "revision"), tag)
@@ -102,7 +103,8 @@ def stream_recommendations(
     The flags of a bar need the nine bars before it, so the state is the ten newest bars of each symbol.
     """
     feed = Feed(Workspace(spark, data_dir, out_dir), "recommendations", follow)
-    scores = checkpoint(cell_scores(feed.workspace.read("saved_models").where(F.col("task") == CLASSIFICATION)))
+    scores = checkpoint(cell_scores(feed.workspace.savings().where(F.col("task") == CLASSIFICATION)))
+    n_scores = scores.count()
     tails, board = feed.keyed_table("newest_bars", ["symbol"]), feed.keyed_table("board", ["symbol", "model_id"])
 
     def update(batch: DataFrame, tag: str) -> None:
@@ -115,7 +117,7 @@ def stream_recommendations(
         per_symbol = _newest_times(latest_bars(bars)).groupBy("symbol").agg(F.collect_list(F.struct("*")).alias("bars"))
         stored = tails.append(per_symbol, tag)
         newest = derive_in_blocks(stored.select(F.inline("bars")), [PATTERN]).last(1)
-        calls = with_scores(newest, scores).select(
+        calls = with_scores(newest, scores, n_scores).select(
             "symbol",
             "model_id",
             "target",

@@ -11,7 +11,7 @@ from barsift.operators.features import Selection
 from barsift.sources import files
 from barsift.sources.tables import empty_table, read_as_given, table_path
 from barsift.storage.feature_store import FeatureStore
-from barsift.storage.stored_table import KeyedTable, StoredTable
+from barsift.storage.stored_table import DatedKeyedTable, DatedTable, KeyedTable, StoredTable
 from barsift.storage.workspace import Workspace
 from barsift.vocabulary import BAR_VALUES
 
@@ -19,6 +19,9 @@ from barsift.vocabulary import BAR_VALUES
 BACKLOG_BATCHES_SETTING = "spark.barsift.backlogBatches"
 # A stream rewrites its tables compactly after this many batches.
 COMPACTION_BATCHES_SETTING = "spark.barsift.compactionBatches"
+# Aggregations keep every key for good, since no row is too late. RocksDB keeps that state off the heap.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Table = TypeVar("Table", bound=StoredTable | FeatureStore)
 
@@ -44,6 +47,10 @@ class Feed:
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return self._keep(KeyedTable(self._spark, f"{self._folder}/{name}", keys))
 
+    def dated_table(self, name: str, keys: Sequence[str] = ()) -> DatedTable:
+        folder = f"{self._folder}/{name}"
+        return self._keep(DatedKeyedTable(self._spark, folder, keys) if keys else DatedTable(self._spark, folder))
+
     def feature_store(self, name: str, columns: Selection, values: Sequence[str] = tuple(BAR_VALUES)) -> FeatureStore:
         return self._keep(FeatureStore(self._spark, f"{self._folder}/{name}", columns, values))
 
@@ -71,6 +78,8 @@ class Feed:
                     table.compact(f"compaction{batch_no}")
             apply(batch, f"batch{batch_no}")
 
+        if self._spark.conf.get(STATE_STORE_SETTING, None) is None:
+            self._spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
         progress = f"{self._folder}/progress"
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(on_batch)
         query = (writer if self._follow else writer.trigger(availableNow=True)).start()

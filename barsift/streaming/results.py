@@ -1,19 +1,17 @@
 """Streaming jobs on arriving predictions and training results."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsift.operators.feedback import JOURNAL_KEY, NAMED_RETURN, TALLIES, signal_scores, summarise_days
-from barsift.operators.results import key_stats, most_consistent
+from barsift.operators.feedback import JOURNAL_KEY, NAMED_RETURN, TALLIES, signal_scores, signal_tallies, summarise_days
+from barsift.operators.results import Strength, best_on_average, is_consistently_strong, key_stats
 from barsift.operators.series import time_bucket
 from barsift.runtime import together
 from barsift.storage.feature_store import DAY_KEY, Days
-from barsift.storage.stored_table import KeyedTable
+from barsift.storage.stored_table import StoredTable, week_of_bucket
 from barsift.storage.workspace import Workspace
 from barsift.streaming.feed import Feed
-from barsift.vocabulary import BAR_KEY, LOG_KEY, SUCCESS_RETURN, TARGETS
+from barsift.vocabulary import BAR_KEY, LOG_KEY, TARGETS
 
 _RETURN_INPUTS = ("close_price", "return_15m")
 
@@ -23,43 +21,53 @@ def stream_daily_journal(
 ) -> DataFrame:
     """Keep the daily signal counts and confidence per run, rule and target current while predictions arrive."""
     feed = Feed(Workspace(spark, data_dir, out_dir), "daily_journal", follow)
-    journal = feed.keyed_table("journal", JOURNAL_KEY)
-    feed.run(summarise_days(feed.stream("predictions")), lambda days, tag: _upsert(journal, days, tag))
-    return journal.read()
+    journal = feed.dated_table("journal", JOURNAL_KEY)
+    days = summarise_days(feed.stream("predictions")).withColumn("bucket", F.unix_date("trade_date"))
+    feed.run(days, lambda changed, tag: _store(journal, changed, tag))
+    return journal.read().drop("bucket")
 
 
 def stream_leaderboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False, strength: Strength = Strength()
 ) -> DataFrame:
-    """Keep a ranking of each target's three most consistent rules current while results are logged."""
+    """Keep a ranking of each target's three most consistent rules current while results are logged.
+
+    A batch reads only the keys that it changed and the contenders: the keys that qualified before it.
+    """
     feed = Feed(Workspace(spark, data_dir, out_dir), "leaderboard", follow)
-    stats, ranking = feed.keyed_table("stats", LOG_KEY), feed.table("ranking")
+    changes, contenders, ranking = (feed.table(name) for name in ("changes", "contenders", "ranking"))
 
-    def rank(changed: DataFrame, tag: str) -> None:
-        _upsert(stats, changed, tag)
-        ranking.replace(most_consistent(stats.read()), tag)
+    def rank(batch: DataFrame, tag: str) -> None:
+        changed = _store(changes, batch, tag, whole=True)
+        qualified = changed.where(is_consistently_strong(strength))
+        if contenders.is_written(before=tag):
+            qualified = qualified.unionByName(contenders.read(before=tag).join(changed, list(LOG_KEY), "left_anti"))
+        ranking.replace(best_on_average(contenders.replace(qualified, tag)), tag)
 
     feed.run(key_stats(feed.stream("meta")), rank)
     return ranking.read()
 
 
-def _upsert(table: KeyedTable, aggregates: DataFrame, tag: str) -> None:
+def _store(table: StoredTable, aggregates: DataFrame, tag: str, whole: bool = False) -> DataFrame:
     """Store the changed rows of a streaming aggregation. Spark saves its state only if the batch is computed."""
-    if table.written(tag) is None:
-        table.append(aggregates, tag)
-    else:
+    if table.written(tag) is not None:
         aggregates.write.format("noop").mode("append").save()
+    return table.replace(aggregates, tag) if whole else table.append(aggregates, tag)
 
 
 def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False) -> DataFrame:
     """Score each key's signals as the bars that settle their returns come in. Either side may arrive first.
 
-    The scores are kept as tallies. A batch adds what the signals on the days it touches are worth now, and takes
-    back what they were worth before.
+    Signals are tallied per symbol and day, and those tallies per week. A batch computes the days and weeks that it
+    touches afresh. Nothing is ever subtracted, so a wild return leaves no trace once it is corrected.
     """
     feed = Feed(Workspace(spark, data_dir, out_dir), "feedback", follow)
     returns = feed.feature_store("returns", TARGETS, _RETURN_INPUTS)
-    signals, scores = feed.table("signals"), feed.table("scores")
+    signals, scores = feed.dated_table("signals"), feed.table("scores")
+    daily, weekly = feed.dated_table("daily", [*LOG_KEY, *DAY_KEY]), feed.keyed_table("weekly", [*LOG_KEY, "week"])
+
+    def summed(tallies: DataFrame, keys: list, *others: str) -> DataFrame:
+        return tallies.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*others, *TALLIES)))
 
     def update(batch: DataFrame, tag: str) -> None:
         predicted = (
@@ -71,21 +79,18 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
         new_signals, revised = together(
             spark, lambda: signals.append(predicted, tag), lambda: returns.apply(batch.where("combo IS NULL"), tag)
         )
-        changes = [new_signals.select(*LOG_KEY, "n_signals")]
-        if scores.is_written(before=tag):
-            days = Days(new_signals.select(*DAY_KEY).unionByName(revised.select(*DAY_KEY)).distinct())
-            changes += [
-                scores.read(before=tag),
-                _worth(days.select(signals.read()), returns.read(days=days), sign=1),
-                _worth(days.select(signals.read(before=tag)), returns.read(before=tag, days=days), sign=-1),
-            ]
-        else:
-            changes.append(_worth(new_signals, revised, sign=1))
-        tallies = (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
-            .groupBy(*LOG_KEY)
-            .agg(*(F.expr(f"coalesce(sum({tally}), 0) AS {tally}") for tally in ("n_signals", *TALLIES)))
+        days = Days(new_signals.select(*DAY_KEY).unionByName(revised.select(*DAY_KEY)).distinct())
+        settled = (
+            days.select(signals.during(days.weeks).read())
+            .join(returns.read(days=days).select(*BAR_KEY, *TARGETS), list(BAR_KEY))
+            .withColumn("realised_return", F.expr(NAMED_RETURN))
         )
+        daily.append(settled.groupBy(*LOG_KEY, *DAY_KEY).agg(*signal_tallies("n_signals")), tag)
+        weekly.append(summed(daily.during(days.weeks).read(), [*LOG_KEY, week_of_bucket()]), tag)
+        counts = new_signals.select(*LOG_KEY, "n_signals")
+        if scores.is_written(before=tag):
+            counts = counts.unionByName(scores.read(before=tag).select(*counts.columns))
+        tallies = summed(counts.unionByName(weekly.read(), allowMissingColumns=True), list(LOG_KEY), "n_signals")
         pending = F.expr("n_signals - total_signals AS pending_signals")
         scores.replace(tallies.select("*", pending, *signal_scores()), tag)
 
@@ -93,18 +98,3 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
     predictions = feed.stream("predictions", [*BAR_KEY, *LOG_KEY, "prediction"])
     feed.run(bars.unionByName(predictions, allowMissingColumns=True), update)
     return scores.read().select(*LOG_KEY, "total_signals", "pending_signals", "success_rate", "avg_return")
-
-
-def _worth(signals: DataFrame, returns: DataFrame, sign: int) -> DataFrame:
-    """What each settled signal adds to its key's tallies. Returns are summed as decimals, so taking back is exact."""
-    return (
-        signals.join(returns.select(*BAR_KEY, *TARGETS), list(BAR_KEY))
-        .selectExpr(*LOG_KEY, f"{sign} * n_signals AS n", f"{NAMED_RETURN} AS realised_return")
-        .where("realised_return IS NOT NULL")
-        .selectExpr(
-            *LOG_KEY,
-            "n AS total_signals",
-            f"if(realised_return > {SUCCESS_RETURN}D, n, 0) AS successful_signals",
-            "cast(n * realised_return AS decimal(38, 18)) AS signal_return_sum",
-        )
-    )

@@ -154,8 +154,8 @@ def stop_after_write(path_part: str, error: type[BaseException] = RuntimeError)
     """Stop a job right after it has completed a write whose path contains this part."""
     write = files.write_parquet
 
-    def write_then_stop(rows: DataFrame, folder: str) -> DataFrame:
-        stored = write(rows, folder)
+    def write_then_stop(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+        stored = write(rows, folder, *partition_by)
         if path_part in folder:
             raise error("stopped by the test")
         return stored
