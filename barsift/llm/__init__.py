@@ -1,5 +1 @@
 """Preparing text for the training of language models: filtering, deduplication, search, tokens and packing."""
-
-from barsift.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)

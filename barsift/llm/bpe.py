@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsift.llm.arrays import SLICE_BYTES, flat, lists_of, offsets_of, owners_of, runs, slices_by_size, text_slices
-from barsift.llm.frames import once_per_worker, record, text_of, with_fields
+from barsift.llm.frames import record, text_of, with_fields
 from barsift.llm.tokenizing import WordwiseEncoder, load_tokenizer, read_tokenizer_file
+from barsift.runtime import once_per_worker
 
 NO_MERGE = np.iinfo(np.int32).max
 UNKNOWN = -1

@@ -1,9 +1,9 @@
-"""What the operators share on the Spark side: reading texts, adding results and shipping models."""
+"""What the operators share on the Spark side: reading texts and adding results."""
 
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,20 +47,3 @@ def unnest(nested: DataFrame, result: Column) -> DataFrame:
     """Undo ``nest``, adding the fields of ``result`` as ``with_fields`` does."""
     name = f"nested_{uuid.uuid4().hex}"
     return with_fields(nested.select("row.*", result.alias(name)), F.col(name)).drop(name)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *data: object) -> Callable[[], T]:
-    """Broadcast ``data`` of a fixed size. The function returned gives ``build(*data)``, made once per process."""
-    shared = spark.sparkContext.broadcast({"data": data})
-
-    def get() -> T:
-        state = shared.value
-        if "built" not in state:
-            state["built"] = build(*state["data"])
-        return state["built"]
-
-    return get

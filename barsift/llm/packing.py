@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsift.llm import arrays
-from barsift.llm.frames import once_per_worker, text_of
+from barsift.llm.frames import text_of
 from barsift.llm.tokenizing import WordwiseEncoder, load_tokenizer, read_tokenizer_file
 from barsift.operators.skew import broadcast_if_small
-from barsift.runtime import stage
+from barsift.runtime import once_per_worker, stage
 
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 4096

@@ -41,9 +41,9 @@ class Limits:
     max_char_distance: float = 0.17
     max_word_distance: float = 0.28
     # Shorter texts have too few counts for the histogram to be judged.
-    char_histogram_min_chars: int = 150
+    char_histogram_min_words: int = 25
     word_histogram_min_words: int = 60
-    # Chance alone gives a squared distance that falls as 1 / length. This many times its mean is allowed on top.
+    # Chance alone gives a squared distance that falls as 1 / words. This many times its mean is allowed on top.
     chance_factor: float = 2.0
 
 
@@ -74,7 +74,8 @@ def fit_profiles(
     with Scratch(documents.sparkSession) as scratch:
         counts = scratch.table("words", words.groupBy("lang", "word").count)
         totals = dict(counts.groupBy("lang").sum("count").collect())
-        commonest = sorted(top_per_key(counts, ["lang"], [F.desc("count"), "word"], common_words).collect())
+        commonest = top_per_key(counts, ["lang"], [F.desc("count"), "word"], common_words).collect()
+    commonest.sort(key=lambda row: row["rank_no"])
     profiles = []
     for lang, total in sorted(totals.items()):
         common = {row["word"]: row["count"] for row in commonest if row["lang"] == lang}
@@ -163,8 +164,10 @@ def _compare(measures: Column, profile: Column, limits: Limits) -> Column:
 
     def verdict(found: Column) -> Column:
         chars, words = found["chars"], found["words"]
+        # The characters of one word tend to share a class, so words count as the draws here too.
+        n_words = measures["words"]["total"]
         odd_chars = too_far(
-            chars, limits.max_char_distance, _total(char_counts), limits.char_histogram_min_chars, char_counts
+            chars, limits.max_char_distance, n_words, limits.char_histogram_min_words, profile["char_shares"]
         )
         odd_words = too_far(
             words, limits.max_word_distance, n_terms, limits.word_histogram_min_words, profile["word_shares"]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from barsift.llm import arrays
 from barsift.llm.arrays import Words, lists_of, offsets_of, owners_of, ranges, runs, split_words
-from barsift.llm.frames import nest, shuffle_partitions, text_of, unnest
-from barsift.runtime import stage
+from barsift.llm.frames import nest, text_of, unnest
+from barsift.runtime import shuffle_partitions, stage
 
 # Odd bases of the two polynomials modulo 2 ** 64.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)

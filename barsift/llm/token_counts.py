@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsift.llm.arrays import byte_lengths, offsets_of, slices_by_size, text_slices
-from barsift.llm.frames import once_per_worker, record, text_of, with_fields
+from barsift.llm.frames import record, text_of, with_fields
 from barsift.llm.tokenizing import leave_whole, load_tokenizer, read_tokenizer_file, safe_splitter, split_at_blanks
+from barsift.runtime import once_per_worker
 
 
 def count_tokens(

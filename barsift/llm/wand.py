@@ -123,7 +123,9 @@ class ShardSearcher:
         pivot = np.searchsorted(lists, self._n_skippable)
         threshold, scores = floor / SCORE_UNIT, 0
         if not threshold:
-            # With nothing to beat yet, the documents that lead on the rare terms set the first threshold.
+            # With nothing to beat yet, the documents that lead on the rarest terms set the first threshold.
+            n_with_enough = np.count_nonzero(self._sizes[lists[::-1]].cumsum() >= k)
+            pivot = min(pivot, max(0, n_with_enough - 1))
             lists, scores = lists[:pivot], self._read(lists[pivot:])
             leaders = np.argpartition(-scores, min(k, len(scores) - 1))[:k]
             threshold = max(1.0, _kth_highest(scores[leaders] + self._skip_to(lists, leaders), k))
