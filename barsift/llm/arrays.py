@@ -46,12 +46,6 @@ def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
 
-def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
-    """Concatenate the lists between each two ``offsets``."""
-    values, inner = flat(lists)
-    return lists_of(values, inner[offsets])
-
-
 def strings_of(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.large_string()) -> pa.Array:
     """The bytes of ``data`` between each two ``offsets``, without a copy."""
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

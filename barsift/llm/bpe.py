@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsift.llm.arrays import SLICE_BYTES, flat, lists_of, offsets_of, owners_of, runs, slices_by_size, text_slices
 from barsift.llm.frames import record, text_of, with_fields
-from barsift.llm.tokenizing import WordwiseEncoder, load_tokenizer, read_tokenizer_file
+from barsift.llm.tokenizing import WordwiseEncoder, byte_alphabet, load_tokenizer, read_tokenizer_file
 from barsift.runtime import once_per_worker
 
 NO_MERGE = np.iinfo(np.int32).max
@@ -99,9 +99,9 @@ class Encoder:
         np.maximum.at(made_at, self._merged_ids, np.arange(len(merges)))
         self._one_merge_per_word = (np.maximum(made_at[lefts], made_at[rights]) > np.arange(len(merges))).any()
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         words, special_words, special_ids, first_words = [], [], [], [0]
-        for text in texts:
+        for text in texts.to_numpy(zero_copy_only=False):
             for place, part in enumerate(self._special.split(text)):
                 if place % 2:
                     special_words.append(len(words))
@@ -161,7 +161,7 @@ class Decoder:
         spec = json.loads(definition)
         self._byte_level = spec["decoder"] is not None
         ids = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
-        byte_of = _byte_alphabet() if self._byte_level else {}
+        byte_of = byte_alphabet() if self._byte_level else {}
         spellings = [None] * (max(ids.values()) + 2)
         for token, token_id in ids.items():
             spellings[token_id] = bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
@@ -192,10 +192,3 @@ def _alphabet(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
     table = np.full(max(ids, default=0) + 2, UNKNOWN, np.int32)
     table[list(ids)] = list(ids.values())
     return table
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """Printable bytes are spelt as themselves, and the others as the code points from 256 up."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}

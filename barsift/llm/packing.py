@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from barsift.llm import arrays
 from barsift.llm.frames import text_of
-from barsift.llm.tokenizing import WordwiseEncoder, load_tokenizer, read_tokenizer_file
+from barsift.llm.tokenizing import LibraryEncoder, WordwiseEncoder, read_tokenizer_file
 from barsift.operators.skew import broadcast_if_small
 from barsift.runtime import once_per_worker, stage
 
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 4096
 
 
 def pack_documents(
@@ -41,7 +40,7 @@ def pack_documents(
     A null text is empty, so its document is ``end_id`` alone. Repeated rows and rows with a null id are packed like
     any other. Other columns are ignored; an empty table gives no rows.
     """
-    encoder_of_worker = once_per_worker(documents.sparkSession, _text_encoder, read_tokenizer_file(tokenizer_file))
+    encoder_of_worker = once_per_worker(documents.sparkSession, text_encoder, read_tokenizer_file(tokenizer_file))
     texts = documents.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     fields = f"id {texts.schema['id'].dataType.simpleString()}, partition int, local_start long, n long, tokens binary"
     tokenized = stage(texts.mapInArrow(partial(_tokenize, encoder_of_worker=encoder_of_worker, end_id=end_id), fields))
@@ -95,15 +94,8 @@ def assemble_sequences(
     )
 
 
-def _text_encoder(definition: bytes) -> WordwiseEncoder:
-    tokenizer = load_tokenizer(definition)
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
-        ids = [found.ids for call in calls for found in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    return WordwiseEncoder(definition, encode_words)
+def text_encoder(definition: bytes) -> WordwiseEncoder:
+    return WordwiseEncoder(definition, LibraryEncoder(definition).encode)
 
 
 def _tokenize(

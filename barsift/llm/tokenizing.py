@@ -7,9 +7,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from barsift.llm.arrays import bytes_of, flat, join_lists, lists_of, offsets_of, runs, strings_of
+from barsift.llm.arrays import byte_lengths, bytes_of, flat, lists_of, offsets_of, runs, strings_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -17,6 +19,11 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _TWO_BYTE_LEAD, _THREE_BYTE_LEADS = 0xC2, (0xE1, 0xE2, 0xE3)
 # Letters, digits, marks and punctuation meet across the blanks of this text in all the usual ways.
 _PROBE = "It's of the, in the 12 345 . ! 's (a) b\n c  d\te Über ΟΔΟΣ ́x 日本 語 ... -- New York , and so on"
+# How byte-level tokenizers split a text into words.
+_BYTE_LEVEL_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A blank and a few visible characters of the older alphabets, on whose classes all versions of Unicode agree.
+_PLAIN_WORD = r"^ [!-~\x{A1}-\x{52F}]{1,48}$"
+_WORDS_PER_CALL = 4096
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -86,22 +93,77 @@ class WordwiseEncoder:
     # With keys this short, the memory of words stays under 100 MB.
     MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 500_000, 24
 
-    def __init__(self, definition: bytes, encode_words: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, definition: bytes, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._split, self._encode_words = safe_splitter(definition), encode_words
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         segments, offsets = self._split(texts)
         coded = segments.cast(pa.large_binary()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        new_ids, new_offsets = flat(self._encode_words([words[place].decode() for place in new]))
-        packed = strings_of(new_ids, new_ids.itemsize * new_offsets, pa.large_binary())
-        for place, ids in zip(new, packed.to_numpy(zero_copy_only=False)):
-            encoded[place] = ids
-            if len(self._known) < self.MAX_REMEMBERED and len(words[place]) <= self.MAX_REMEMBERED_LENGTH:
-                self._known[words[place]] = ids
-        values = np.frombuffer(b"".join(encoded), np.int32)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // values.itemsize
-        return join_lists(lists_of(values, offsets_of(lengths)).take(coded.indices), offsets)
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        known_ids = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        is_new = known_ids.is_null().to_numpy(zero_copy_only=False)
+        ids, id_offsets = flat(self._encode_words(coded.dictionary.filter(is_new).cast(pa.large_string())))
+        new_ids = strings_of(ids, ids.itemsize * id_offsets, pa.large_binary())
+        if len(self._known) < self.MAX_REMEMBERED:
+            short = byte_lengths(coded.dictionary)[is_new] <= self.MAX_REMEMBERED_LENGTH
+            self._known.update(zip(words[is_new][short], new_ids.filter(short).to_numpy(zero_copy_only=False)))
+        data, ends = bytes_of(pc.replace_with_mask(known_ids, is_new, new_ids).take(coded.indices))
+        return lists_of(data.view(ids.dtype), ends[offsets] // ids.itemsize)
+
+
+class LibraryEncoder:
+    """Encodes separate words as the tokenizers library does.
+
+    For a plain byte-level vocabulary, tiktoken gives plain words the same ids several times as fast.
+    """
+
+    def __init__(self, definition: bytes):
+        self._tokenizer, spec = load_tokenizer(definition), json.loads(definition)
+        self._special = [token["content"] for token in spec["added_tokens"]]
+        self._ranked = None
+        if ranks := _ranks(spec, self._tokenizer):
+            self._ranked = tiktoken.Encoding("plain", pat_str=_BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        if self._ranked is None:
+            return self._one_by_one(words)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for special in self._special:
+            plain &= ~pc.match_substring(words, special).to_numpy(zero_copy_only=False)
+        data, offsets = bytes_of(words.filter(plain))
+        ids = self._ranked.encode_to_numpy(data.tobytes().decode()).astype(np.int32)
+        quick = lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        both = pa.concat_arrays([quick, self._one_by_one(words.filter(~plain))])
+        return both.take(np.where(plain, plain.cumsum(), len(quick) + (~plain).cumsum()) - 1)
+
+    def _one_by_one(self, words: pa.Array) -> pa.ListArray:
+        calls = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
+        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return pa.array([word.ids for call in encoded for word in call], pa.list_(pa.int32()))
+
+
+def byte_alphabet() -> dict[str, int]:
+    """Byte-level vocabularies spell printable bytes as themselves, and the others as the code points from 256 up."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
+
+
+def _ranks(spec: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """A byte-level vocabulary by the tokens' bytes, if merging by their ids is the same as following its merges.
+
+    That holds if the ids rise with the merges, and the merges turn every token's own bytes into that token.
+    """
+    model, splitter, byte_of = spec["model"], spec["pre_tokenizer"] or {}, byte_alphabet()
+    splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
+    if spec["normalizer"] or not splits_plainly or model["type"] != "BPE" or model.get("ignore_merges"):
+        return None
+    by_id = sorted(model["vocab"], key=model["vocab"].get)
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if set(by_id[:256]) != set(byte_of) or by_id[256:] != merged:
+        return None
+    if any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        return None
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in by_id}

@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from barsift.llm import bpe, jobs
+from barsift.llm import bpe, jobs, packing
 from barsift.llm.packing import assemble_sequences, pack_documents
 from barsift.llm.token_counts import count_tokens
 from barsift.llm.tokenizing import leave_whole, read_tokenizer_file, safe_splitter, split_at_blanks, tokenizer_path
@@ -84,12 +84,14 @@ def test_odd_rows_are_encoded_and_decoded_as_the_library_does(spark, path):
     assert rows_of(bpe.decode_ids(encoded, path), "doc_id", "token_ids", "decoded") == expected
 
 
+@pytest.mark.parametrize("operator", [bpe, packing])
 @pytest.mark.parametrize("path", [BYTES, WORDS])
-def test_any_text_is_encoded_as_the_library_does(path):
-    encoder, library = bpe.text_encoder(read_tokenizer_file(path)), Tokenizer.from_file(path)
+def test_any_text_is_encoded_as_the_library_does(path, operator):
+    encoder, library = operator.text_encoder(read_tokenizer_file(path)), Tokenizer.from_file(path)
 
     @settings(max_examples=150, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(SCRAPS) | st.text(max_size=4)).map("".join), min_size=1))
+    @example([f"x a{letter}a 1{letter}1 .{letter}. {letter}'s" for letter in map(chr, range(0x600))])
     def agree(texts: list[str]) -> None:
         expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
         assert encoder.encode(pa.array(texts)).to_pylist() == expected
@@ -101,7 +103,7 @@ def test_a_merge_that_makes_a_better_pair_is_not_overtaken():
     tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2, "aba": 3}, [("ab", "a"), ("a", "b")]))
     texts = ["ababab", "a?bab"]
     expected = [tokenizer.encode(text).ids for text in texts]
-    assert bpe.Encoder(tokenizer.to_str().encode()).encode(texts).to_pylist() == expected == [[3, 1, 2], [3, 1]]
+    assert bpe.Encoder(tokenizer.to_str().encode()).encode(pa.array(texts)).to_pylist() == expected == [[3, 1, 2], [3, 1]]
 
 
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark):
