@@ -2,8 +2,7 @@
 
 One dictionary is built from good texts and one from bad ones. A text's margin is its size under the bad dictionary
 less its size under the good one, per byte of text. Logistic calibration on examples that neither dictionary has seen
-turns the margin into the probability of being good. It allows for the text's length and compressibility, since a
-short or repetitive text has a small margin whichever dictionary suits it.
+turns the margin into the probability of being good.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +27,8 @@ NEUTRAL_BYTES = 200
 # Of each class, every so many examples one calibrates instead of entering the dictionary.
 CALIBRATION_STRIDE = 3
 RIDGE = 1e-2
+# Evidence that hardly varies among the examples is not blown up, lest it mislead on other texts.
+MIN_SPREAD = 0.05
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,15 @@ class CompressionClassifier:
     good_dictionary: bytes
     bad_dictionary: bytes
     # Log odds per unit of each of ``evidence``'s columns.
-    weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    weights: tuple[float, float] = (0.0, 0.0)
     intercept: float = 0.0
 
     def evidence(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Per text, its margin, the share of neutral bytes in it, and its compressed bytes per byte."""
-        bad, good = (_compressed_sizes(texts, each) for each in (self.bad_dictionary, self.good_dictionary))
+        """Per text, its margin and the share of neutral bytes in it."""
+        bad, good = _compressor(self.bad_dictionary), _compressor(self.good_dictionary)
+        saved = [sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text)) for text in texts]
         diluted = np.array([len(text) + NEUTRAL_BYTES for text in texts])
-        return np.column_stack([(bad - good) / diluted, NEUTRAL_BYTES / diluted, (bad + good) / 2 / diluted])
+        return np.column_stack([np.array(saved) / diluted, NEUTRAL_BYTES / diluted])
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         return _sigmoid(self.evidence(texts) @ self.weights + self.intercept)
@@ -138,9 +140,8 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
         return b"".join(pieces)
 
 
-def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
-    compress = zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
-    return np.array([sum(len(compress(piece)) for piece in _pieces(text)) for text in texts])
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -149,7 +150,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def _calibrate(evidence: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     """The intercept and weights of a slightly penalised logistic regression, by Newton's method."""
-    centre, scale = evidence.mean(axis=0), np.maximum(evidence.std(axis=0), 1e-3)
+    centre, scale = evidence.mean(axis=0), np.maximum(evidence.std(axis=0), MIN_SPREAD)
     inputs = np.column_stack([np.ones(len(evidence)), (evidence - centre) / scale])
     solution = np.zeros(inputs.shape[1])
     for _ in range(100):
