@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from barsift.models.binned_trees import Tree, total_output
+from barsift.models.binned_trees import Tree, outputs_along_walks, total_output
 from barsift.models.rule_models import FOREST
 from barsift.operators.splits import sample_rows
 from barsift.runtime import share
@@ -34,7 +34,7 @@ _SAVED = pa.schema(
 SAVED = from_arrow_schema(_SAVED)
 
 _NO_TREE = Tree(np.full(1, -1), np.zeros(1), np.zeros(1, int))
-_MIXED_ROWS_AT_ONCE = 2**13
+_WALKS_AT_ONCE = 2**12
 
 
 @dataclass(frozen=True)
@@ -69,12 +69,21 @@ class Model:
         scores = self.intercept + total_output(self.trees, values)
         for place, weight in enumerate(self.weights):
             scores += weight * values[:, place]
-        in_log_odds = self.spec.task == CLASSIFICATION and self.spec.family != FOREST
-        return 0.5 + 0.5 * np.tanh(scores / 2) if in_log_odds else scores
-
-    def predictions(self, values: np.ndarray) -> np.ndarray:
-        outputs = self.outputs(values)
-        return (outputs > 0.5).astype(float) if self.spec.task == CLASSIFICATION else outputs
+        return self._linked(scores)
+
+    def predictions_along_walks(self, start: np.ndarray, end: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """The predicted class or return at every step of walks like those of ``outputs_along_walks``."""
+        scores = self.intercept + outputs_along_walks(self.trees, start, end, turns)
+        if self.weights:
+            steps = np.take_along_axis((end - start) * self.weights, turns.argsort(axis=1), axis=1)
+            scores += np.column_stack([start @ self.weights, steps]).cumsum(axis=1)
+        return (self._linked(scores) > 0.5).astype(float) if self.spec.task == CLASSIFICATION else scores
+
+    def _linked(self, scores: np.ndarray) -> np.ndarray:
+        """Rounding keeps a forest's tied vote at one half."""
+        if self.spec.task != CLASSIFICATION:
+            return scores
+        return scores.round(12) if self.spec.family == FOREST else 0.5 + 0.5 * np.tanh(scores / 2)
 
     def as_saved(self, first_tree_no: int = 0) -> pa.RecordBatch:
         shared = self.spec.identity | {"inputs": self.spec.inputs, "intercept": self.intercept, "weights": self.weights}
@@ -155,47 +164,41 @@ def shapley_values(rows: DataFrame, models: Sequence[Model], walks: int) -> Data
     """Estimate each input's Shapley value for each model's ``prediction``, on a sample that is also the background.
 
     A walk turns a background row into the explained row, one input at a time in random order, and credits each input
-    with the change of the prediction (Strumbelj and Kononenko, 2014). Walks come in pairs of opposite order, and the
-    scatter among the pairs gives the ``variance`` of each ``shap_value``.
+    with the change of the prediction (Strumbelj and Kononenko, 2014). Walks come in pairs of opposite order.
+
+    Noise makes the absolute value of the mean credit too large. Signing each pair's credit by the mean of the other
+    pairs makes it too small. The ``magnitude`` is halfway between the two, and so needs far fewer walks than either.
     """
-    spark, n_pairs = rows.sparkSession, max(2, walks // 2)
+    spark, n_models = rows.sparkSession, len(models)
     sample = sample_rows(rows.select(*BAR_KEY, *inputs_of([model.spec for model in models]))).toArrow()
-    shared, n_models = share(spark, (models, sample)), len(models)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, explained = shared()
-        for pair, model_no in (divmod(number, n_models) for batch in batches for number in batch["id"].to_pylist()):
-            inputs = loaded[model_no].spec.inputs
-            credits, predictions = _walk_pair(loaded[model_no], matrix_of(explained, inputs), pair)
-            row, place = np.divmod(np.arange(credits.size), len(inputs))
-            columns = {name: explained[name].take(row).combine_chunks() for name in BAR_KEY}
-            columns |= {"model_no": np.full(len(row), model_no, np.int32), "feature": pc.take(inputs, place)}
-            yield pa.record_batch(columns | {"prediction": predictions[row], "credit": credits.ravel()})
-
-    n_tasks = min(n_pairs * n_models, spark.sparkContext.defaultParallelism)
-    schema = "symbol string, bar_time timestamp_ntz, model_no int, feature string, prediction double, credit double"
-    values = (
-        spark.range(0, n_pairs * n_models, numPartitions=n_tasks)
-        .mapInArrow(walk, schema)
-        .groupBy("model_no", *BAR_KEY, "feature", "prediction")
-        .agg(
-            F.avg("credit").alias("shap_value"),
-            F.expr(f"(avg(credit * credit) - pow(avg(credit), 2)) / {n_pairs - 1} AS variance"),
-        )
-    )
-    return _with_identities(values, models)
+    shared, rows_at_once = share(spark, (models, sample)), max(1, _WALKS_AT_ONCE // walks)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, bars = shared()
+        for part, model_no in (divmod(number, n_models) for batch in batches for number in batch["id"].to_pylist()):
+            model, explained = loaded[model_no], np.arange(len(bars))[part * rows_at_once :][:rows_at_once]
+            credits, predictions = _credits(model, matrix_of(bars, model.spec.inputs), explained, max(2, walks // 2))
+            value, too_small = credits.mean(axis=0), (np.sign(credits.sum(axis=0) - credits) * credits).mean(axis=0)
+            row, place = np.divmod(np.arange(value.size), len(model.spec.inputs))
+            yield pa.record_batch(
+                {name: bars[name].take(explained[row]).combine_chunks() for name in BAR_KEY}
+                | {"model_no": np.full(len(row), model_no, np.int32), "feature": pc.take(model.spec.inputs, place)}
+                | {"prediction": predictions[row], "shap_value": value.ravel()}
+                | {"magnitude": (np.abs(value) + too_small).ravel() / 2}
+            )
+
+    n_parts = n_models * -(-len(sample) // rows_at_once)
+    parts = spark.range(0, n_parts, numPartitions=min(n_parts, spark.sparkContext.defaultParallelism))
+    schema = """symbol string, bar_time timestamp_ntz, model_no int, feature string, prediction double,
+        shap_value double, magnitude double"""
+    return _with_identities(parts.mapInArrow(explain, schema), models)
 
 
 def importances(values: DataFrame) -> DataFrame:
-    """Per model and feature, the mean absolute Shapley value as ``importance``.
-
-    Noise inflates absolute values, the more the fewer walks there were. So their mean is scaled to the part of their
-    square that is not sampling variance. Rounding keeps the order of summing out of the result.
-    """
-    signal = "greatest(0, 1 - coalesce(try_divide(sum(variance), sum(shap_value * shap_value)), 0))"
+    """Per model and feature, the mean absolute Shapley value. Rounding keeps the order of summing out of it."""
     return values.groupBy(*IDENTITY, "feature").agg(
         F.count("*").alias("n_sample"),
-        F.expr(f"round(avg(abs(shap_value)) * sqrt({signal}), 12) AS importance"),
+        F.expr("round(greatest(avg(magnitude), 0), 12) AS importance"),
         F.avg("shap_value").alias("mean_value"),
         F.avg("prediction").alias("base_value"),
     )
@@ -207,15 +210,13 @@ def _with_identities(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     return rows.join(F.broadcast(local_table(rows.sparkSession, identities, schema)), "model_no").drop("model_no")
 
 
-def _walk_pair(model: Model, sample: np.ndarray, pair: int) -> tuple[np.ndarray, np.ndarray]:
-    """The credits by row and input, and the rows' own predictions. Every row serves once as a background."""
-    random, (n_rows, n_inputs) = np.random.default_rng([SEED, pair]), sample.shape
-    background, turns = random.permutation(sample), random.random(sample.shape).argsort(axis=1)
-    credits, at_once = np.zeros(sample.shape), max(1, _MIXED_ROWS_AT_ONCE // (n_inputs + 1))
-    for part in (slice(start, start + at_once) for start in range(0, n_rows, at_once)):
-        for order in (turns[part], n_inputs - 1 - turns[part]):
-            turned = order[:, None, :] < np.arange(n_inputs + 1)[:, None]
-            mixed = np.where(turned, sample[part, None], background[part, None]).reshape(-1, n_inputs)
-            changes = np.diff(model.predictions(mixed).reshape(len(order), -1))
-            credits[part] += np.take_along_axis(changes, order, axis=1) / 2
-    return credits, model.predictions(sample)
+def _credits(model: Model, sample: np.ndarray, explained: np.ndarray, n_pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Credits by pair, explained row and input, and the rows' predictions. Per pair, every row is background once."""
+    n_rows, n_inputs = sample.shape
+    partners = np.random.default_rng(SEED).random((n_pairs, n_rows)).argsort(axis=1)[:, explained].ravel()
+    turns = 1 + np.random.default_rng([SEED, 1, explained[0]]).random((len(partners), n_inputs)).argsort(axis=1)
+    turns = np.vstack([turns, n_inputs + 1 - turns])
+    start, end = sample[np.tile(partners, 2)], sample[np.tile(explained, 2 * n_pairs)]
+    predictions = model.predictions_along_walks(start, end, turns)
+    credits = np.take_along_axis(np.diff(predictions), turns - 1, axis=1)
+    return credits.reshape(2, n_pairs, len(explained), n_inputs).mean(axis=0), predictions[: len(explained), -1]

@@ -181,7 +181,8 @@ def cells_of(rows: pd.DataFrame, combo: str) -> np.ndarray:
 
 
 def read_report(out_dir: str, name: str) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(part) for part in sorted(Path(out_dir, "reports").glob(f"{name}/*.csv"))])
+    parts = [pd.read_csv(part) for part in sorted(Path(out_dir, "reports").glob(f"{name}/*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts[:1])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-12) -> None:

@@ -1,8 +1,12 @@
 """The discovery run as a whole."""
 
+from pathlib import Path
+
 import pytest
 
 from barsift.cli import main
+from barsift.models.fitting import Sizes
+from barsift.operators.rules import check_rules
 from barsift.plans import discovery
 from barsift.plans.signals import merge_rules
 from barsift.storage.workspace import Workspace
@@ -26,6 +30,7 @@ def test_a_run_that_is_stopped_midway_finishes_and_logs_nothing_twice(spark, sma
     n_trained = counts["baseline_training"] + counts["autotune_rules"]
     assert counts["metric_trends"] == meta.id.nunique() == n_given + n_trained
     assert counts["autotune_rules"] == workspace.read("tuning_results").count() > 0
+    assert counts["walk_forward_scores"] == 4 * workspace.read("walk_forward_results").count() > 0
     assert read_report(out_dir, "run_summary").feedback_scores.item() == counts["feedback_scores"]
     assert merge_rules(spark, small_tables.folder, out_dir).count() > len(small_tables.frame("merge_rules"))
 
@@ -37,15 +42,21 @@ def test_a_failed_phase_is_recorded_and_the_next_one_runs(spark, tmp_path, monke
     assert outcomes == [(1, "broken", "failed", None), (2, "sound", "ok", 3)]
 
 
-def test_the_second_cycle_trains_the_rules_of_the_first(spark, small_tables, monkeypatch):
-    loop = ["baseline_training", "autogen_rules", "evolve_rules"]
-    monkeypatch.setattr(discovery, "PHASES", {phase: discovery.PHASES[phase] for phase in loop})
-    first, second = sorted(discovery.self_improving_cycles(spark, small_tables.folder).collect())
+def test_the_second_cycle_trains_the_rules_of_the_first_also_numeric_mutants(spark, small_tables, out_dir):
+    cycles = discovery.self_improving_cycles(spark, small_tables.folder, out_dir, sizes=Sizes(boosting_rounds=5))
+    first, second = sorted(cycles.collect())
     assert first.failed_phases == second.failed_phases == 0
     assert first.n_new_rules == first.n_rules
     assert 0 < second.n_new_rules < second.n_rules
     assert second.n_models == 6 * second.n_rules
 
+    def combos(folder: Path, check=lambda rows: rows) -> set[str]:
+        return set(frame(check(spark.read.parquet(str(folder))).select("combo")).combo)
+
+    mutants = combos(min(Path(out_dir).glob("tables/evolved_rules/0*")), check_rules)
+    earlier, later = map(combos, sorted(Path(out_dir).glob("runs/*.numeric_cycle/rule_models/0*")))
+    assert mutants & (later - earlier)
+
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, small_tables, tmp_path, out_dir):
     main(["leaderboard", small_tables.folder, "--out-dir", out_dir, "--top-n", "1", "--save", str(tmp_path / "saved")])

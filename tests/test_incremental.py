@@ -3,26 +3,27 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from barsift.cli import jobs
-from barsift.functions.patterns import FLAG_BITS
 from barsift.plans.deliveries import refresh_after_delivery, stored_bars
 from barsift.sources.tables import SCHEMAS, local_table
 from barsift.storage.feature_store import FeatureStore
 from barsift.storage.workspace import Workspace
+from barsift.streaming.bars import stream_bar_upsert
 from barsift.streaming.feed import BACKLOG_BATCHES_SETTING, COMPACTION_BATCHES_SETTING
-from barsift.streaming.results import stream_daily_journal
+from barsift.streaming.results import stream_daily_journal, stream_feedback
 from barsift.vocabulary import TARGETS
 from tests.support import (
     MONDAY,
     Tables,
     as_csv,
     assert_same,
+    bar,
     bar_files,
     column,
     deliver,
@@ -103,16 +104,47 @@ def test_a_following_stream_takes_files_that_arrive_while_it_runs(spark, tmp_pat
             query.stop()
         n_timed = sum(row["bar_time"] is not None for row in first + second)
         assert sum(column(journal.result(), "n_rows", "trade_date")) == n_timed
+    assert "RocksDB" in Path(out_dir, "streams/daily_journal/progress/offsets/0").read_text()
 
 
-def test_a_late_bar_revises_only_the_days_around_it(spark, out_dir):
+def test_a_wild_return_and_its_correction_both_give_the_batch_answer(spark, tmp_path, out_dir):
+    bars = [bar(0, close_price=1e-19), bar(1), bar(2, close_price=103.0)]
+    signal = {"run_at": MONDAY, "combo": "a", "target": "return_5m", "symbol": "AAA", "prediction": 1}
+    deliver(tmp_path, "predictions", [signal | {"bar_time": row["bar_time"]} for row in bars])
+    for arrived, mean in ((bars, 5e20), ([bar(3, 0)], 0.015)):
+        deliver(tmp_path, "bars", arrived)
+        scores = stream_feedback(spark, str(tmp_path), out_dir)
+        assert scores.first().avg_return == pytest.approx(mean)
+        assert_same(scores, Tables(tmp_path).expected("stream_feedback"))
+
+
+def test_a_stream_quarantines_what_it_cannot_read(spark, tmp_path, out_dir):
+    # One line and one file are broken on purpose.
+    deliver(tmp_path, "bar_files", bar_files(as_csv([bar(0), bar(1)]) + "\ncut,short", "no header"))
+    assert stream_bar_upsert(spark, str(tmp_path), out_dir).count() == 2
+    assert column(spark.read.parquet(f"{out_dir}/streams/bar_upsert/quarantine/*"), "file_id", "file_id") == [1, 2]
+
+
+def test_a_late_bar_reads_and_rewrites_only_the_partitions_around_it(spark, out_dir):
     bars = random_bars(every(30, 48 * 30))
     late = bars.pop(48 * 20)
     store = FeatureStore(spark, out_dir, ["vol_spike", "return_60m"])
     store.apply(local_table(spark, bars, SCHEMAS["bars"]), "history")
+    nearby = {"week=2024-03-18", "week=2024-03-25"}
+    distant = {part: part.read_bytes() for part in Path(out_dir).glob("rows/*/*/*.parquet") if part.parent.name not in nearby}
+    assert len(distant) >= 3
+    for part in distant:
+        part.write_bytes(b"corrupted on purpose, so that reading this week fails")
+
     revised = store.apply(local_table(spark, [late], SCHEMAS["bars"]), "late")
+    store.compact("compaction")
+
     around = {late["bar_time"].date() + timedelta(days=days) for days in (-1, 0, 1)}
     assert {time.date() for time in column(revised, "bar_time")} == around
+    assert {week.name for week in Path(out_dir).glob("rows/*-compaction/week=*")} == nearby
+    for part, content in distant.items():
+        part.write_bytes(content)
+    assert store.read().count() == len(bars) + 1
 
 
 def test_a_refresh_equals_a_rebuild_and_applies_each_file_once(spark, tmp_path, out_dir):
@@ -130,6 +162,5 @@ def test_a_refresh_equals_a_rebuild_and_applies_each_file_once(spark, tmp_path,
     assert refresh_after_delivery(spark, data.folder, out_dir).isEmpty()
     rebuilt = Tables.build(tmp_path / "whole", bars=[*bars[:600], *corrected, *bars[601:]])
     stored = stored_bars(Workspace(spark, data.folder, out_dir)).read()
-    stored = stored.withColumns({flag: F.expr(f"pattern & {bit} != 0") for flag, bit in FLAG_BITS.items()})
-    for name in ("bar_flags", "forward_returns"):
+    for name in ("feature_table", "forward_returns"):
         assert_same(stored.select(*rebuilt.expected(name).column_names), rebuilt.expected(name))

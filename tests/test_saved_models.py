@@ -1,17 +1,19 @@
 """The model store, and scoring and explaining with what it holds."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
 from barsift.functions.patterns import bits
-from barsift.models.shapley import MAX_EXACT_FLAGS, with_importances
+from barsift.models.shapley import with_importances
 from barsift.plans import saved_models as jobs
+from barsift.plans.scoring import recommend_trades
 from barsift.sources.tables import local_table
 from barsift.storage.workspace import Workspace
 from barsift.vocabulary import FLAGS
-from tests.support import MONDAY, Tables, bar, column, frame, read_report
+from tests.support import MONDAY, Tables, bar, column, deliver, frame, read_report
 
 TERM = {"all_of": ["below_ema8"], "none_of": ["below_orb"], "weight": 1.0}
 
@@ -44,10 +46,17 @@ def test_only_sound_models_are_usable(spark, tmp_path, out_dir):
     assert column(stored, "terms", "model_id") == [each["terms"] for each in savings]
 
 
+def test_scoring_reads_the_written_store_and_the_savings_since(spark, tmp_path, out_dir):
+    data = Tables.build(tmp_path, saved_models=[saving(1), saving(2), saving(3, family="forest")])
+    jobs.store_models(spark, data.folder, out_dir)
+    deliver(data.folder, "saved_models", [saving(4)])
+    assert column(Workspace(spark, data.folder, out_dir).savings(), "model_id", "model_id") == [2, 3, 4]
+
+
 def test_a_score_of_zero_is_no_signal(spark, tmp_path, out_dir):
     bars = [bar(0, ema_8=101.0, orb_high=None), bar(1, ema_8=101.0, orb_high=105.0), bar(2, close_price=None)]
     data = Tables.build(tmp_path, bars=bars, saved_models=[saving(1, intercept=5.0), saving(2)])
-    scored = jobs.recommend_trades(spark, data.folder, out_dir)
+    scored = recommend_trades(spark, data.folder, out_dir)
     assert column(scored, "prediction") == [1, 0, 0]
     assert column(scored, "confidence") == pytest.approx([1 / (1 + math.exp(-1)), 0.5, 0.5])
     assert read_report(out_dir, "recommended_trades").predicted_signal.sum() == 1
@@ -56,13 +65,13 @@ def test_a_score_of_zero_is_no_signal(spark, tmp_path, out_dir):
 def test_a_regressor_recommends_its_score(spark, tmp_path):
     savings = [saving(1, task="regression", intercept=0.25), saving(2)]
     data = Tables.build(tmp_path, bars=[bar(0)], saved_models=savings)
-    assert jobs.recommend_trades(spark, data.folder, task="regression").first()[-3:] == (0.25, 0.5, 1)
+    assert recommend_trades(spark, data.folder, task="regression").first()[-3:] == (0.25, 0.5, 1)
 
 
 @pytest.mark.parametrize(("savings", "fault"), [([], "missing"), ([saving(1), saving(2, terms=None)], "unusable")])
 def test_without_a_usable_model_bars_come_unscored(spark, tmp_path, caplog, savings, fault):
     data = Tables.build(tmp_path, bars=[bar(0)], saved_models=savings)
-    assert jobs.recommend_trades(spark, data.folder).first()[-3:] == (None, None, None)
+    assert recommend_trades(spark, data.folder).first()[-3:] == (None, None, None)
     assert fault in caplog.text
     assert jobs.model_consensus(spark, data.folder).first()[2:] == (0, 0, None, None)
 
@@ -76,11 +85,22 @@ def test_sampled_importances_are_close_to_the_exact_ones(spark, tables):
     assert ((sampled.importance - exact.importance).abs() <= 0.12 * exact.model_id.map(spreads) + 1e-9).all()
 
 
-def test_a_model_too_wide_for_exact_values_is_still_explained(spark):
-    mask = bits(FLAGS[: MAX_EXACT_FLAGS + 2])
-    cells = [{"cell": cell, "score": float(cell & 3 == 3), "weight": int(cell % 9 == 0)} for cell in range(mask + 1)]
-    model = {"task": "classification", "mask": mask, "intercept": 0.0, "cells": cells}
+@pytest.mark.parametrize("width", [3, 12])
+def test_importances_follow_the_definition_at_any_width(spark, width):
+    random, every_cell = np.random.default_rng(width), np.arange(2**width)
+    listed = random.random(2**width) < 0.7
+    scores = np.where(listed, random.normal(size=2**width), 0.5)
+    sample = random.choice(every_cell[listed], 25)
+    worth = scores[every_cell & sample[:, None, None] | ~every_cell & sample[None, :, None]].mean(axis=1)
+    values = np.zeros((len(sample), width))
+    for flag, others in product(range(width), every_cell.tolist()):
+        if not others >> flag & 1:
+            ways = width * math.comb(width - 1, others.bit_count())
+            values[:, flag] += (worth[:, others | 1 << flag] - worth[:, others]) / ways
+
+    cells = [{"cell": cell, "score": scores[cell], "weight": (sample == cell).sum()} for cell in every_cell[listed]]
+    model = {"task": "regression", "mask": bits(FLAGS[:width]), "intercept": 0.5, "cells": cells}
     schema = """task string, mask bigint, intercept double,
         cells array<struct<cell: bigint, score: double, weight: bigint>>"""
     explained = with_importances(local_table(spark, [model], schema)).select("importances").first()
-    assert [each.importance for each in explained.importances] == pytest.approx([0.25, 0.25] + [0] * 10, abs=0.01)
+    assert [each.importance for each in explained.importances] == pytest.approx(np.abs(values).mean(axis=0))
