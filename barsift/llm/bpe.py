@@ -27,19 +27,24 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode_texts(documents: DataFrame, tokenizer_file: str, *, text_col: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer_file: str, *, decode: bool = False, text_col: str = "text") -> DataFrame:
     """Add ``token_ids`` for each whole text, with no tokens added, truncated or padded.
 
+    With ``decode``, also add what ``decode_ids`` would, without the memory of a second Python worker per task.
+
     Special strings inside a text become their tokens. A null text is empty and has no ids. Repeated rows are each
-    encoded. A column of that name is replaced, and an empty table stays empty.
+    encoded. Columns of the added names are replaced, and an empty table stays empty.
     """
-    encoder_of_worker = once_per_worker(documents.sparkSession, text_encoder, _read_supported(tokenizer_file))
+    spark, definition = documents.sparkSession, _read_supported(tokenizer_file)
+    encoder_of_worker, decoder_of_worker = (once_per_worker(spark, kind, definition) for kind in (text_encoder, Decoder))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>" if decode else "struct<token_ids: array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(encoder_of_worker().encode, text_slices(batches))
+        for ids in map(encoder_of_worker().encode, text_slices(batches, SLICE_BYTES // 2)):
+            decoded = {"decoded": decoder_of_worker().decode(ids)} if decode else {}
+            yield pa.record_batch({"token_ids": ids} | decoded).to_struct_array()
 
-    return with_fields(documents, record(token_ids=encode(text_of(text_col))))
+    return with_fields(documents, encode(text_of(text_col)))
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str, *, ids_col: str = "token_ids") -> DataFrame:

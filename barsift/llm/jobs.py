@@ -147,7 +147,7 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest the ids and the decoded text."""
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode_ids(bpe.encode_texts(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.encode_texts(read_documents(spark, data_dir), tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

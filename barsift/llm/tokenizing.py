@@ -90,8 +90,8 @@ def safe_splitter(definition: bytes) -> Callable[..., tuple[pa.Array, np.ndarray
 class WordwiseEncoder:
     """Encodes texts word by word, so that ``encode_words`` sees a frequent word only once per process."""
 
-    # With keys this short, the memory of words stays under 100 MB.
-    MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 500_000, 24
+    # With keys this short, the memory of words stays under 60 MB.
+    MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 300_000, 24
 
     def __init__(self, definition: bytes, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._split, self._encode_words = safe_splitter(definition), encode_words
