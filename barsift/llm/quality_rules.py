@@ -21,6 +21,7 @@ SYMBOL = r"[#*$%&|<>]"
 RARE_CLASSES = (r"[\p{Lu}\p{Lt}]", r"[\p{Lo}\p{Lm}\p{M}]", r"\p{N}", r"[\p{P}&&[^#*%&@_/\\]]")
 MAX_LANGUAGES = 256
 
+_START_BITS = 31
 _PROFILES = "array<struct<lang: string, char_shares: array<double>, words: array<string>, word_shares: array<double>>>"
 
 
@@ -190,18 +191,26 @@ def _shares(counts: Column) -> Column:
 
 
 def _characters(text: Column) -> Column:
-    """Most characters are lower case or white space. The classes are counted on the little that is left."""
+    """Most characters are lower case or blanks. The classes are counted on the little that is left."""
 
-    def count(parts: Column) -> Column:
-        rare, visible = parts["rare"], parts["visible"]
-        classes = F.array(*(F.regexp_count(rare, F.lit(pattern)) for pattern in RARE_CLASSES))
-        plain = [visible - F.length(rare), F.length(text) - visible]
-        counts = bind(classes, lambda n: F.concat(n, F.array(F.length(rare) - _total(n).cast("int"), *plain)))
-        return record(counts=counts, visible=visible, symbols=F.regexp_count(rare, F.lit(SYMBOL)))
+    def counted(rare: Column) -> Column:
+        def count(pattern: str) -> Column:
+            return F.length(rare) - F.length(F.regexp_replace(rare, f"{pattern}+", ""))
 
-    rare_characters = F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "")
-    n_visible = F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
-    return bind(record(rare=rare_characters, visible=n_visible), count)
+        return record(
+            classes=F.array(*map(count, RARE_CLASSES)),
+            symbols=count(SYMBOL),
+            breaks=count(r"[\x09-\x0D]"),
+            rare=F.length(rare),
+            not_blank=F.length(F.replace(text, F.lit(" "))),
+        )
+
+    def binned(n: Column) -> Column:
+        visible, others = n["not_blank"] - n["breaks"], n["rare"] - n["breaks"] - _total(n["classes"]).cast("int")
+        counts = F.concat(n["classes"], F.array(others, n["not_blank"] - n["rare"], F.length(text) - visible))
+        return record(counts=counts, visible=visible, symbols=n["symbols"])
+
+    return bind(bind(F.regexp_replace(text, r"[\p{Ll} ]+", ""), counted), binned)
 
 
 def _terms(text: Column) -> Column:
@@ -229,13 +238,20 @@ def _term_counts(text: Column, vocabulary: Sequence[str]) -> Column:
 def _word_counts(words: Column, width: int) -> Column:
     """How many words there are, and how many lie in repeated windows.
 
-    Distinct hashes prove that no window repeats. Otherwise the windows themselves are sorted and compared.
+    Sorting the windows' hashes leaves the few that may repeat. Those are then compared by their words.
     """
-    n_windows = F.size(words) - width + 1
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + place] for place in range(width)]
+    def suspects(ordered: Column) -> Column:
+        """Each number holds a hash above the start of its window."""
+
+        def collides(entry: Column, place: Column) -> Column:
+            neighbours = (F.shiftright(F.get(ordered, place + side), _START_BITS) for side in (-1, 1))
+            return F.shiftright(entry, _START_BITS).isin(*neighbours)
+
+        return F.transform(F.filter(ordered, collides), lambda entry: entry.bitwiseAND(2**_START_BITS - 1).cast("int"))
+
+    def spelt_out(start: Column) -> Column:
+        return record(words=F.concat_ws(" ", *(words[start + place] for place in range(width))), start=start)
 
     def repeated_starts(ordered: Column) -> Column:
         def repeats(entry: Column, place: Column) -> Column:
@@ -246,10 +262,20 @@ def _word_counts(words: Column, width: int) -> Column:
     def covered(found: Column) -> Column:
         return _total(F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(width))))
 
-    def count(hashes: Column) -> Column:
-        entries = F.transform(hashes, lambda key, at: record(key=key, words=F.concat_ws(" ", *window(at)), start=at))
-        exact = bind(bind(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < n_windows, exact)
-
-    repeated = F.when(n_windows > 1, bind(F.transform(starts, lambda start: F.xxhash64(*window(start))), count))
+    entries = F.transform(_window_hashes(words, width), lambda key, start: F.shiftleft(key, _START_BITS) + start)
+    windows = F.transform(bind(F.sort_array(entries), suspects), spelt_out)
+    repeated = F.when(F.size(words) > width, bind(bind(F.sort_array(windows), repeated_starts), covered))
     return record(total=F.size(words).cast("long"), repeated=F.coalesce(repeated, F.lit(0)).cast("long"))
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash for every ``width`` consecutive words, each made from those of its two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def doubled(halves: Column) -> Column:
+        firsts, seconds = (F.slice(halves, start, F.size(halves) - step) for start in (1, 1 + step))
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return bind(_window_hashes(words, width - step), doubled)

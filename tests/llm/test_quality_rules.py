@@ -39,7 +39,7 @@ def profiles(spark):
 
 def test_junk_does_not_distort_a_profile(profiles):
     (english,) = profiles
-    assert english.words[:3] == ["the", "of", "and"] and "spam" not in english.words
+    assert english.words[:4] == ["the", "of", "to", "and"] and "spam" not in english.words
     assert sum(english.word_shares) == pytest.approx(1) and english.char_shares[4] == 0
 
 
