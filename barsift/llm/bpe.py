@@ -27,7 +27,9 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def encode_texts(documents: DataFrame, tokenizer_file: str, *, decode: bool = False, text_col: str = "text") -> DataFrame:
+def encode_texts(
+    documents: DataFrame, tokenizer_file: str, *, decode: bool = False, text_col: str = "text"
+) -> DataFrame:
     """Add ``token_ids`` for each whole text, with no tokens added, truncated or padded.
 
     With ``decode``, also add what ``decode_ids`` would, without the memory of a second Python worker per task.
@@ -36,7 +38,8 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, *, decode: bool = Fa
     encoded. Columns of the added names are replaced, and an empty table stays empty.
     """
     spark, definition = documents.sparkSession, _read_supported(tokenizer_file)
-    encoder_of_worker, decoder_of_worker = (once_per_worker(spark, kind, definition) for kind in (text_encoder, Decoder))
+    encoder_of_worker = once_per_worker(spark, text_encoder, definition)
+    decoder_of_worker = once_per_worker(spark, Decoder, definition)
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: string>" if decode else "struct<token_ids: array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

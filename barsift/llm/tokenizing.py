@@ -123,7 +123,7 @@ class LibraryEncoder:
         self._special = [token["content"] for token in spec["added_tokens"]]
         self._ranked = None
         if ranks := _ranks(spec, self._tokenizer):
-            self._ranked = tiktoken.Encoding("plain", pat_str=_BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={})
+            self._ranked = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={})
             self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
 
     def encode(self, words: pa.Array) -> pa.ListArray:
@@ -157,7 +157,7 @@ def _ranks(spec: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
     That holds if the ids rise with the merges, and the merges turn every token's own bytes into that token.
     """
     model, splitter, byte_of = spec["model"], spec["pre_tokenizer"] or {}, byte_alphabet()
-    splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
+    splits_plainly = splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
     if spec["normalizer"] or not splits_plainly or model["type"] != "BPE" or model.get("ignore_merges"):
         return None
     by_id = sorted(model["vocab"], key=model["vocab"].get)

@@ -32,7 +32,8 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
 
 
 def found_groups(table, **options) -> list[tuple]:
-    return in_order((key, bits % 2**64, first) for key, bits, first in near_duplicate_groups(table, **options).collect())
+    groups = near_duplicate_groups(table, **options).collect()
+    return in_order((key, bits % 2**64, first) for key, bits, first in groups)
 
 
 def near_copies(n_copies: int) -> list[str]:

@@ -58,7 +58,8 @@ def test_random_texts_with_shared_and_missing_ids(spark, setting, width):
 def test_a_passage_in_most_documents_long_texts_and_extra_columns(spark):
     passage, long_text = prose(1, 50), prose(2, 60_000)
     rows = [(key, f"{prose(key, 5)} {passage} {prose(-key - 999, 5)}") for key in range(10, 400)]
-    rows += [(1, long_text), (2, f"{long_text} end"), (3, "x " * 30_000), (4, "x " * 50), (500, passage.split(" ", 1)[1])]
+    rows += [(1, long_text), (2, f"{long_text} end"), (3, "x " * 30_000), (4, "x " * 50)]
+    rows += [(500, passage.split(" ", 1)[1])]
     table = with_clashes(documents(spark, rows), "hashes", "n_words", "partition")
     assert found_removal(table, 50) == plain_removal(rows, 50)
 

@@ -24,7 +24,7 @@ from tests.llm.support import ODD_TEXTS, documents, in_order, prose, rows_of, sa
 
 BYTES, WORDS = map(tokenizer_path, (jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER))
 PIECES = tokenizer_path("piece_bpe_32k.model")
-SCRAPS = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "▁", "a", "B", "é", "\u0301", "'s", "1", ".", "語", "<|endoftext|>"]
+SCRAPS = [*"   \n\t\u00a0\u2003▁aBé\u03011.語", "'s", "<|endoftext|>"]
 
 
 def odd_rows() -> list[tuple]:
@@ -103,7 +103,8 @@ def test_a_merge_that_makes_a_better_pair_is_not_overtaken():
     tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2, "aba": 3}, [("ab", "a"), ("a", "b")]))
     texts = ["ababab", "a?bab"]
     expected = [tokenizer.encode(text).ids for text in texts]
-    assert bpe.Encoder(tokenizer.to_str().encode()).encode(pa.array(texts)).to_pylist() == expected == [[3, 1, 2], [3, 1]]
+    encoder = bpe.Encoder(tokenizer.to_str().encode())
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected == [[3, 1, 2], [3, 1]]
 
 
 def test_unknown_ids_are_skipped_and_broken_bytes_replaced(spark):
