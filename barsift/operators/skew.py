@@ -38,8 +38,10 @@ def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame
     return F.broadcast(table) if fits_broadcast(table.sparkSession, n_rows) else table
 
 
-def in_broadcast_slices(table: DataFrame, use: Callable[[DataFrame], DataFrame], n_rows: int | None = None) -> DataFrame:
-    """The union of what ``use`` makes of each of as few slices of a narrow table as each fit a broadcast.
+def in_broadcast_slices(
+    table: DataFrame, use: Callable[[DataFrame], DataFrame], n_rows: int | None = None
+) -> DataFrame:
+    """Cut a narrow table into slices that each fit a broadcast, and unite what ``use`` makes of them.
 
     For an inner join on a key with few values, reading the large side once per slice beats shuffling it.
     """

@@ -7,7 +7,7 @@ from barsift.functions.patterns import cell_label
 from barsift.operators.backtest import backtest
 from barsift.operators.cells import cell_totals, per_target, signal_totals, squared_deviation, tabulate
 from barsift.operators.features import derive, derive_in_blocks, nonzero_bits, training_blocks, training_rows
-from barsift.operators.matching import fires, nonzero_column, with_each_rule, with_fired_rules, with_firing_rules
+from barsift.operators.matching import fires, nonzero_column, with_each_rule, with_fired_rules
 from barsift.operators.quality import month_start, quantiles, unpack_quantiles
 from barsift.operators.rules import catalogue, distinct_combos, merge_entries, rule_pairs, valid_conditions
 from barsift.operators.series import time_bucket

@@ -28,7 +28,11 @@ def stream_daily_journal(
 
 
 def stream_leaderboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, follow: bool = False, strength: Strength = Strength()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    follow: bool = False,
+    strength: Strength = Strength(),
 ) -> DataFrame:
     """Keep a ranking of each target's three most consistent rules current while results are logged.
 
@@ -67,7 +71,8 @@ def stream_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = No
     daily, weekly = feed.dated_table("daily", [*LOG_KEY, *DAY_KEY]), feed.keyed_table("weekly", [*LOG_KEY, "week"])
 
     def summed(tallies: DataFrame, keys: list, *others: str) -> DataFrame:
-        return tallies.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*others, *TALLIES)))
+        sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*others, *TALLIES))
+        return tallies.groupBy(*keys).agg(*sums)
 
     def update(batch: DataFrame, tag: str) -> None:
         predicted = (

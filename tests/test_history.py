@@ -44,7 +44,8 @@ def plain_indicators(series: pd.DataFrame) -> list[dict]:
                 row |= {"rsi": 100 * up / (up + down)} if len(closes) >= 15 and up + down >= 1e-9 else {}
         typical = (each.high_price + each.low_price + each.close_price) / 3
         if each.volume > 0 and not np.isnan(typical):
-            day["value"], day["volume"] = day.get("value", 0) + typical * each.volume, day.get("volume", 0) + each.volume
+            day["value"] = day.get("value", 0) + typical * each.volume
+            day["volume"] = day.get("volume", 0) + each.volume
             day["vwap"] = day["value"] / day["volume"]
         if each.bar_time.time() < time(6, 45):
             part = "premarket" if each.bar_time.time() < time(6, 30) else "orb"

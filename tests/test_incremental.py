@@ -131,7 +131,8 @@ def test_a_late_bar_reads_and_rewrites_only_the_partitions_around_it(spark, out_
     store = FeatureStore(spark, out_dir, ["vol_spike", "return_60m"])
     store.apply(local_table(spark, bars, SCHEMAS["bars"]), "history")
     nearby = {"week=2024-03-18", "week=2024-03-25"}
-    distant = {part: part.read_bytes() for part in Path(out_dir).glob("rows/*/*/*.parquet") if part.parent.name not in nearby}
+    parts = Path(out_dir).glob("rows/*/*/*.parquet")
+    distant = {part: part.read_bytes() for part in parts if part.parent.name not in nearby}
     assert len(distant) >= 3
     for part in distant:
         part.write_bytes(b"corrupted on purpose, so that reading this week fails")
