@@ -15,8 +15,11 @@ def text_of(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def words_of(text: Column, separators: str = "") -> Column:
+    """The matches of ``WORD``, also split at the ``separators``. Replacing and splitting is faster than matching."""
+    for separator in f"\t\n\v\f\r{separators}":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def record(**fields: Column) -> Column:

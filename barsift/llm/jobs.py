@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.llm import bpe, chat, compression_classifier, packing, quality_rules, search, simhash, url_filter
-from barsift.llm.frames import WORD, matches, record, text_of, with_fields
+from barsift.llm.frames import record, text_of, with_fields, words_of
 from barsift.llm.substrings import remove_repeated_passages
 from barsift.llm.token_counts import count_tokens
 from barsift.llm.tokenizing import tokenizer_path
@@ -108,7 +108,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document holds, and digest the words that are left."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
-    kept = F.array_join(matches(text_of("text"), WORD), " ")
+    kept = F.array_join(words_of(text_of("text")), " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

@@ -6,13 +6,14 @@ Judging a text needs nothing but its own row, so it takes no shuffle.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsift.llm.frames import WORD, bind, matches, record, text_of, with_fields
+from barsift.llm.frames import WORD, bind, record, text_of, with_fields, words_of
 from barsift.operators.ordering import top_per_key
 from barsift.runtime import Scratch
 
@@ -111,7 +112,7 @@ def apply_quality_rules(
     def measure(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return record(
-            words=bind(matches(text, WORD), lambda words: _word_counts(words, limits.repeat_window)),
+            words=bind(words_of(text), lambda words: _word_counts(words, limits.repeat_window)),
             characters=_characters(text),
             n_dup_lines=bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             terms=_term_counts(text, sorted({word for profile in profiles for word in profile.words})),
@@ -143,11 +144,10 @@ def apply_quality_rules(
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
     """The square root of the Jensen-Shannon divergence, in bits, of two arrays of shares."""
 
-    def weighted_log(share: Column) -> Column:
-        return F.when(share > 0, share * F.log2(share)).otherwise(0.0)
+    def overlap(p: Column, q: Column) -> Column:
+        return F.when(p * q > 0.0, p * F.log1p(q / p) + q * F.log1p(p / q)).otherwise(0.0)
 
-    terms = F.zip_with(first, second, lambda p, q: (weighted_log(p) + weighted_log(q)) / 2 - weighted_log((p + q) / 2))
-    return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
+    return F.sqrt(F.greatest(1 - _total(F.zip_with(first, second, overlap)) / log(4), F.lit(0.0)))
 
 
 def _compare(measures: Column, profile: Column, limits: Limits) -> Column:
@@ -160,7 +160,7 @@ def _compare(measures: Column, profile: Column, limits: Limits) -> Column:
     )
 
     def too_far(distance: Column, limit: float, length: Column, min_length: int, bins: Column) -> Column:
-        by_chance = F.try_divide(F.size(bins) - 1, 8 * F.ln(F.lit(2)) * length)
+        by_chance = F.try_divide(F.size(bins) - 1, 8 * log(2) * length)
         return (length >= min_length) & (distance**2 > limit**2 + limits.chance_factor * by_chance)
 
     def verdict(found: Column) -> Column:
@@ -214,7 +214,7 @@ def _characters(text: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return matches(F.lower(text), r"[\p{L}\p{M}]+")
+    return words_of(F.lower(text), separators=".,")
 
 
 def _term_counts(text: Column, vocabulary: Sequence[str]) -> Column:
@@ -238,17 +238,18 @@ def _term_counts(text: Column, vocabulary: Sequence[str]) -> Column:
 def _word_counts(words: Column, width: int) -> Column:
     """How many words there are, and how many lie in repeated windows.
 
-    Sorting the windows' hashes leaves the few that may repeat. Those are then compared by their words.
+    Unless the windows' hashes all differ, sorting them leaves the few that may repeat, to be compared by their words.
     """
 
     def suspects(ordered: Column) -> Column:
         """Each number holds a hash above the start of its window."""
 
-        def collides(entry: Column, place: Column) -> Column:
-            neighbours = (F.shiftright(F.get(ordered, place + side), _START_BITS) for side in (-1, 1))
-            return F.shiftright(entry, _START_BITS).isin(*neighbours)
+        def collision(entry: Column, following: Column) -> Column:
+            return F.when(F.shiftright(entry.bitwiseXOR(following), _START_BITS) == 0, F.array(entry, following))
 
-        return F.transform(F.filter(ordered, collides), lambda entry: entry.bitwiseAND(2**_START_BITS - 1).cast("int"))
+        pairs = F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), collision))
+        entries = F.array_distinct(F.flatten(pairs))
+        return F.transform(entries, lambda entry: entry.bitwiseAND(2**_START_BITS - 1).cast("int"))
 
     def spelt_out(start: Column) -> Column:
         return record(words=F.concat_ws(" ", *(words[start + place] for place in range(width))), start=start)
@@ -262,9 +263,13 @@ def _word_counts(words: Column, width: int) -> Column:
     def covered(found: Column) -> Column:
         return _total(F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(width))))
 
-    entries = F.transform(_window_hashes(words, width), lambda key, start: F.shiftleft(key, _START_BITS) + start)
-    windows = F.transform(bind(F.sort_array(entries), suspects), spelt_out)
-    repeated = F.when(F.size(words) > width, bind(bind(F.sort_array(windows), repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        entries = F.transform(hashes, lambda key, start: F.shiftleft(key, _START_BITS).bitwiseOR(start))
+        windows = F.transform(bind(F.sort_array(entries), suspects), spelt_out)
+        exact = bind(bind(F.sort_array(windows), repeated_starts), covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact)
+
+    repeated = F.when(F.size(words) > width, bind(_window_hashes(words, width), count))
     return record(total=F.size(words).cast("long"), repeated=F.coalesce(repeated, F.lit(0)).cast("long"))
 
 
@@ -274,8 +279,12 @@ def _window_hashes(words: Column, width: int) -> Column:
         return F.transform(words, lambda word: F.xxhash64(word))
     step = width // 2
 
-    def doubled(halves: Column) -> Column:
-        firsts, seconds = (F.slice(halves, start, F.size(halves) - step) for start in (1, 1 + step))
-        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+    def doubled(halves: Column, combine: Callable[[Column, Column], Column]) -> Column:
+        return F.zip_with(*(F.slice(halves, start, F.size(halves) - step) for start in (1, 1 + step)), combine)
 
-    return bind(_window_hashes(words, width - step), doubled)
+    if width == 2:
+        return doubled(words, lambda first, second: F.xxhash64(first, second))
+    return bind(
+        _window_hashes(words, width - step),
+        lambda halves: doubled(halves, lambda first, second: first.bitwiseXOR(F.shiftright(second, step))),
+    )

@@ -64,7 +64,7 @@ def test_measures_of_odd_rows(spark, profiles):
 
 def test_distances_are_those_of_jensen_and_shannon(spark, profiles):
     (english,), text = profiles, "The 語 of THE 42 kalo, mi & the_end.\n"
-    terms = re.findall(r"[^\W\d_]+", text.lower())
+    terms = re.findall(r"[^\s.,]+", text.lower())
     common = [terms.count(word) for word in english.words]
     row = apply_quality_rules(documents(spark, [(1, text)]), profiles).first()
     assert row.char_distance == pytest.approx(plain_distance([4, 1, 2, 2, 2, 16, 9], english.char_shares))
