@@ -106,6 +106,7 @@ class Encoder:
         made_at = np.full(max(vocabulary.values()) + 1, -1)
         np.maximum.at(made_at, self._merged_ids, np.arange(len(merges)))
         self._one_merge_per_word = (np.maximum(made_at[lefts], made_at[rights]) > np.arange(len(merges))).any()
+        self._longest_token = max(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, special_words, special_ids, first_words = [], [], [], [0]
@@ -145,7 +146,10 @@ class Encoder:
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != NO_MERGE
             finished.append((symbols[~stays], word_of[~stays]))
-            chosen = np.flatnonzero(stays & (ranks == lowest))
+            if lengths.max() > 3 * self._longest_token and not self._one_merge_per_word:
+                chosen = self._unrivalled(ranks, word_of)
+            else:
+                chosen = np.flatnonzero(stays & (ranks == lowest))
             chosen = chosen[runs(word_of[chosen])[0]] if self._one_merge_per_word else _without_overlaps(chosen)
             symbols[chosen] = self._merged_ids[ranks[chosen]]
             stale = np.zeros(len(symbols), bool)
@@ -156,6 +160,20 @@ class Encoder:
         order = np.argsort(word_of, kind="stable")
         return symbols[order], word_of[order]
 
+    def _unrivalled(self, ranks: np.ndarray, word_of: np.ndarray) -> np.ndarray:
+        """The pairs with no lower rank within a token's length, which no other merge can reach in time.
+
+        Merging all of them at once gives the same ids, and the rounds no longer grow with the length of a word.
+        """
+        starts, lengths = runs(word_of + np.arange(len(ranks)) // self._longest_token)
+        own, joined = np.minimum.reduceat(ranks, starts), np.diff(word_of[starts]) == 0
+        before = np.append(NO_MERGE, np.where(joined, own[:-1], NO_MERGE))
+        after = np.append(np.where(joined, own[1:], NO_MERGE), NO_MERGE)
+        lowest = ranks == np.repeat(np.minimum.reduce([before, own, after]), lengths)
+        # Overlapping pairs are counted off from the start of their run, so a run merges whole or waits.
+        starts, lengths = runs(ranks)
+        return np.flatnonzero(np.repeat(np.logical_and.reduceat(lowest, starts), lengths) & (ranks != NO_MERGE))
+
     def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         keys = _pair_keys(lefts, rights)
         places = np.searchsorted(self._sorted_keys, keys, "right") - 1

@@ -99,6 +99,16 @@ def test_any_text_is_encoded_as_the_library_does(path, operator):
     agree()
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_very_long_words_merge_in_many_places_at_once_to_the_same_ids(path):
+    chance = random.Random(8)
+    with_runs = [["o", "l", "t", "o" * 301, "ha" * 150], ["!", "=", "-" * 500, "."]]
+    words = ["short", "".join(chance.choices("etaoinshrdlu", k=20_000)), "one"]
+    words += ["".join(chance.choices(parts, k=200)) for parts in with_runs]
+    expected = [ids for _, ids in library_ids(path, list(enumerate(words)))]
+    assert bpe.Encoder(read_tokenizer_file(path)).encode(pa.array(words)).to_pylist() == expected
+
+
 def test_a_merge_that_makes_a_better_pair_is_not_overtaken():
     tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2, "aba": 3}, [("ab", "a"), ("a", "b")]))
     texts = ["ababab", "a?bab"]
