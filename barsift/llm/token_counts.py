@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from barsift.llm.arrays import byte_lengths, offsets_of, slices_by_size, text_slices
 from barsift.llm.frames import record, text_of, with_fields
-from barsift.llm.tokenizing import leave_whole, load_tokenizer, read_tokenizer_file, safe_splitter, split_at_blanks
+from barsift.llm.tokenizing import (
+    LibraryEncoder,
+    WordwiseEncoder,
+    leave_whole,
+    read_tokenizer_file,
+    safe_splitter,
+    split_at_blanks,
+)
 from barsift.runtime import once_per_worker
 
 
@@ -52,10 +59,11 @@ def count_tokens(
 
 class _TokenCounter:
     def __init__(self, definition: bytes):
-        self._tokenizer, self.split = load_tokenizer(definition), safe_splitter(definition)
+        self._encoder = WordwiseEncoder(definition, LibraryEncoder(definition).encode)
+        self.split = safe_splitter(definition)
 
     def count(self, segments: list[str], continues: np.ndarray) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)))
+        return self._encoder.encode(pa.array(segments, pa.string())).value_lengths().to_pylist()
 
 
 class _PieceCounter:
