@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barsift.operators.ordering import UNCUT, Blocks
+from barsift.operators.skew import in_broadcast_slices
 from barsift.vocabulary import HORIZONS
 
 # What trading a block gives if its ``first`` trade opens at that bar. ``free`` is the bar from which the next may open.
@@ -48,12 +49,17 @@ def backtest(series: Blocks, rules: DataFrame) -> DataFrame:
     """Per rule of ``combo`` and masks, target and symbol with a signal: its trades, their return and drawdown.
 
     The bars need ``pattern``, ``nonzero`` and all targets. A trade earns its opening bar's target, and the next may
-    open once the target's horizon has passed. Bars are not multiplied by rules: each block meets all their masks.
+    open once the target's horizon has passed. Bars are not multiplied by rules: each block meets their masks,
+    as many at a time as fit a broadcast.
     """
-    conditions = [tuple(row) for row in rules.select("mask", "numeric_mask").distinct().collect()]
-    summaries = series.rows.groupBy("symbol", "block").applyInArrow(
-        lambda bars: _summarise(conditions, bars), from_arrow_schema(_SUMMARY, prefer_timestamp_ntz=True)
-    )
+
+    def summarise(masks: DataFrame) -> DataFrame:
+        conditions = [tuple(row) for row in masks.collect()]
+        return series.rows.groupBy("symbol", "block").applyInArrow(
+            lambda bars: _summarise(conditions, bars), from_arrow_schema(_SUMMARY, prefer_timestamp_ntz=True)
+        )
+
+    summaries = in_broadcast_slices(rules.select("mask", "numeric_mask").distinct(), summarise)
     blocks = F.sort_array(F.collect_list(F.struct("block", "n_bars", "outcomes"))).alias("blocks")
     results = [f"traded.{name}" for name in ("n_trades", "n_wins", "total_return", "max_drawdown", "last_entry")]
     return (

@@ -24,19 +24,22 @@ class Blocks:
     keys: Sequence[str]
     order: Sequence[str]
     any_cut: bool
+    null_cut: bool = False
 
     @classmethod
     def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Blocks":
-        """Cut heavy keys at sampled quantiles of ``order``. The keys must not be null."""
+        """Cut heavy keys at sampled quantiles of ``order``. Null is a key like any other."""
         heavy = heavy_keys(rows, keys)
         if heavy is None:
             return cls(rows.withColumn("block", F.lit(UNCUT)), keys, order, any_cut=False)
-        n_blocks = heavy.agg(F.sum("key_rows")).first()[0] // block_rows(rows.sparkSession)
-        ranges = rows.join(heavy, list(keys), "left_semi").repartitionByRange(n_blocks, *keys, *order)
+        has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+        n_rows, null_cut = heavy.agg(F.sum("key_rows"), F.bool_or(has_null)).first()
+        n_blocks = n_rows // block_rows(rows.sparkSession)
+        ranges = _join(rows, heavy, keys, "left_semi", null_cut).repartitionByRange(n_blocks, *keys, *order)
         # Range bounds are sampled anew by every query, so the block numbers are written down before they are used.
         cut = stage(ranges.withColumn("block", F.spark_partition_id()))
-        whole = rows.join(heavy, list(keys), "left_anti").withColumn("block", F.lit(UNCUT))
-        return cls(whole.unionByName(cut), keys, order, any_cut=True)
+        whole = _join(rows, heavy, keys, "left_anti", null_cut).withColumn("block", F.lit(UNCUT))
+        return cls(whole.unionByName(cut), keys, order, any_cut=True, null_cut=null_cut)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Blocks":
         """The same blocks after a projection or filter."""
@@ -97,12 +100,20 @@ class Blocks:
             .select(*block_key, F.struct(*(value.alias(name) for name, value in carried.items())).alias("carried"))
         )
         return (
-            rows.join(broadcast_if_small(summaries), block_key, "left")
+            _join(rows, broadcast_if_small(summaries), block_key, "left", self.null_cut)
             .withColumns({name: combine(F.col(name), F.col(f"carried.{name}")) for name in in_block})
             .drop("block", "carried")
         )
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    """Only a join in which nulls do not match can reuse a partitioning by ``keys``."""
+    if not nulls_match:
+        return rows.join(table, list(keys), how)
+    keyed = table.withColumn("whole_key", F.struct(*keys)).drop(*keys)
+    return rows.join(keyed, F.struct(*keys) == F.col("whole_key"), how).drop("whole_key")
+
+
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, and add their count as ``<name>_total``."""
     blocks = Blocks.cut(rows.withColumn("everything", F.lit(True)), ["everything"], order)
