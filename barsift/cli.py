@@ -83,8 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
         for parameter in _optional_parameters(job):
             if is_dataclass(parameter.default):
-                for field in fields(parameter.default):
-                    _add_option(command, field.name, field.type, field.default)
+                _add_settings(command, parameter.default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
@@ -94,6 +93,16 @@ def _optional_parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _add_settings(command: argparse.ArgumentParser, settings: object, prefix: str = "") -> None:
+    """An option for each field of a dataclass. Those of a nested one begin with its name."""
+    for field in fields(settings):
+        default = getattr(settings, field.name)
+        if is_dataclass(default):
+            _add_settings(command, default, f"{prefix}{field.name}_")
+        else:
+            _add_option(command, prefix + field.name, field.type, default)
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
@@ -105,10 +114,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
 
 
 def _keyword_arguments(job: Callable, options: argparse.Namespace) -> dict[str, object]:
+    def chosen(settings: object, prefix: str) -> object:
+        values = {}
+        for field in fields(settings):
+            name, default = prefix + field.name, getattr(settings, field.name)
+            values[field.name] = chosen(default, f"{name}_") if is_dataclass(default) else getattr(options, name)
+        return replace(settings, **values)
+
     def value(parameter: inspect.Parameter) -> object:
-        if not is_dataclass(parameter.default):
-            return getattr(options, parameter.name)
-        chosen = {field.name: getattr(options, field.name) for field in fields(parameter.default)}
-        return replace(parameter.default, **chosen)
+        return chosen(parameter.default, "") if is_dataclass(parameter.default) else getattr(options, parameter.name)
 
     return {parameter.name: value(parameter) for parameter in _optional_parameters(job)}

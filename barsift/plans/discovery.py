@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,42 @@ from pyspark.sql import functions as F
 
 from barsift.models.fitting import DEFAULT_SIZES, Sizes
 from barsift.operators import results
+from barsift.operators.breeding import Admission
+from barsift.operators.importances import POOL_IMPORTANCE
+from barsift.operators.results import PARENT_ACCURACY, Margins, Promise, Strength
 from barsift.plans import breeding, continuous_models, journals, logs, training, validation
 from barsift.sources.tables import local_table
 from barsift.storage.stored_table import StoredTable
 from barsift.storage.workspace import Run, Workspace
+from barsift.vocabulary import SUCCESS_RETURN, WEAK_QUALITY
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """What the phases decide by. Each has the same meaning and default as in the phase's own job."""
+
+    weak_quality: float = WEAK_QUALITY
+    promise: Promise = Promise()
+    margins: Margins = Margins()
+    success_return: float = SUCCESS_RETURN
+    admission: Admission = Admission()
+    strength: Strength = Strength()
+    parent_accuracy: float = PARENT_ACCURACY
+    pool_importance: float = POOL_IMPORTANCE
+
+    def of_phase(self, phase: str) -> dict[str, object]:
+        return {
+            "baseline_training": {"sweep": replace(training.BASELINE, weak_quality=self.weak_quality)},
+            "autotune_rules": {"promise": self.promise, "margins": self.margins},
+            "feedback_scores": {"success_return": self.success_return},
+            "autogen_rules": {"admission": self.admission},
+            "promote_prune": {"strength": self.strength},
+            "evolve_rules": {"min_accuracy": self.parent_accuracy, "min_importance": self.pool_importance},
+        }.get(phase, {})
+
+
 def _suggest(run: Run) -> DataFrame:
     suggestions = results.best_results(run.workspace.read("meta"))
     run.workspace.report("suggestions", suggestions)
@@ -36,7 +65,7 @@ def _chart_trends(run: Run) -> DataFrame:
 
 
 # Each phase sees what the earlier ones have written.
-PHASES: dict[str, Callable[[Run], DataFrame]] = {
+PHASES: dict[str, Callable[..., DataFrame]] = {
     "training_table": training.stored_training_rows,
     "baseline_training": training.train_rules,
     "autotune_rules": training.tune_promising_keys,
@@ -53,21 +82,23 @@ PHASES: dict[str, Callable[[Run], DataFrame]] = {
 }
 
 
-def discovery_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def discovery_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Train, tune, score, generate, promote, validate, evolve and report; return each phase's status and row count.
 
     A phase that fails is recorded, and the run goes on with the next. Called again after a stop, the run takes up
     its unfinished phases and logs nothing twice. The next run with the same ``out_dir`` trains the new rules.
     """
     with Workspace(spark, data_dir, out_dir).run("discovery_run") as run:
-        return discover(run)
+        return discover(run, thresholds)
 
 
-def discover(run: Run) -> DataFrame:
+def discover(run: Run, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Go through the phases in order, and export and return their outcomes."""
     outcomes = []
     for phase_no, phase in enumerate(PHASES, start=1):
-        row_count = _row_count(run, phase)
+        row_count = _row_count(run, phase, thresholds.of_phase(phase))
         status = "failed" if row_count is None else "ok"
         outcomes.append({"phase_no": phase_no, "phase": phase, "status": status, "row_count": row_count})
     ledger = local_table(run.spark, outcomes, "phase_no int, phase string, status string, row_count bigint")
@@ -75,17 +106,22 @@ def discover(run: Run) -> DataFrame:
     return ledger
 
 
-def _row_count(run: Run, phase: str) -> int | None:
+def _row_count(run: Run, phase: str, options: dict[str, object]) -> int | None:
     """Run a phase unless it has finished before; None if it fails."""
     try:
-        return run.once(phase, lambda: PHASES[phase](run).count())
+        return run.once(phase, lambda: PHASES[phase](run, **options).count())
     except Exception:
         logger.exception("The phase %s failed; going on with the next.", phase)
         return None
 
 
 def self_improving_cycles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_cycles: int = 2, sizes: Sizes = DEFAULT_SIZES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_cycles: int = 2,
+    sizes: Sizes = DEFAULT_SIZES,
+    thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Repeat the discovery run, each cycle training the rules that the one before generated and evolved.
 
@@ -98,13 +134,13 @@ def self_improving_cycles(
 
         def train_numeric_rules() -> str:
             with workspace.run("numeric_cycle", within=series) as run:
-                continuous_models.research_numeric_rules(run, sizes)
+                continuous_models.research_numeric_rules(run, sizes, thresholds.weak_quality)
                 return run.path("rule_models")
 
         def run_cycle(number: int) -> dict:
             numeric = series.once(f"numeric_rules_{number}", train_numeric_rules)
             with workspace.run("discovery_cycle", within=series) as run:
-                n_failed = discover(run).where("status = 'failed'").count()
+                n_failed = discover(run, thresholds).where("status = 'failed'").count()
                 return {"cycle_no": number, "models": [numeric, run.path("rule_models")], "n_failed": n_failed}
 
         cycles = [series.once(f"cycle_{number}", partial(run_cycle, number)) for number in range(1, n_cycles + 1)]

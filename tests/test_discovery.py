@@ -1,11 +1,14 @@
 """The discovery run as a whole."""
 
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pytest
 
 from barsift.cli import main
 from barsift.models.fitting import Sizes
+from barsift.operators.breeding import Admission
+from barsift.operators.results import Margins, Promise, Strength
 from barsift.operators.rules import check_rules
 from barsift.plans import discovery
 from barsift.plans.signals import merge_rules
@@ -42,6 +45,25 @@ def test_a_failed_phase_is_recorded_and_the_next_one_runs(spark, tmp_path, monke
     assert outcomes == [(1, "broken", "failed", None), (2, "sound", "ok", 3)]
 
 
+def test_each_threshold_of_the_command_line_reaches_its_own_phase(spark, tmp_path, monkeypatch):
+    phases = {name: create_autospec(phase, return_value=spark.range(1)) for name, phase in discovery.PHASES.items()}
+    monkeypatch.setattr(discovery, "PHASES", phases)
+    options = """--weak-quality 0.1 --promise-min-accuracy 0.2 --margins-quality-margin 0.3 --success-return 0.4
+        --admission-min-accuracy 0.55 --strength-min-accuracy 0.66 --parent-accuracy 0.7 --pool-importance 0.8"""
+
+    main(["discovery_run", str(tmp_path), *options.split()])
+
+    given = {name: phase.call_args.kwargs for name, phase in phases.items() if phase.call_args.kwargs}
+    assert given.pop("baseline_training")["sweep"].weak_quality == 0.1
+    assert given == {
+        "autotune_rules": {"promise": Promise(min_accuracy=0.2), "margins": Margins(quality_margin=0.3)},
+        "feedback_scores": {"success_return": 0.4},
+        "autogen_rules": {"admission": Admission(min_accuracy=0.55)},
+        "promote_prune": {"strength": Strength(min_accuracy=0.66)},
+        "evolve_rules": {"min_accuracy": 0.7, "min_importance": 0.8},
+    }
+
+
 def test_the_second_cycle_trains_the_rules_of_the_first_also_numeric_mutants(spark, small_tables, out_dir):
     cycles = discovery.self_improving_cycles(spark, small_tables.folder, out_dir, sizes=Sizes(boosting_rounds=5))
     first, second = sorted(cycles.collect())
