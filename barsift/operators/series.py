@@ -138,6 +138,28 @@ def _readers(buckets: DataFrame, reach: Reach) -> DataFrame:
     )
 
 
+def _stretches(layout: DataFrame, size: int) -> DataFrame:
+    """Merge neighbouring buckets of one ``position`` and the same readers, which leaves a few rows per block.
+
+    A stretch stays within a ``page`` of ``page_buckets`` buckets, so that a bar finds it by a join on the page. The
+    page of the average bar holds at most ``size`` bars, however unevenly they lie, and hence only a few stretches.
+    """
+    of_symbol, in_time = "OVER (PARTITION BY symbol)", "OVER (PARTITION BY symbol ORDER BY bucket)"
+    bars_around_a_bar = f"sum(double(n_bars) * n_bars) {of_symbol} / sum(n_bars) {of_symbol}"
+    blocks = "struct(position, first_reader, last_reader)"
+    return (
+        layout.selectExpr(
+            "*",
+            f"greatest(floor({size} / ({bars_around_a_bar})), 1) AS page_buckets",
+            f"{blocks} IS DISTINCT FROM lag({blocks}) {in_time} AS opens",
+        )
+        .selectExpr("*", "bucket DIV page_buckets AS page", f"count_if(opens) {in_time} AS stretch")
+        .groupBy("symbol", "page_buckets", "page", "stretch", "position", "first_reader", "last_reader")
+        .agg(*map(F.expr, ("min(bucket) AS first_bucket", "max(bucket) AS last_bucket", "sum(n_older) AS n_older")))
+        .drop("stretch")
+    )
+
+
 def _bucket_widths(bars: DataFrame, long_series: DataFrame, size: int) -> DataFrame:
     """Per long series, a ``width`` of at most a day at which no bucket has more than about ``size`` distinct times.
 
@@ -171,8 +193,8 @@ def _cut_into_blocks(bars: DataFrame, long_series: DataFrame, reach: Reach) -> D
     buckets = census(clean, reach, F.sum("n_older").alias("n_older"), width="width").selectExpr(
         "*", f"int((sum(n_bars) OVER (PARTITION BY symbol ORDER BY bucket) - n_bars) DIV {size}) AS position"
     )
-    layout = checkpoint(_readers(buckets, reach))
-    n_buckets, most_older = (
+    layout = checkpoint(_stretches(_readers(buckets, reach), size))
+    n_stretches, most_older = (
         layout.selectExpr("sum(n_older) OVER (PARTITION BY symbol, position) AS n_older")
         .selectExpr("count(*)", "coalesce(max(n_older), 0)")
         .first()
@@ -180,12 +202,15 @@ def _cut_into_blocks(bars: DataFrame, long_series: DataFrame, reach: Reach) -> D
     if most_older > size:
         # So many versions of the same bars would swamp a block: thin them out before they are shuffled.
         bars = latest_bars(bars)
-    layout = layout.select("symbol", "bucket", "position", "first_reader", "last_reader")
+    grids = F.broadcast(layout.select("symbol", "page_buckets").distinct().join(widths, "symbol"))
+    stretches = layout.drop("page_buckets", "n_older").withColumnsRenamed({"symbol": "of_symbol", "page": "on_page"})
+    within = F.expr("symbol = of_symbol AND page = on_page AND bucket BETWEEN first_bucket AND last_bucket")
     readers = f"sequence(coalesce(first_reader, {UNCUT}), coalesce(last_reader, {UNCUT}))"
     return (
-        bars.join(widths, "symbol", "left")
+        bars.join(grids, "symbol", "left")
         .withColumn("bucket", time_bucket(f"coalesce(width, {DAY_MICROS})"))
-        .join(broadcast_if_small(layout, n_buckets), ["symbol", "bucket"], "left")
+        .withColumn("page", F.expr("bucket DIV coalesce(page_buckets, 1)"))
+        .join(broadcast_if_small(stretches, n_stretches), within, "left")
         .selectExpr(*bars.columns, "position", f"explode({readers}) AS block")
         .selectExpr(*bars.columns, "block", f"block = coalesce(position, {UNCUT}) AS own")
     )
