@@ -8,14 +8,16 @@ Judging a text needs nothing but its own row, so it takes no shuffle.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 from math import log
+from operator import itemgetter
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsift.llm.frames import WORD, bind, record, text_of, with_fields, words_of
 from barsift.operators.ordering import top_per_key
-from barsift.runtime import Scratch
 
 SYMBOL = r"[#*$%&|<>]"
 # The bins of a character histogram are these classes, then all other visible characters, lower case and white space.
@@ -23,6 +25,7 @@ RARE_CLASSES = (r"[\p{Lu}\p{Lt}]", r"[\p{Lo}\p{Lm}\p{M}]", r"\p{N}", r"[\p{P}&&[
 MAX_LANGUAGES = 256
 
 _START_BITS = 31
+_ANY_WORD = ""
 _PROFILES = "array<struct<lang: string, char_shares: array<double>, words: array<string>, word_shares: array<double>>>"
 
 
@@ -71,18 +74,13 @@ def fit_profiles(
     languages = languages.where(F.col("n") >= min_documents).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
     char_shares = dict(languages.select("lang", _shares(F.col("medians"))).collect())
 
-    varied = bind(_terms(F.col("text")), lambda all_: F.when(10 * F.size(F.array_distinct(all_)) >= F.size(all_), all_))
-    words = texts.where(F.col("lang").isin(*char_shares)).select("lang", F.explode(varied).alias("word"))
-    with Scratch(documents.sparkSession) as scratch:
-        counts = scratch.table("words", words.groupBy("lang", "word").count)
-        totals = dict(counts.groupBy("lang").sum("count").collect())
-        commonest = top_per_key(counts, ["lang"], [F.desc("count"), "word"], common_words).collect()
-    commonest.sort(key=lambda row: row["rank_no"])
+    commonest = _commonest_words(texts.where(F.col("lang").isin(*char_shares)), common_words)
     profiles = []
-    for lang, total in sorted(totals.items()):
-        common = {row["word"]: row["count"] for row in commonest if row["lang"] == lang}
-        word_shares = [count / total for count in (*common.values(), total - sum(common.values()))]
-        profiles.append(LanguageProfile(lang, char_shares[lang], list(common), word_shares))
+    for lang, ranked in groupby(sorted(commonest.collect()), key=itemgetter("lang")):
+        common = {row["word"]: row["count"] for row in ranked}
+        if total := common.pop(_ANY_WORD):
+            word_shares = [count / total for count in (*common.values(), total - sum(common.values()))]
+            profiles.append(LanguageProfile(lang, char_shares[lang], list(common), word_shares))
     return profiles
 
 
@@ -150,6 +148,21 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(1 - _total(F.zip_with(first, second, overlap)) / log(4), F.lit(0.0)))
 
 
+def _commonest_words(texts: DataFrame, n_words: int) -> DataFrame:
+    """Per language, the ``count`` of its commonest words. ``_ANY_WORD`` ranks first and counts them all.
+
+    With the total among the ranked rows, the vocabulary is needed once and is never written down.
+    """
+    varied = bind(_terms(F.col("text")), lambda all_: F.when(10 * F.size(F.array_distinct(all_)) >= F.size(all_), all_))
+    words = texts.select("lang", varied.alias("terms")).select(
+        "lang", F.size("terms").alias("n_terms"), F.explode(F.array_append("terms", _ANY_WORD)).alias("word")
+    )
+    weight = F.when(F.col("word") == _ANY_WORD, F.col("n_terms")).otherwise(1)
+    counts = words.groupBy("lang", "word").agg(F.sum(weight).alias("count"))
+    ranked = top_per_key(counts, ["lang"], [F.desc("count"), "word"], n_words + 1)
+    return ranked.select("lang", "rank_no", "word", "count")
+
+
 def _compare(measures: Column, profile: Column, limits: Limits) -> Column:
     char_counts, n_terms = measures["characters"]["counts"], measures["terms"]["total"]
     common = F.transform(profile["words"], lambda word: F.coalesce(measures["terms"]["common"][word], F.lit(0)))
@@ -210,7 +223,9 @@ def _characters(text: Column) -> Column:
         counts = F.concat(n["classes"], F.array(others, n["not_blank"] - n["rare"], F.length(text) - visible))
         return record(counts=counts, visible=visible, symbols=n["symbols"])
 
-    return bind(bind(F.regexp_replace(text, r"[\p{Ll} ]+", ""), counted), binned)
+    # A class that lists its characters is matched by a table, which is faster than a Unicode category.
+    not_plain = F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
+    return bind(bind(F.regexp_replace(not_plain, r"\p{Ll}+", ""), counted), binned)
 
 
 def _terms(text: Column) -> Column:

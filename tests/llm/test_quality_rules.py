@@ -43,6 +43,16 @@ def test_junk_does_not_distort_a_profile(profiles):
     assert sum(english.word_shares) == pytest.approx(1) and english.char_shares[4] == 0
 
 
+def test_word_shares_count_all_words_and_a_language_without_any_has_no_profile(spark):
+    texts = [("b a b, c. B d", "en"), ("c a", "en"), ("ja", "de"), (" \n.", "fr"), ("si " * 11, "es")]
+    table = documents(spark, [(key, text, lang) for key, (text, lang) in enumerate(texts)])
+    fitted = fit_profiles(table, common_words=2, min_documents=1)
+    assert [(profile.lang, profile.words, profile.word_shares) for profile in fitted] == [
+        ("de", ["ja"], [1, 0]),
+        ("en", ["b", "a"], [3 / 8, 2 / 8, 3 / 8]),
+    ]
+
+
 def test_the_job_measures_as_sql_does_and_keeps_clean_documents(spark, tables):
     verdicts = jobs.quality_verdicts(spark, tables.folder).toArrow()
     assert_same(verdicts.select(MEASURES), by_sql(tables.folder, expected_sql.TEXT_MEASURES))
