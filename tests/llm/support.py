@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -87,3 +88,13 @@ def by_sql(folder: str, statement: str) -> pa.Table:
 
 def sample_texts(folder: str) -> list[tuple[int, str]]:
     return list(zip(*by_sql(folder, "SELECT doc_id, text FROM documents ORDER BY doc_id").to_pydict().values()))
+
+
+def turns(spark: SparkSession, rows: Iterable[tuple], n_partitions: int = 3) -> DataFrame:
+    """A table from tuples of conversation, turn number, role and text."""
+    records = [dict(zip(("conv_id", "turn", "role", "text"), row)) for row in rows]
+    return local_table(spark, records, "conv_id bigint, turn bigint, role string, text string").repartition(n_partitions)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
