@@ -1,27 +1,31 @@
 """Each operator with its production settings, on a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``pages`` (page_id,
-url, html) and ``conversations`` (conv_id, turn, role, text). Where an operator's output is as large as its input, the
-job returns counts and digests of it, by which two runs or two corpora can be compared.
+url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Where an operator's
+output is as large as its input, the job returns counts and digests of it, by which two runs or corpora can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.llm import bpe, chat, compression_classifier, packing, quality_rules, search, simhash, url_filter
+from barsift.llm.chat_repair import COUNTS, repair_conversations
+from barsift.llm.digests import sha256_of_parts
 from barsift.llm.frames import record, text_of, with_fields, words_of
+from barsift.llm.neighbours import nearest_neighbours
+from barsift.llm.prefix_trie import build_trie
 from barsift.llm.substrings import remove_repeated_passages
 from barsift.llm.token_counts import count_tokens
 from barsift.llm.tokenizing import tokenizer_path
 from barsift.llm.url_filter import UrlRule
-from barsift.runtime import Scratch, spread_if_compact
+from barsift.runtime import Scratch, spread_if_compact, stage
 from barsift.sources.files import count_input_files
 from barsift.sources.tables import table_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
 N_FOLDS = 5
-QUERY_STRIDE = 50
+QUERY_STRIDE, VECTOR_QUERY_STRIDE = 50, 100
 URL_RULES = (
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
@@ -153,3 +157,46 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Index all embeddings, and find the nearest others of every 100th."""
+    vectors = on_all_cores(read(spark, data_dir, "embeddings"))
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % VECTOR_QUERY_STRIDE == 0), k)
+
+
+def audit_shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the trie of ``turns``, each with a digest of the ids of the conversations that end there."""
+    trie, node = build_trie(turns, conversations=conversations), ["conv_id", "depth"]
+    ids = F.array_join(F.col("members").cast("array<string>"), ",")
+    digests = sha256_of_parts(trie.endings, node, F.col("members")[0], ids, ",")
+    totals = ["parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return trie.nodes.join(digests, node, "left").select(*node, *totals, _or_empty("sha256").alias("ends_sha256"))
+
+
+def audit_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Repair ``turns``, and give per conversation its faults, its edits and a digest of the result.
+
+    The ids in ``conversations`` get a row even if they have no turn.
+    """
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"])), "\n")
+    is_whole = F.col("n_parts") == 1
+    parts = stage(
+        repair_conversations(turns)
+        .withColumn("whole_sha256", F.when(is_whole, F.sha2(lines, 256)))
+        .withColumn("turns", F.when(~is_whole & (F.size("turns") > 0), lines))
+    )
+    digests = sha256_of_parts(parts.where("turns IS NOT NULL"), ["conv_id"], F.col("part"), F.col("turns"), "\n")
+    facts = parts.drop("turns").unionByName(digests.withColumnRenamed("sha256", "whole_sha256"), True)
+    if conversations is not None:
+        facts = facts.unionByName(conversations.select("conv_id"), True)
+    audits = F.sort_array(F.collect_list(F.when(F.col("audit").isNotNull(), F.struct("part", "audit"))))
+    return facts.groupBy("conv_id").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS),
+        F.array_join(audits["audit"], "").alias("audit"),
+        _or_empty(F.max("whole_sha256")).alias("repaired_sha256"),
+    )
+
+
+def _or_empty(digest: Column | str) -> Column:
+    return F.coalesce(digest, F.sha2(F.lit(""), 256))
