@@ -107,11 +107,11 @@ def look_up(
     """Left-join a summary with one row of about ``row_bytes`` per key: by broadcast if it fits, else salted.
 
     Unless its ``n_rows`` is known, the summary is computed once and counted. Salts follow from the columns
-    ``identity``, by default from all.
+    ``identity``, by default from all; if it is empty, rows get them in turn.
     """
     if n_rows is None:
         table = checkpoint(table)
         n_rows = table.count()
     if fits_broadcast(rows.sparkSession, n_rows, row_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_join(rows, table.hint("merge"), keys, identity=identity or rows.columns)
+    return salted_join(rows, table.hint("merge"), keys, identity=rows.columns if identity is None else identity)

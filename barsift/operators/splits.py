@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsift.functions.numbers import DRAW_RANGE, draw
 from barsift.operators.ordering import Blocks
-from barsift.operators.skew import look_up
+from barsift.operators.skew import block_rows, broadcast_if_small, look_up
 from barsift.vocabulary import BAR_KEY, EXPLAINED_ROWS
 
 HOLDOUT_PARTS = 5
@@ -89,6 +89,37 @@ def sample_rows(rows: DataFrame, size: int = EXPLAINED_ROWS) -> DataFrame:
     return rows.withColumn("draw", draw("sample", *BAR_KEY)).orderBy("draw", *BAR_KEY).limit(size).drop("draw")
 
 
+def is_sampled(size: int, n_rows: int) -> Column:
+    """True for a repeatable uniform sample of about ``size`` out of ``n_rows`` bars. It needs no sort."""
+    return draw("sample", *BAR_KEY) < DRAW_RANGE * size // max(size, n_rows)
+
+
+def with_random_places(
+    rows: DataFrame, n_rows: int, purpose: str, identity: Sequence[str] = BAR_KEY, by: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or each group ``by`` of at most ``n_rows``, from 0 in a seeded random order, as ``place``.
+
+    Draws are uniform, so equal ranges of them are blocks of equal size, each of which is numbered in its own task and
+    shifted by the sizes of those before it. The columns ``identity`` tell rows apart. ``rows`` is read twice.
+    """
+    spark = rows.sparkSession
+    n_blocks = max(4 * spark.sparkContext.defaultParallelism, n_rows // block_rows(spark))
+    drawn = rows.withColumn("draw", draw(purpose, *identity, *by))
+    drawn = drawn.withColumn("draw_block", F.expr(f"draw DIV {DRAW_RANGE // n_blocks + 1}"))
+    block = [*by, "draw_block"]
+    so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("draw_block"))
+    offsets = drawn.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("block_start"))
+    numbered = drawn.withColumn("in_block", F.row_number().over(Window.partitionBy(*block).orderBy("draw", *identity)))
+    place = F.expr("block_start + in_block - 1 AS place")
+    return numbered.join(broadcast_if_small(offsets), block).select(*rows.columns, place)
+
+
+def with_folds(rows: DataFrame, n_rows: int, target: str, n_folds: int) -> DataFrame:
+    """Add a random ``fold`` from 0. Folds differ by one at most in their rows, their up rows and their other rows."""
+    placed = with_random_places(rows.withColumn("is_up", F.col(target) > 0), n_rows, "fold", by=["is_up"])
+    return placed.select(*rows.columns, F.expr(f"int(pmod(if(is_up, place, -1 - place), {n_folds})) AS fold"))
+
+
 def with_chunks(series: Blocks, conditions: Mapping[str, Column]) -> DataFrame:
     """Cut each symbol's rows that meet a condition into five consecutive chunks of equal size.
 

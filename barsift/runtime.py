@@ -1,10 +1,14 @@
 """What jobs need from the cluster: a session, shared scratch space and concurrent Spark actions."""
 
+import os
 import pickle
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -21,6 +25,8 @@ SPLIT_BYTES = 32 * 2**20
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Boosting makes hundreds of short passes through Python workers, each of which would wait on local TCP.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     # Jobs share most of their generated code. Keeping it saves compiling and warming it up again for every step.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -28,6 +34,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_STAGING: ContextVar["Scratch | None"] = ContextVar("staging", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without ``master`` it runs where ``spark-submit`` says."""
@@ -57,18 +65,22 @@ class Scratch:
     """A new folder in the shared folder for large intermediate tables. A ``with`` block removes it at its end."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self._spark, self._lock = spark, threading.Lock()
         self._folder: files.TemporaryFolder | None = None
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table of this name, computed and written as Parquet when it is first asked for."""
-        if self._folder is None:
-            self._folder = files.TemporaryFolder(self._spark, shared_folder(self._spark))
+        with self._lock:
+            self._folder = self._folder or files.TemporaryFolder(self._spark, shared_folder(self._spark))
         if name not in self._tables:
             self._tables[name] = files.write_parquet(compute(), f"{self._folder.path}/{name}")
         return self._tables[name]
 
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write a table that nobody needs to find by name, and return it as stored."""
+        return self.table(uuid.uuid4().hex, lambda: rows)
+
     def clear(self) -> None:
         if self._folder:
             self._folder.remove()
@@ -82,8 +94,19 @@ class Scratch:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet that lasts until the application ends."""
-    return Scratch(rows.sparkSession).table("rows", lambda: rows)
+    """Compute a large table once, as Parquet that lasts until the ``staging`` block or else the application ends."""
+    return (_STAGING.get() or Scratch(rows.sparkSession)).add(rows)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end whatever this thread has staged. Write the block's results elsewhere before that."""
+    with Scratch(spark) as scratch:
+        outer = _STAGING.set(scratch)
+        try:
+            yield
+        finally:
+            _STAGING.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
