@@ -76,6 +76,14 @@ def combo_of(features: Column | str) -> Column:
 
 def flags_in_combo(combo: str) -> Column:
     """The flags that a combo names, in order and with repeats; null unless it consists of flag names only."""
-    longest_first = "|".join(sorted(FLAGS, key=len, reverse=True))
+    return names_in_combo(combo, FLAGS)
+
+
+def names_in_combo(combo: str, names: Sequence[str]) -> Column:
+    """The list of ``names`` that spells a combo, or null.
+
+    A feature's name may begin with another's, but what then remains of it begins no name. So the longest match is right.
+    """
+    longest_first = "|".join(sorted(names, key=len, reverse=True))
     found = F.regexp_extract_all(combo, F.lit(longest_first), 0)
     return F.when((F.col(combo) != "") & (combo_of(found) == F.col(combo)), found)

@@ -179,6 +179,8 @@ TARGET_FEATURES = tuple(Feature(target, forward_return(bars)) for target, bars i
 FEATURE_NAMES = tuple(feature.name for feature in FEATURES)
 CONTINUOUS_FEATURES = tuple(feature.name for feature in FEATURES if feature.kind == "double")
 NUMERIC_FEATURES = tuple(feature.name for feature in FEATURES if feature.kind in ("double", "int"))
+# What a user's model may read of a bar.
+NUMBER_COLUMNS = (*BAR_VALUES, *FLAGS, *NUMERIC_FEATURES)
 
 # The 72 inputs of all-feature models. Returns look ahead, so neither they nor their lags are among them.
 MODEL_INPUTS = tuple(

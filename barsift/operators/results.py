@@ -88,10 +88,14 @@ def best_per_target(meta: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("target", "rank_no", "id", "combo", "accuracy", "shap_quality", "kept", "logged_at")
 
 
+def best_accuracies(meta: DataFrame) -> DataFrame:
+    """Each key's highest kept accuracy."""
+    return kept_results(meta).groupBy(*LOG_KEY).agg(F.max("accuracy").alias("best_accuracy"))
+
+
 def best_keys(meta: DataFrame, n: int = 10) -> DataFrame:
     """The different keys with the highest kept accuracy."""
-    best = kept_results(meta).groupBy(*LOG_KEY).agg(F.max("accuracy").alias("best_accuracy"))
-    return top_overall(best, [F.desc("best_accuracy"), *LOG_KEY], n)
+    return top_overall(best_accuracies(meta), [F.desc("best_accuracy"), *LOG_KEY], n)
 
 
 def best_parents(meta: DataFrame, n: int = 10, min_accuracy: float = PARENT_ACCURACY) -> DataFrame:
@@ -111,20 +115,20 @@ def as_rules(keys: DataFrame) -> DataFrame:
     return named.withColumns({"mask": mask_of("features"), "skip_reason": F.expr(reason)})
 
 
+def baselines(meta: DataFrame, *also: Column) -> DataFrame:
+    """Per key, ``also`` these aggregates, and the best kept scores, which a tuned model must beat."""
+    return meta.groupBy(*LOG_KEY).agg(
+        *also,
+        F.expr("coalesce(max(accuracy) FILTER (WHERE kept = 1), 0) AS score_before"),
+        F.expr("coalesce(max(shap_quality) FILTER (WHERE kept = 1), 0) AS shap_before"),
+    )
+
+
 def untuned_keys(meta: DataFrame, promise: Promise = Promise()) -> DataFrame:
     """The promising keys that have not been tuned yet, with the baseline that each must beat."""
     promising = (F.col("accuracy") >= promise.min_accuracy) & (F.col("shap_quality") >= promise.min_quality)
-    return (
-        meta.groupBy(*LOG_KEY)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max(F.when(promising, F.col("accuracy"))).alias("best_acc"),
-            F.expr("coalesce(max(accuracy) FILTER (WHERE kept = 1), 0) AS score_before"),
-            F.expr("coalesce(max(shap_quality) FILTER (WHERE kept = 1), 0) AS shap_before"),
-        )
-        .where(f"attempts < {promise.max_attempts} AND best_acc IS NOT NULL")
-        .drop("attempts")
-    )
+    keys = baselines(meta, F.count("*").alias("attempts"), F.max(F.when(promising, F.col("accuracy"))).alias("best_acc"))
+    return keys.where(f"attempts < {promise.max_attempts} AND best_acc IS NOT NULL").drop("attempts")
 
 
 def beats_baseline(margins: Margins) -> Column:

@@ -12,6 +12,8 @@ from barsift.vocabulary import FLAGS
 # The sources of the catalogue. Of two entries with the same name, the one from the later source wins.
 ORIGINS = ("static", "autogen", "evolved")
 
+KNOWN_FEATURES = (*FLAGS, *NUMERIC_FEATURES)
+
 MIN_RULE_FLAGS = 2
 MAX_SEARCHED_FLAGS = 4
 MAX_RULE_FLAGS = 5
@@ -37,7 +39,7 @@ def check_rules(rules: DataFrame) -> DataFrame:
     A rule is 'empty', 'unknown' if an element is no known feature, 'flags' if all are flags, or else 'numeric'.
     The last two are valid.
     """
-    unknown = f"filter(features, name -> name IS NULL OR name NOT IN {(*FLAGS, *NUMERIC_FEATURES)})"
+    unknown = f"filter(features, name -> name IS NULL OR name NOT IN {KNOWN_FEATURES})"
     return rules.selectExpr(
         "rule_name",
         "features",
