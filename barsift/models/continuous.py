@@ -1,7 +1,7 @@
 """Models that see their inputs at their numeric values: their saved form, and scoring and explaining with them.
 
 A model's score is its intercept plus its weighted inputs plus the outputs of its trees. It is saved as one row per
-tree. Its size depends on its settings and not on the number of bars, so it is broadcast to the rows it scores.
+tree. Its size is bounded by its settings, whatever the number of bars, so it is broadcast to the rows it scores.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -66,11 +66,16 @@ class Model:
 
     def outputs(self, values: np.ndarray) -> np.ndarray:
         """A classifier's probability of an up move, or a regressor's return. A forest's score is that already."""
-        scores = self.intercept + total_output(self.trees, values)
+        scores = self.intercept + (total_output(self.trees, values) if self.trees else np.zeros(len(values)))
         for place, weight in enumerate(self.weights):
             scores += weight * values[:, place]
         return self._linked(scores)
 
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        """The predicted class or return."""
+        outputs = self.outputs(values)
+        return (outputs > 0.5).astype(float) if self.spec.task == CLASSIFICATION else outputs
+
     def predictions_along_walks(self, start: np.ndarray, end: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """The predicted class or return at every step of walks like those of ``outputs_along_walks``."""
         scores = self.intercept + outputs_along_walks(self.trees, start, end, turns)
@@ -95,6 +100,10 @@ class Model:
         return pa.RecordBatch.from_pylist(rows, _SAVED)
 
 
+def as_saved(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_batches([model.as_saved() for model in models], _SAVED), SAVED)
+
+
 def has_identity(spec: Spec) -> Column:
     family, task, combo, target = (F.col(name) == value for name, value in spec.identity.items())
     return family & task & combo & target
@@ -124,7 +133,12 @@ def matrix_of(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarr
 
 def with_outputs(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Each row once per model, with the model's identity and its ``output``: null where one of its inputs is."""
-    shared = share(rows.sparkSession, models)
+    return per_model(rows.withColumn("outputs", outputs_of(rows.sparkSession, models)), models).drop("outputs")
+
+
+def outputs_of(spark: SparkSession, models: Sequence[Model]) -> Column:
+    """A row's outputs of all the models, in their order."""
+    shared = share(spark, models)
     inputs = inputs_of([model.spec for model in models])
 
     @F.arrow_udf("array<double>")
@@ -136,8 +150,12 @@ def with_outputs(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         flat = pa.array(np.column_stack(scored).ravel(), from_pandas=True)
         return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(scored), dtype=np.int32), flat)
 
-    scored = rows.select("*", F.posexplode(outputs(F.struct(*inputs))).alias("model_no", "output"))
-    return _with_identities(scored, models)
+    return outputs(F.struct(*inputs))
+
+
+def per_model(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Each row once per element of its ``outputs``, as ``output`` and with the model's identity."""
+    return _with_identities(rows.select("*", F.posexplode("outputs").alias("model_no", "output")), models)
 
 
 def held_out_scores(scored: DataFrame) -> DataFrame:

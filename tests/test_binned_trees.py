@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from barsift.models import binned_trees
-from barsift.models.binned_trees import BINS, grow_fully, total_output
+from barsift.models.binned_trees import BINS, ROOT, Splitting, Tree, linked, total_output
+
+
+def grow_fully(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, min_leaf: int) -> Tree:
+    splitting = Splitting(bins.shape[1], bins.shape[1], min_leaf, depth=60, seed=0)
+    return linked(splitting.grow(bins, labels, weights, np.array([ROOT]), np.array([len(bins)])))
 
 
 def squared_error(labels: np.ndarray, weights: np.ndarray) -> float:
@@ -28,7 +33,7 @@ def test_every_node_takes_the_best_split_that_leaves_enough_rows(min_leaf, monke
                     errors[place, last_left] = sum(squared_error(labels[side], weights[side]) for side in sides)
         return errors
 
-    tree = grow_fully(bins, labels, weights, 3, min_leaf, random)
+    tree = grow_fully(bins, labels, weights, min_leaf)
 
     waiting = [(0, np.arange(len(bins)))]
     for node, rows in waiting:
@@ -44,5 +49,10 @@ def test_every_node_takes_the_best_split_that_leaves_enough_rows(min_leaf, monke
 
 def test_rows_that_no_input_tells_apart_make_one_leaf():
     bins = np.zeros((4, 2), np.uint8)
-    tree = grow_fully(bins, np.array([0.0, 1, 1, 1]), np.ones(4, int), 2, 1, np.random.default_rng(0))
+    tree = grow_fully(bins, np.array([0.0, 1, 1, 1]), np.ones(4, int), 1)
     assert total_output([tree], bins).tolist() == [0.75] * 4
+
+
+def test_every_input_is_offered_equally_often_and_differently_in_each_tree():
+    first, second = (Splitting(72, 8, 1, 16, seed).offered(np.arange(1, 9001)) for seed in (0, 1))
+    assert np.abs(np.bincount(first.ravel()) - 1000).max() < 130 and (first == second).mean() < 0.02
