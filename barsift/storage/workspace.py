@@ -3,6 +3,7 @@
 ::
 
     <out_dir>/tables/<name>/     run logs, generated rules, model stores and delivered bars
+    <out_dir>/models/            the files of users' own models
     <out_dir>/journals/          predictions and daily summaries, by run time
     <out_dir>/reports/<name>/    CSV exports
     <out_dir>/runs/<run>/        what each run has finished, for a restart
@@ -32,6 +33,7 @@ from barsift.sources.tables import (
     table_path,
 )
 from barsift.storage.stored_table import KeyedTable, StoredTable
+from barsift.vocabulary import BAR_KEY, BAR_VALUES
 
 T = TypeVar("T")
 
@@ -74,8 +76,12 @@ class Workspace:
         return "/".join([self.out_dir, *parts])
 
     def bars(self) -> DataFrame:
-        """All received bars: the given ones, and under higher ids those that deliveries have merged in."""
-        given, delivered = read_table(self.spark, self.data_dir, "bars"), self.table("merged_deliveries")
+        """All received bars: those prepared from files or else the given ones, and under higher ids later deliveries."""
+        prepared, delivered = self.table("prepared_bars"), self.table("merged_deliveries")
+        if prepared.is_written():
+            given = prepared.read().select("bar_id", *BAR_KEY, *BAR_VALUES)
+        else:
+            given = read_table(self.spark, self.data_dir, "bars")
         return given.unionByName(delivered.read()) if delivered.is_written() else given
 
     def given(self, name: str) -> DataFrame:
