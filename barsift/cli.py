@@ -17,11 +17,14 @@ from barsift.plans import (
     discovery,
     journals,
     logs,
+    numeric_rules,
+    price_files,
     saved_models,
     scoring,
     search,
     signals,
     training,
+    user_models,
     validation,
 )
 from barsift.runtime import build_session
@@ -31,14 +34,17 @@ from barsift.streaming import results as result_streams
 _JOB_MODULES = (
     discovery,
     deliveries,
+    price_files,
     bars,
     signals,
     search,
     training,
     continuous_models,
+    numeric_rules,
     validation,
     saved_models,
     scoring,
+    user_models,
     journals,
     logs,
     breeding,

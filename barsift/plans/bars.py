@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsift.operators import features, quality
 from barsift.operators.cells import per_target, tabulate
+from barsift.operators.correlations import rank_correlations
 from barsift.operators.indicators import with_indicators
 from barsift.operators.series import latest_bars
+from barsift.runtime import Scratch
 from barsift.storage.workspace import received_bars
 from barsift.vocabulary import BAR_KEY, BAR_VALUES, TARGETS
 
@@ -71,6 +73,14 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return features.training_rows(received_bars(spark, data_dir, out_dir), features.MODEL_INPUTS)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen the model inputs by rank correlation: which move with the targets, and which merely repeat each other."""
+    columns = [*features.MODEL_INPUTS, *TARGETS]
+    with Scratch(spark) as scratch:
+        rows = scratch.add(features.training_rows(received_bars(spark, data_dir, out_dir), columns))
+        return rank_correlations(rows, columns)
+
+
 def label_balance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Up and other labels per instrument and target, to show the accuracy that always guessing one would reach."""
     returns = forward_returns(spark, data_dir, out_dir)

@@ -1,5 +1,7 @@
 """Results worked out by hand on one small history and one small log."""
 
+from datetime import date
+
 import pytest
 
 from barsift.cli import jobs
@@ -66,6 +68,63 @@ def test_a_job_returns_what_was_worked_out(spark, data, name, rows):
     assert sorted(map(tuple, jobs()[name](spark, data.folder).collect())) == rows
 
 
+@pytest.mark.parametrize(
+    ("name", "target", "rows"),
+    [
+        ("label_balance", "return_15m", [("AAA", 332, 0, 17, 315, 315 / 332), ("BBB", 2, 0, 0, 2, 1.0)]),
+        ("label_balance", "return_1440m", [("AAA", 44, 288, 0, 44, 1.0), ("BBB", 0, 2, 0, 0, None)]),
+        (
+            "rule_performance_by_period",
+            "return_15m",
+            [
+                ("below_vwap", date(2024, 3, 1), "open", 34, 0.5, 0.5, 0.01),
+                ("rsi_low", date(2024, 3, 1), "open", 166, 17 / 166, 17 / 166, 0.34 / 166),
+            ],
+        ),
+        (
+            "rule_edge_scan",
+            "return_15m",
+            [("below_ema8_rsi_low", 10, 0.8, 0.8, 0.016, 0.0085), ("below_vwap_rsi_low", 15, 1, 1, 0.02, 0.0125)],
+        ),
+    ],
+)
+def test_the_returns_at_one_horizon_are_summed_up_as_worked_out(spark, data, name, target, rows):
+    found = jobs()[name](spark, data.folder).where(f"target = '{target}'").drop("target")
+    assert sorted(map(tuple, found.collect())) == list(map(pytest.approx, rows))
+
+
+def test_the_model_inputs_of_the_first_training_row(spark, data):
+    first = jobs()["feature_matrix"](spark, data.folder).orderBy("bar_time").first().asDict()
+    worked_out = {"close_price": 100, "vwap": 101, "distance_vwap": -0.01, "true_range": 2, "wick_to_body": 1e5}
+    worked_out |= {"volume_lag_3": 1001, "rsi_lag_1": 50, "rsi_lag_2": 20, "hour_cos": -0.5, "momentum_3": 0}
+    assert {name: first[name] for name in worked_out} == pytest.approx(worked_out)
+    assert {name for name, value in first.items() if value is True} == {"below_ema8", "below_vwap", "rsi_low"}
+    assert len(first) == 2 + 72 and not {"volume", "minute_bin", "session", "return_15m", "return_lag_1"} & set(first)
+
+
+def test_summaries_of_small_logs(spark, tmp_path):
+    key, nan = ("a", "return_5m"), float("nan")
+    results = (*key, 0.5, 0.25, 1), (*key, 1.0, nan, 1), (*key, 0.0, 0.0, 0), ("b", "return_5m", 0.9, 0.9, 0)
+    importances = (*key, "rsi_low", 0.125), (*key, "rsi_low", 0.5), (*key, "vol_spike", 0.25), (*key, "Body", 1.0)
+    searches = (0.5, 0.25, '{"max_depth": 3, "subsample": 1}'), (1.0, None, '{"max_depth": 3.0}'), (0, 0, '{"max_d')
+    logs = Tables.build(
+        tmp_path,
+        meta=log_rows("combo target accuracy shap_quality kept", *results),
+        shap_features=log_rows("combo target feature importance", *importances),
+        tuning_runs=log_rows("combo target score_after shap_after best_params", *((*key, *each) for each in searches)),
+    )
+
+    def rows(name: str) -> list:
+        return sorted(jobs()[name](spark, logs.folder).collect())
+
+    assert rows("rule_stats") == [(*key, 2, 0.75, 0.25)]
+    assert [row.feature_type for row in rows("feature_types")] == ["indicator", "indicator", "volume", None]
+    assert rows("tuning_param_effects") == [("max_depth", 3, 2, 0.75, 0.25), ("subsample", 1, 1, 0.5, 0.25)]
+    (heat,) = rows("importance_matrix")
+    filled = {name: value for name, value in heat.asDict().items() if isinstance(value, float)}
+    assert filled == {"rsi_low": 0.5, "vol_spike": 0.25} and len(heat) == 2 + 22
+
+
 def test_training_rows_need_four_bars_before_and_288_after(spark, data):
     assert column(jobs()["training_table"](spark, data.folder), "volume") == list(range(1004, 1044))
 
