@@ -49,4 +49,4 @@ def nest(rows: DataFrame, **working: Column) -> DataFrame:
 def unnest(nested: DataFrame, result: Column) -> DataFrame:
     """Undo ``nest``, adding the fields of ``result`` as ``with_fields`` does."""
     name = f"nested_{uuid.uuid4().hex}"
-    return with_fields(nested.select("row.*", result.alias(name)), F.col(name)).drop(name)
+    return with_fields(nested.select("row", result.alias(name)).select("row.*", name), F.col(name)).drop(name)

@@ -2,40 +2,33 @@
 
 A text has two histograms: its characters by class, and its words over a language's common words and the rest. Each is
 compared with the language's profile by Jensen-Shannon distance, which is 0 for equal and 1 for disjoint histograms.
-Judging a text needs nothing but its own row, so it takes no shuffle.
+Judging a text needs only its own row and a few profiles, so it takes no shuffle while those fit a broadcast.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from itertools import groupby
+from collections.abc import Callable
+from dataclasses import dataclass
 from math import log
-from operator import itemgetter
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsift.llm.frames import WORD, bind, record, text_of, with_fields, words_of
+from barsift.llm.frames import WORD, bind, nest, record, text_of, unnest, with_fields, words_of
 from barsift.operators.ordering import top_per_key
+from barsift.operators.skew import look_up
+from barsift.runtime import checkpoint, stage
 
 SYMBOL = r"[#*$%&|<>]"
 # The bins of a character histogram are these classes, then all other visible characters, lower case and white space.
 RARE_CLASSES = (r"[\p{Lu}\p{Lt}]", r"[\p{Lo}\p{Lm}\p{M}]", r"\p{N}", r"[\p{P}&&[^#*%&@_/\\]]")
-MAX_LANGUAGES = 256
+# A text may be labelled wrongly, so it is also compared with every language that has this share of all texts.
+MAJOR_SHARE = 0.02
 
 _START_BITS = 31
 _ANY_WORD = ""
-_PROFILES = "array<struct<lang: string, char_shares: array<double>, words: array<string>, word_shares: array<double>>>"
-
-
-@dataclass(frozen=True)
-class LanguageProfile:
-    lang: str
-    char_shares: Sequence[float]
-    words: Sequence[str]
-    # The shares of ``words``, followed by that of all other words.
-    word_shares: Sequence[float]
+_PROFILE = "struct<lang: string, char_shares: array<double>, words: array<string>, word_shares: array<double>>"
+_PROFILE_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -56,37 +49,41 @@ def fit_profiles(
     documents: DataFrame,
     *,
     common_words: int = 20,
-    min_documents: int = 10,
+    half_trust_documents: int = 30,
     text_col: str = "text",
-    lang_col: str = "lang",
-) -> list[LanguageProfile]:
-    """Learn a profile for each language with ``min_documents`` texts, the 256 largest at most, from all its texts.
+    lang_col: str | None = "lang",
+) -> DataFrame:
+    """Learn a profile for every language from all its texts, and one of all languages pooled, whose ``lang`` is null.
+
+    A row has the language's ``share`` of the texts, its ``char_shares``, its common ``words``, and ``word_shares`` for
+    those and the rest. The table can be saved and applied to other corpora.
 
     The corpus need not be clean. Character shares are medians over texts, and texts that are over nine tenths
-    repeated words do not vote for common words. Rows with a null language or an empty text are left out.
+    repeated words do not vote for common words. A few texts cannot vouch for themselves either: each profile is
+    blended with the pooled one, half and half at ``half_trust_documents``, with odds that grow as the square of its
+    texts. Empty texts are left out, and a null language is the empty name.
     """
-    texts = documents.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
-    texts = texts.where("lang IS NOT NULL AND text != ''")
+    texts = documents.select(_language(lang_col).alias("lang"), text_of(text_col).alias("text")).where("text != ''")
     shares = with_fields(texts, record(shares=_shares(_characters(F.col("text"))["counts"])))
-    # Rounding leaves an exact median at most 1,001 values to count.
-    medians = F.array(*(F.median(F.round(F.col("shares")[place], 3)) for place in range(len(RARE_CLASSES) + 3)))
-    languages = shares.groupBy("lang").agg(F.count("*").alias("n"), medians.alias("medians"))
-    languages = languages.where(F.col("n") >= min_documents).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
-    char_shares = dict(languages.select("lang", _shares(F.col("medians"))).collect())
-
-    commonest = _commonest_words(texts.where(F.col("lang").isin(*char_shares)), common_words)
-    profiles = []
-    for lang, ranked in groupby(sorted(commonest.collect()), key=itemgetter("lang")):
-        common = {row["word"]: row["count"] for row in ranked}
-        if total := common.pop(_ANY_WORD):
-            word_shares = [count / total for count in (*common.values(), total - sum(common.values()))]
-            profiles.append(LanguageProfile(lang, char_shares[lang], list(common), word_shares))
-    return profiles
+
+    def medians(name: str, weight: Column | int) -> Column:
+        """Rounding leaves an exact median at most 1,001 values to count."""
+        rounded = (F.round(F.col(name)[place], 3) for place in range(len(RARE_CLASSES) + 3))
+        return F.array(*(F.percentile(values, 0.5, weight) for values in rounded)).alias("medians")
+
+    languages = shares.groupBy("lang").agg(F.count("*").alias("n"), medians("shares", 1))
+    languages = checkpoint(languages.join(_commonest(_word_totals(texts), common_words), "lang", "left"))
+    everywhere = languages.select(F.lit("").alias("lang"), F.explode("counts").alias("word", "count"))
+    pooled_words = _commonest(everywhere, common_words).select("counts").scalar().alias("counts")
+    pool = checkpoint(languages.agg(F.sum("n").alias("n"), medians("medians", F.col("n"))).select("*", pooled_words))
+    both = languages.unionByName(pool.where("n > 0"), allowMissingColumns=True)
+    trust = F.pow("n", 2) / (F.pow("n", 2) + half_trust_documents**2)
+    return stage(_blended(both.withColumn("pool", pool.select(F.struct("*")).scalar()), trust, common_words))
 
 
 def apply_quality_rules(
     documents: DataFrame,
-    profiles: Sequence[LanguageProfile],
+    profiles: DataFrame,
     limits: Limits = Limits(),
     *,
     text_col: str = "text",
@@ -97,15 +94,30 @@ def apply_quality_rules(
     ``n_words``, ``word_chars`` and ``n_symbols`` count words, their code points and the characters of ``SYMBOL``.
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words in windows
     that occur more than once. ``base_failed`` marks short or repetitive texts. ``char_distance`` and
-    ``word_distance`` are measured to the profile of ``nearest_lang``, whichever language the row claims.
+    ``word_distance`` are measured to the profile of ``nearest_lang``: the row's own language or a major one. If its
+    own has no profile, the pooled one stands in, so every row is judged. Only without any do the base rules decide.
 
-    A row that claims a language without a profile is judged by the base rules alone, as all are without profiles.
-    A null text is empty and fails. Rows are judged one by one, so repeated rows agree. Ties between profiles go to
-    the first name. Columns of the added names are replaced, and an empty table stays empty.
+    A null text is empty and fails. A very long one is measured in full, and its words must fit a task's memory. Rows
+    are judged one by one, so repeated rows agree. Ties between profiles go to the first name. Columns of the added
+    names are replaced, and an empty table stays empty.
     """
-    known = F.from_json(F.lit(json.dumps([asdict(profile) for profile in profiles])), _PROFILES)
-    claim = (F.col(lang_col) if lang_col else F.lit(None)).cast("string")
-    comparable = claim.isNull() | claim.isin(*(profile.lang for profile in profiles))
+    profile = F.struct("lang", "char_shares", "words", "word_shares")
+    is_major = F.col("share") >= MAJOR_SHARE
+    inlined = {row[0].lang: row[0].asDict() for row in profiles.where(is_major).select(profile).collect()}
+    vocabulary = sorted({word for each in inlined.values() for word in each["words"]})
+    pooled = F.from_json(F.lit(json.dumps(inlined.pop(None)) if inlined else None).cast("string"), _PROFILE)
+    major = F.from_json(F.lit(json.dumps(list(inlined.values()))), f"array<{_PROFILE}>")
+    rows = nest(documents, lang=_language(lang_col), text=F.col(text_col))
+    minor = profiles.where(~is_major).select("lang", profile.alias("profile"))
+    if n_minor := minor.count():
+        rows = look_up(rows, minor, ["lang"], _PROFILE_BYTES, n_minor, identity=())
+    else:
+        rows = rows.withColumn("profile", F.lit(None).cast(_PROFILE))
+    own = F.when(~F.col("lang").isin(*inlined), F.coalesce("profile", pooled))
+    known = F.array_compact(F.array_append(major, own))
+
+    def is_common(term: Column) -> Column:
+        return term.isin(*vocabulary) | F.array_contains("profile.words", term)
 
     def measure(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -113,7 +125,7 @@ def apply_quality_rules(
             words=bind(words_of(text), lambda words: _word_counts(words, limits.repeat_window)),
             characters=_characters(text),
             n_dup_lines=bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            terms=_term_counts(text, sorted({word for profile in profiles for word in profile.words})),
+            terms=_term_counts(text, is_common),
         )
 
     def judge(measures: Column, nearest: Column) -> Column:
@@ -126,7 +138,7 @@ def apply_quality_rules(
             n_dup_lines=measures["n_dup_lines"].cast("long"),
             n_repeat_words=n_repeated,
             base_failed=base_failed,
-            kept=~base_failed & ~F.coalesce(comparable & nearest["diverges"], F.lit(False)),
+            kept=~base_failed & ~F.coalesce(nearest["diverges"], F.lit(False)),
             nearest_lang=nearest["lang"],
             char_distance=nearest["chars"],
             word_distance=nearest["words"],
@@ -136,7 +148,7 @@ def apply_quality_rules(
         comparisons = F.transform(known, lambda profile: _compare(measures, profile, limits))
         return bind(F.array_min(comparisons), lambda nearest: judge(measures, nearest))
 
-    return with_fields(documents, bind(bind(text_of(text_col), measure), compare_and_judge))
+    return unnest(rows, bind(bind(text_of("text"), measure), compare_and_judge))
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -148,19 +160,48 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(1 - _total(F.zip_with(first, second, overlap)) / log(4), F.lit(0.0)))
 
 
-def _commonest_words(texts: DataFrame, n_words: int) -> DataFrame:
-    """Per language, the ``count`` of its commonest words. ``_ANY_WORD`` ranks first and counts them all.
+def _language(lang_col: str | None) -> Column:
+    return text_of(lang_col or F.lit(None))
+
+
+def _word_totals(texts: DataFrame) -> DataFrame:
+    """Every word with the ``count`` 1, and once per text ``_ANY_WORD``, which counts them all.
 
-    With the total among the ranked rows, the vocabulary is needed once and is never written down.
+    With the total among the words, the vocabulary is needed once and is never written down.
     """
     varied = bind(_terms(F.col("text")), lambda all_: F.when(10 * F.size(F.array_distinct(all_)) >= F.size(all_), all_))
     words = texts.select("lang", varied.alias("terms")).select(
         "lang", F.size("terms").alias("n_terms"), F.explode(F.array_append("terms", _ANY_WORD)).alias("word")
     )
-    weight = F.when(F.col("word") == _ANY_WORD, F.col("n_terms")).otherwise(1)
-    counts = words.groupBy("lang", "word").agg(F.sum(weight).alias("count"))
+    return words.withColumn("count", F.when(F.col("word") == _ANY_WORD, F.col("n_terms")).otherwise(1))
+
+
+def _commonest(words: DataFrame, n_words: int) -> DataFrame:
+    """Per language, a map of the ``counts`` of its commonest words and of ``_ANY_WORD``, which ranks first."""
+    counts = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     ranked = top_per_key(counts, ["lang"], [F.desc("count"), "word"], n_words + 1)
-    return ranked.select("lang", "rank_no", "word", "count")
+    return ranked.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
+
+
+def _blended(languages: DataFrame, trust: Column, n_words: int) -> DataFrame:
+    def blend(own: Column, pooled: Column) -> Column:
+        return trust * F.coalesce(own, F.lit(0.0)) + (1 - trust) * F.coalesce(pooled, F.lit(0.0))
+
+    def share(word: Column, own: Column, pooled: Column) -> Column:
+        totals = (F.col(counts)[_ANY_WORD] for counts in ("counts", "pool.counts"))
+        return blend(*map(F.try_divide, (own, pooled), totals))
+
+    shares = F.map_zip_with(F.coalesce("counts", F.create_map()), "pool.counts", share)
+    entries = F.map_entries(F.map_filter(shares, lambda word, value: (word != _ANY_WORD) & (value > 0)))
+    ranked = F.sort_array(F.transform(entries, lambda each: record(rank=-each["value"], entry=each)))
+    common = F.coalesce(F.slice(ranked, 1, n_words), F.array())["entry"]
+    return languages.withColumn("common", common).select(
+        "lang",
+        F.expr("n / pool.n AS share"),
+        F.zip_with(_shares(F.col("medians")), _shares(F.col("pool.medians")), blend).alias("char_shares"),
+        F.col("common.key").alias("words"),
+        F.array_append("common.value", F.greatest(1 - _total(F.col("common.value")), F.lit(0.0))).alias("word_shares"),
+    )
 
 
 def _compare(measures: Column, profile: Column, limits: Limits) -> Column:
@@ -232,8 +273,8 @@ def _terms(text: Column) -> Column:
     return words_of(F.lower(text), separators=".,")
 
 
-def _term_counts(text: Column, vocabulary: Sequence[str]) -> Column:
-    """How many terms there are, and how often each of ``vocabulary`` occurs: the lengths of its sorted runs."""
+def _term_counts(text: Column, is_common: Callable[[Column], Column]) -> Column:
+    """How many terms there are, and how often each common one occurs: the lengths of its sorted runs."""
 
     def run_lengths(hits: Column) -> Column:
         def counted(ends: Column) -> Column:
@@ -244,7 +285,7 @@ def _term_counts(text: Column, vocabulary: Sequence[str]) -> Column:
         return bind(F.array_compact(last), counted)
 
     def count(terms: Column) -> Column:
-        hits = F.sort_array(F.filter(terms, lambda term: term.isin(*vocabulary)))
+        hits = F.sort_array(F.filter(terms, is_common))
         return record(total=F.size(terms), common=bind(hits, run_lengths))
 
     return bind(_terms(text), count)

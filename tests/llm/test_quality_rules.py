@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
-from math import log2, sqrt
+from math import log, log2, sqrt
 
 import pytest
+import regex
 
 from barsift.llm import expected_sql, jobs
 from barsift.llm.quality_rules import apply_quality_rules, fit_profiles
+from barsift.operators.skew import BROADCAST_BYTES_SETTING
 from tests.llm.support import ODD_TEXTS, by_sql, documents, in_order, junk, prose, rows_of, with_clashes, words_of
 from tests.support import assert_same
 
@@ -30,29 +32,71 @@ def plain_distance(counts: list[int], shares: list[float]) -> float:
     return sqrt(sum(one * log2(2 * one / sum(pair)) / 2 for pair in pairs for one in pair if one))
 
 
+def plain_verdict(text: str, profiles: list) -> bool:
+    def bin_of(character: str) -> int:
+        kinds = (r"[\p{Lu}\p{Lt}]", r"[\p{Lo}\p{Lm}\p{M}]", r"\p{N}", r"(?![#*%&@_/\\])\p{P}", "(?!)", r"\p{Ll}", "[ \t-\r]")
+        return next((place for place, kind in enumerate(kinds) if regex.match(kind, character)), 4)
+
+    def too_far(distance: float, limit: float, length: int, min_length: int, n_bins: int) -> bool:
+        return length >= min_length and distance**2 > limit**2 + 2 * (n_bins - 1) / (8 * log(2) * length)
+
+    n_words, *_, failed = plain_measures(text)
+    if failed:
+        return False
+    characters, terms, comparisons = [0] * 7, Counter(re.findall(r"[^ \t-\r.,]+", text.lower())), []
+    for character, count in Counter(text).items():
+        characters[bin_of(character)] += count
+    for profile in profiles:
+        common = [terms[word] for word in profile.words]
+        chars = plain_distance(characters, profile.char_shares)
+        words = plain_distance([*common, terms.total() - sum(common)], profile.word_shares)
+        diverges = too_far(chars, 0.17, n_words, 25, 7) or too_far(words, 0.28, terms.total(), 60, len(common) + 1)
+        comparisons.append((chars + words, diverges))
+    return not min(comparisons)[1]
+
+
 @pytest.fixture(scope="module")
 def profiles(spark):
-    """A third of this corpus is junk, and one language is too rare for a profile."""
+    """A third of this corpus is junk, and two languages have a single text."""
     texts = [*(prose(seed, 300) for seed in range(40)), *(junk(seed, 300) for seed in range(10)), *["spam " * 900] * 10]
     return fit_profiles(documents(spark, [*enumerate(texts), (90, "раз два", "ru"), (91, None), (92, "x", None)]))
 
 
 def test_junk_does_not_distort_a_profile(profiles):
-    (english,) = profiles
+    english = profiles.where("lang = 'en'").first()
     assert english.words[:4] == ["the", "of", "to", "and"] and "spam" not in english.words
     assert sum(english.word_shares) == pytest.approx(1) and english.char_shares[4] == 0
 
 
-def test_word_shares_count_all_words_and_a_language_without_any_has_no_profile(spark):
+def test_word_shares_count_all_words_of_a_language_and_of_the_pool(spark):
     texts = [("b a b, c. B d", "en"), ("c a", "en"), ("ja", "de"), (" \n.", "fr"), ("si " * 11, "es")]
     table = documents(spark, [(key, text, lang) for key, (text, lang) in enumerate(texts)])
-    fitted = fit_profiles(table, common_words=2, min_documents=1)
-    assert [(profile.lang, profile.words, profile.word_shares) for profile in fitted] == [
+    assert rows_of(fit_profiles(table, common_words=2, half_trust_documents=0), "lang", "words", "word_shares") == [
+        (None, ["b", "a"], pytest.approx([3 / 9, 2 / 9, 4 / 9])),
         ("de", ["ja"], [1, 0]),
         ("en", ["b", "a"], [3 / 8, 2 / 8, 3 / 8]),
+        ("es", [], [1]),
+        ("fr", [], [1]),
     ]
 
 
+def test_junk_goes_and_prose_stays_whatever_the_size_and_number_of_languages(spark):
+    rows = [(prose(seed, 150), f"lang{seed % 300}") for seed in range(600)]
+    rows += [(junk(1, 150), f"of{size}") for size in (1, 9, 10) for _ in range(size)] + [(junk(2, 150), "lang299")]
+    table = documents(spark, [(key, *row) for key, row in enumerate(rows)])
+    kept = apply_quality_rules(table, fit_profiles(table)).where("kept")
+    assert rows_of(kept, "doc_id") == [(key,) for key in range(600)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_a_minor_language_is_judged_by_its_own_profile(spark, profiles, setting, broadcast_bytes):
+    setting(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    numerals = spark.sql("SELECT 'nu', 1e-4, array(0, 0, 0.75, 0, 0, 0, 0.25D), array('100'), array(0.5D, 0.5D)")
+    text = " ".join(f"100 {number}" for number in range(200, 300))
+    table = with_clashes(documents(spark, [(1, text, "nu"), (2, text, "en"), (3, text, "new")]), "profile")
+    assert rows_of(apply_quality_rules(table, profiles.union(numerals)).where("kept"), "nearest_lang") == [("nu",)]
+
+
 def test_the_job_measures_as_sql_does_and_keeps_clean_documents(spark, tables):
     verdicts = jobs.quality_verdicts(spark, tables.folder).toArrow()
     assert_same(verdicts.select(MEASURES), by_sql(tables.folder, expected_sql.TEXT_MEASURES))
@@ -60,6 +104,9 @@ def test_the_job_measures_as_sql_does_and_keeps_clean_documents(spark, tables):
     assert not labelled.query("base_failed").kept.any()
     assert labelled.query("quality == 1 and not base_failed").kept.mean() > 0.99
     assert labelled.query("quality == 0 and not base_failed").kept.mean() < 0.15
+    languages = fit_profiles(jobs.read_documents(spark, tables.folder)).where("lang IS NOT NULL").collect()
+    judged = verdicts.to_pandas().merge(by_sql(tables.folder, "SELECT doc_id, text FROM documents").to_pandas())
+    assert judged.kept.tolist() == [plain_verdict(text, languages) for text in judged.text]
 
 
 def test_measures_of_odd_rows(spark, profiles):
@@ -73,7 +120,7 @@ def test_measures_of_odd_rows(spark, profiles):
 
 
 def test_distances_are_those_of_jensen_and_shannon(spark, profiles):
-    (english,), text = profiles, "The 語 of THE 42 kalo, mi & the_end.\n"
+    english, text = profiles.where("lang = 'en'").first(), "The 語 of THE 42 kalo, mi & the_end.\n"
     terms = re.findall(r"[^\s.,]+", text.lower())
     common = [terms.count(word) for word in english.words]
     row = apply_quality_rules(documents(spark, [(1, text)]), profiles).first()
@@ -90,7 +137,9 @@ def test_verdicts_and_their_guards(spark, profiles):
         (False, junk(103, 80), None),
         (False, " ".join(keywords), "en"),
         (True, " ".join(keywords[:30]), "en"),
-        (True, " ".join(keywords), "ru"),
+        (False, " ".join(keywords), "ru"),
+        (False, junk(105, 80), "never seen"),
+        (True, prose(106, 80), "never seen"),
         (False, prose(104, 19), "ru"),
     ]
     table = documents(spark, [(key, text, lang) for key, (_, text, lang) in enumerate(cases)])
@@ -101,7 +150,7 @@ def test_verdicts_and_their_guards(spark, profiles):
 
 
 def test_without_profiles_only_the_base_rules_apply(spark):
-    assert fit_profiles(documents(spark, [])) == []
-    assert apply_quality_rules(documents(spark, []), []).isEmpty()
-    judged = apply_quality_rules(documents(spark, [(1, junk(1, 50), None), (2, None)]), [])
+    nothing = fit_profiles(documents(spark, []))
+    assert nothing.isEmpty() and apply_quality_rules(documents(spark, []), nothing).isEmpty()
+    judged = apply_quality_rules(documents(spark, [(1, junk(1, 50), None), (2, None)]), nothing)
     assert rows_of(judged, "doc_id", "kept", "nearest_lang") == [(1, True, None), (2, False, None)]
