@@ -15,9 +15,6 @@ from barsift.operators.ordering import Blocks
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
-_SPANS = "array<struct<start: int, length: int>>"
-
 
 def format_chats(
     turns: DataFrame,
@@ -29,14 +26,16 @@ def format_chats(
     role_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per conversation: its id, ``part``, ``n_turns``, ``n_messages``, ``transcript`` and ``loss_spans``.
+    """Per conversation: its id, ``part``, ``role_before``, ``n_turns``, ``n_messages``, ``transcript``, ``loss_spans``.
 
     The spans count code points from 0 and cover exactly the texts of ``loss_roles``. A conversation of more than
-    ``part_turns`` turns goes on in parts 1, 2 and so on, each a transcript of its own, so that no row or task has to
-    hold all of it.
+    ``part_turns`` turns goes on in parts 1, 2 and so on, so that no row or task has to hold all of it. A part begins
+    right after a text of the ``role_before``, and counts the messages that start in it. Joined in order, the parts
+    are exactly the uncut transcript.
 
-    Turns are ordered by number, null first, and ties by role and text. Null roles and texts are empty. Repeated rows
-    are all kept. Rows with a null id form one conversation. Other columns are ignored; an empty table gives no rows.
+    Turns are ordered by number, null first, and ties by role and text. Null roles and texts are empty, and very long
+    ones are kept whole. Repeated rows are all kept. Rows with a null id form one conversation. Other columns are
+    ignored; an empty table gives no rows.
     """
     rows = turns.select(
         F.col(id_col).alias("id"),
@@ -44,20 +43,28 @@ def format_chats(
         text_of(role_col).alias("role"),
         text_of(text_col).alias("text"),
     )
-    numbered = Blocks.cut(rows, ["id"], ["turn", "role", "text"]).numbered("place")
-    turn = record(place=F.col("place"), role=F.url_encode("role"), text=escape(F.col("text")))
-    parts = numbered.groupBy("id", F.expr(f"(place - 1) DIV {part_turns}").alias("part")).agg(
-        F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns")
-    )
-    formatted = bind(
-        _merge_neighbours(F.col("turns")),
-        lambda messages: record(
-            n_messages=F.size(messages),
-            transcript=F.array_join(F.transform(messages, _render), ""),
-            loss_spans=_loss_spans(messages, loss_roles),
-        ),
+    numbered = Blocks.cut(rows, ["id"], ["turn", "role", "text"]).running_counts({"place": F.lit(True)})
+    # The last turn of a part also tells its role to the next.
+    is_border = f"place % {part_turns} = 0 AND place < place_total"
+    told = numbered.selectExpr("*", f"explode(if({is_border}, array(true, false), array(true))) AS is_own")
+    turn = record(place=F.col("place"), role=F.col("role"), text=escape(F.col("text")))
+    parts = told.groupBy("id", F.expr(f"(place - int(is_own)) DIV {part_turns} AS part")).agg(
+        F.expr("max(role) FILTER (WHERE NOT is_own) AS role_before"),
+        F.expr("count_if(is_own) AS n_turns"),
+        F.expr("bool_or(place = place_total) AS is_last"),
+        F.sort_array(F.collect_list(F.when(F.col("is_own"), turn))).alias("turns"),
     )
-    return with_fields(parts, formatted).drop("turns").withColumnRenamed("id", id_col)
+
+    def formatted(messages: Column) -> Column:
+        texts = F.zip_with(_openings(messages), messages, lambda opening, message: F.concat(opening, message["text"]))
+        return record(
+            n_messages=F.size(messages) - messages[0]["role"].eqNullSafe(F.col("role_before")).cast("int"),
+            transcript=F.concat_ws("", texts, F.when(F.col("is_last"), END)),
+            loss_spans=_loss_spans(F.col("turns"), loss_roles),
+        )
+
+    merged = with_fields(parts, bind(_merge_neighbours(F.col("turns")), formatted))
+    return merged.drop("turns", "is_last").withColumnRenamed("id", id_col)
 
 
 def escape(text: Column) -> Column:
@@ -68,21 +75,33 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def read_turns(transcript: Column) -> Column:
-    """The ``role`` and original ``text`` of every turn that went into a transcript."""
+def read_turns(transcript: Column, role_before: Column) -> Column:
+    """The ``role`` and original ``text`` of every turn that went into a transcript, or into a part of one."""
 
     def turns_of(header_and_body: Column) -> Column:
         role = F.url_decode(F.substr(header_and_body[0], F.lit(len(START) + 1)))
         return F.transform(_split(header_and_body[1], SEPARATOR), lambda text: record(role=role, text=unescape(text)))
 
-    messages = F.array_remove(_split(transcript, END), "")
-    return F.flatten(F.transform(messages, lambda message: bind(F.split(message, "\n", 2), turns_of)))
+    messages = F.array_remove(_split(F.concat_ws("", _header(role_before), transcript), END), "")
+    turns = F.flatten(F.transform(messages, lambda message: bind(F.split(message, "\n", 2), turns_of)))
+    return F.filter(turns, lambda _, place: role_before.isNull() | (place > 0))
 
 
 def read_loss_text(transcript: Column, loss_spans: Column) -> Column:
-    """All original text under the loss mask, in order and with nothing between."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substr(transcript, span["start"] + 1, span["length"])))
-    return F.array_join(texts, "")
+    """All original text under the loss mask, in order and with nothing between.
+
+    In UTF-32 a span is found at once, where in UTF-8 the transcript would be scanned from its start for each.
+    """
+
+    def cut(wide: Column) -> Column:
+        def text_at(span: Column) -> Column:
+            # With the character before it, a text that begins with a byte order mark keeps that.
+            padded = F.substring(wide, 4 * span["start"] - 3, 4 * span["length"] + 4)
+            return unescape(F.substr(F.decode(padded, "UTF-32"), F.lit(2)))
+
+        return F.array_join(F.transform(loss_spans, text_at), "")
+
+    return bind(F.encode(transcript, "UTF-32"), cut)
 
 
 def _split(text: Column, marker: str) -> Column:
@@ -90,36 +109,50 @@ def _split(text: Column, marker: str) -> Column:
 
 
 def _merge_neighbours(turns: Column) -> Column:
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        longer = record(role=turn["role"], texts=F.array_append(last["texts"], turn["text"]))
-        merged = F.array_append(F.slice(messages, 1, F.size(messages) - 1), longer)
-        begun = F.array_append(messages, record(role=turn["role"], texts=F.array(turn["text"])))
-        return F.when(last["role"] == turn["role"], merged).otherwise(begun)
+    """One message per run of turns with the same role."""
 
-    return F.aggregate(turns, F.array().cast(_MESSAGES), add)
+    def messages(starts: Column) -> Column:
+        def message(start: Column, number: Column) -> Column:
+            run = F.slice(turns, start + 1, F.coalesce(F.get(starts, number + 1), F.size(turns)) - start)
+            return record(role=turns[start]["role"], text=F.array_join(run["text"], SEPARATOR))
 
+        return F.transform(starts, message)
 
-def _header(message: Column) -> Column:
-    return F.concat(F.lit(START), message["role"], F.lit("\n"))
+    def start_of_run(turn: Column, place: Column) -> Column:
+        return F.when(~turn["role"].eqNullSafe(F.get(turns, place - 1)["role"]), place)
 
+    return bind(F.array_compact(F.transform(turns, start_of_run)), messages)
 
-def _render(message: Column) -> Column:
-    return F.concat(_header(message), F.array_join(message["texts"], SEPARATOR), F.lit(END))
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
 
-def _loss_spans(messages: Column, loss_roles: Sequence[str]) -> Column:
-    def add_text(state: Column, text: Column) -> Column:
-        span = record(start=state["position"], length=F.length(text))
-        after = state["position"] + F.length(text) + len(SEPARATOR)
-        return record(position=after, spans=F.array_append(state["spans"], span))
 
-    def add_message(state: Column, message: Column) -> Column:
-        body = record(position=state["position"] + F.length(_header(message)), spans=state["spans"])
-        masked = F.aggregate(message["texts"], body, add_text)["spans"]
-        return record(
-            position=state["position"] + F.length(_render(message)),
-            spans=F.when(F.url_decode(message["role"]).isin(*loss_roles), masked).otherwise(state["spans"]),
-        )
+def _openings(said: Column) -> Column:
+    """For each turn or message of a part, what stands between the text before it and its own."""
+
+    def opening(each: Column, place: Column) -> Column:
+        before = F.coalesce(F.get(said, place - 1)["role"], "role_before")
+        begun = F.concat_ws("", F.when(before.isNotNull(), END), _header(each["role"]))
+        return F.when(before == each["role"], SEPARATOR).otherwise(begun)
+
+    return F.transform(said, opening)
+
+
+def _loss_spans(turns: Column, loss_roles: Sequence[str]) -> Column:
+    def span(turn: Column, end: Column) -> Column:
+        length = F.length(turn["text"])
+        return F.when(turn["role"].isin(*loss_roles), record(start=end - length, length=length))
+
+    widths = F.zip_with(_openings(turns), turns, lambda opening, turn: F.length(opening) + F.length(turn["text"]))
+    return F.array_compact(F.zip_with(turns, bind(widths, _running_totals), span))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Each step doubles how far back the sums reach. Appending one sum at a time would copy the array for each."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - reach), F.lit(0)))
 
-    return F.aggregate(messages, record(position=F.lit(0), spans=F.array().cast(_SPANS)), add_message)["spans"]
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, doubled)

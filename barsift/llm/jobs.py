@@ -78,7 +78,7 @@ def audit_chats(turns: DataFrame) -> DataFrame:
     SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs a conversation to fit in a row.
     """
     read_back = record(
-        turns=chat.read_turns(F.col("transcript")),
+        turns=chat.read_turns(F.col("transcript"), F.col("role_before")),
         loss=chat.read_loss_text(F.col("transcript"), F.col("loss_spans")),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
@@ -131,9 +131,10 @@ def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by ``URL_RULES``, or else by how many of its host's pages are not prose."""
+    """Allow or block every page by ``URL_RULES``, or else by how many of its host's pages the classifier rejects."""
     pages = on_all_cores(read(spark, data_dir, "pages"))
-    return url_filter.filter_urls(pages.select("page_id", "url"), url_filter.label_pages(pages), URL_RULES).drop("url")
+    outcomes = url_filter.label_pages(pages, train_quality_classifier(spark, data_dir))
+    return url_filter.filter_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

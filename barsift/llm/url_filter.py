@@ -9,11 +9,13 @@ condemn nobody, while a new host under a rotten domain can be blocked unseen.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsift.llm.frames import WORD, bind, nest, record, text_of, unnest, with_fields
+from barsift.llm.compression_classifier import CompressionClassifier, score_quality
+from barsift.llm.frames import nest, record, text_of, unnest, with_fields, words_of
 from barsift.operators.skew import look_up
 from barsift.runtime import Scratch, stage
 
@@ -24,15 +26,12 @@ COMPOUND_SUFFIXES = (
 )
 # From the narrowest to the widest. All sites share the last.
 LEVELS = ("site", "domain", "suffix", "web")
-# A site or domain weighs at most this many pages in its parent, so that one giant does not speak for its siblings.
-MAX_WEIGHT_IN_PARENT = 50
 # Bounds on the estimated strength of a prior, in pages.
 MIN_STRENGTH, MAX_STRENGTH = 4.0, 1000.0
 ROW_BYTES = 160
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
-_PROSE_WORD = r"(?<!\S)(\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:?!]?)(?!\S)(?! \1(?!\S))"
 
 
 @dataclass(frozen=True)
@@ -61,8 +60,8 @@ def filter_urls(
     less so many standard ``deviations``, exceeds ``max_bad_rate``.
 
     An address that is null or lacks ``://`` has an empty host and path, and that host is rated like any other. Null
-    outcomes are no evidence. Repeated rows all count and are all returned. Columns of the added names are replaced,
-    and an empty table stays empty.
+    outcomes are no evidence. Repeated rows all count and are all returned. Very long addresses are read in full.
+    Columns of the added names are replaced, and an empty table stays empty.
     """
     url = text_of(url_col)
     host = F.translate(F.regexp_extract(url, _ADDRESS, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -72,7 +71,7 @@ def filter_urls(
     reputations = site_reputations(seen.unionByName(pages.select(site), allowMissingColumns=True), suffixes)
 
     parsed = nest(pages, host=host, path=F.regexp_extract(url, _ADDRESS, 2), site=site)
-    rated = look_up(parsed, reputations, ["site"], ROW_BYTES, reputations.count(), identity=["path"])
+    rated = look_up(parsed, reputations, ["site"], ROW_BYTES, reputations.count(), identity=())
     mean = F.expr("alpha / (alpha + beta)")
     low = F.greatest(mean - deviations * F.sqrt(mean * (1 - mean) / F.expr("alpha + beta + 1")), F.lit(0.0))
     rule = _longest_rule(F.col("host"), F.col("path"), rules)
@@ -81,50 +80,61 @@ def filter_urls(
     return unnest(rated, record(**address, rule=rule["name"], verdict=verdict, bad_rate=mean, bad_rate_low=low))
 
 
-def label_pages(pages: DataFrame, *, min_prose_share: float = 0.6, html_col: str = "html") -> DataFrame:
-    """Add ``bad`` for pages that nobody has labelled: too few of the visible words look like running prose.
+def label_pages(pages: DataFrame, model: CompressionClassifier, *, html_col: str = "html") -> DataFrame:
+    """Add ``bad`` for pages that nobody has labelled: the quality classifier rejects their whole visible text.
 
-    Such a word is made of letters, is not shouted and is not said twice in a row. Without words, ``bad`` is null.
+    Without any visible word, ``bad`` is null. A column of that name is replaced, and an empty table stays empty.
     """
-
-    def verdict(text: Column) -> Column:
-        share = F.try_divide(F.regexp_count(text, F.lit(_PROSE_WORD)), F.regexp_count(text, F.lit(WORD)))
-        return record(bad=share < min_prose_share)
-
-    return with_fields(pages, bind(F.regexp_replace(text_of(html_col), _MARKUP, " "), verdict))
+    visible = F.array_join(words_of(F.regexp_replace(text_of(html_col), _MARKUP, " ")), " ")
+    scored = score_quality(with_fields(nest(pages, **{html_col: F.col(html_col)}), record(text=visible)), model)
+    return unnest(scored, record(bad=F.expr("if(text = '', NULL, predicted = 0)")))
 
 
 def site_reputations(outcomes: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
-    """From rows of ``site`` and ``bad``, each site's beta posterior of being bad: ``alpha`` and ``beta``."""
+    """From rows of ``site`` and ``bad``, each site's beta posterior of being bad: ``alpha`` and ``beta``.
+
+    Pages of one site resemble each other, so n of them tell as much about its domain as n (s + 1) / (n + s)
+    independent ones would, where s is the strength that was fitted for sites. That is their weight in the domain, and
+    likewise further up. So one giant speaks for its siblings only as far as siblings are found to agree.
+    """
     sites = outcomes.groupBy("site").agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
-    weight = F.least(F.lit(1.0), F.try_divide(F.lit(MAX_WEIGHT_IN_PARENT), "n"))
-    n_in_parent, bad_in_parent = weight * F.col("n"), weight * F.col("n_bad")
     with Scratch(outcomes.sparkSession) as scratch:
-        tallies = [scratch.table("site", lambda: sites.withColumns(_ancestors(F.col("site"), suffixes)))]
-        for place, level in enumerate(LEVELS[1:], 1):
-            sums = F.sum(n_in_parent).alias("n"), F.sum(bad_in_parent).alias("n_bad")
-            tallies.append(scratch.table(level, lambda: tallies[-1].groupBy(*LEVELS[place:]).agg(*sums)))
-
-        posteriors, n_rows = tallies.pop().selectExpr("web", "n_bad + 1 AS alpha", "n - n_bad + 1 AS beta"), 1
-        for level, parent, tally in reversed(list(zip(LEVELS, LEVELS[1:], tallies))):
-            prior = (F.col("alpha") - bad_in_parent) / (F.col("alpha") + F.col("beta") - n_in_parent)
-            groups = look_up(tally, posteriors, [parent], ROW_BYTES, n_rows).withColumn("prior", prior)
-            strength, n_rows = groups.agg(_prior_strength(), F.count("*")).first()
-            posteriors = groups.select(
+        tally, levels = scratch.add(sites.withColumns(_ancestors(F.col("site"), suffixes))), []
+        for place, (level, parent) in enumerate(pairwise(LEVELS), 1):
+            strength, n_groups = _prior_strength(tally, parent)
+            weighted = tally.withColumn("weight", (strength + 1) / (F.col("n") + strength))
+            levels.append((level, parent, weighted, strength, n_groups))
+            sums = F.expr("sum(weight * n) AS n"), F.expr("sum(weight * n_bad) AS n_bad")
+            tally = scratch.add(weighted.groupBy(*LEVELS[place:]).agg(*sums))
+
+        posteriors, n_parents = tally.selectExpr("web", "n_bad + 1 AS alpha", "n - n_bad + 1 AS beta"), 1
+        for level, parent, weighted, strength, n_groups in reversed(levels):
+            prior = F.expr("(alpha - weight * n_bad) / (alpha + beta - weight * n)")
+            posteriors = look_up(weighted, posteriors, [parent], ROW_BYTES, n_parents).select(
                 level,
-                (strength * F.col("prior") + F.col("n_bad")).alias("alpha"),
-                (strength * (1 - F.col("prior")) + F.col("n") - F.col("n_bad")).alias("beta"),
+                (strength * prior + F.col("n_bad")).alias("alpha"),
+                (strength * (1 - prior) + F.col("n") - F.col("n_bad")).alias("beta"),
             )
+            n_parents = n_groups
         return stage(posteriors)
 
 
-def _prior_strength() -> Column:
-    """By the method of moments: the more the groups scatter beyond binomial noise, the weaker the prior."""
-    n, variance = F.nullif("n", F.lit(0)), F.col("prior") * (1 - F.col("prior"))
-    excess = F.sum((F.col("n_bad") / n - F.col("prior")) ** 2 - variance / n)
-    strength = F.when(excess > 0, F.sum(variance * (1 - 1 / n)) / excess - 1).when(excess <= 0, MAX_STRENGTH)
+def _prior_strength(tally: DataFrame, parent: str) -> tuple[float, int]:
+    """By the method of moments, the more siblings scatter beyond binomial noise, the weaker; and the number of rows."""
+    rate = F.try_divide("n_bad", "n")
+    families = tally.groupBy(parent).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("n").alias("evidence"),
+        F.count(rate).alias("k"),
+        F.var_samp(rate).alias("scatter"),
+        (F.avg(rate) * (1 - F.avg(rate)) + F.try_divide(F.var_samp(rate), F.count(rate))).alias("variance"),
+        F.avg(F.try_divide(F.lit(1), "n")).alias("noise"),
+    )
+    sums = ("(k - 1) * (scatter - variance * noise)", "(k - 1) * variance * (1 - noise)", "evidence", "n_rows")
+    excess, room, evidence, n_rows = families.selectExpr(*(f"sum({each})" for each in sums)).first()
+    strength = MIN_STRENGTH if excess is None else room / excess - 1 if excess > 0 else MAX_STRENGTH
     # A prior cannot be surer than all the evidence that it was estimated from.
-    return F.greatest(F.least(strength, F.sum("n"), F.lit(MAX_STRENGTH)), F.lit(MIN_STRENGTH))
+    return max(min(strength, evidence or 0, MAX_STRENGTH), MIN_STRENGTH), n_rows or 0
 
 
 def _ancestors(site: Column, suffixes: Sequence[str]) -> dict[str, Column]:
