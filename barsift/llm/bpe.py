@@ -35,7 +35,8 @@ def encode_texts(
     With ``decode``, also add what ``decode_ids`` would, without the memory of a second Python worker per task.
 
     Special strings inside a text become their tokens. A null text is empty and has no ids. Repeated rows are each
-    encoded. Columns of the added names are replaced, and an empty table stays empty.
+    encoded. Columns of the added names are replaced, and an empty table stays empty. A very long text is merged a
+    part at a time, cut only where the tokenizer ends a word, so little more than its ids is held.
     """
     spark, definition = documents.sparkSession, _read_supported(tokenizer_file)
     encoder_of_worker = once_per_worker(spark, text_encoder, definition)

@@ -89,7 +89,8 @@ def score_quality(
     """Add ``score``, the probability that the whole text is good, and ``predicted``: 1 from ``threshold`` up.
 
     Only the text counts, so repeated rows score alike. A null text is empty and scores like a very short one.
-    Columns of these two names are replaced, and an empty table stays empty.
+    A very long one is compressed piece by piece, and every piece counts. Columns of these two names are replaced,
+    and an empty table stays empty.
     """
 
     @F.arrow_udf("double")

@@ -38,7 +38,8 @@ def pack_documents(
     other in the order of their partitions. That order is fixed once it is written, whichever tasks run again.
 
     A null text is empty, so its document is ``end_id`` alone. Repeated rows and rows with a null id are packed like
-    any other. Other columns are ignored; an empty table gives no rows.
+    any other. A very long text is tokenized in parts that end where the tokenizer ends a word, and spans as many
+    sequences as it needs. Other columns are ignored; an empty table gives no rows.
     """
     encoder_of_worker = once_per_worker(documents.sparkSession, text_encoder, read_tokenizer_file(tokenizer_file))
     texts = documents.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
@@ -71,7 +72,8 @@ def assemble_sequences(
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``input_ids`` and the ``boundaries`` of its pieces.
 
-    A short sequence is padded to ``sequence_length``, unless its length is a power of two.
+    A short sequence is padded to ``sequence_length``, unless its length is a power of two. Other columns are ignored,
+    and without pieces there are no sequences.
     """
 
     @F.arrow_udf("array<int>")

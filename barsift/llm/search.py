@@ -32,7 +32,8 @@ def build_index(
     ``shard_bytes`` of text, so nothing is shuffled and no posting list grows with the corpus.
 
     A null text is empty: it counts as a document and matches nothing. Repeated rows are separate documents. Rows with
-    a null id are left out. Other columns are ignored; an empty table gives an empty index.
+    a null id are left out. A very long text is indexed in full, in a shard of its own if need be. Other columns are
+    ignored; an empty table gives an empty index.
     """
     texts = _identified_texts(documents, id_col, text_col)
     shards = texts.mapInArrow(partial(_build_shards, shard_bytes=shard_bytes), wand.SHARD)

@@ -41,6 +41,7 @@ def near_duplicate_groups(
 
     Null and wordless texts have fingerprint 0 and link like any other. Repeated rows are all returned. A row with a
     null id links to nothing and has a null ``component_id``. Other columns are ignored; an empty table gives no rows.
+    A very long text is hashed in a batch of its own, and all its shingles count.
     """
     prints = stage(documents.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("bits")))
     with Scratch(documents.sparkSession) as scratch:

@@ -1,6 +1,7 @@
 """Count the tokens of whole texts. Only the counts leave the Python workers, never the tokens."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from barsift.llm.tokenizing import (
     read_tokenizer_file,
     safe_splitter,
     split_at_blanks,
+    split_stretch,
 )
 from barsift.runtime import once_per_worker
 
@@ -33,7 +35,8 @@ def count_tokens(
 
     The file is a ``.model`` of sentencepiece or else a JSON file of tokenizers. Texts are cut into segments of about
     ``segment_bytes`` where that changes no token, and encoded ``batch_bytes`` at a time. So the tokenizer needs the
-    same memory for one huge text as for many small ones, and neither setting changes a count.
+    same memory for one huge text as for many small ones, and neither setting changes a count. Without blanks, a text
+    is cut at line breaks, tabs or punctuation; only what the tokenizer takes for a single word stays in one piece.
 
     A null text is empty and counts 0. Repeated rows are each counted. Columns of the added names are replaced, and
     an empty table stays empty.
@@ -71,10 +74,20 @@ class _PieceCounter:
 
     def __init__(self, model: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = map(self._model.id_to_piece, range(len(self._model)))
+        pieces = list(map(self._model.id_to_piece, range(len(self._model))))
+        self._neighbours = {pair for piece in pieces for pair in pairwise(piece)}
         spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
         self.split = split_at_blanks if self._model.normalize("a b") == "▁a▁b" and not spans_words else leave_whole
 
     def count(self, segments: list[str], continues: np.ndarray) -> list[int]:
         texts = [segment[1:] if goes_on else segment for segment, goes_on in zip(segments, continues)]
-        return list(map(len, self._model.encode(texts, num_threads=1)))
+        return [self._count_in_parts(split_stretch(text, self._ends_piece)) for text in texts]
+
+    def _count_in_parts(self, parts: list[str]) -> int:
+        """A later part is counted behind the character before it, which takes the added blank."""
+        encode = self._model.encode
+        return len(encode(parts[0])) + sum(len(encode(a[-1] + b)) - len(encode(a[-1])) for a, b in pairwise(parts))
+
+    def _ends_piece(self, left: str, right: str) -> bool:
+        around = left[-1] + right[:2]
+        return (left[-1], right[0]) not in self._neighbours and self._model.normalize(around) == f"▁{around}"

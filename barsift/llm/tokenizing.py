@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +13,11 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from barsift.llm.arrays import byte_lengths, bytes_of, flat, lists_of, offsets_of, runs, strings_of
+from barsift.llm.arrays import byte_lengths, bytes_of, flat, lists_of, offsets_of, runs, strings_of, text_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# A stretch without blanks is cut after so many characters, and a tokenizer gets about so many bytes at a time.
+STRETCH_LENGTH, CALL_BYTES = 2**13, 2**18
 
 # White space beyond ASCII, and the sign that stands for a blank in sentence pieces, begin with these bytes in UTF-8.
 _TWO_BYTE_LEAD, _THREE_BYTE_LEADS = 0xC2, (0xE1, 0xE2, 0xE3)
@@ -24,6 +28,8 @@ _BYTE_LEVEL_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # A blank and a few visible characters of the older alphabets, on whose classes all versions of Unicode agree.
 _PLAIN_WORD = r"^ [!-~\x{A1}-\x{52F}]{1,48}$"
 _WORDS_PER_CALL = 4096
+# Where a word may end although no blank follows, and how many characters on either side decide whether it does.
+_WORD_END, _CONTEXT = re.compile(r"(?<=\S)(?=\s)|(?<=[^\W_])(?=[\W_])|(?<=\d)(?=\D)|(?=<)"), 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -75,11 +81,7 @@ def leave_whole(texts: pa.Array, segment_bytes: int = 1) -> tuple[pa.Array, np.n
 def safe_splitter(definition: bytes) -> Callable[..., tuple[pa.Array, np.ndarray]]:
     """``split_at_blanks`` if the tokenizer itself separates words at those places, else ``leave_whole``."""
     tokenizer = load_tokenizer(definition)
-
-    def words(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
+    words = partial(_words, tokenizer)
     added = json.loads(definition)["added_tokens"]
     if tokenizer.pre_tokenizer is None or any(token["rstrip"] or " " in token["content"] for token in added):
         return leave_whole
@@ -87,14 +89,50 @@ def safe_splitter(definition: bytes) -> Callable[..., tuple[pa.Array, np.ndarray
     return split_at_blanks if words(_PROBE) == [word for part in segments for word in words(part)] else leave_whole
 
 
+def split_stretch(text: str, is_safe: Callable[[str, str], bool]) -> list[str]:
+    """Cut a long text before line breaks, tabs or punctuation, wherever ``is_safe`` accepts the two sides of a cut."""
+    parts, start, earliest = [], 0, STRETCH_LENGTH
+    while found := _WORD_END.search(text, earliest):
+        cut = found.start()
+        if is_safe(text[max(start, cut - _CONTEXT) : cut], text[cut : cut + _CONTEXT]):
+            parts.append(text[start:cut])
+            start = cut
+        earliest = max(start + STRETCH_LENGTH, cut + 1 + (cut - start) // STRETCH_LENGTH)
+    return [*parts, text[start:]]
+
+
+def _words(tokenizer: Tokenizer, text: str) -> list[str]:
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _word_end_test(definition: bytes) -> Callable[[str, str], bool]:
+    """A cut is safe if the tokenizer finds the same words with and without it, and no special string lies across."""
+    spec = json.loads(definition)
+    special = tuple(token["content"] for token in spec["added_tokens"])
+    no_vocabulary = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    words = partial(_words, load_tokenizer(json.dumps(spec | no_vocabulary).encode()))
+    heeds_neighbours = any(token["single_word"] or token["normalized"] for token in spec["added_tokens"])
+
+    def is_safe(left: str, right: str) -> bool:
+        across = any(each in left[1 - len(each) :] + right[: len(each) - 1] for each in special)
+        return not across and (right.startswith(special) or words(left + right) == words(left) + words(right))
+
+    return (lambda *_: False) if heeds_neighbours or max(map(len, special), default=0) > _CONTEXT else is_safe
+
+
 class WordwiseEncoder:
-    """Encodes texts word by word, so that ``encode_words`` sees a frequent word only once per process."""
+    """Encodes texts word by word, so that ``encode_words`` sees a frequent word only once per process.
+
+    It sees a bounded amount at a time, unless the tokenizer itself takes a huge stretch for a single word.
+    """
 
     # With keys this short, the memory of words stays under 60 MB.
     MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 300_000, 24
 
     def __init__(self, definition: bytes, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._split, self._encode_words = safe_splitter(definition), encode_words
+        self._ends_word = _word_end_test(definition)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -103,7 +141,7 @@ class WordwiseEncoder:
         words = coded.dictionary.to_numpy(zero_copy_only=False)
         known_ids = pa.array(list(map(self._known.get, words)), pa.large_binary())
         is_new = known_ids.is_null().to_numpy(zero_copy_only=False)
-        ids, id_offsets = flat(self._encode_words(coded.dictionary.filter(is_new).cast(pa.large_string())))
+        ids, id_offsets = self._encode_new(coded.dictionary.filter(is_new).cast(pa.large_string()))
         new_ids = strings_of(ids, ids.itemsize * id_offsets, pa.large_binary())
         if len(self._known) < self.MAX_REMEMBERED:
             short = byte_lengths(coded.dictionary)[is_new] <= self.MAX_REMEMBERED_LENGTH
@@ -111,6 +149,15 @@ class WordwiseEncoder:
         data, ends = bytes_of(pc.replace_with_mask(known_ids, is_new, new_ids).take(coded.indices))
         return lists_of(data.view(ids.dtype), ends[offsets] // ids.itemsize)
 
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.arange(len(words) + 1)
+        if self._split is split_at_blanks and byte_lengths(words).max(initial=0) > STRETCH_LENGTH:
+            parts = pa.array([split_stretch(word, self._ends_word) for word in words.to_pylist()], pa.list_(words.type))
+            words, offsets = parts.flatten(), parts.offsets.to_numpy()
+        encoded = [self._encode_words(some) for some in text_slices([words], CALL_BYTES)]
+        ids, ends = flat(pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks())
+        return ids, ends[offsets]
+
 
 class LibraryEncoder:
     """Encodes separate words as the tokenizers library does.

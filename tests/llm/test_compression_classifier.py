@@ -1,8 +1,10 @@
 """The compression classifier, judged on labels that it has not seen."""
 
 import zlib
+from math import exp
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from barsift.llm import compression_classifier, jobs
@@ -41,6 +43,20 @@ def test_held_out_labels_are_never_learnt(spark, small_tables, tmp_path):
     assert models[0] == models[1]
 
 
+def test_scores_are_those_of_compressing_each_text_by_hand(spark, model):
+    def size(data: bytes, dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(compressor.compress(data[start : start + 512])) for start in range(0, len(data), 512))
+
+    def by_hand(data: bytes) -> float:
+        saved = size(data, model.bad_dictionary) - size(data, model.good_dictionary)
+        return 1 / (1 + exp(-model.intercept - (model.weights[0] * saved + model.weights[1] * 200) / (len(data) + 200)))
+
+    rows = list(enumerate([*ODD_TEXTS, *(prose(n, 300 - n) + junk(n, n) for n in range(0, 300, 25))]))
+    expected = [(key, pytest.approx(by_hand((text or "").encode()))) for key, text in rows]
+    assert rows_of(score_quality(documents(spark, rows), model), "doc_id", "score") == expected
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     rows = [(1, prose(500, 40_000)), (2, prose(500, 2_000) + junk(501, 38_000))]
     assert rows_of(score_quality(documents(spark, rows), model), "doc_id", "predicted") == [(1, 1), (2, 0)]

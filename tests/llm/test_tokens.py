@@ -14,7 +14,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from barsift.llm import bpe, jobs, packing
+from barsift.llm import bpe, jobs, packing, token_counts, tokenizing
 from barsift.llm.packing import assemble_sequences, pack_documents
 from barsift.llm.token_counts import count_tokens
 from barsift.llm.tokenizing import leave_whole, read_tokenizer_file, safe_splitter, split_at_blanks, tokenizer_path
@@ -33,6 +33,13 @@ def odd_rows() -> list[tuple]:
     return [*enumerate([*ODD_TEXTS, *scrambled, prose(1, 40_000)]), (3, "one"), (None, "no id")]
 
 
+def without_blanks() -> list[str]:
+    words, chance = prose(3, 4000).split(), random.Random(8)
+    chinese = "".join(chance.choices("的一是不了人我在有他，。", k=20_000))
+    scraps = "".join(chance.choices([*SCRAPS[3:], "\r\n", "  ", "_", "Σ", "\u1100", "\u1161"], k=30_000))
+    return ["\n".join(words), "\t".join(words), chinese, scraps, "<|endoftext|>" * 2000]
+
+
 def library_ids(path: str, rows: list[tuple]) -> list[tuple]:
     encoded = Tokenizer.from_file(path).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
     return [(key, found.ids) for (key, _), found in zip(rows, encoded)]
@@ -109,6 +116,25 @@ def test_very_long_words_merge_in_many_places_at_once_to_the_same_ids(path):
     assert bpe.Encoder(read_tokenizer_file(path)).encode(pa.array(words)).to_pylist() == expected
 
 
+@pytest.mark.parametrize(("path", "operator"), [(BYTES, packing), (BYTES, bpe), (WORDS, bpe)])
+def test_long_texts_without_blanks_reach_the_tokenizer_in_bounded_parts(path, operator, monkeypatch):
+    monkeypatch.setattr(tokenizing, "STRETCH_LENGTH", 100)
+    monkeypatch.setattr(tokenizing, "CALL_BYTES", 2000)
+    encoder, sizes = operator.text_encoder(read_tokenizer_file(path)), []
+    encode_words = encoder._encode_words
+    encoder._encode_words = lambda words: sizes.append(len("".join(words.to_pylist()).encode())) or encode_words(words)
+    expected = [ids for _, ids in library_ids(path, list(enumerate(without_blanks())))]
+    assert encoder.encode(pa.array(without_blanks())).to_pylist() == expected
+    assert max(sizes) <= 2000
+
+
+def test_sentence_pieces_of_long_texts_without_blanks_are_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(tokenizing, "STRETCH_LENGTH", 100)
+    counter, texts = token_counts._PieceCounter(read_tokenizer_file(PIECES)), without_blanks()
+    assert counter.count(texts, [False] * len(texts)) == list(map(len, counter._model.encode(texts)))
+    assert max(len(part) for text in texts for part in tokenizing.split_stretch(text, counter._ends_piece)) < 200
+
+
 def test_a_merge_that_makes_a_better_pair_is_not_overtaken():
     tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2, "aba": 3}, [("ab", "a"), ("a", "b")]))
     texts = ["ababab", "a?bab"]
