@@ -2,6 +2,7 @@
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder of the input
 tables. Its result is written as Parquet and read again, so a lost executor never sets back more than one stage.
+No stage shortens or skips a very long text: each judges, cuts or packs all of it, as its operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,17 @@ from barsift.llm.compression_classifier import score_quality
 from barsift.llm.quality_rules import apply_quality_rules, fit_profiles
 from barsift.llm.simhash import drop_near_duplicates
 from barsift.llm.substrings import remove_repeated_passages
-from barsift.runtime import new_output_folder
+from barsift.runtime import new_output_folder, staging
 from barsift.sources import files
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike every language of ``docs``. Repeated rows fare alike."""
+    """Drop texts that are null, short, repetitive or unlike every language of ``docs``. Repeated rows fare alike.
+
+    A very long text is measured in full.
+    """
     docs = _documents(docs)
     return apply_quality_rules(docs, fit_profiles(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
@@ -27,26 +31,36 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that compress like bad ones. A null text is empty; without labels, all texts stay.
 
-    The classifier learns from the unfiltered corpus, since ``docs`` has lost most of the bad examples.
+    The classifier learns from the unfiltered corpus, since ``docs`` has lost most of the bad examples. Every piece of
+    a very long text counts.
     """
     model = jobs.train_quality_classifier(spark, sf_dir)
     return score_quality(_documents(docs), model).where("predicted = 1").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the smallest id of each group. Null texts are empty, and rows with a null id all stay."""
+    """Keep one row with the smallest id of each group. Null texts are empty, and rows with a null id all stay.
+
+    Every shingle of a very long text counts in its fingerprint.
+    """
     return drop_near_duplicates(_documents(docs), shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that a smaller id holds, and correct ``n_chars``. Every row stays, and nulls stay null."""
+    """Cut out the passages that a smaller id holds, and correct ``n_chars``. Every row stays, and nulls stay null.
+
+    Every window of a very long text is judged.
+    """
     cleaned = remove_repeated_passages(_documents(docs), window_words=50)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's tokens into pieces of sequences, with their ids. A null or empty text is one end token."""
+    """Cut every row's tokens into pieces of sequences, with their ids. A null or empty text is one end token.
+
+    A very long text spans as many sequences as it needs.
+    """
     return jobs.pack(_documents(docs))
 
 
@@ -63,15 +77,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to ``documents`` and return the last one's result.
 
     Each result is kept under ``out_dir``, by default a new place in the shared folder. Called again with the same
-    ``out_dir``, a run that was stopped goes on after its last finished stage.
+    ``out_dir``, a run that was stopped goes on after its last finished stage. A stage's own tables end with it.
     """
     out_dir = out_dir or new_output_folder(spark)
     docs = jobs.read(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        if finished := files.latest_version(spark, f"{out_dir}/{name}"):
+        folder = f"{out_dir}/{name}"
+        if finished := files.latest_version(spark, folder):
             docs = spark.read.parquet(finished)
         else:
-            docs = files.write_parquet(apply(spark, docs, sf_dir), files.next_version(spark, f"{out_dir}/{name}"))
+            with staging(spark):
+                docs = files.write_parquet(apply(spark, docs, sf_dir), files.next_version(spark, folder))
     return docs
 
 
