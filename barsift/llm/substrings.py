@@ -26,6 +26,12 @@ BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 BATCH_BYTES = 6 * 2**20
 BUCKET_BYTES = 6 * 2**20
 PARTITION_BYTES = 96 * 2**20
+# A batch is dealt to at most so many places, lest its arrays fall apart. More buckets are reached in two steps.
+MAX_FAN_OUT = 4096
+# Ids with a repeat are marked in a bitmap of this size. An id that shares its bit with one only takes a needless join.
+BITMAP_BITS = 2**26
+
+_BLOCKS = "bucket bigint, is_later boolean, hashes array<bigint>, ids array<bigint>, steps array<int>"
 
 
 def remove_repeated_passages(
@@ -38,7 +44,8 @@ def remove_repeated_passages(
 
     Every row is returned, even if nothing is left of it. A null text has no words and stays null. Rows that share an
     id remove nothing from each other, and neither do repeats within a text. A row with a null id neither loses nor
-    removes words. Columns of the added names are replaced, and an empty table stays empty.
+    removes words. A very long text is hashed whole, in a batch of its own, at about 100 bytes of memory per word.
+    Columns of the added names are replaced, and an empty table stays empty.
     """
     ids = F.col(id_col).cast("bigint")
     texts = documents.select(ids.alias("id"), text_of(text_col).alias("text")).where("id IS NOT NULL")
@@ -53,20 +60,36 @@ def remove_repeated_passages(
                 left = pc.if_else(missing[part], None, left.cast(texts.type))
                 yield pa.StructArray.from_arrays([left, *figures], [text_col, "n_words", "n_removed", "removed_spans"])
 
-    marked = nest(documents, id=ids).join(repeats.hint("merge"), "id", "left")
+    marked = _with_hashes(nest(documents, id=ids), repeats)
     original = F.col("row")[text_col]
     return unnest(marked, cut(text_of(original), F.coalesce("hashes", F.array()), original.isNull()))
 
 
+def _with_hashes(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Left-join the repeats, shuffling only the rows that may have one."""
+    slot = f"pmod(xxhash64(id), {BITMAP_BITS})"
+    word, bit = F.expr(f"{slot} DIV 64 AS word"), F.expr(f"shiftleft(1L, int({slot} % 64))")
+    bitmap = F.broadcast(repeats.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    worded, is_marked = rows.select("*", word), F.col("bits").bitwiseAND(bit) != 0
+    marked, others = (
+        worded.join(bitmap.toDF("marks", "bits"), (F.col("word") == F.col("marks")) & is_marked, how)
+        for how in ("left_semi", "left_anti")
+    )
+    return marked.join(repeats.hint("merge"), "id", "left").unionByName(others, allowMissingColumns=True)
+
+
 def _later_windows(texts: DataFrame, width: int) -> DataFrame:
     """Per ``id``, the distinct ``hashes`` of its windows that a smaller id has too."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_partitions = max(shuffle_partitions(texts.sparkSession), -(-n_bytes // PARTITION_BYTES))
     n_buckets = n_partitions * -(-n_bytes // (n_partitions * BUCKET_BYTES))
-    blocks = texts.mapInArrow(
-        partial(_deal_windows, width=width, n_buckets=n_buckets),
-        "bucket bigint, is_later boolean, hashes array<bigint>, ids array<bigint>",
-    )
+    span = -(-n_buckets // MAX_FAN_OUT)
+    blocks = texts.mapInArrow(partial(_deal_windows, width=width, n_buckets=n_buckets, span=span), _BLOCKS)
+    if span > 1:
+        # Each group holds about as many windows as one bucket, of ``span`` neighbouring buckets.
+        salted = blocks.withColumn("salt", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(span)))
+        group = ["bucket", "is_later", "salt"]
+        blocks = salted.repartition(n_partitions, *group).groupBy(*group).applyInArrow(_deal_again, _BLOCKS)
     dealt = blocks.withColumn("partition", (F.col("bucket") % n_partitions).cast("int"))
     buckets = dealt.repartitionById(n_partitions, "partition").groupBy("partition", "bucket")
     later = buckets.applyInArrow(_judge_bucket, "id bigint, hash bigint")
@@ -104,7 +127,7 @@ def _count(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return first, later
 
 
-def _deal_windows(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_windows(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int, span: int) -> Iterator[pa.RecordBatch]:
     """A batch sends each hash to its bucket once, however common the passage is.
 
     Its other occurrences are known to be later already. They only pass through, dealt by id.
@@ -113,18 +136,30 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int)
         for part in arrays.slices_by_size(arrays.byte_lengths(batch["text"]), BATCH_BYTES):
             owners, _, (hashes, dealers) = _window_hashes(split_words(batch["text"][part]), width)
             ids = batch["id"][part].to_numpy()[owners]
-            first, later = _count(hashes, ids)
-            yield _blocks(dealers[first].view(np.uint64), n_buckets, False, hashes[first], ids[first])
-            yield _blocks(ids[later].view(np.uint64) * BASES[0], n_buckets, True, hashes[later], ids[later])
+            for is_later, some in enumerate(_count(hashes, ids)):
+                draws = ids[some].view(np.uint64) * BASES[0] if is_later else dealers[some].view(np.uint64)
+                yield _blocks(((draws >> 24) % n_buckets).view(np.int64), span, bool(is_later), hashes[some], ids[some])
 
 
-def _blocks(dealers: np.ndarray, n_buckets: int, is_later: bool, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Windows stay in the order of their texts, so that the ids compress well."""
-    keyed = np.sort((dealers >> 24) % n_buckets << 32 | np.arange(len(dealers), dtype=np.uint64)).view(np.int64)
-    buckets, order = keyed >> 32, keyed & 0xFFFFFFFF
-    starts, counts = runs(buckets)
-    columns = {"bucket": buckets[starts], "is_later": np.full(len(starts), is_later)}
+def _deal_again(blocks: pa.Table) -> pa.Table:
+    hashes, ids, steps = (arrays.flat(blocks[name].combine_chunks())[0] for name in ("hashes", "ids", "steps"))
+    buckets = blocks["bucket"][0].as_py() + steps.astype(np.int64)
+    return pa.table(_blocks(buckets, 1, blocks["is_later"][0].as_py(), hashes, ids))
+
+
+def _blocks(buckets: np.ndarray, span: int, is_later: bool, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One row per ``span`` buckets, with the ``steps`` from the first of them to each window's own if there are more.
+
+    Windows stay in the order of their texts, so that the ids compress well.
+    """
+    keyed = np.sort((buckets if span == 1 else buckets // span) << 32 | np.arange(len(buckets)))
+    spans, order = keyed >> 32, keyed & 0xFFFFFFFF
+    starts, counts = runs(spans)
+    columns = {"bucket": spans[starts] * span, "is_later": np.full(len(starts), is_later)}
     columns["hashes"], columns["ids"] = (lists_of(values[order], offsets_of(counts)) for values in (hashes, ids))
+    columns["steps"] = pa.nulls(len(starts), pa.list_(pa.int32()))
+    if span > 1:
+        columns["steps"] = lists_of(np.int32(buckets[order] % span), offsets_of(counts))
     return pa.record_batch(columns)
 
 

@@ -4,9 +4,20 @@ import random
 
 import pytest
 
-from barsift.llm import expected_sql, jobs
+from barsift.llm import expected_sql, jobs, substrings
 from barsift.llm.substrings import remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, by_sql, documents, in_order, prose, rows_of, with_clashes, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_sql,
+    documents,
+    in_order,
+    prose,
+    rows_of,
+    sample_texts,
+    sha256,
+    with_clashes,
+    words_of,
+)
 from tests.support import assert_same
 
 
@@ -34,6 +45,13 @@ def test_the_job_removes_what_sql_does(spark, tables):
     assert_same(jobs.substring_dedup(spark, tables.folder), expected)
 
 
+def test_dealing_in_two_steps_past_a_crowded_bitmap_gives_the_digests_of_a_plain_loop(spark, tables, monkeypatch):
+    for name, value in {"BUCKET_BYTES": 50_000, "MAX_FAN_OUT": 7, "BITMAP_BITS": 256}.items():
+        monkeypatch.setattr(substrings, name, value)
+    expected = [(*counts, sha256(" ".join(kept))) for *counts, kept in plain_removal(sample_texts(tables.folder), 50)]
+    assert rows_of(jobs.substring_dedup(spark, tables.folder)) == expected
+
+
 def test_windows_merge_into_maximal_intervals_and_the_rest_keeps_its_spacing(spark):
     rows = [(1, "a b c d . e f g"), (2, " x\ta b\nc d e f g  y\n\nz a b c\n"), (3, "d e f"), (4, None)]
     cleaned = remove_repeated_passages(documents(spark, rows), window_words=3)
