@@ -39,9 +39,9 @@ _NAME_BYTES = 64
 class PrefixTrie:
     """A node is named by its ``depth`` and its smallest member ``conv_id``, whose first turns spell its path.
 
-    ``nodes`` has its ``parent_conv_id``, the ``n_tokens`` of its last turn, its ``n_convs`` members of which ``n_ended``
-    have no further turn, and its ``n_children``. ``n_leaves`` and ``saved_tokens`` cover its subtree, itself included;
-    a node saves its tokens for all members but one.
+    ``nodes`` has its ``parent_conv_id``, the ``n_tokens`` of its last turn, its ``n_convs`` members of which
+    ``n_ended`` have no further turn, and its ``n_children``. ``n_leaves`` and ``saved_tokens`` cover its subtree,
+    itself included; a node saves its tokens for all members but one.
 
     ``endings`` lists the ids of the ``members`` that end at a node. Many of them take several rows, each an ascending
     stretch that overlaps no other.

@@ -14,6 +14,7 @@ from barsift.llm.frames import WORD
 from barsift.sources.tables import local_table, table_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 # Made up to be awkward: empty, only white space, white space beyond ASCII, marks, wide characters and special strings.
 ODD_TEXTS = [
@@ -93,7 +94,7 @@ def sample_texts(folder: str) -> list[tuple[int, str]]:
 def turns(spark: SparkSession, rows: Iterable[tuple], n_partitions: int = 3) -> DataFrame:
     """A table from tuples of conversation, turn number, role and text."""
     records = [dict(zip(("conv_id", "turn", "role", "text"), row)) for row in rows]
-    return local_table(spark, records, "conv_id bigint, turn bigint, role string, text string").repartition(n_partitions)
+    return local_table(spark, records, TURNS).repartition(n_partitions)
 
 
 def sha256(text: str) -> str:

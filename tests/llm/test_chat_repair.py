@@ -83,7 +83,7 @@ def test_a_worked_repair(spark):
 def test_every_short_conversation_gets_the_cheapest_and_first_script(spark):
     kinds = list(product(("system", "user", "assistant", "tool"), ("{}.", "{}"))) + [("user", "")]
     shapes = [shape for n in range(1, 5) for shape in product(kinds, repeat=n)]
-    rows = [(key, no, role, text.format(no)) for key, shape in enumerate(shapes) for no, (role, text) in enumerate(shape)]
+    rows = [(key, no, role, text.format(no)) for key, own in enumerate(shapes) for no, (role, text) in enumerate(own)]
     assert rows_of(jobs.audit_repairs(turns(spark, rows))) == by_search(rows)
 
 

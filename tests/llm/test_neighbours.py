@@ -34,7 +34,8 @@ def recall(found: list[tuple], truth: list[tuple], vectors: np.ndarray) -> float
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
     for query, _, row, score in found:
-        assert row != query and score == pytest.approx(np.linalg.norm(vectors[query].astype(float) - vectors[row]), 1e-14)
+        assert row != query
+        assert score == pytest.approx(np.linalg.norm(vectors[query].astype(float) - vectors[row]), 1e-14)
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
 
 

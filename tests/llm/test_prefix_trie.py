@@ -55,7 +55,7 @@ def test_any_slicing_gives_the_nodes_of_all_prefixes(spark, setting, monkeypatch
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", slice_rows)
     monkeypatch.setattr(prefix_trie, "SLICE_BYTES", 150 * slice_rows)
     chance, sayings = random.Random(1), [("user", "a"), ("user", "😀b"), ("assistant", "a"), ("usera", "")]
-    conversations = {conv_id: chance.choices(sayings, [6, 2, 1, 1], k=chance.randrange(9)) for conv_id in range(-9, 300)}
+    conversations = {key: chance.choices(sayings, [6, 2, 1, 1], k=chance.randrange(9)) for key in range(-9, 300)}
     conversations |= {conv_id: sayings[:3] for conv_id in range(900, 1050)}
     assert audited(spark, conversations) == every_prefix(conversations)
 

@@ -34,7 +34,8 @@ def plain_distance(counts: list[int], shares: list[float]) -> float:
 
 def plain_verdict(text: str, profiles: list) -> bool:
     def bin_of(character: str) -> int:
-        kinds = (r"[\p{Lu}\p{Lt}]", r"[\p{Lo}\p{Lm}\p{M}]", r"\p{N}", r"(?![#*%&@_/\\])\p{P}", "(?!)", r"\p{Ll}", "[ \t-\r]")
+        kinds = (r"[\p{Lu}\p{Lt}]", r"[\p{Lo}\p{Lm}\p{M}]", r"\p{N}", r"(?![#*%&@_/\\])\p{P}")
+        kinds += ("(?!)", r"\p{Ll}", "[ \t-\r]")
         return next((place for place, kind in enumerate(kinds) if regex.match(kind, character)), 4)
 
     def too_far(distance: float, limit: float, length: int, min_length: int, n_bins: int) -> bool:
