@@ -8,6 +8,7 @@ rows, and ``y_train`` and ``y_valid`` sum their labels or returns.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,16 @@ from pyspark.sql.types import StructType
 from barsift.functions.numbers import logistic
 from barsift.functions.patterns import place_sql
 from barsift.models.shapley import with_importances
-from barsift.models.trees import FOREST_TREES, Booster, boost, cell_indices, flag_bins, forest_up_shares, log_odds
+from barsift.models.trees import (
+    FOREST_TREES,
+    Booster,
+    boost,
+    boost_returns,
+    cell_indices,
+    flag_bins,
+    forest_up_shares,
+    log_odds,
+)
 from barsift.operators.cells import cell_totals, per_target, tabulate
 from barsift.operators.ordering import Blocks
 from barsift.operators.splits import (
@@ -109,7 +119,7 @@ def walk_forward(chunks: DataFrame, rules: DataFrame, family: str) -> DataFrame:
 
 def score_cells(cells: DataFrame, keys: Sequence[str], task: str, family: str) -> DataFrame:
     """Learn from the training totals: add each cell's ``score`` and its model's ``intercept``, for unseen cells."""
-    if family not in FAMILIES or (family != LOOKUP and task != CLASSIFICATION):
+    if family not in FAMILIES or (family == FOREST and task != CLASSIFICATION):
         raise ValueError(f"There is no {family} learner for the {task} of flag rules.")
     estimate = _ESTIMATES[task]
     of_model = f"OVER (PARTITION BY {', '.join(keys)})"
@@ -122,10 +132,11 @@ def score_cells(cells: DataFrame, keys: Sequence[str], task: str, family: str) -
     batches = with_intercept.selectExpr("*", "bit_count(mask) AS width", f"pmod(hash(mask), {_TREE_BATCHES}) AS batch")
     batch_keys = [*(key for key in keys if key not in ("mask", "target")), "width", "batch"]
     schema = StructType(batches.schema.toNullable().fields).add("score", "double")
+    fit = partial(_tree_scores, task=task, family=family)
     return (
         spread(batches, *batch_keys)
         .groupBy(*batch_keys)
-        .applyInArrow(lambda batch: batch.append_column("score", pa.array(_tree_scores(batch, family))), schema)
+        .applyInArrow(lambda batch: batch.append_column("score", pa.array(fit(batch))), schema)
         .drop("width", "batch")
     )
 
@@ -199,16 +210,18 @@ def calls_per_cell(models: DataFrame) -> DataFrame:
     )
 
 
-def _tree_scores(cells: pa.Table, family: str) -> np.ndarray:
+def _tree_scores(cells: pa.Table, task: str, family: str) -> np.ndarray:
     """The scores of the cells of several models of equal width."""
     masks = cells["mask"].to_numpy()
     model_keys = masks * len(TARGETS) + [TARGETS.index(target) for target in cells["target"].to_pylist()]
     seeds, model = np.unique(model_keys, return_inverse=True)
     indices, place = np.unique(cell_indices(cells["cell"].to_numpy(), masks), return_inverse=True)
     bins = flag_bins(indices, mask=2 ** cells["width"][0].as_py() - 1)
-    ups, downs = np.zeros((2, len(seeds), len(indices)), dtype=np.int64)
-    ups[model, place] = cells["y_train"].to_numpy()
-    downs[model, place] = cells["n_train"].to_numpy() - ups[model, place]
+    counts, sums = np.zeros((2, len(seeds), len(indices)))
+    counts[model, place], sums[model, place] = cells["n_train"].to_numpy(), cells["y_train"].to_numpy()
+    if task == REGRESSION:
+        return boost_returns(bins, counts, sums)[model, place]
+    ups, downs = np.int64([sums, counts - sums])
     if family == BOOSTED:
         scores = boost(bins, ups, downs, [Booster()] * len(seeds), np.random.default_rng(SEED)).scores
     else:

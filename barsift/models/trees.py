@@ -89,6 +89,20 @@ def boost(
     return Boosted(intercept, rounds, scores)
 
 
+def boost_returns(bins: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: Booster = Booster()) -> np.ndarray:
+    """Each cell's return under boosted trees for squared error, from the cells' numbers of rows and sums of returns."""
+    means = sums / np.maximum(counts, 1)
+    # Measured in the largest cell mean, returns of any scale meet the least gain of a split alike.
+    units = np.abs(means).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
+    sums, depth = sums / units, np.full((len(counts), 1), settings.max_depth)
+    scores = np.repeat((sums.sum(axis=1) / np.maximum(counts.sum(axis=1), 1))[:, None], len(bins), axis=1)
+    for _ in range(settings.n_estimators):
+        residuals = sums - counts * scores
+        trees, leaf_of_cell = _grow(bins, residuals, counts, depth, _LEAF_PENALTY, lambda gain: gain > _MIN_GAIN)
+        scores += settings.learning_rate * np.take_along_axis(trees.leaf, leaf_of_cell, axis=1)
+    return scores * units
+
+
 def forest_up_shares(bins: np.ndarray, ups: np.ndarray, downs: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Each cell's chance of an up move under one random forest of fully grown trees (Breiman, 2001).
 
