@@ -13,7 +13,7 @@ from barsift.operators import results
 from barsift.operators.breeding import Admission
 from barsift.operators.importances import POOL_IMPORTANCE
 from barsift.operators.results import PARENT_ACCURACY, Margins, Promise, Strength
-from barsift.plans import breeding, continuous_models, journals, logs, training, validation
+from barsift.plans import breeding, continuous_models, journals, logs, numeric_rules, training, validation
 from barsift.sources.tables import local_table
 from barsift.storage.stored_table import StoredTable
 from barsift.storage.workspace import Run, Workspace
@@ -94,11 +94,12 @@ def discovery_run(
         return discover(run, thresholds)
 
 
-def discover(run: Run, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def discover(run: Run, thresholds: Thresholds = Thresholds(), breed_numeric: bool = False) -> DataFrame:
     """Go through the phases in order, and export and return their outcomes."""
     outcomes = []
     for phase_no, phase in enumerate(PHASES, start=1):
-        row_count = _row_count(run, phase, thresholds.of_phase(phase))
+        parents = {"numeric": True} if breed_numeric and phase == "evolve_rules" else {}
+        row_count = _row_count(run, phase, thresholds.of_phase(phase) | parents)
         status = "failed" if row_count is None else "ok"
         outcomes.append({"phase_no": phase_no, "phase": phase, "status": status, "row_count": row_count})
     ledger = local_table(run.spark, outcomes, "phase_no int, phase string, status string, row_count bigint")
@@ -122,10 +123,13 @@ def self_improving_cycles(
     n_cycles: int = 2,
     sizes: Sizes = DEFAULT_SIZES,
     thresholds: Thresholds = Thresholds(),
+    refine_numeric: bool = False,
 ) -> DataFrame:
     """Repeat the discovery run, each cycle training the rules that the one before generated and evolved.
 
-    A cycle begins with the rules that use numeric features, so that its phases rank and score those as well.
+    A cycle begins with the rules that use numeric features, so that its phases rank and score those as well. With
+    ``refine_numeric`` it also tunes and validates them, and breeds from the best rules of either kind.
+
     Returns one row per cycle: how many rules and models it trained, how many of the rules were new, how good the
     models were, and how many phases failed. The bars do not change, so their training rows are derived only once.
     """
@@ -135,12 +139,15 @@ def self_improving_cycles(
         def train_numeric_rules() -> str:
             with workspace.run("numeric_cycle", within=series) as run:
                 continuous_models.research_numeric_rules(run, sizes, thresholds.weak_quality)
+                if refine_numeric:
+                    numeric_rules.tune_numeric_keys(run, thresholds.promise, thresholds.margins)
+                    numeric_rules.validate_numeric_keys(run, sizes=sizes)
                 return run.path("rule_models")
 
         def run_cycle(number: int) -> dict:
             numeric = series.once(f"numeric_rules_{number}", train_numeric_rules)
             with workspace.run("discovery_cycle", within=series) as run:
-                n_failed = discover(run, thresholds).where("status = 'failed'").count()
+                n_failed = discover(run, thresholds, refine_numeric).where("status = 'failed'").count()
                 return {"cycle_no": number, "models": [numeric, run.path("rule_models")], "n_failed": n_failed}
 
         cycles = [series.once(f"cycle_{number}", partial(run_cycle, number)) for number in range(1, n_cycles + 1)]
