@@ -82,7 +82,7 @@ def flags_in_combo(combo: str) -> Column:
 def names_in_combo(combo: str, names: Sequence[str]) -> Column:
     """The list of ``names`` that spells a combo, or null.
 
-    A feature's name may begin with another's, but what then remains of it begins no name. So the longest match is right.
+    A feature's name may begin with another's, but the rest of it begins no name. So the longest match is right.
     """
     longest_first = "|".join(sorted(names, key=len, reverse=True))
     found = F.regexp_extract_all(combo, F.lit(longest_first), 0)

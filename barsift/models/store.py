@@ -5,6 +5,7 @@ A bar's score is the model's intercept plus the weight of every term whose ``all
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +77,16 @@ def cell_scores(savings: DataFrame) -> DataFrame:
 def with_own_scores(rows: DataFrame, models: DataFrame, mask: int, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``score`` of one model on any number of flags, or of one per group ``by``; null without a sound one.
 
-    Only the cells that occur in the stored ``rows`` are scored.
+    The cells of up to five flags are listed. Of a wider model, only those that occur in the stored ``rows`` are scored.
     """
     in_cells = rows.withColumns({"mask": F.lit(mask), "cell": F.expr(f"pattern & {mask}")})
     sound = models.where(is_sound()).withColumns({"mask": mask_of("features"), "terms": F.expr(_PACKED_TERMS)})
-    cells = in_cells.select(*by, "mask", "cell").distinct().join(sound, [*by, "mask"])
+    if mask.bit_count() <= MAX_RULE_FLAGS:
+        choices = ((0, 1 << place) for place in range(mask.bit_length()) if mask >> place & 1)
+        listed = F.lit(list(map(sum, product(*choices))))
+        cells = sound.where(F.col("mask") == mask).withColumn("cell", F.explode(listed))
+    else:
+        cells = in_cells.select(*by, "mask", "cell").distinct().join(sound, [*by, "mask"])
     scores = cells.selectExpr(*by, "cell", f"{_SCORE} AS score")
     return look_up(in_cells, scores, [*by, "cell"], row_bytes=64).select(*rows.columns, "score")
 

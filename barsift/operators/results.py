@@ -127,7 +127,8 @@ def baselines(meta: DataFrame, *also: Column) -> DataFrame:
 def untuned_keys(meta: DataFrame, promise: Promise = Promise()) -> DataFrame:
     """The promising keys that have not been tuned yet, with the baseline that each must beat."""
     promising = (F.col("accuracy") >= promise.min_accuracy) & (F.col("shap_quality") >= promise.min_quality)
-    keys = baselines(meta, F.count("*").alias("attempts"), F.max(F.when(promising, F.col("accuracy"))).alias("best_acc"))
+    best = F.max(F.when(promising, F.col("accuracy"))).alias("best_acc")
+    keys = baselines(meta, F.count("*").alias("attempts"), best)
     return keys.where(f"attempts < {promise.max_attempts} AND best_acc IS NOT NULL").drop("attempts")
 
 

@@ -25,21 +25,23 @@ SPLIT_BYTES = 32 * 2**20
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Boosting makes hundreds of short passes through Python workers, each of which would wait on local TCP.
-    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     # Jobs share most of their generated code. Keeping it saves compiling and warming it up again for every step.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a longer method, so Spark had better run such a stage operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# Boosting makes hundreds of short passes through Python workers, and each would wait on TCP. A cluster's temporary
+# folders may have too long a path for a socket, so only local sessions use those unasked.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 _STAGING: ContextVar["Scratch | None"] = ContextVar("staging", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without ``master`` it runs where ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("barsift").config(map=SESSION_DEFAULTS | (settings or {}))
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("barsift").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -76,7 +76,7 @@ class Workspace:
         return "/".join([self.out_dir, *parts])
 
     def bars(self) -> DataFrame:
-        """All received bars: those prepared from files or else the given ones, and under higher ids later deliveries."""
+        """All received bars: those prepared from files or else the given ones, and under higher ids deliveries."""
         prepared, delivered = self.table("prepared_bars"), self.table("merged_deliveries")
         if prepared.is_written():
             given = prepared.read().select("bar_id", *BAR_KEY, *BAR_VALUES)

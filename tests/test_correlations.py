@@ -19,7 +19,8 @@ def assert_close(found: pd.DataFrame, values: pd.DataFrame) -> None:
 
 
 def test_all_inputs_and_targets_are_paired(spark, tables):
-    assert_close(frame(feature_correlations(spark, tables.folder)), tables.frame("training_table")[[*MODEL_INPUTS, *TARGETS]])
+    values = tables.frame("training_table")[[*MODEL_INPUTS, *TARGETS]]
+    assert_close(frame(feature_correlations(spark, tables.folder)), values)
 
 
 def test_ties_outliers_and_values_that_the_sample_misses(spark):
@@ -31,5 +32,6 @@ def test_ties_outliers_and_values_that_the_sample_misses(spark):
         "rarer": "id = 77",
         "constant": "1 + id % 2 * 1e-12",
     }
-    table = spark.range(200_000).selectExpr("'A' AS symbol", "id AS bar_time", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    values = (f"{sql} AS {name}" for name, sql in columns.items())
+    table = spark.range(200_000).selectExpr("'A' AS symbol", "id AS bar_time", *values)
     assert_close(frame(rank_correlations(table, list(columns))), frame(table.select(*columns)))

@@ -35,11 +35,11 @@ def rows(spark):
     return stage(table.selectExpr("*", "(2 * a * b + c / 2 + noise / 2) / 100 AS return_5m", *held))
 
 
-def plain_booster(train: pd.DataFrame, scored: pd.DataFrame, edges: dict, settings: Booster, start: float) -> np.ndarray:
+def plain_booster(train: pd.DataFrame, scored: pd.DataFrame, edges: dict, settings: Booster) -> np.ndarray:
     """The log-odds of the ``scored`` rows, from trying every cut at every node."""
     rows, labels = pd.concat([train, scored]), (train.return_5m > 0).to_numpy()
     sides = np.array([rows[name] <= cut for name, cuts in edges.items() for cut in cuts])
-    scores = np.full(len(rows), start)
+    scores = np.full(len(rows), np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5)))
     for _ in range(settings.n_estimators):
         chance = 1 / (1 + np.exp(-scores[: len(train)]))
         gradients = np.zeros((len(rows), 2))
@@ -57,10 +57,6 @@ def plain_booster(train: pd.DataFrame, scored: pd.DataFrame, edges: dict, settin
     return scores[len(train) :]
 
 
-def starting_score(train: pd.DataFrame) -> float:
-    return np.log(((train.return_5m > 0).sum() + 0.5) / ((train.return_5m <= 0).sum() + 0.5))
-
-
 def saved(fitted) -> list[dict]:
     return fitted.model.as_saved().to_pylist()
 
@@ -81,7 +77,7 @@ def test_a_full_size_booster_in_passes_is_the_plain_one_although_the_cache_is_lo
     assert len(passes) > 590 and min(passes) > 1
 
     train, valid = table[~table.held_out], table[table.held_out]
-    scores = plain_booster(train, valid, dict(zip(WIDE.inputs, coding.edges)), Booster(), starting_score(train))
+    scores = plain_booster(train, valid, dict(zip(WIDE.inputs, coding.edges)), Booster())
     np.testing.assert_allclose(model.outputs(valid[list(WIDE.inputs)].to_numpy()), 1 / (1 + np.exp(-scores)))
     assert test == (len(valid), (valid.return_5m > 0).sum(), ((scores > 0) == (valid.return_5m > 0)).sum())
 
@@ -133,8 +129,8 @@ def test_fold_scores_of_shared_passes_equal_those_of_a_plain_loop(rows):
         assert len({tuple(trial.fold_scores) for trial in trials[spec]}) == 4
         for trial in trials[spec][:2]:
             for fold, score in enumerate(trial.fold_scores):
-                train, test, edges = table[table.fold != fold], table[table.fold == fold], zip(spec.inputs, coding.edges)
-                scores = plain_booster(train, test, dict(edges), trial.settings, starting_score(train))
+                train, test = table[table.fold != fold], table[table.fold == fold]
+                scores = plain_booster(train, test, dict(zip(spec.inputs, coding.edges)), trial.settings)
                 assert score == ((scores > 0) == (test.return_5m > 0)).mean()
         (alone,) = fit_boosters(folded, [Lesson(spec, "fold != 1", "fold = 1", settings=shares[0])])
         assert alone.test.accuracy == trials[spec][2].fold_scores[1]
