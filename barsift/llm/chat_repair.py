@@ -36,6 +36,7 @@ _TURN_SYMBOLS = list(product((*FAULTS, None), INITIALS))
 # The symbol after a conversation's last turn. It leads back to the start.
 _END = len(_TURN_SYMBOLS)
 _SYMBOLS_AT_ONCE = 2**17
+_MARK = "struct<turn: bigint, initial: string>"
 _STEPS = "array<struct<cost: bigint, audit: string, inserted: array<string>, new_role: string, stays: boolean>>"
 
 
@@ -91,7 +92,7 @@ def repair_conversations(
     )
     steps, terminals = _terminals(costs)
     long = checkpoint(rows.groupBy("key").agg((F.count("*") > part_turns).alias("is_long")).where("is_long"))
-    whole = {"entry": F.lit(_START), "exit": F.lit(_START), "before": F.expr("get(rows, -1).mark")}
+    whole = {"entry": F.lit(_START), "exit": F.lit(_START), "before": F.lit(None).cast(_MARK)}
     if n_long := long.count():
         rows = look_up(rows, long, ["key"], 64, n_long)
         long_parts = _with_borders(stage(_parts(rows.where("is_long"), part_turns)), terminals)
