@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        # Boosting makes hundreds of short passes through Python workers, and each would wait on TCP.
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Bar times are wall-clock times, so a zone with daylight saving must make no difference.
         "spark.sql.session.timeZone": "America/Los_Angeles",
