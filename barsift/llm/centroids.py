@@ -79,8 +79,9 @@ class CentroidGraph:
         return cls(centroids, targets.astype(np.int32), offsets_of(np.bincount(sources)))
 
     def probe(self, query: np.ndarray, ratio: float, at_least: int) -> np.ndarray:
-        """The centroids found within ``ratio`` times the distance of the nearest, and ``at_least`` the nearest so many.
+        """The ``at_least`` nearest centroids found, and all within ``ratio`` times the distance of the last of those.
 
+        The very nearest would be a poor yardstick, since a query may happen to lie right beside it.
         The search is best-first from a few evenly spaced entries, and measures only the centroids that it reaches.
         """
         seen, distances, is_done = np.empty(0, np.int32), np.empty(0), np.empty(0, bool)
@@ -90,7 +91,7 @@ class CentroidGraph:
             distances = np.append(distances, np.linalg.norm(self.centroids[fresh] - query, axis=1))
             order = np.argsort(distances, kind="stable")
             seen, distances, is_done = seen[order], distances[order], is_done[order]
-            n_near = max(at_least, np.searchsorted(distances / ratio, distances[0], "right"))
+            n_near = np.searchsorted(distances / ratio, distances[:at_least][-1], "right")
             # Steps grow with the search, so that a wide one takes few of them.
             step = np.flatnonzero(~is_done[: max(BEAM, n_near)])[: BEAM // 4 + is_done.sum()]
             if not len(step):

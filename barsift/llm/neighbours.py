@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by Euclidean distance, from balanced posting lists (SPANN; Chen et al., 2021).
 
 Every vector is posted to the list of its nearest centroid, and to a few more if it lies near their boundary. A query
-finds its centroids in a graph, and reads the lists whose centroids are within a ratio of the nearest one's distance.
+finds its centroids in a graph, and reads the lists whose centroids are within a ratio of the nearest few's distance.
 That ratio is not guessed: it is the smallest that reaches the wanted recall against a brute-force search of all rows.
 """
 
@@ -200,9 +200,9 @@ def _calibrate(
         return 1.0, 1.0
     pairs, lists = _memberships(truth.to_batches()[0])
     asking, firsts = truth["query_id"].to_numpy()[pairs], runs(pairs)[0]
-    nearest = np.linalg.norm(queries - graph.centroids[closest(queries, graph.centroids, 1)[0].ravel()], axis=1)
+    yardsticks = np.linalg.norm(queries - graph.centroids[closest(queries, graph.centroids, k + 1)[0][:, -1]], axis=1)
     to_lists = np.linalg.norm(queries[asking] - graph.centroids[lists], axis=1)
-    needed = np.minimum.reduceat(to_lists / np.maximum(nearest[asking], 1e-100), firsts)
+    needed = np.minimum.reduceat(to_lists / np.maximum(yardsticks[asking], 1e-100), firsts)
     ratio = max(1.0, np.quantile(needed, settings.recall, method="higher")) + 1e-9
     # The graph may miss a centroid within the ratio, so what counts is what a real search reads.
     for ratio in [*(ratio * (1 + 0.002 * (2**step - 1)) for step in range(12)), np.inf]:
