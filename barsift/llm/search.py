@@ -54,7 +54,8 @@ def search(
 
     A query is the set of all terms of its text. Each adds its BM25 weight, rounded to ``2 ** -30``, and ties go to
     the smaller ``doc_id``. Documents that share no term are no match, so a null or empty query has no rows. Of queries
-    that share an integer id the greatest text counts, and those with a null id are left out.
+    that share an integer id the greatest text counts, and those with a null id are left out. A very long query keeps
+    all its terms. Other columns are ignored, and an empty index or table of queries gives no rows.
     """
     lengths = index.select(F.size("ids").alias("n"), F.expr("aggregate(lengths, 0L, (a, b) -> a + b)").alias("total"))
     n_shards, n_docs, n_terms = lengths.agg(F.count("*"), F.sum("n"), F.sum("total")).first()
@@ -126,13 +127,5 @@ def _search_shards(batches: Iterator[pa.RecordBatch], k: int, bm25: wand.Bm25) -
     for batch in batches:
         for shard, block in zip(batch["shard"], batch["block"]):
             searcher = wand.ShardSearcher(shard, block["terms"].values, block["corpus_counts"].values.to_numpy(), bm25)
-            asked = zip(_terms_per_query(block), block["floors"].values.to_numpy())
-            ids, scores = zip(*(searcher.top(terms, k, floor) for terms, floor in asked))
-            query_ids = np.repeat(block["ids"].values.to_numpy(), [len(found) for found in ids])
-            yield pa.record_batch({"query_id": query_ids, "doc_id": np.concat(ids), "score": np.concat(scores)})
-
-
-def _terms_per_query(block: pa.StructScalar) -> list[np.ndarray]:
-    queries = np.frombuffer(block["posting_docs"].as_buffer(), wand.DOC_TYPE)
-    terms = arrays.owners_of(block["doc_counts"].values.to_numpy())[np.argsort(queries, kind="stable")]
-    return np.split(terms, np.bincount(queries, minlength=len(block["ids"])).cumsum()[:-1])
+            queries, ids, scores = searcher.top(wand.terms_per_document(block), k, block["floors"].values.to_numpy())
+            yield pa.record_batch({"query_id": block["ids"].values.take(queries), "doc_id": ids, "score": scores})

@@ -1,12 +1,17 @@
 """One shard of an inverted index, and block-max WAND on it (Broder et al., 2003; Ding and Suel, 2011).
 
-WAND orders a query's posting lists and adds up their upper bounds until they reach the score to beat. The list at
-which they do is the pivot. Lists before it cannot lift a document into the top on their own, so they are never read,
-only skipped forward to candidates from the other lists. A candidate is dropped without that skip if the maxima of
-its block cannot close the gap either. Here each of these steps handles an array of documents instead of one.
+A query has a cursor on each of its posting lists. WAND orders the cursors by their documents and adds up their bounds
+until these reach the score to beat. The document at which they do is the *pivot*, and no earlier one can enter the top.
+Cursors behind the pivot skip to it. Only when none is behind are its postings read and its score computed.
+
+All lists are cut at the same documents, and a cursor's bound is its list's maximum in the current block. Blocks whose
+maxima fall short together are skipped whole (Dimopoulos et al., 2013). The others are walked best first, so that the
+score to beat rises early. Many walks take their steps together, each step being a few operations on flat arrays.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +20,27 @@ import pyarrow.compute as pc
 from barsift.llm import arrays
 from barsift.llm.arrays import lists_of, offsets_of, owners_of, ranges, runs
 
-# Postings are ordered by term and document. They name a document by its place in ``ids``.
+# Documents are numbered by their place in ``ids``. A segment is the part of one term's posting list in one block: the
+# block's number, a bit for each document that has the term, and the term's highest count. Both segments and postings
+# are ordered by term and document.
 SHARD = (
-    "ids array<bigint>, lengths array<int>, terms array<string>, doc_counts array<int>, "
-    "posting_docs binary, posting_counts binary"
+    "ids array<bigint>, lengths array<int>, block_starts array<int>, terms array<string>, doc_counts array<int>, "
+    "segment_counts array<int>, segments binary, posting_counts binary"
 )
-DOC_TYPE, COUNT_TYPE = np.dtype("<u2"), np.dtype("<u4")
-MAX_SHARD_DOCS = 2**16
-BLOCK_DOCS = 64
+SEGMENT_TYPE, COUNT_TYPE = np.dtype([("block", "<u2"), ("members", "u1"), ("peak", "<u4")]), np.dtype("<u4")
+MAX_SHARD_DOCS = 2**14
+# A block ends at so many documents or occurrences of terms. A query of hundreds of terms would find most of them in a
+# larger one, whose bound would then prune nothing.
+BLOCK_DOCS, BLOCK_LENGTH = 8, 1024
 # Terms score in whole units of this size. Sums are then exact in any order, and equal documents tie in every shard.
 SCORE_UNIT = 2.0**-30
-# The pivot is set where the bounds reach this share of the score to beat. At 1 nearly every candidate needs a skip.
-PIVOT_SHARE = 0.5
+QUERIES_AT_ONCE, CURSORS_AT_ONCE = 256, 2**16
+# A list that lies in at least this share of the blocks has its maxima in a table, where they are quicker to add.
+TABLED_SHARE = 1 / 8
+
+# While a shard is built, every block has ``BLOCK_DOCS`` slots, filled or not.
+_SLOTS = MAX_SHARD_DOCS * BLOCK_DOCS
+_LOWEST_BIT = np.array([(members & -members).bit_length() - 1 for members in range(256)])
 
 
 @dataclass(frozen=True)
@@ -44,26 +58,43 @@ class Bm25:
 
 
 def build_shard(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    """One row of ``SHARD``. Documents are ordered by size, which keeps the scores within a block alike."""
-    order = np.argsort(arrays.byte_lengths(texts), kind="stable")
-    parts = arrays.slices_by_size(arrays.byte_lengths(texts)[order], arrays.SLICE_BYTES)
-    coded, lengths = zip(*(_terms(texts.take(order[part])) for part in parts))
+    """One row of ``SHARD``. Documents are ordered by length, which keeps the scores within a block alike."""
+    coded, lengths = zip(*map(_terms, arrays.text_slices([texts])))
     coded, lengths = pa.chunked_array(coded).unify_dictionaries(), np.concatenate(lengths)
+    order = np.lexsort((ids.to_numpy(), lengths))
+    blocks = list(arrays.slices_by_size(np.maximum(lengths[order], BLOCK_LENGTH // BLOCK_DOCS), BLOCK_LENGTH))
+    block_starts = np.int32([block.start for block in blocks])
+    slots = ranges(np.arange(len(blocks)) * BLOCK_DOCS, np.diff(block_starts, append=len(ids)))
     occurrences = np.concatenate([chunk.indices for chunk in coded.chunks], dtype=np.int64)
-    occurrences *= MAX_SHARD_DOCS
-    occurrences += np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
+    occurrences *= _SLOTS
+    occurrences += np.repeat(np.int32(slots[np.argsort(order)]), lengths)
     occurrences.sort()
     starts, counts = runs(occurrences)
     postings, terms = occurrences[starts], coded.chunk(0).dictionary.cast(pa.string())
-    doc_counts = np.bincount(postings // MAX_SHARD_DOCS, minlength=len(terms))
-    lists = {"ids": ids.take(order), "lengths": np.int32(lengths), "terms": terms, "doc_counts": np.int32(doc_counts)}
-    blobs = {"posting_docs": postings.astype(DOC_TYPE), "posting_counts": counts.astype(COUNT_TYPE)}
+    del occurrences, coded
+    starts, _ = runs(postings // BLOCK_DOCS)
+    segments = np.empty(len(starts), SEGMENT_TYPE)
+    segments["block"] = postings[starts] % _SLOTS // BLOCK_DOCS
+    segments["members"] = np.bitwise_or.reduceat(1 << (postings % BLOCK_DOCS).astype(np.uint8), starts)
+    segments["peak"] = np.maximum.reduceat(counts, starts)
+    lists = {"ids": ids.take(order), "lengths": np.int32(lengths[order]), "block_starts": block_starts, "terms": terms}
+    for name, entries in (("doc_counts", postings), ("segment_counts", postings[starts])):
+        lists[name] = np.int32(np.bincount(entries // _SLOTS, minlength=len(terms)))
     return pa.record_batch(
         {name: lists_of(values, [0, len(values)]) for name, values in lists.items()}
-        | {name: [values.tobytes()] for name, values in blobs.items()}
+        | {"segments": [segments.tobytes()], "posting_counts": [counts.astype(COUNT_TYPE).tobytes()]}
     )
 
 
+def terms_per_document(shard: pa.StructScalar) -> list[np.ndarray]:
+    """The distinct terms of each of the shard's documents, as places in its ``terms``."""
+    segments = np.frombuffer(shard["segments"].as_buffer(), SEGMENT_TYPE)
+    holders, places = np.nonzero(np.unpackbits(segments["members"][:, None], axis=1, bitorder="little"))
+    docs = shard["block_starts"].values.to_numpy()[segments["block"][holders]] + places
+    terms = owners_of(shard["segment_counts"].values.to_numpy())[holders[np.argsort(docs, kind="stable")]]
+    return np.split(terms, np.bincount(docs, minlength=len(shard["ids"])).cumsum()[:-1])
+
+
 def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The runs of letters, marks and digits in lower case, and how many each text has."""
     words = arrays.split_words(texts)
@@ -74,98 +105,162 @@ def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pa.DictionaryArray.from_arrays(numbers, terms.dictionary), np.diff(offsets[words.offsets])
 
 
+class Hits(NamedTuple):
+    """Matches, each with the number of its query."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def united(cls, parts: Sequence["Hits"]) -> "Hits":
+        return cls(*map(np.concatenate, zip((np.zeros(0, int), np.zeros(0, int), np.zeros(0)), *parts)))
+
+
+class _Leaders:
+    """The best ``k`` hits so far of each of some queries, and what it takes to join them."""
+
+    def __init__(self, floors: np.ndarray, k: int):
+        self.hits, self._k = Hits.united([]), k
+        self._thresholds, self._last_ids = floors.copy(), np.full(len(floors), np.iinfo(np.int64).max)
+
+    def needed(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The least score with which each id enters the top of its query. A tie goes to the smaller id."""
+        return self._thresholds[queries] + (ids > self._last_ids[queries])
+
+    def admit(self, found: Sequence[Hits]) -> None:
+        queries, ids, scores = Hits.united([self.hits, *found])
+        order = np.lexsort((ids, -scores, queries))
+        ranks = np.arange(len(order)) - np.repeat(*runs(queries[order]))
+        kept, last = order[ranks < self._k], order[ranks == self._k - 1]
+        self.hits = Hits(queries[kept], ids[kept], scores[kept])
+        self._thresholds[queries[last]], self._last_ids[queries[last]] = scores[last], ids[last]
+
+
 class ShardSearcher:
     """The posting lists of a shard for some ``terms``, scored with the ``doc_counts`` of the whole corpus."""
 
     def __init__(self, shard: pa.StructScalar, terms: pa.Array, doc_counts: np.ndarray, bm25: Bm25):
-        self._ids = shard["ids"].values.to_numpy()
-        self._n_blocks = -(-len(self._ids) // BLOCK_DOCS)
-        self.n_postings_read = 0
-
-        stored_sizes = np.append(shard["doc_counts"].values.to_numpy(), 0)
-        places = pc.index_in(terms, shard["terms"].values).fill_null(len(stored_sizes) - 1).to_numpy()
-        # Lists are numbered from the longest, which has the lowest scores and saves the most if it is skipped.
-        order = np.argsort(-stored_sizes[places], kind="stable")
-        self._list_of_term = np.argsort(order)
-        self._sizes = stored_sizes[places[order]]
-        postings = ranges(offsets_of(stored_sizes)[places[order]], self._sizes)
-        docs = np.frombuffer(shard["posting_docs"].as_buffer(), DOC_TYPE)[postings]
-        counts = np.frombuffer(shard["posting_counts"].as_buffer(), COUNT_TYPE)[postings]
-        self._scores = bm25.saturation(counts, shard["lengths"].values.to_numpy()[docs])
-        self._scores *= np.repeat(bm25.rarity(doc_counts[order]) / SCORE_UNIT, self._sizes)
-        np.maximum(np.rint(self._scores, out=self._scores), 1, out=self._scores)
-        offsets = offsets_of(self._sizes)
-        self._doc_lists = arrays.strings_of(docs, docs.itemsize * offsets, pa.large_binary())
-        self._score_lists = arrays.strings_of(self._scores, self._scores.itemsize * offsets, pa.large_binary())
-
-        # A list with fewer postings than there are blocks is quicker read than skipped.
-        self._n_skippable = int(np.count_nonzero(self._sizes >= self._n_blocks))
-        self._index_blocks(docs[: offsets[self._n_skippable]])
-
-    def _index_blocks(self, docs: np.ndarray) -> None:
-        """Per skippable list and block: its highest score, its first posting and which documents it holds."""
-        cells = owners_of(self._sizes[: self._n_skippable]) * self._n_blocks + docs // BLOCK_DOCS
-        starts, _ = runs(cells)
-
-        def table(values: np.ndarray) -> np.ndarray:
-            filled = np.zeros(self._n_skippable * self._n_blocks, values.dtype)
-            filled[cells[starts]] = values
-            return filled.reshape(self._n_skippable, self._n_blocks)
-
-        self._block_maxima = table(np.maximum.reduceat(self._scores[: len(docs)], starts))
-        self._block_starts = table(starts)
-        self._block_members = table(np.bitwise_or.reduceat(_bit_of(docs), starts))
-        self._upper_bounds = self._block_maxima.max(axis=1)
-
-    def top(self, terms: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` matches of distinct ``terms`` that score at least ``floor``."""
-        lists = np.sort(self._list_of_term[terms])
-        pivot = np.searchsorted(lists, self._n_skippable)
-        threshold, scores = floor / SCORE_UNIT, 0
-        if not threshold:
-            # With nothing to beat yet, the documents that lead on the rarest terms set the first threshold.
-            n_with_enough = np.count_nonzero(self._sizes[lists[::-1]].cumsum() >= k)
-            pivot = min(pivot, max(0, n_with_enough - 1))
-            lists, scores = lists[:pivot], self._read(lists[pivot:])
-            leaders = np.argpartition(-scores, min(k, len(scores) - 1))[:k]
-            threshold = max(1.0, _kth_highest(scores[leaders] + self._skip_to(lists, leaders), k))
-        pivot = np.searchsorted(self._upper_bounds[lists[:pivot]].cumsum(), PIVOT_SHARE * threshold)
-        skipped, scores = lists[:pivot], scores + self._read(lists[pivot:])
-        bounds = scores + np.repeat(self._block_maxima[skipped].sum(axis=0), BLOCK_DOCS)
-
-        candidates = np.flatnonzero(bounds[: len(self._ids)] >= threshold)
-        candidates = candidates[np.argsort(-bounds[candidates])]
-        best, step = candidates[:0], 4 * k
-        while len(candidates):
-            docs, candidates, step = candidates[:step], candidates[step:], 4 * step
-            scores[docs] += self._skip_to(skipped, docs)
-            best = np.concatenate([best, docs[scores[docs] >= threshold]])
-            best = best[np.lexsort((self._ids[best], -scores[best]))[:k]]
-            threshold = max(threshold, _kth_highest(scores[best], k))
-            candidates = candidates[bounds[candidates] >= threshold]
-        return self._ids[best], scores[best] * SCORE_UNIT
-
-    def _read(self, lists: np.ndarray) -> np.ndarray:
-        """What these lists give every document."""
-        n_postings, chosen = int(self._sizes[lists].sum()), pa.array(lists)
-        self.n_postings_read += n_postings
-        if not n_postings:
-            return np.zeros(self._n_blocks * BLOCK_DOCS)
-        docs = np.frombuffer(self._doc_lists.take(chosen).buffers()[2], DOC_TYPE, n_postings)
-        scores = np.frombuffer(self._score_lists.take(chosen).buffers()[2], np.float64, n_postings)
-        return np.bincount(docs, scores, self._n_blocks * BLOCK_DOCS)
-
-    def _skip_to(self, lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """What these skippable lists give just these documents."""
-        cells, bits = lists[:, None] * self._n_blocks + docs // BLOCK_DOCS, _bit_of(docs)
-        members = self._block_members.take(cells)
-        postings = self._block_starts.take(cells) + np.bitwise_count(members & (bits - 1))
-        return self._scores.take(postings, mode="clip").sum(axis=0, where=members & bits != 0)
-
-
-def _bit_of(docs: np.ndarray) -> np.ndarray:
-    return np.uint64(1) << (docs % BLOCK_DOCS).astype(np.uint64)
-
-
-def _kth_highest(scores: np.ndarray, k: int) -> float:
-    return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+        self._ids, self._lengths, self._bm25 = shard["ids"].values.to_numpy(), shard["lengths"].values.to_numpy(), bm25
+        self._block_starts = shard["block_starts"].values.to_numpy()
+        self._least_ids, self._n_blocks = np.minimum.reduceat(self._ids, self._block_starts), len(self._block_starts)
+        self._counts = np.frombuffer(shard["posting_counts"].as_buffer(), COUNT_TYPE)
+        self.n_blocks_walked = self.n_postings_read = 0
+
+        places = pc.index_in(terms, shard["terms"].values).fill_null(-1).to_numpy()
+        is_held = places >= 0
+        self._list_of_term, places = np.where(is_held, is_held.cumsum() - 1, -1), places[is_held]
+        stored_sizes = shard["segment_counts"].values.to_numpy()
+        stored = np.frombuffer(shard["segments"].as_buffer(), SEGMENT_TYPE)
+        self._sizes = stored_sizes[places]
+        self._first_segments = offsets_of(self._sizes)[:-1]
+        used = ranges(offsets_of(stored_sizes)[places], self._sizes)
+        self._blocks, self._members = stored["block"][used], stored["members"][used]
+        self._first_postings = offsets_of(np.bitwise_count(stored["members"]))[used]
+        self._weights = np.repeat(bm25.rarity(doc_counts[is_held]) / SCORE_UNIT, self._sizes)
+        # The first document of a block is its shortest.
+        self._maxima = self._scores(self._weights, stored["peak"][used], self._block_starts[self._blocks])
+        self._upper_bounds = np.maximum.reduceat(self._maxima, self._first_segments)
+        self._index_segments()
+
+    def _index_segments(self) -> None:
+        """Per list and 64 blocks, a bit for each block that has a segment, and the first such segment."""
+        lists, self._n_words = owners_of(self._sizes), -(-self._n_blocks // 64)
+        words = lists * self._n_words + self._blocks // 64
+        starts, _ = runs(words)
+        self._skip_bits = np.zeros(len(self._sizes) * self._n_words, np.uint64)
+        self._skip_bits[words[starts]] = np.bitwise_or.reduceat(_bit_of(self._blocks), starts)
+        self._skip_starts = np.zeros(len(self._skip_bits), np.int32)
+        self._skip_starts[words[starts]] = starts
+
+        is_tabled = self._sizes >= TABLED_SHARE * self._n_blocks
+        self._table_rows = np.where(is_tabled, is_tabled.cumsum() - 1, -1)
+        self._table, tabled = np.zeros((is_tabled.sum(), self._n_blocks), np.float32), is_tabled[lists]
+        self._table[self._table_rows[lists[tabled]], self._blocks[tabled]] = self._maxima[tabled]
+
+    def top(self, queries: Sequence[np.ndarray], k: int, floors: np.ndarray) -> Hits:
+        """For each query of distinct terms in turn, its best ``k`` matches that score at least its floor."""
+        floors, parts = np.maximum(floors / SCORE_UNIT, 1), []
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            some = slice(first, first + QUERIES_AT_ONCE)
+            lists = [held[held >= 0] for held in map(self._list_of_term.take, queries[some])]
+            numbers, ids, scores = self._search(lists, k, floors[some])
+            parts.append(Hits(first + numbers, ids, scores * SCORE_UNIT))
+        return Hits.united(parts)
+
+    def _search(self, lists: Sequence[np.ndarray], k: int, floors: np.ndarray) -> Hits:
+        """Each turn walks twice as many blocks per query as the one before, if they can still beat its leaders."""
+        blocks, bounds = zip(*map(self._live_blocks, lists, floors))
+        n_live, n_lists = np.array([len(own) for own in blocks]), np.array([len(own) for own in lists])
+        queries, blocks, bounds = owners_of(n_live), np.concatenate(blocks), np.concatenate(bounds)
+        _, turns = np.frexp(ranges(np.ones_like(n_live), n_live))
+        leaders = _Leaders(floors, k)
+        for turn in range(1, turns.max(initial=0) + 1):
+            due = np.flatnonzero(turns == turn)
+            due = due[bounds[due] >= leaders.needed(queries[due], self._least_ids[blocks[due]])]
+            parts = [due[part] for part in arrays.slices_by_size(n_lists[queries[due]], CURSORS_AT_ONCE)]
+            leaders.admit([hits for part in parts for hits in self._walk(lists, queries[part], blocks[part], leaders)])
+        return leaders.hits
+
+    def _live_blocks(self, lists: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks in which the maxima of these lists reach the floor, best first, and the sums of those maxima."""
+        if self._upper_bounds[lists].sum() < floor:
+            return np.zeros(0, int), np.zeros(0)
+        rows = self._table_rows[lists]
+        short = lists[rows < 0]
+        segments = ranges(self._first_segments[short], self._sizes[short])
+        bounds = np.bincount(self._blocks.take(segments), self._maxima.take(segments), self._n_blocks)
+        # The table has single precision. The factor makes up for the most that its sum can lose.
+        bounds = (bounds + self._table.take(rows[rows >= 0], axis=0).sum(axis=0)) * (1 + len(lists) * 2.0**-22)
+        live = np.flatnonzero(bounds >= floor)
+        live = live[np.argsort(-bounds[live], kind="stable")]
+        return live, bounds[live]
+
+    def _cursors(self, lists: Sequence[np.ndarray], blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move each walk's lists to its block. Return the walk and the segment of those that have postings there."""
+        walks = owners_of([len(own) for own in lists])
+        words, bits = np.concatenate(lists) * self._n_words + (blocks // 64).take(walks), _bit_of(blocks).take(walks)
+        skips = self._skip_bits.take(words)
+        there = np.flatnonzero(skips & bits != 0)
+        before = np.bitwise_count(skips.take(there) & (bits.take(there) - 1))
+        return walks.take(there), np.add(self._skip_starts.take(words.take(there)), before, dtype=np.intp)
+
+    def _walk(
+        self, lists: Sequence[np.ndarray], queries: np.ndarray, blocks: np.ndarray, leaders: _Leaders
+    ) -> Iterator[Hits]:
+        """WAND for each of the ``queries`` in its block. A cursor holds a bit for each document still ``ahead``."""
+        self.n_blocks_walked += len(blocks)
+        walks, segments = self._cursors([lists[query] for query in queries.tolist()], blocks)
+        ahead, maxima = self._members.take(segments), self._maxima.take(segments)
+        needed = leaders.needed(queries, self._least_ids[blocks])
+        while len(walks):
+            # Adding the bounds per document orders the cursors, as a counting sort would.
+            places = walks * BLOCK_DOCS + _LOWEST_BIT.take(ahead)
+            reach = np.bincount(places, maxima, len(blocks) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS).cumsum(axis=1)
+            pivots, hindmost = (reach < needed[:, None]).sum(axis=1), (reach == 0).sum(axis=1)
+            is_aligned = (pivots == hindmost) & (pivots < BLOCK_DOCS)
+            if is_aligned.any():
+                docs, pivot_bits = self._block_starts[blocks] + pivots, (is_aligned << pivots).astype(np.uint8)
+                on_pivot = np.flatnonzero(ahead & pivot_bits.take(walks) != 0)
+                readers = walks.take(on_pivot)
+                postings = self._read(segments.take(on_pivot), pivot_bits.take(readers), docs.take(readers))
+                scores = np.bincount(readers, postings, len(blocks))
+                good = np.flatnonzero(scores >= needed)
+                yield Hits(queries[good], self._ids[docs[good]], scores[good])
+            ahead &= (-1 << pivots + is_aligned).astype(np.uint8).take(walks)
+            going = np.flatnonzero(ahead != 0)
+            walks, segments, ahead, maxima = (values.take(going) for values in (walks, segments, ahead, maxima))
+
+    def _read(self, segments: np.ndarray, bits: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The score of one posting per segment: that of the document with this bit."""
+        self.n_postings_read += len(docs)
+        earlier = self._members.take(segments) & (bits - 1)
+        counts = self._counts.take(self._first_postings.take(segments) + np.bitwise_count(earlier))
+        return self._scores(self._weights.take(segments), counts, docs)
+
+    def _scores(self, weights: np.ndarray, counts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        return np.maximum(np.rint(self._bm25.saturation(counts, self._lengths.take(docs)) * weights), 1)
+
+
+def _bit_of(blocks: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (blocks % 64).astype(np.uint64)

@@ -14,17 +14,18 @@ from barsift.runtime import stage
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, sample_texts, with_clashes
 
 
-def plain_search(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
-    def terms(text: str | None) -> Counter:
-        return Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", "".join(letter.lower()[0] for letter in text or "")))
+def terms_of(text: str | None) -> Counter:
+    return Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", "".join(letter.lower()[0] for letter in text or "")))
+
 
-    corpus = [(key, terms(text)) for key, text in rows if key is not None]
+def plain_search(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    corpus = [(key, terms_of(text)) for key, text in rows if key is not None]
     holders = Counter(term for _, counts in corpus for term in counts)
     mean_length = sum(counts.total() for _, counts in corpus) / len(corpus)
     rarity = {term: log1p((len(corpus) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
     results = []
     for query_id, text in sorted(queries):
-        asked, hits = terms(text).keys(), []
+        asked, hits = terms_of(text).keys(), []
         for key, counts in corpus:
             damping = 1.2 * (0.25 + 0.75 * counts.total() / mean_length)
             shared = sorted(asked & counts.keys())
@@ -54,17 +55,51 @@ def test_many_shards_waves_and_query_blocks_merge_exactly_with_ties_and_odd_rows
     assert rows_of(search.search(index, asking, k=5, id_col="doc_id")) == plain_search(rows, queries, k=5)
 
 
-def test_long_posting_lists_are_skipped_rather_than_read():
-    rows = [(key, prose(key, 60)) for key in range(3000)]
+def search_one_shard(rows: list[tuple], queries: list[str], k: int, floor: float = 0.0) -> tuple:
+    """The hits as ``plain_search`` lists them, and the searcher that has counted its work."""
     shard = wand.build_shard(*map(pa.array, zip(*rows))).to_struct_array()[0]
     terms, sizes = shard["terms"].values, shard["doc_counts"].values.to_numpy()
-    searcher = wand.ShardSearcher(shard, terms, sizes, wand.Bm25(len(rows), 60, 1.2, 0.75))
-    query = "the of and to a kalo velnor"
-    asked = np.array([terms.index(term).as_py() for term in query.split()])
-    ids, scores = searcher.top(asked, k=10)
-    assert list(zip(ids, scores)) == [hit[2:] for hit in plain_search(rows, [(0, query)], k=10)]
-    assert searcher.n_postings_read < sizes[asked].sum() / 10
-    assert searcher.top(asked, k=10, floor=scores[-1])[0].tolist() == ids.tolist()
+    bm25 = wand.Bm25(len(rows), shard["lengths"].values.to_numpy().mean(), 1.2, 0.75)
+    searcher = wand.ShardSearcher(shard, terms, sizes, bm25)
+    asked = [np.flatnonzero(np.isin(terms.to_pylist(), list(terms_of(query)))) for query in queries]
+    numbers, ids, scores = searcher.top(asked, k, np.full(len(queries), floor))
+    ranks = np.arange(len(numbers)) - np.searchsorted(numbers, numbers) + 1
+    return list(zip(numbers, ranks, ids, scores)), searcher
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_walks_find_the_exact_top_in_blocks_of_every_size(seed, monkeypatch):
+    monkeypatch.setattr(wand, "QUERIES_AT_ONCE", 3)
+    monkeypatch.setattr(wand, "CURSORS_AT_ONCE", 200)
+    chance = random.Random(seed)
+    texts = [prose(number, chance.choice([1, 3, 40, 150, 400, 1500])) for number in range(chance.choice([2, 30, 300]))]
+    rows = [(key, chance.choice(texts)) for key in chance.sample(range(-1000, 1000), chance.choice([1, 9, 400]))]
+    queries, k = ["", "unheard", "the", *chance.choices(texts, k=5)], chance.choice([1, 4, 25])
+    assert search_one_shard(rows, queries, k)[0] == plain_search(rows, list(enumerate(queries)), k)
+
+
+def test_blocks_and_hopeless_shards_are_skipped():
+    rows, query = [(key, prose(key, 60)) for key in range(3000)], "the of and to a kalo velnor"
+    hits, searcher = search_one_shard(rows, [query], k=10)
+    assert hits == plain_search(rows, [(0, query)], k=10)
+    assert searcher.n_blocks_walked < len(rows) / wand.BLOCK_DOCS / 2
+    assert searcher.n_postings_read < sum(len(terms_of(text).keys() & query.split()) for _, text in rows) / 10
+    assert search_one_shard(rows, [query], k=10, floor=hits[-1][-1])[0] == hits
+    hits, searcher = search_one_shard(rows, [query], k=10, floor=1000.0)
+    assert (hits, searcher.n_blocks_walked) == ([], 0)
+
+
+def test_cursors_skip_to_the_pivot_without_reading_what_they_pass():
+    rows = list(enumerate(["red x", "blue x", "red x", "blue x", "red x", "red blue", "blue x", "red x"]))
+    (best,) = plain_search(rows, [(0, "red blue")], k=1)
+    hits, searcher = search_one_shard(rows, ["red blue"], k=1, floor=best[-1].expected - 0.01)
+    assert (hits, searcher.n_blocks_walked, searcher.n_postings_read) == ([best], 1, 2)
+
+
+def test_copies_that_can_only_tie_with_the_leaders_are_not_read():
+    hits, searcher = search_one_shard([(key, "red blue") for key in range(4000, 0, -1)], ["red blue"], k=3)
+    assert [hit[2] for hit in hits] == [1, 2, 3]
+    assert searcher.n_postings_read == 2 * wand.BLOCK_DOCS
 
 
 @pytest.mark.parametrize(("rows", "queries"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "")])])
