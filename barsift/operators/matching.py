@@ -47,11 +47,13 @@ def with_firing_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once per rule that fires on it. Rows need ``nonzero`` if the rules have a ``numeric_mask``.
 
     Rules are indexed by their first flag, and a row looks up only its true flags and the rules without any. This is
-    meant for totals per pattern; bars take ``with_fired_rules``.
+    meant for totals per pattern; bars take ``with_fired_rules``. A shuffle on the 23 first flags would busy 23 tasks at
+    most, so the rows stay where they are and the rules come to them, in as many broadcasts as their number takes.
     """
     true_flags = ", ".join(f"nullif(pattern & {1 << place}L, 0L)" for place in range(len(FLAGS)))
     probes = rows.selectExpr("*", f"explode(array(0L, {true_flags})) AS first_flag")
-    candidates = probes.join(rules.selectExpr("*", "mask & -mask AS first_flag"), "first_flag")
+    indexed = rules.selectExpr("*", "mask & -mask AS first_flag")
+    candidates = in_broadcast_slices(indexed, lambda some: probes.join(F.broadcast(some), "first_flag"))
     holds = fires() if "numeric_mask" in rules.columns else F.expr("pattern & mask = mask")
     return candidates.where(holds).drop("first_flag")
 

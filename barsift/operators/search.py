@@ -21,7 +21,7 @@ _PATTERNS_AT_ONCE = 2048
 
 def supports(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The flag sets ``rules`` with their ``support``: the number of rows on which each fires."""
-    fired = signal_totals(spread(tabulate(rows, ["pattern"], [])), F.broadcast(rules.select("mask")), ["mask"])
+    fired = signal_totals(spread(tabulate(rows, ["pattern"], [])), rules.select("mask"), ["mask"])
     return rules.join(fired, "mask", "left").selectExpr(*rules.columns, "coalesce(n_rows, 0) AS support")
 
 
@@ -78,7 +78,7 @@ def greedy_cover(rows: DataFrame, max_picks: int = 10, target: str = DEFAULT_TAR
     """Pick rules one by one, each with the most right minus wrong up signals on the rows that are still uncovered."""
     spark = rows.sparkSession
     patterns = per_target(spread(tabulate(rows, ["pattern"], ["n_up"], [target])))
-    masks = F.broadcast(flag_sets(spark).select("mask"))
+    masks = flag_sets(spark).select("mask")
     # Partitioned by rule once, so that every pick is a single stage that returns one row.
     firings = spread(with_firing_rules(patterns, masks).drop("target"), "mask").persist()
     uncovered, picks = firings, []

@@ -11,7 +11,6 @@ from barsift.operators.matching import fires, nonzero_column, with_each_rule, wi
 from barsift.operators.quality import month_start, quantiles, unpack_quantiles
 from barsift.operators.rules import catalogue, distinct_combos, merge_entries, rule_pairs, valid_conditions
 from barsift.operators.series import time_bucket
-from barsift.operators.skew import broadcast_if_small
 from barsift.runtime import checkpoint, together
 from barsift.storage.workspace import Workspace
 from barsift.vocabulary import BAR_KEY, LOG_KEY, MIN_SUPPORT, TARGETS
@@ -46,7 +45,7 @@ def rule_support(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     rows = training_rows(workspace.bars(), ["pattern", nonzero_column(rules)])
     situations = tabulate(rows, ["symbol", "pattern", "nonzero"], [])
     fired = (
-        signal_totals(situations, broadcast_if_small(rules, rules.count()), ["rule_name", "symbol"])
+        signal_totals(situations, rules, ["rule_name", "symbol"])
         .groupBy("rule_name")
         .agg(F.sum("n_rows").alias("support"), F.count("*").alias("n_symbols"))
     )
@@ -66,7 +65,7 @@ def rule_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         F.count("*").alias("n_rows"), F.expr("bit_or(shiftleft(1L, int(day & 63))) AS union_of_days")
     )
     fired = (
-        signal_totals(situations, broadcast_if_small(rules, rules.count()), ["rule_name", "symbol", "stretch"])
+        signal_totals(situations, rules, ["rule_name", "symbol", "stretch"])
         .groupBy("rule_name")
         .agg(
             F.sum("n_rows").alias("n_signals"),
