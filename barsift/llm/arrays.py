@@ -1,5 +1,7 @@
 """Array helpers for the work inside tasks: many texts or lists are held as one flat array and their offsets."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -80,6 +82,13 @@ def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterat
             yield texts[rows]
 
 
+def release_free_memory() -> None:
+    """Workers are reused, and their allocators keep what earlier tasks and steps have freed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 class Words(NamedTuple):
     """The words of some texts: what stands between blanks, tabs and ASCII line breaks."""
 

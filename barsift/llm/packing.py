@@ -4,8 +4,6 @@ The first pass tokenizes each partition and writes it down with offsets from the
 the partitions' totals make those offsets global, and the second pass cuts. No token is shuffled on the way.
 """
 
-import ctypes
-import platform
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -107,7 +105,7 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     encoder, partition, n_before = encoder_of_worker(), TaskContext.get().partitionId(), 0
     for batch in batches:
-        _release_free_memory()
+        arrays.release_free_memory()
         for part in arrays.slices_by_size(arrays.byte_lengths(batch["text"]), arrays.SLICE_BYTES // 2):
             ids, offsets = arrays.flat(encoder.encode(batch["text"][part]))
             ids, offsets = np.insert(ids.astype(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -121,11 +119,4 @@ def _tokenize(
                 }
             )
             n_before += offsets[-1]
-    _release_free_memory()
-
-
-def _release_free_memory() -> None:
-    """Workers are reused, and their allocators keep what earlier tasks and the loading of the tokenizer have freed."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
+    arrays.release_free_memory()

@@ -126,6 +126,12 @@ def _build_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterat
 def _search_shards(batches: Iterator[pa.RecordBatch], k: int, bm25: wand.Bm25) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard, block in zip(batch["shard"], batch["block"]):
-            searcher = wand.ShardSearcher(shard, block["terms"].values, block["corpus_counts"].values.to_numpy(), bm25)
-            queries, ids, scores = searcher.top(wand.terms_per_document(block), k, block["floors"].values.to_numpy())
-            yield pa.record_batch({"query_id": block["ids"].values.take(queries), "doc_id": ids, "score": scores})
+            arrays.release_free_memory()
+            yield _search_shard(shard, block, k, bm25)
+
+
+def _search_shard(shard: pa.StructScalar, block: pa.StructScalar, k: int, bm25: wand.Bm25) -> pa.RecordBatch:
+    asked = wand.terms_per_document(block)
+    searcher = wand.ShardSearcher(shard, block["terms"].values, block["corpus_counts"].values.to_numpy(), bm25)
+    queries, ids, scores = searcher.top(asked, k, block["floors"].values.to_numpy())
+    return pa.record_batch({"query_id": block["ids"].values.take(queries), "doc_id": ids, "score": scores})

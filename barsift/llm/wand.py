@@ -16,13 +16,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from barsift.llm import arrays
 from barsift.llm.arrays import lists_of, offsets_of, owners_of, ranges, runs
 
 # Documents are numbered by their place in ``ids``. A segment is the part of one term's posting list in one block: the
 # block's number, a bit for each document that has the term, and the term's highest count. Both segments and postings
-# are ordered by term and document.
+# are ordered by term and document, and compressed, since a row is copied several times on its way to a worker.
 SHARD = (
     "ids array<bigint>, lengths array<int>, block_starts array<int>, terms array<string>, doc_counts array<int>, "
     "segment_counts array<int>, segments binary, posting_counts binary"
@@ -34,9 +35,12 @@ MAX_SHARD_DOCS = 2**14
 BLOCK_DOCS, BLOCK_LENGTH = 8, 1024
 # Terms score in whole units of this size. Sums are then exact in any order, and equal documents tie in every shard.
 SCORE_UNIT = 2.0**-30
-QUERIES_AT_ONCE, CURSORS_AT_ONCE = 256, 2**16
+# These bound a search's temporary arrays.
+QUERIES_AT_ONCE, CURSORS_AT_ONCE, SEGMENTS_AT_ONCE = 64, 2**16, 2**16
 # A list that lies in at least this share of the blocks has its maxima in a table, where they are quicker to add.
 TABLED_SHARE = 1 / 8
+# A list of fewer segments is searched by bisection. Most lists are, and their skip tables would dwarf the shard.
+MIN_SKIP_SEGMENTS = 16
 
 # While a shard is built, every block has ``BLOCK_DOCS`` slots, filled or not.
 _SLOTS = MAX_SHARD_DOCS * BLOCK_DOCS
@@ -66,33 +70,49 @@ def build_shard(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     block_starts = np.int32([block.start for block in blocks])
     slots = ranges(np.arange(len(blocks)) * BLOCK_DOCS, np.diff(block_starts, append=len(ids)))
     occurrences = np.concatenate([chunk.indices for chunk in coded.chunks], dtype=np.int64)
+    terms = coded.chunk(0).dictionary.cast(pa.string())
+    del coded
+    arrays.release_free_memory()
     occurrences *= _SLOTS
     occurrences += np.repeat(np.int32(slots[np.argsort(order)]), lengths)
     occurrences.sort()
     starts, counts = runs(occurrences)
-    postings, terms = occurrences[starts], coded.chunk(0).dictionary.cast(pa.string())
-    del occurrences, coded
-    starts, _ = runs(postings // BLOCK_DOCS)
+    postings, counts = occurrences[starts], counts.astype(COUNT_TYPE)
+    del occurrences, starts
+    starts = runs(postings // BLOCK_DOCS)[0]
     segments = np.empty(len(starts), SEGMENT_TYPE)
     segments["block"] = postings[starts] % _SLOTS // BLOCK_DOCS
     segments["members"] = np.bitwise_or.reduceat(1 << (postings % BLOCK_DOCS).astype(np.uint8), starts)
     segments["peak"] = np.maximum.reduceat(counts, starts)
     lists = {"ids": ids.take(order), "lengths": np.int32(lengths[order]), "block_starts": block_starts, "terms": terms}
-    for name, entries in (("doc_counts", postings), ("segment_counts", postings[starts])):
-        lists[name] = np.int32(np.bincount(entries // _SLOTS, minlength=len(terms)))
+    first_postings = np.searchsorted(postings, np.arange(len(terms) + 1) * _SLOTS)
+    lists["doc_counts"] = np.int32(np.diff(first_postings))
+    lists["segment_counts"] = np.int32(np.diff(np.searchsorted(starts, first_postings)))
+    blobs = {"segments": segments, "posting_counts": counts}
     return pa.record_batch(
         {name: lists_of(values, [0, len(values)]) for name, values in lists.items()}
-        | {"segments": [segments.tobytes()], "posting_counts": [counts.astype(COUNT_TYPE).tobytes()]}
+        | {name: [zstandard.compress(values.tobytes(), level=1)] for name, values in blobs.items()}
     )
 
 
 def terms_per_document(shard: pa.StructScalar) -> list[np.ndarray]:
     """The distinct terms of each of the shard's documents, as places in its ``terms``."""
-    segments = np.frombuffer(shard["segments"].as_buffer(), SEGMENT_TYPE)
-    holders, places = np.nonzero(np.unpackbits(segments["members"][:, None], axis=1, bitorder="little"))
-    docs = shard["block_starts"].values.to_numpy()[segments["block"][holders]] + places
-    terms = owners_of(shard["segment_counts"].values.to_numpy())[holders[np.argsort(docs, kind="stable")]]
-    return np.split(terms, np.bincount(docs, minlength=len(shard["ids"])).cumsum()[:-1])
+    segments, n_terms = _unpacked(shard["segments"], SEGMENT_TYPE), len(shard["terms"])
+    terms = np.repeat(np.arange(n_terms, dtype=np.int32), shard["segment_counts"].values.to_numpy())
+    first_docs = shard["block_starts"].values.to_numpy().astype(np.int64)
+
+    def keys_at(place: int) -> np.ndarray:
+        holders = np.flatnonzero(segments["members"] >> place & 1)
+        return (first_docs[segments["block"][holders]] + place) * n_terms + terms[holders]
+
+    keys = np.concatenate([keys_at(place) for place in range(BLOCK_DOCS)])
+    keys.sort()
+    starts = np.searchsorted(keys, np.arange(1, len(shard["ids"])) * n_terms)
+    return np.split(np.int32(keys % n_terms), starts)
+
+
+def _unpacked(blob: pa.BinaryScalar, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(blob.as_py()), kind)
 
 
 def _terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -144,39 +164,56 @@ class ShardSearcher:
         self._ids, self._lengths, self._bm25 = shard["ids"].values.to_numpy(), shard["lengths"].values.to_numpy(), bm25
         self._block_starts = shard["block_starts"].values.to_numpy()
         self._least_ids, self._n_blocks = np.minimum.reduceat(self._ids, self._block_starts), len(self._block_starts)
-        self._counts = np.frombuffer(shard["posting_counts"].as_buffer(), COUNT_TYPE)
+        self._counts = _unpacked(shard["posting_counts"], COUNT_TYPE)
         self.n_blocks_walked = self.n_postings_read = 0
 
         places = pc.index_in(terms, shard["terms"].values).fill_null(-1).to_numpy()
         is_held = places >= 0
         self._list_of_term, places = np.where(is_held, is_held.cumsum() - 1, -1), places[is_held]
+        self._weights = bm25.rarity(doc_counts[is_held]) / SCORE_UNIT
         stored_sizes = shard["segment_counts"].values.to_numpy()
-        stored = np.frombuffer(shard["segments"].as_buffer(), SEGMENT_TYPE)
-        self._sizes = stored_sizes[places]
-        self._first_segments = offsets_of(self._sizes)[:-1]
-        used = ranges(offsets_of(stored_sizes)[places], self._sizes)
-        self._blocks, self._members = stored["block"][used], stored["members"][used]
-        self._first_postings = offsets_of(np.bitwise_count(stored["members"]))[used]
-        self._weights = np.repeat(bm25.rarity(doc_counts[is_held]) / SCORE_UNIT, self._sizes)
-        # The first document of a block is its shortest.
-        self._maxima = self._scores(self._weights, stored["peak"][used], self._block_starts[self._blocks])
-        self._upper_bounds = np.maximum.reduceat(self._maxima, self._first_segments)
-        self._index_segments()
-
-    def _index_segments(self) -> None:
-        """Per list and 64 blocks, a bit for each block that has a segment, and the first such segment."""
-        lists, self._n_words = owners_of(self._sizes), -(-self._n_blocks // 64)
-        words = lists * self._n_words + self._blocks // 64
-        starts, _ = runs(words)
-        self._skip_bits = np.zeros(len(self._sizes) * self._n_words, np.uint64)
-        self._skip_bits[words[starts]] = np.bitwise_or.reduceat(_bit_of(self._blocks), starts)
+        self._make_room(stored_sizes[places])
+        stored, stored_starts = _unpacked(shard["segments"], SEGMENT_TYPE), offsets_of(stored_sizes)
+        first_postings = offsets_of(shard["doc_counts"].values.to_numpy())
+        for some in arrays.slices_by_size(self._sizes, SEGMENTS_AT_ONCE):
+            segments = stored.take(ranges(stored_starts[places[some]], self._sizes[some]))
+            self._load(some, segments, first_postings[places[some]])
+        self._upper_bounds = np.maximum.reduceat(self._maxima, self._first_segments[:-1])
+        self._bisected = np.flatnonzero(np.repeat(self._first_words == 0, self._sizes))
+        self._bisected_keys = np.int64(self._n_blocks) * self._lists[self._bisected] + self._blocks[self._bisected]
+
+    def _make_room(self, sizes: np.ndarray) -> None:
+        """For lists of so many segments. The skip table has, per list and 64 blocks, their bits and first segment."""
+        self._sizes, self._first_segments, n_segments = sizes, offsets_of(sizes), sizes.sum()
+        self._blocks, self._members = np.empty(n_segments, np.uint16), np.empty(n_segments, np.uint8)
+        self._lists, self._first_postings = np.empty((2, n_segments), np.int32)
+        self._maxima = np.empty(n_segments)
+        n_words, has_skips = -(-self._n_blocks // 64), sizes >= MIN_SKIP_SEGMENTS
+        # The other lists share the first row, which stays empty.
+        self._first_words = has_skips * has_skips.cumsum() * n_words
+        self._skip_bits = np.zeros((1 + has_skips.sum()) * n_words, np.uint64)
         self._skip_starts = np.zeros(len(self._skip_bits), np.int32)
-        self._skip_starts[words[starts]] = starts
-
-        is_tabled = self._sizes >= TABLED_SHARE * self._n_blocks
+        is_tabled = sizes >= TABLED_SHARE * self._n_blocks
         self._table_rows = np.where(is_tabled, is_tabled.cumsum() - 1, -1)
-        self._table, tabled = np.zeros((is_tabled.sum(), self._n_blocks), np.float32), is_tabled[lists]
-        self._table[self._table_rows[lists[tabled]], self._blocks[tabled]] = self._maxima[tabled]
+        self._table = np.zeros((is_tabled.sum(), self._n_blocks), np.float32)
+
+    def _load(self, some: slice, segments: np.ndarray, first_postings: np.ndarray) -> None:
+        """Take in all ``segments`` of some lists, whose postings start at these places."""
+        own, sizes = slice(self._first_segments[some.start], self._first_segments[some.stop]), self._sizes[some]
+        lists, blocks = some.start + owners_of(sizes), segments["block"]
+        # The first document of a block is its shortest.
+        maxima = self._scores(lists, segments["peak"], self._block_starts[blocks])
+        self._lists[own], self._blocks[own], self._maxima[own] = lists, blocks, maxima
+        self._members[own], earlier = segments["members"], offsets_of(np.bitwise_count(segments["members"]))[:-1]
+        self._first_postings[own] = earlier + np.repeat(first_postings - earlier[offsets_of(sizes)[:-1]], sizes)
+
+        skippable = np.flatnonzero(self._first_words[lists])
+        words = self._first_words[lists[skippable]] + blocks[skippable] // 64
+        starts, _ = runs(words)
+        self._skip_bits[words[starts]] = np.bitwise_or.reduceat(_bit_of(blocks[skippable]), starts)
+        self._skip_starts[words[starts]] = own.start + skippable[starts]
+        rows = self._table_rows[lists]
+        self._table[rows[rows >= 0], blocks[rows >= 0]] = maxima[rows >= 0]
 
     def top(self, queries: Sequence[np.ndarray], k: int, floors: np.ndarray) -> Hits:
         """For each query of distinct terms in turn, its best ``k`` matches that score at least its floor."""
@@ -218,12 +255,19 @@ class ShardSearcher:
 
     def _cursors(self, lists: Sequence[np.ndarray], blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Move each walk's lists to its block. Return the walk and the segment of those that have postings there."""
-        walks = owners_of([len(own) for own in lists])
-        words, bits = np.concatenate(lists) * self._n_words + (blocks // 64).take(walks), _bit_of(blocks).take(walks)
+        walks, lists = owners_of([len(own) for own in lists]), np.concatenate(lists)
+        first_words = self._first_words.take(lists)
+        words, bits = first_words + (blocks // 64).take(walks), _bit_of(blocks).take(walks)
         skips = self._skip_bits.take(words)
         there = np.flatnonzero(skips & bits != 0)
         before = np.bitwise_count(skips.take(there) & (bits.take(there) - 1))
-        return walks.take(there), np.add(self._skip_starts.take(words.take(there)), before, dtype=np.intp)
+        skipped_to = self._skip_starts.take(words.take(there)) + before
+
+        short = np.flatnonzero(first_words == 0)
+        keys = lists.take(short) * self._n_blocks + blocks.take(walks.take(short))
+        places = np.searchsorted(self._bisected_keys[:-1], keys)
+        found = self._bisected_keys[places] == keys
+        return walks.take(np.append(there, short[found])), np.append(skipped_to, self._bisected[places[found]])
 
     def _walk(
         self, lists: Sequence[np.ndarray], queries: np.ndarray, blocks: np.ndarray, leaders: _Leaders
@@ -256,10 +300,11 @@ class ShardSearcher:
         self.n_postings_read += len(docs)
         earlier = self._members.take(segments) & (bits - 1)
         counts = self._counts.take(self._first_postings.take(segments) + np.bitwise_count(earlier))
-        return self._scores(self._weights.take(segments), counts, docs)
+        return self._scores(self._lists.take(segments), counts, docs)
 
-    def _scores(self, weights: np.ndarray, counts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        return np.maximum(np.rint(self._bm25.saturation(counts, self._lengths.take(docs)) * weights), 1)
+    def _scores(self, lists: np.ndarray, counts: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        scores = self._bm25.saturation(counts, self._lengths.take(docs)) * self._weights.take(lists)
+        return np.maximum(np.rint(scores), 1)
 
 
 def _bit_of(blocks: np.ndarray) -> np.ndarray:
