@@ -6,7 +6,7 @@ Judging a text needs only its own row and a few profiles, so it takes no shuffle
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from math import log
 from string import ascii_lowercase
@@ -14,7 +14,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsift.llm.frames import WORD, bind, nest, record, text_of, unnest, with_fields, words_of
+from barsift.llm.frames import WORD, bind, nest, record, text_of, unnest, words_of
 from barsift.operators.ordering import top_per_key
 from barsift.operators.skew import look_up
 from barsift.runtime import checkpoint, stage
@@ -56,7 +56,7 @@ def fit_profiles(
     """Learn a profile for every language from all its texts, and one of all languages pooled, whose ``lang`` is null.
 
     A row has the language's ``share`` of the texts, its ``char_shares``, its common ``words``, and ``word_shares`` for
-    those and the rest. The table can be saved and applied to other corpora.
+    those and the rest. The corpus is read once, and the table can be saved and applied to other corpora.
 
     The corpus need not be clean. Character shares are medians over texts, and texts that are over nine tenths
     repeated words do not vote for common words. A few texts cannot vouch for themselves either: each profile is
@@ -64,18 +64,21 @@ def fit_profiles(
     texts. Empty texts are left out, and a null language is the empty name.
     """
     texts = documents.select(_language(lang_col).alias("lang"), text_of(text_col).alias("text")).where("text != ''")
-    shares = with_fields(texts, record(shares=_shares(_characters(F.col("text"))["counts"])))
+    bins = range(len(RARE_CLASSES) + 3)
 
-    def medians(name: str, weight: Column | int) -> Column:
+    def medians(shares: Iterable[Column], weight: str) -> Column:
         """Rounding leaves an exact median at most 1,001 values to count."""
-        rounded = (F.round(F.col(name)[place], 3) for place in range(len(RARE_CLASSES) + 3))
-        return F.array(*(F.percentile(values, 0.5, weight) for values in rounded)).alias("medians")
-
-    languages = shares.groupBy("lang").agg(F.count("*").alias("n"), medians("shares", 1))
-    languages = checkpoint(languages.join(_commonest(_word_totals(texts), common_words), "lang", "left"))
-    everywhere = languages.select(F.lit("").alias("lang"), F.explode("counts").alias("word", "count"))
-    pooled_words = _commonest(everywhere, common_words).select("counts").scalar().alias("counts")
-    pool = checkpoint(languages.agg(F.sum("n").alias("n"), medians("medians", F.col("n"))).select("*", pooled_words))
+        return F.array(*(F.percentile(F.round(share, 3), 0.5, F.col(weight)) for share in shares)).alias("medians")
+
+    by_bin = (F.when(F.col("mark.bin") == place, F.col("mark.share")) for place in bins)
+    n_texts = F.expr("sum(count) FILTER (WHERE mark.bin = 0) AS n")
+    counts = F.expr("map_from_entries(collect_list(if(mark IS NULL, (entry, count), NULL))) AS counts")
+    tallies = _leading(_entries(texts), common_words)
+    languages = checkpoint(tallies.groupBy("lang").agg(n_texts, medians(by_bin, "count"), counts))
+    everywhere = languages.select(F.lit("").alias("lang"), F.explode("counts").alias("entry", "count"))
+    pooled_words = _leading(everywhere, common_words).groupBy("lang").agg(counts).drop("lang").scalar().alias("counts")
+    pooled_medians = medians((F.col("medians")[place] for place in bins), "n")
+    pool = checkpoint(languages.agg(F.sum("n").alias("n"), pooled_medians).select("*", pooled_words))
     both = languages.unionByName(pool.where("n > 0"), allowMissingColumns=True)
     trust = F.pow("n", 2) / (F.pow("n", 2) + half_trust_documents**2)
     return stage(_blended(both.withColumn("pool", pool.select(F.struct("*")).scalar()), trust, common_words))
@@ -164,23 +167,30 @@ def _language(lang_col: str | None) -> Column:
     return text_of(lang_col or F.lit(None))
 
 
-def _word_totals(texts: DataFrame) -> DataFrame:
-    """Every word with the ``count`` 1, and once per text ``_ANY_WORD``, which counts them all.
+def _entries(texts: DataFrame) -> DataFrame:
+    """All that is counted of a text, as rows of ``entry`` and ``count``, so that one pass serves both histograms.
 
-    With the total among the words, the vocabulary is needed once and is never written down.
+    These are its words, ``_ANY_WORD`` with their number, and a mark for each bin of characters. A mark spells the bin
+    and its rounded share with a blank between, which no word has.
     """
     varied = bind(_terms(F.col("text")), lambda all_: F.when(10 * F.size(F.array_distinct(all_)) >= F.size(all_), all_))
-    words = texts.select("lang", varied.alias("terms")).select(
-        "lang", F.size("terms").alias("n_terms"), F.explode(F.array_append("terms", _ANY_WORD)).alias("word")
+    shares = _shares(_characters(F.col("text"))["counts"])
+    marks = F.transform(shares, lambda share, place: F.concat_ws(" ", place, F.round(share, 3)))
+    entries = F.concat("marks", F.coalesce(F.array_append("terms", _ANY_WORD), F.array()))
+    rows = texts.select("lang", varied.alias("terms"), marks.alias("marks")).select(
+        "lang", F.size("terms").alias("n_terms"), F.explode(entries).alias("entry")
     )
-    return words.withColumn("count", F.when(F.col("word") == _ANY_WORD, F.col("n_terms")).otherwise(1))
+    return rows.withColumn("count", F.when(F.col("entry") == _ANY_WORD, F.col("n_terms")).otherwise(1))
 
 
-def _commonest(words: DataFrame, n_words: int) -> DataFrame:
-    """Per language, a map of the ``counts`` of its commonest words and of ``_ANY_WORD``, which ranks first."""
-    counts = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    ranked = top_per_key(counts, ["lang"], [F.desc("count"), "word"], n_words + 1)
-    return ranked.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"))
+def _leading(entries: DataFrame, n_words: int) -> DataFrame:
+    """Per language, the totals of its commonest words, of ``_ANY_WORD``, which ranks first, and of every ``mark``."""
+    totals = entries.groupBy("lang", "entry").agg(F.sum("count").alias("count"))
+    contests = totals.withColumn("mark", F.when(F.col("entry").contains(" "), F.col("entry")))
+    ranked = top_per_key(contests, ["lang", "mark"], [F.desc("count"), "entry"], n_words + 1)
+    place, share = (F.split("mark", " ")[part] for part in range(2))
+    mark = record(bin=place.cast("int"), share=share.cast("double"))
+    return ranked.withColumn("mark", F.when(F.col("mark").isNotNull(), mark))
 
 
 def _blended(languages: DataFrame, trust: Column, n_words: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from math import log, log2, sqrt
+from statistics import median
 
 import pytest
 import regex
@@ -81,6 +82,16 @@ def test_word_shares_count_all_words_of_a_language_and_of_the_pool(spark):
     ]
 
 
+def test_character_shares_are_medians_over_all_texts_even_the_repetitive_ones(spark):
+    texts = ["Aaaaaaaaaa", "AAAaaaaa11", "AAAaaaaa11", "A111111aaa", "AAAAAAAAa1", "a " * 50]
+    kinds = ("[A-Z]", "(?!)", "[0-9]", "(?!)", "(?!)", "[a-z]", " ")
+    medians = [median(len(re.findall(kind, text)) / len(text) for text in texts) for kind in kinds]
+    table = documents(spark, [*enumerate(texts), (8, "ja", "de"), (9, "0 0.5", "de")])
+    english = fit_profiles(table, common_words=1, half_trust_documents=0).where("lang = 'en'").first()
+    assert english.share == 6 / 8
+    assert english.char_shares == pytest.approx([each / sum(medians) for each in medians])
+
+
 def test_junk_goes_and_prose_stays_whatever_the_size_and_number_of_languages(spark):
     rows = [(prose(seed, 150), f"lang{seed % 300}") for seed in range(600)]
     rows += [(junk(1, 150), f"of{size}") for size in (1, 9, 10) for _ in range(size)] + [(junk(2, 150), "lang299")]
