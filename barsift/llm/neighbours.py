@@ -13,7 +13,7 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.functions.numbers import DRAW_RANGE, draw
@@ -21,6 +21,7 @@ from barsift.llm.arrays import flat, lists_of, offsets_of, owners_of, ranges, ru
 from barsift.llm.centroids import CentroidGraph, balanced_centroids, closest, squared_distances
 from barsift.operators.ordering import top_per_key
 from barsift.runtime import share, stage, together
+from barsift.sources import files
 from barsift.sources.tables import empty_table
 from barsift.vocabulary import SEED
 
@@ -29,6 +30,7 @@ NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 SHARD_BYTES = 32 * 2**20
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_CALIBRATION = ("k", "ratio", "recall")
 _QUERIES_AT_ONCE, _PAIRS_AT_ONCE = 256, 2**13
 # Fast squared distances are off by less than this share of the squared norms.
 _ROUNDING = 1e-12
@@ -101,19 +103,50 @@ def build_index(
     )
     n_lists = max(1, min(8 * isqrt(n_rows), len(sample) // 8))
     graph = CentroidGraph.of(balanced_centroids(_matrix(sample), n_lists, np.random.default_rng(SEED)))
-    centroids = share(rows.sparkSession, graph.centroids)
+    return _calibrated_index(_posted(rows, graph, settings), graph, trials, k, settings)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, distances = closest(_matrix(batch), centroids(), settings.max_replicas)
-            is_near = ~(distances > settings.boundary_ratio * distances[:, :1])
-            yield batch.append_column("lists", lists_of(lists[is_near], offsets_of(is_near.sum(axis=1))))
 
-    posted = stage(rows.mapInArrow(post, f"{rows.schema.toDDL()}, lists array<int>"))
-    counted = posted.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
-    sizes = np.bincount(counted["list"], counted["count"], len(graph.centroids)).astype(np.int64)
-    ratio, recall = _calibrate(posted, graph, trials, k, settings)
-    return VectorIndex(posted, graph, sizes, k, ratio, recall)
+def add_vectors(
+    index: VectorIndex,
+    vectors: DataFrame,
+    settings: IndexSettings = IndexSettings(),
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> VectorIndex:
+    """The index with the usable rows of ``vectors`` posted to its lists as well. Its own rows are not written again.
+
+    The centroids stay, but the ratio is measured anew on all rows. So vectors unlike the earlier ones make searches
+    wider instead of worse. An id that the index already holds keeps both vectors, and counts at the nearer one.
+    """
+    rows = _usable(vectors, id_col, vector_col).where(F.size("vector") == index.graph.centroids.shape[1])
+    posted = index.rows.unionByName(_posted(rows, index.graph, settings))
+    trials = _sample(posted.drop("lists"), posted.count(), settings.trial_queries, "trials")
+    return _calibrated_index(posted, index.graph, trials, index.k, settings)
+
+
+def save_index(index: VectorIndex, folder: str) -> None:
+    """Write the index to a new folder as two Parquet tables: first its ``rows``, then its ``lists``."""
+    graph, (n_lists, width) = index.graph, index.graph.centroids.shape
+    lists = {
+        "list": np.arange(n_lists),
+        "centroid": lists_of(graph.centroids.ravel(), np.arange(n_lists + 1) * width),
+        "links": lists_of(graph.links, graph.offsets),
+        "size": index.list_sizes,
+    }
+    lists |= {name: np.full(n_lists, getattr(index, name)) for name in _CALIBRATION}
+    files.write_parquet(index.rows, f"{folder}/rows")
+    files.write_parquet(index.rows.sparkSession.createDataFrame(pa.table(lists)), f"{folder}/lists")
+
+
+def load_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that ``save_index`` wrote, in any session. Only its centroids and their links are read at once."""
+    if not files.is_complete(spark, f"{folder}/lists"):
+        raise FileNotFoundError(f"{folder} holds no completely saved index.")
+    lists = spark.read.parquet(f"{folder}/lists").toArrow().sort_by("list").combine_chunks().to_batches()[0]
+    graph = CentroidGraph(flat(lists["centroid"])[0].reshape(len(lists), -1), *flat(lists["links"]))
+    calibration = {name: lists[name][0].as_py() for name in _CALIBRATION}
+    return VectorIndex(spark.read.parquet(f"{folder}/rows"), graph, lists["size"].to_numpy(), **calibration)
 
 
 def search(
@@ -180,6 +213,27 @@ def _sample(rows: DataFrame, n_rows: int, size: int, purpose: str) -> pa.RecordB
     return (sample if len(sample) else drawn.limit(1).toArrow()).combine_chunks().to_batches()[0]
 
 
+def _posted(rows: DataFrame, graph: CentroidGraph, settings: IndexSettings) -> DataFrame:
+    """The stored ``rows`` with the ``lists`` of their nearest centroid and of those that are nearly as near."""
+    centroids = share(rows.sparkSession, graph.centroids)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, distances = closest(_matrix(batch), centroids(), settings.max_replicas)
+            is_near = ~(distances > settings.boundary_ratio * distances[:, :1])
+            yield batch.append_column("lists", lists_of(lists[is_near], offsets_of(is_near.sum(axis=1))))
+
+    return stage(rows.mapInArrow(post, f"{rows.schema.toDDL()}, lists array<int>"))
+
+
+def _calibrated_index(
+    posted: DataFrame, graph: CentroidGraph, trials: pa.RecordBatch, k: int, settings: IndexSettings
+) -> VectorIndex:
+    counted = posted.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
+    sizes = np.bincount(counted["list"], counted["count"], len(graph.centroids)).astype(np.int64)
+    return VectorIndex(posted, graph, sizes, k, *_calibrate(posted, graph, trials, k, settings))
+
+
 def _calibrate(
     posted: DataFrame, graph: CentroidGraph, trials: pa.RecordBatch, k: int, settings: IndexSettings
 ) -> tuple[float, float]:

@@ -6,7 +6,16 @@ import pytest
 
 from barsift.llm import jobs, neighbours
 from barsift.llm.centroids import CentroidGraph, balanced_centroids, closest
-from barsift.llm.neighbours import IndexSettings, build_index, nearest_neighbours, search
+from barsift.llm.neighbours import (
+    IndexSettings,
+    add_vectors,
+    build_index,
+    load_index,
+    nearest_neighbours,
+    save_index,
+    search,
+)
+from barsift.runtime import staging
 from barsift.sources.tables import local_table, table_path
 from tests.llm.support import rows_of, with_clashes
 
@@ -58,6 +67,26 @@ def test_an_index_fitted_on_a_sample_holds_all_rows_and_reaches_its_recall(spark
     assert np.mean(read) < (0.1 if shape == "clustered" else 0.4) * index.list_sizes.sum()
 
 
+def test_a_saved_index_outlives_its_scratch_tables_and_takes_in_unlike_vectors(spark, out_dir):
+    vectors = np.concatenate([clustered(1500), clustered(1500, seed=1)])
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    queries = table.where("vec_id % 20 = 0")
+    with pytest.raises(FileNotFoundError):
+        load_index(spark, out_dir)
+    with staging(spark):
+        built = build_index(table.where("vec_id < 1500"))
+        before = rows_of(search(built, queries))
+        save_index(built, out_dir)
+    loaded = load_index(spark, out_dir)
+    assert rows_of(search(loaded, queries)) == before
+
+    unusable = embeddings(spark, [(None, [1.0] * 16), (-1, None), (-2, [1.0])])
+    assert add_vectors(loaded, unusable).list_sizes.tolist() == built.list_sizes.tolist()
+    grown = add_vectors(loaded, table.where("vec_id >= 1500"))
+    assert grown.rows.count() == 3000 and grown.recall >= 0.98
+    assert recall(rows_of(search(grown, queries)), exact(vectors, range(0, 3000, 20)), vectors) >= 0.95
+
+
 def test_a_third_of_equal_vectors_is_divided_and_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_BYTES", 200 * 16 * 8)
     vectors = clustered(3000)
