@@ -106,3 +106,17 @@ def test_copies_that_can_only_tie_with_the_leaders_are_not_read():
 def test_nothing_to_search_or_to_ask(spark, rows, queries):
     index = search.build_index(documents(spark, rows))
     assert search.search(index, documents(spark, queries), id_col="doc_id").isEmpty()
+
+
+def test_a_query_of_hundreds_of_fairly_rare_terms_is_bounded_from_the_table_alone(monkeypatch):
+    chance, words = random.Random(3), [f"w{number}" for number in range(4000)]
+    rows, query = [(key, " ".join(chance.sample(words, 40))) for key in range(2000)], " ".join(words[:600])
+    bincount, n_scattered = np.bincount, []
+
+    def counted(places, *rest):
+        n_scattered.append(len(places) if places.dtype == wand.SEGMENT_TYPE["block"] else 0)
+        return bincount(places, *rest)
+
+    monkeypatch.setattr(np, "bincount", counted)
+    assert search_one_shard(rows, [query], k=10)[0] == plain_search(rows, [(0, query)], k=10)
+    assert sum(n_scattered) == 0
