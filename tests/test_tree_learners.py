@@ -1,10 +1,12 @@
 """The distributed boosters and forests, held against plain loops over all rows."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from barsift.functions.numbers import draw
@@ -155,3 +157,27 @@ def test_changing_a_later_chunk_changes_no_earlier_model(rows):
     for spec in (NARROW, WIDE):
         assert [saved(old) == saved(new) for old, new in zip(before[spec], after[spec])] == [True, True, False, False]
         assert {(fold.train.n_rows, fold.test.n_rows) for fold in before[spec]} == {(600, 600)}
+
+
+def test_more_tasks_send_the_driver_no_more_histograms(rows, monkeypatch):
+    noise = {f"noise_{number}": F.xxhash64("id", F.lit(number)) / 2.0**63 for number in range(68)}
+    table, collect, sizes = stage(rows.withColumns(noise)), RDD.collect, []
+    lesson = Lesson(numeric_spec("classification", [*WIDE.inputs, *noise], "return_5m"), "true", settings=Booster(1, 6))
+
+    def measured(parts):
+        found = collect(parts)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    def fit() -> tuple[list[dict], int]:
+        (fitted,) = fit_boosters(table, [lesson])
+        *_, of_deepest_level, _ = sizes
+        return saved(fitted), of_deepest_level
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    trees, from_two_blocks = fit()
+    monkeypatch.setattr(boosting, "BLOCK_CELLS", 400)
+    monkeypatch.setattr(boosting, "BLOCKS_PER_TASK", 1)
+    monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 2 * 2**20)
+    same_trees, from_eight_blocks = fit()
+    assert same_trees == trees and from_eight_blocks == from_two_blocks > 100_000
