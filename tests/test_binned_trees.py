@@ -5,6 +5,9 @@ import pytest
 
 from barsift.models import binned_trees
 from barsift.models.binned_trees import BINS, ROOT, Splitting, Tree, linked, total_output
+from barsift.models.continuous import Model, Spec, with_outputs
+
+SPEC = Spec("boosted", "regression", "a_b", "return_5m", ("a", "b"))
 
 
 def grow_fully(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, min_leaf: int) -> Tree:
@@ -56,3 +59,26 @@ def test_rows_that_no_input_tells_apart_make_one_leaf():
 def test_every_input_is_offered_equally_often_and_differently_in_each_tree():
     first, second = (Splitting(72, 8, 1, 16, seed).offered(np.arange(1, 9001)) for seed in (0, 1))
     assert np.abs(np.bincount(first.ravel()) - 1000).max() < 130 and (first == second).mean() < 0.02
+
+
+def test_rows_between_the_same_thresholds_walk_the_trees_once(monkeypatch):
+    random, n_walked = np.random.default_rng(2), []
+    bins = random.integers(0, [9, 2], (200, 2)).astype(np.uint8)
+    trees = [grow_fully(bins, random.normal(size=200), np.ones(200, int), 1) for _ in range(3)]
+    values = random.choice([*np.arange(-1, 10, 0.25), np.nan, np.inf, -np.inf], (5000, 2))
+
+    def counted(trees, rows):
+        n_walked.append(len(rows))
+        return total_output(trees, rows)
+
+    monkeypatch.setattr(binned_trees, "total_output", counted)
+    model = Model(SPEC, 0.0, trees)
+    for batch in np.split(values, [10, 2000]):
+        assert model.outputs(batch).tolist() == total_output(trees, batch).tolist()
+    assert sum(n_walked) == 9 * 2
+
+
+def test_a_row_is_scored_once_on_its_way_to_a_row_per_model(spark):
+    scored = with_outputs(spark.range(3).selectExpr("id AS a", "id AS b"), [Model(SPEC, 1.0, weights=[1.0, 2.0])])
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(row.output for row in scored.collect()) == [1, 4, 7]
