@@ -16,6 +16,7 @@ from barsift.models.boosting import fit_boosters
 from barsift.models.fitting import Sizes
 from barsift.models.trees import Booster
 from barsift.operators.ordering import Blocks
+from barsift.operators.skew import BLOCK_ROWS_SETTING
 from barsift.operators.splits import with_folds
 from barsift.plans.continuous_models import numeric_spec
 from barsift.runtime import Scratch, stage
@@ -181,3 +182,21 @@ def test_more_tasks_send_the_driver_no_more_histograms(rows, monkeypatch):
     monkeypatch.setattr(boosting, "HISTOGRAM_BYTES", 2 * 2**20)
     same_trees, from_eight_blocks = fit()
     assert same_trees == trees and from_eight_blocks == from_two_blocks > 100_000
+
+
+def test_more_cells_are_totalled_in_more_tasks_and_give_the_same_trees(rows, setting, monkeypatch):
+    group_by, most_cells = type(rows).groupBy, []
+
+    def measured(table, *keys):
+        if keys == ("coding", "bins"):
+            cells = frame(table.select(F.spark_partition_id().alias("task"), "bins"))
+            most_cells.append(cells.groupby("task").bins.nunique().max())
+        return group_by(table, *keys)
+
+    lessons = [Lesson(WIDE, "NOT held_out", "held_out", settings=Booster(1, 3))]
+    codings = learn_codings(rows, lessons)
+    (undealt,) = fit_boosters(rows, lessons, codings)
+    setting(BLOCK_ROWS_SETTING, 250)
+    monkeypatch.setattr(type(rows), "groupBy", measured)
+    (dealt,) = fit_boosters(rows, lessons, codings)
+    assert saved(dealt) == saved(undealt) and dealt[1:] == undealt[1:] and max(most_cells) < 350
