@@ -5,7 +5,7 @@ import pytest
 
 from barsift.models import binned_trees
 from barsift.models.binned_trees import BINS, ROOT, Splitting, Tree, linked, total_output
-from barsift.models.continuous import Model, Spec, with_outputs
+from barsift.models.continuous import Model, Spec, held_out_scores, with_outputs
 
 SPEC = Spec("boosted", "regression", "a_b", "return_5m", ("a", "b"))
 
@@ -82,3 +82,13 @@ def test_a_row_is_scored_once_on_its_way_to_a_row_per_model(spark):
     scored = with_outputs(spark.range(3).selectExpr("id AS a", "id AS b"), [Model(SPEC, 1.0, weights=[1.0, 2.0])])
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert sorted(row.output for row in scored.collect()) == [1, 4, 7]
+
+
+def test_scores_are_summed_before_the_models_get_their_names(spark):
+    models = [Model(Spec("boosted", "regression", "a", target, ("a",)), 0.0) for target in ("return_5m", "return_15m")]
+    returns = ["double(id) AS return_5m", "2D * id AS return_15m", "array(id + 0.5D, 2D * id) AS outputs"]
+    scores = held_out_scores(spark.range(5).selectExpr("id >= 3 AS held_out", *returns), models)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+    found = {row.target: (row.n_train, row.n_valid, row.train_accuracy, row.accuracy) for row in scores.collect()}
+    assert found == {"return_5m": (3, 2, pytest.approx(0.625), 0), "return_15m": (3, 2, 1, 1)}
