@@ -1,6 +1,7 @@
 """Rank correlations of many columns over all rows, without sorting or shuffling any row."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -18,6 +19,43 @@ DECIMALS = 9
 
 _CORRELATIONS = "column_a string, column_b string, n_rows bigint, rank_correlation double"
 _N_BINS = 2 * CUTS + 1
+# A slot is named by the sign, the exponent and the first eight binary places of a single-precision number.
+_SLOT_BITS = 17
+
+
+class _Cuts:
+    """The distinct, sorted cuts of a column, with a guide table (Chen and Asau, 1974) to spare most values a search.
+
+    A value's distance from the middle cut names its slot, and the table tells how many cuts lie in lower slots.
+    """
+
+    def __init__(self, cuts: np.ndarray):
+        self._cuts = cuts[~np.isnan(cuts)]
+        finite = cuts[np.isfinite(cuts)]
+        self._middle = finite[len(finite) // 2] if len(finite) else 0.0
+
+    def bins_of(self, values: np.ndarray) -> np.ndarray:
+        """Twice the number of cuts below each value, and one more if it is on a cut."""
+        following = np.append(self._cuts, np.nan)
+        below = self._guide.take(self._slots(values)) if len(self._cuts) > 2 else np.zeros(len(values), np.intp)
+        below = below.astype(np.intp, copy=False)
+        for _ in range(2):
+            below += following.take(below) < values
+        crowded = np.flatnonzero(~(values <= following.take(below)))
+        below[crowded] = np.searchsorted(self._cuts, values[crowded])
+        return 2 * below + (following.take(below) == values)
+
+    @cached_property
+    def _guide(self) -> np.ndarray:
+        in_slot = np.bincount(self._slots(self._cuts), minlength=2**_SLOT_BITS)
+        return (in_slot.cumsum() - in_slot).astype(np.min_scalar_type(len(self._cuts)))
+
+    def _slots(self, values: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            # Adding zero turns -0.0 into 0.0.
+            bits = ((values - self._middle).astype(np.float32) + 0).view(np.int32)
+        rising = bits ^ (bits >> 31 & 2**31 - 1)
+        return (rising >> 32 - _SLOT_BITS) + 2 ** (_SLOT_BITS - 1)
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,25 +68,29 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark, names, n_rows = rows.sparkSession, sorted(columns), rows.count()
     if not n_rows:
         return local_table(spark, [], _CORRELATIONS)
-    sample = np.sort(_rounded(rows.where(is_sampled(CUT_ROWS, n_rows)).select(*names).toArrow()))
+    sampled = rows.where(is_sampled(CUT_ROWS, n_rows)).select(*names).toArrow()
+    sample = np.sort(list(map(_rounded, sampled.columns)))
     quantiles = sample[:, np.arange(CUTS) * (sample.shape[1] - 1) // (CUTS - 1)]
-    cuts = share(spark, [np.unique(column) for column in quantiles])
+    cuts = share(spark, [_Cuts(np.unique(column)) for column in quantiles])
+
+    def bins_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (own.bins_of(_rounded(column)) for column, own in zip(batch.columns, cuts()))
 
-    def bins_of(batch: pa.RecordBatch) -> np.ndarray:
-        bins = np.empty((len(names), len(batch)), np.intp)
-        for place, (values, own) in enumerate(zip(_rounded(batch), cuts())):
-            below = np.searchsorted(own, values)
-            bins[place] = place * _N_BINS + 2 * below + (own.take(below, mode="clip") == values)
-        return bins
+    def tally(batch: pa.RecordBatch, totals: np.ndarray) -> None:
+        for own, bins in zip(totals, bins_of(batch)):
+            found = np.bincount(bins)
+            own[: len(found)] += found
 
     table = rows.select(*names)
-    counts = _summed(table, (len(names), _N_BINS), lambda batch: np.bincount(bins_of(batch).ravel()))
+    counts = _summed(table, (len(names), _N_BINS), tally)
     centred = (counts.cumsum(axis=1) - counts / 2) / n_rows - 0.5
     ranks = share(spark, centred)
 
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        own = ranks().take(bins_of(batch))
-        return (own @ own.T).ravel()
+    def products(batch: pa.RecordBatch, totals: np.ndarray) -> None:
+        own = np.empty((len(names), len(batch)))
+        for place, bins in enumerate(bins_of(batch)):
+            own[place] = ranks()[place].take(bins)
+        totals += own @ own.T
 
     sums, varies = _summed(table, (len(names), len(names)), products), counts.max(axis=1) < n_rows
     spreads = np.sqrt(np.where(varies, sums.diagonal(), 1))
@@ -61,21 +103,21 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_table(spark, pairs, _CORRELATIONS)
 
 
-def _rounded(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """By column and row. Huge values have no decimals, and rounding them would overflow."""
-    values = np.stack([column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in rows.columns])
+def _rounded(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Huge values have no decimals, and rounding them would overflow."""
+    values = column.cast(pa.float64()).to_numpy(zero_copy_only=False)
     return np.where(np.abs(values) < 2**52, values.clip(-(2**52), 2**52).round(DECIMALS), values)
 
 
-def _summed(rows: DataFrame, shape: tuple[int, int], of_batch: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """The sum over all batches of a flat array that fills ``shape`` from its start."""
+def _summed(rows: DataFrame, shape: tuple[int, int], add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+    """Totals of this ``shape``, to which ``add`` has added every batch."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape[0] * shape[1])
-        for part in map(of_batch, batches):
-            totals[: len(part)] += part
+        totals = np.zeros(shape)
+        for batch in batches:
+            add(batch, totals)
         cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals[cells]})
+        yield pa.record_batch({"cell": cells, "total": totals.take(cells)})
 
     found = rows.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").agg(F.sum("total")).toArrow()
     return np.bincount(*map(np.asarray, found.columns), shape[0] * shape[1]).reshape(shape)

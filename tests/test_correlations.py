@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+from barsift.operators import correlations
 from barsift.operators.correlations import rank_correlations
 from barsift.operators.features import MODEL_INPUTS
 from barsift.plans.bars import feature_correlations
@@ -35,3 +36,21 @@ def test_ties_outliers_and_values_that_the_sample_misses(spark):
     values = (f"{sql} AS {name}" for name, sql in columns.items())
     table = spark.range(200_000).selectExpr("'A' AS symbol", "id AS bar_time", *values)
     assert_close(frame(rank_correlations(table, list(columns))), frame(table.select(*columns)))
+
+
+def test_few_values_need_a_search_and_all_get_the_bin_that_it_would_find(monkeypatch):
+    random, search, n_searched = np.random.default_rng(0), np.searchsorted, []
+    odd = [0.0, -0.0, 5e-324, -5e-324, 1e300, -1e300, np.inf, -np.inf, np.nan]
+
+    def counted(cuts, values, **options):
+        n_searched.append(np.size(values))
+        return search(cuts, values, **options)
+
+    monkeypatch.setattr(np, "searchsorted", counted)
+    for usual in (random.standard_cauchy(40_000), 100 + random.normal(size=40_000), random.integers(0, 2, 40_000)):
+        values = np.append(usual, odd)
+        for cuts in (np.unique(values[:4096]), np.unique(values[-4096:]), np.array([-1.0, -0.0, 1.0])):
+            below = search(cuts, values)
+            expected = 2 * below + (cuts.take(below, mode="clip") == values)
+            assert correlations._Cuts(cuts).bins_of(values).tolist() == expected.tolist()
+            assert len(cuts) == 3 or n_searched[-1] < len(values) / 5
