@@ -200,3 +200,30 @@ def test_more_cells_are_totalled_in_more_tasks_and_give_the_same_trees(rows, set
     monkeypatch.setattr(type(rows), "groupBy", measured)
     (dealt,) = fit_boosters(rows, lessons, codings)
     assert saved(dealt) == saved(undealt) and dealt[1:] == undealt[1:] and max(most_cells) < 350
+
+
+def test_forests_count_only_lighter_siblings_and_take_turns_without_changing_a_tree(spark, rows, monkeypatch):
+    spec, split, finish = replace(WIDE, family="forest"), forest._split_large_nodes, forest._finish_trees
+    specs, counted, turns = [spec, replace(spec, task="regression")], [], []
+
+    def fitted() -> list:
+        with Scratch(spark) as scratch:
+            return sorted(fitting.fit(rows, specs, Sizes(forest_trees=2), scratch).collect())
+
+    def watched(blocks, crowns, *others):
+        counted.extend((len(crown.large), len(crown.counted)) for number, crown in crowns.items() if number % 2)
+        return split(blocks, crowns, *others)
+
+    by_levels = fitted()
+    monkeypatch.setattr(forest, "BRANCH_DRAWS", 500)
+    monkeypatch.setattr(forest, "TURN_DRAWS", 6000)
+    monkeypatch.setattr(forest, "_TWIG_VALUES", 30)
+    monkeypatch.setattr(forest, "_split_large_nodes", watched)
+    monkeypatch.setattr(forest, "_finish_trees", lambda *turn: turns.append(len(turn[1])) or finish(*turn))
+    assert fitted() == by_levels and (2, 1) in counted and turns == [2, 2]
+
+
+def test_the_table_of_bootstrap_counts_gives_the_poisson_quantiles():
+    draws = np.random.default_rng(3).integers(2**62, size=200_000, dtype=np.uint64)
+    multiplier = np.random.default_rng([forest.SEED, 7]).integers(2**64, dtype=np.uint64) | 1
+    assert (forest.times_drawn(draws, 7) == np.searchsorted(forest._POISSON, draws * multiplier / 2.0**64)).all()
