@@ -1,11 +1,14 @@
 """Trees on binned inputs, held against trying every split."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barsift.models import binned_trees
 from barsift.models.binned_trees import BINS, ROOT, Splitting, Tree, linked, total_output
-from barsift.models.continuous import Model, Spec, held_out_scores, with_outputs
+from barsift.models.continuous import Model, Spec, held_out_scores, matrix_of, with_outputs
 
 SPEC = Spec("boosted", "regression", "a_b", "return_5m", ("a", "b"))
 
@@ -92,3 +95,14 @@ def test_scores_are_summed_before_the_models_get_their_names(spark):
     assert plan.index("Join") < plan.index("Aggregate")
     found = {row.target: (row.n_train, row.n_valid, row.train_accuracy, row.accuracy) for row in scores.collect()}
     assert found == {"return_5m": (3, 2, pytest.approx(0.625), 0), "return_15m": (3, 2, 1, 1)}
+
+
+def test_trees_read_the_columns_of_a_batch_without_turning_them_into_rows():
+    bins = np.random.default_rng(5).integers(0, BINS, (1000, 72)).astype(np.uint8)
+    tree = grow_fully(bins, labels := bins[:, 3] % 7.0, np.ones(len(bins), int), 1)
+    batch = pa.record_batch({f"input_{place}": column for place, column in enumerate(bins.T)})
+    values = matrix_of(batch, batch.schema.names)
+    tracemalloc.start()
+    outputs, (_, peak) = total_output([tree], values), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert values.flags.f_contiguous and peak < values.nbytes / 2 and outputs.tolist() == labels.tolist()
