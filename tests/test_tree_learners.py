@@ -17,7 +17,7 @@ from barsift.models.fitting import Sizes
 from barsift.models.trees import Booster
 from barsift.operators.ordering import Blocks
 from barsift.operators.skew import BLOCK_ROWS_SETTING
-from barsift.operators.splits import with_folds
+from barsift.operators.splits import with_folds, with_folds_of_targets
 from barsift.plans.continuous_models import numeric_spec
 from barsift.runtime import Scratch, stage
 from barsift.vocabulary import BAR_KEY
@@ -227,3 +227,18 @@ def test_the_table_of_bootstrap_counts_gives_the_poisson_quantiles():
     draws = np.random.default_rng(3).integers(2**62, size=200_000, dtype=np.uint64)
     multiplier = np.random.default_rng([forest.SEED, 7]).integers(2**64, dtype=np.uint64) | 1
     assert (forest.times_drawn(draws, 7) == np.searchsorted(forest._POISSON, draws * multiplier / 2.0**64)).all()
+
+
+def test_two_sorts_give_any_number_of_targets_their_own_folds(rows):
+    targets = ["a", "b", "return_5m"]
+    folded = with_folds_of_targets(rows, N_ROWS, targets, 3)
+    assert folded._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
+    found = frame(folded, "id")
+    for target in targets:
+        assert found[f"fold_{target}"].tolist() == frame(with_folds(rows, N_ROWS, target, 3), "id").fold.tolist()
+
+
+def test_comparing_settings_needs_no_trees_on_the_driver(rows):
+    lessons = [Lesson(NARROW, "NOT held_out", "held_out", settings=Booster(3, 2))]
+    (kept,), (scored,) = (fit_boosters(rows, lessons, keep_models=keep) for keep in (True, False))
+    assert scored == kept._replace(model=None)
